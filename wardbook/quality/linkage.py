@@ -1,0 +1,40 @@
+"""Finding the registrations that belong to one person."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardbook.functions.text import UNKNOWN_SSN, bare_ssn
+from wardbook.operators.components import connected_components
+from wardbook.operators.windows import smallest, total, with_group_measures
+from wardbook.plans.patients import PATIENT
+from wardbook.sources.extracts import Source, open_extracts
+
+# Numbers that clerks enter when they have none. They would link strangers.
+FILLER_SSNS = ("999999999", UNKNOWN_SSN)
+
+
+def link_registrations(patients: DataFrame) -> DataFrame:
+    """Each patient's ``person_id`` and that person's number of ``registrations``."""
+    ssn = F.when(~bare_ssn("ssn").isin(*FILLER_SSNS), bare_ssn("ssn"))
+    identities = (
+        patients.withColumn("ssn", ssn)
+        .unpivot(PATIENT, ["ssn", "drivers", "passport"], "kind", "number")
+        .where(F.col("number") != "")
+    )
+    # All holders of a number are linked to the first of them, not to each other.
+    holders = with_group_measures(identities, ["kind", "number"], {"first_holder": smallest(PATIENT)})
+    linked = connected_components(holders, PATIENT, "first_holder").toDF(PATIENT, "person_id")
+    members = linked.union(linked.select("person_id", "person_id").distinct())
+    members = with_group_measures(members, ["person_id"], {"registrations": total(F.lit(1))}, key_source=linked)
+    people = patients.select(PATIENT).join(members, PATIENT, "left")
+    return people.withColumn("person_id", F.coalesce("person_id", PATIENT)).fillna({"registrations": 1})
+
+
+def patient_linkage(spark: SparkSession, source: Source) -> DataFrame:
+    """Link patients who share an SSN, driving licence or passport, directly or along any chain.
+
+    A person is named after the smallest of their patient ids.
+    """
+    return link_registrations(open_extracts(spark, source).patients)
