@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -58,6 +60,34 @@ def write_tables(folder: Path, **rows: Sequence[dict]) -> str:
     return str(folder)
 
 
+def write_csv_file(path: Path, table: str, rows: Sequence[dict]) -> None:
+    """Write rows of an input table as one headered CSV file, with Python's own CSV writer."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", encoding="utf-8", newline="") as file:
+        writer = csv.DictWriter(file, SCHEMAS[table].names, extrasaction="ignore", lineterminator="\n")
+        writer.writeheader()
+        writer.writerows({"line_no": at, **row} for at, row in enumerate(rows, start=1))
+
+
+def read_csv_folder(folder: Path | str) -> tuple[list[str], list[list[str]]]:
+    """The header that all CSV files of a folder share, and their records in order of the files."""
+    headers, records = set(), []
+    for path in sorted(Path(folder).glob("*.csv")):
+        with path.open(encoding="utf-8", newline="") as file:
+            header, *rest = csv.reader(file)
+        headers.add(tuple(header))
+        records += rest
+    (header,) = headers
+    return list(header), records
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(statement: str, folder: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The column names with their Spark types, and the rows, of a statement over the tables in ``folder``."""
     with duckdb.connect() as database:

@@ -115,7 +115,7 @@ def transfers(encounters: DataFrame) -> DataFrame:
     as ``weight`` per ``source`` and ``target`` hospital.
     """
     stays = with_running_measures(
-        inpatient_stays(encounters, PATIENT),
+        inpatient_stays(encounters, PATIENT).select(ENCOUNTER, PATIENT, ORGANIZATION, "start", "stop", "start_day"),
         [PATIENT],
         order=["start", ENCOUNTER],
         block=F.col("start_day"),

@@ -46,8 +46,8 @@ def coverage_eligibility(spark: SparkSession, source: Source) -> DataFrame:
         "stack(2, first_day, 1, date(NULL), date_add(last_day, 1), -1, last_day) AS (event_day, change, ended)",
     )
     keys = tables.encounters.select(PATIENT, PAYER).union(tables.coverages.select(PATIENT, PAYER))
-    visits = distinct_encounters(tables.encounters).dropna(subset=[PATIENT, "start_day"])
-    admitted = F.col("start_day")
+    visits = distinct_encounters(tables.encounters).select(ENCOUNTER, PATIENT, PAYER, "start_day")
+    visits, admitted = visits.dropna(subset=[PATIENT, "start_day"]), F.col("start_day")
     any_payer = {"periods": total("change"), "last_ended": largest("ended")}
     visits = as_of_day(visits, changes, [PATIENT], admitted, any_payer, key_source=keys)
     visits = as_of_day(visits, changes, [PATIENT, PAYER], admitted, {"billed": total("change")}, key_source=keys)

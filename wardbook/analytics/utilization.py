@@ -9,8 +9,7 @@ from wardbook.functions.parsing import SECONDS_PER_HOUR, total_amount
 from wardbook.functions.text import capped_charge
 from wardbook.operators.intervals import with_spells
 from wardbook.operators.windows import as_of_day, smallest
-from wardbook.plans.abstracts import billed_rows
-from wardbook.plans.diagnoses import diagnosis_arrays, with_principal_diagnosis, with_reason_diagnosis
+from wardbook.plans.abstracts import diagnosed_rows
 from wardbook.plans.encounters import ENCOUNTER, distinct_encounters, inpatient_stays
 from wardbook.plans.facilities import ORGANIZATION
 from wardbook.plans.options import EMERGENCY, AbstractOptions
@@ -20,11 +19,13 @@ from wardbook.sources.extracts import Source, open_extracts
 READMISSION_DAYS = 30
 
 
-def with_next_admission(stays: DataFrame, encounters: DataFrame) -> DataFrame:
-    """Add the patient's first stay that starts on a later day than this one stops.
+def stays_with_next_admission(encounters: DataFrame) -> DataFrame:
+    """Each inpatient stay with the patient's first stay that starts on a later day than it stops.
 
-    Transfers and overlapping stays are thereby passed over. ``encounters`` is the stays' table.
+    Transfers and overlapping stays are thereby passed over.
     """
+    times = ("start", "start_day", "stop_day")
+    stays = inpatient_stays(encounters, PATIENT).select(ENCOUNTER, PATIENT, ORGANIZATION, *times)
     following = as_of_day(
         stays,
         stays.withColumn("event_day", F.col("start_day")),
@@ -47,8 +48,7 @@ def with_next_admission(stays: DataFrame, encounters: DataFrame) -> DataFrame:
 
 def readmissions_30_day(spark: SparkSession, source: Source) -> DataFrame:
     """Each inpatient stay's next admission at any hospital, and whether it came within 30 days."""
-    encounters = open_extracts(spark, source).encounters
-    stays = with_next_admission(inpatient_stays(encounters, PATIENT), encounters)
+    stays = stays_with_next_admission(open_extracts(spark, source).encounters)
     return stays.select(ENCOUNTER, "next_encounter_id", "days_to_next", "readmitted", "same_hospital")
 
 
@@ -110,13 +110,11 @@ def length_of_stay_by_diagnosis(spark: SparkSession, source: Source) -> DataFram
     An encounter billed under several coverages counts once, under the first. Percentiles are read
     from a histogram of whole days, which stays small however common the diagnosis.
     """
-    tables = open_extracts(spark, source)
-    options = AbstractOptions(first_coverage_only=True)
-    rows = billed_rows(tables, options, tables.patients.select(PATIENT), diagnosis_arrays(tables, slots=1))
-    stays = with_principal_diagnosis(with_reason_diagnosis(rows.where(F.col("los") >= 0), tables))
+    rows = diagnosed_rows(open_extracts(spark, source), AbstractOptions(first_coverage_only=True), slots=1)
     diagnosis = Window.partitionBy("diag_p")
     histogram = (
-        stays.groupBy("diag_p", "los")
+        rows.where(F.col("los") >= 0)
+        .groupBy("diag_p", "los")
         .agg(F.count("*").alias("count"), F.sum(capped_charge(F.col("cost"))).alias("charge"))
         .withColumns({"so_far": F.sum("count").over(diagnosis.orderBy("los")), "all": F.sum("count").over(diagnosis)})
     )

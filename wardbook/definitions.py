@@ -11,6 +11,12 @@ import re
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def has_definition(name: str) -> bool:
+    """Whether there is a statement of this name."""
+    return name in _FILES
 
 
 def definition(name: str) -> str:
@@ -34,6 +40,6 @@ def standalone(statement: str) -> str:
 
 
 def _text(name: str) -> str:
-    for path in Path(__file__).parent.glob(f"*/sql/{name}.sql"):
-        return path.read_text(encoding="utf-8")
-    raise LookupError(f"no SQL statement named {name!r}")
+    if not has_definition(name):
+        raise LookupError(f"no SQL statement named {name!r}")
+    return _FILES[name].read_text(encoding="utf-8")

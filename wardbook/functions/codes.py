@@ -10,6 +10,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardbook.functions.literals import text_array, text_map
+
 UNKNOWN_GROUP = "99"
 ETHNICITY_CODES = {"hispanic": "E1", "nonhispanic": "E2"}
 RACE_CODES = {"native": "R1", "asian": "R2", "black": "R3", "hawaiian": "R4", "white": "R5", "other": "R9"}
@@ -81,10 +83,9 @@ CONTRACEPTIVE_RECODES = {
 }
 
 
-def recode(value: Column | str, codes: Mapping[str, object], default: object = None) -> Column:
+def recode(value: Column | str, codes: Mapping[str, str], default: str | None = None) -> Column:
     """Translate through a small dictionary; null and unlisted values give ``default``."""
-    table = F.create_map(*(F.lit(item) for entry in codes.items() for item in entry))
-    return F.coalesce(F.try_element_at(table, value), F.lit(default))
+    return F.coalesce(F.try_element_at(text_map(codes), value), F.lit(default))
 
 
 def sex_code(gender: Column | str) -> Column:
@@ -139,10 +140,10 @@ def is_delivery(code: Column) -> Column:
     return code.isin(*DELIVERY_GROUPS)
 
 
-def delivery_group(code: Column | str) -> Column:
+def delivery_group(code: Column) -> Column:
     """Aggregate: the group of the highest-ranking delivery among the codes, null if there is none."""
-    precedence = recode(code, {source: place for place, source in enumerate(DELIVERY_GROUPS)})
-    return F.get(F.lit(list(DELIVERY_GROUPS.values())), F.max(precedence))
+    precedence = F.array_position(text_array(DELIVERY_GROUPS), code)
+    return F.get(text_array(DELIVERY_GROUPS.values()), F.max(precedence).cast("int") - 1)
 
 
 def major_category(group: Column) -> Column:

@@ -13,6 +13,8 @@ from itertools import accumulate
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardbook.functions.literals import text_array
+
 TICKET_BITS = 48
 
 
@@ -24,7 +26,7 @@ def ticket(key: Sequence[str], purpose: str) -> Column:
 
 def uniform_choice(key: Sequence[str], purpose: str, options: Sequence[str]) -> Column:
     """One of ``options``, each equally likely."""
-    return F.get(F.lit(list(options)), (ticket(key, purpose) % len(options)).cast("int"))
+    return F.get(text_array(options), (ticket(key, purpose) % len(options)).cast("int"))
 
 
 def weighted_choice(key: Sequence[str], purpose: str, weights: Mapping[str, int]) -> Column:

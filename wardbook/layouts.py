@@ -6,11 +6,12 @@ have no value for; these come out as null.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 SLOTS = 25
 EXTERNAL_CAUSE_SLOTS = 12
@@ -71,9 +72,9 @@ class Layout:
         """Each field with the place, counted from 1, where it begins in a fixed-width record."""
         return list(zip(self, accumulate((field.width for field in self), initial=1)))
 
-    def header(self, descriptive: bool) -> list[str]:
-        """The CSV header: full titles, or the short names that researchers' programs expect."""
-        return [field.title if descriptive else field.heading or field.name for field in self]
+    def header(self, descriptive: bool) -> dict[str, str]:
+        """Each field's CSV heading: its full title, or the short name that researchers' programs expect."""
+        return {field.name: field.title if descriptive else field.heading or field.name for field in self}
 
     def unfilled(self, rows: DataFrame) -> list[str]:
         """The names of the fields that no column of ``rows`` fills."""
@@ -89,6 +90,38 @@ class Layout:
         )
         return rows.selectExpr(*keep, *values)
 
+    def texts(
+        self, rows: DataFrame, finish: Callable[[Field, str], str] | None = None, blank_draws: bool = False
+    ) -> Column:
+        """Every field of ``rows`` in order, as one array of text in which null is empty text.
+
+        ``finish`` may wrap each field's SQL expression, for instance to pad it. With ``blank_draws``
+        the randomly drawn fields are empty. Most slots of most rows are unused, so only the used
+        ones are computed and the rest is a constant.
+        """
+        available = set(rows.columns)
+
+        def array(fields: list[Field], value: Callable[[Field], str]) -> str:
+            cells = []
+            for field in fields:
+                is_blank = field.source_column not in available or (blank_draws and field.drawn)
+                text = "''" if is_blank else f"coalesce(CAST({value(field)} AS string), '')"
+                cells.append(finish(field, text) if finish else text)
+            return f"array({', '.join(cells)})"
+
+        pieces = []
+        for column, members in groupby(self, key=lambda field: field.slot and field.slot.array):
+            run = list(members)
+            if column not in available:
+                pieces.append(array(run, lambda field: field.name))
+                continue
+            entry = [field for field in run if field.slot.index == run[0].slot.index]
+            slots = len(run) // len(entry)
+            used = f"slice(coalesce({column}, array()), {run[0].slot.index + 1}, {slots})"
+            pieces.append(f"flatten(transform({used}, it -> {array(entry, lambda field: 'it.' + field.slot.part)}))")
+            pieces.append(f"flatten(array_repeat({array(entry, lambda field: 'NULL')}, {slots} - size({used})))")
+        return F.expr(f"concat({', '.join(pieces)})")
+
 
 def _diagnoses(width: int) -> Iterator[Field]:
     yield Field("diag_p", "Principal Diagnosis", width)

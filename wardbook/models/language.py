@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardbook.models.reports import write_metrics
 from wardbook.operators.joins import lookup
-from wardbook.operators.slots import first_slots, slot_arrays
+from wardbook.operators.slots import slot_arrays
 from wardbook.plans.languages import language_answers
 from wardbook.plans.patients import PATIENT
 from wardbook.sources.extracts import Source, open_extracts
@@ -33,8 +33,7 @@ def peer_votes(patients: DataFrame) -> DataFrame:
     groups = F.array(*(_peer_group(level) for level in range(len(PEER_GROUPS))))
     voters = patients.where(F.col("stated").isNotNull()).select(F.explode(groups).alias("peers"), "stated")
     votes = voters.groupBy("peers", "stated").count()
-    best_two = first_slots(votes, ["peers"], [F.desc("count"), "stated"], 2)
-    leaders = slot_arrays(best_two, ["peers"], ["stated", "count"], "leaders")
+    leaders = slot_arrays(votes, ["peers"], [F.desc("count"), "stated"], 2, leaders=F.struct("stated", "count"))
     return leaders.join(votes.groupBy("peers").agg(F.sum("count").alias("voters")), "peers")
 
 

@@ -19,7 +19,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.analytics.utilization import READMISSION_DAYS, with_next_admission
+from wardbook.analytics.utilization import READMISSION_DAYS, stays_with_next_admission
 from wardbook.functions.codes import sex_code
 from wardbook.functions.parsing import SECONDS_PER_DAY
 from wardbook.models.reports import write_metrics
@@ -126,11 +126,12 @@ def readmission_risk_model(
     tables, folder = open_extracts(spark, source), f"{output_folder(spark, output)}/readmission_risk"
     follow_up = timedelta(days=READMISSION_DAYS + 1)
     stays = (
-        inpatient_stays(tables.encounters, PATIENT)
-        .transform(with_next_admission, tables.encounters)
+        stays_with_next_admission(tables.encounters)
+        .select(ENCOUNTER, PATIENT, "start", "start_day", "stop_day", "readmitted")
         .transform(with_recent_use, tables.encounters)
         .transform(with_admission_features, tables)
-        .withColumns({"log_los": F.log1p("los"), "label": F.col("readmitted").cast("double")})
+        .withColumn("log_los", F.log1p(F.datediff("stop_day", "start_day")))
+        .withColumn("label", F.col("readmitted").cast("double"))
         .select(ENCOUNTER, "stop_day", "readmitted", "label", *DISCHARGE_FEATURES)
     )
     trains = F.col("stop_day") < F.lit(scored_from - follow_up)

@@ -7,18 +7,29 @@ gathered. A gathered group is thus bounded by the vocabulary of frequent items,
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
+from itertools import combinations, groupby, islice
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.operators.joins import lookup
-from wardbook.operators.sizing import shuffle_partitions, small_frame
-from wardbook.sources.scratch import materialize, materialize_with
+from wardbook.operators.sizing import shuffle_partitions
+from wardbook.sources.scratch import materialize
 
 TILE_ITEMS = 64
 
+# The most candidate sets that are sent to every task at once.
+MAX_CANDIDATES = 500_000
+
+Itemset = tuple[str, ...]
+
 
 def frequent_pairs(rows: DataFrame, group: str, item: str, min_groups: int) -> DataFrame:
     """The pairs ``item_a < item_b`` that are ``together`` in at least ``min_groups`` groups.
@@ -30,7 +41,7 @@ def frequent_pairs(rows: DataFrame, group: str, item: str, min_groups: int) -> D
     groups are counted in tiles of at most ``TILE_ITEMS`` squared, summed before the shuffle.
     """
     members = _members(rows, group, item)
-    sizes, counts = materialize_with(members.groupBy("group").count(), groups=F.count("*"))
+    sizes = materialize(members.groupBy("group").count())
     largest = [row.group for row in sizes.orderBy(F.desc("count"), "group").take(min(min_groups - 1, 63))]
     bit = F.coalesce(*(F.when(F.col("group") == name, 1 << at) for at, name in enumerate(largest)), F.lit(0))
     items = members.groupBy("item").agg(F.count("*").alias("count"), F.bit_or(bit).alias("mask"))
@@ -41,27 +52,30 @@ def frequent_pairs(rows: DataFrame, group: str, item: str, min_groups: int) -> D
         pairs = lookup(pairs, described, f"item_{side}", "inner", spread_by=f"item_{other}")
     pairs = pairs.withColumn("together", F.expr("together + bit_count(mask_a & mask_b)"))
     return pairs.where(F.col("together") >= min_groups).select(
-        "item_a", "item_b", "together", "count_a", "count_b", F.lit(counts["groups"]).alias("groups")
+        "item_a", "item_b", "together", "count_a", "count_b", F.lit(sizes.count()).alias("groups")
     )
 
 
-def frequent_sets(rows: DataFrame, group: str, item: str, min_groups: int, min_share: Fraction) -> DataFrame:
+def frequent_sets(
+    rows: DataFrame, group: str, item: str, min_groups: int, min_share: Fraction, max_candidates: int = MAX_CANDIDATES
+) -> DataFrame:
     """The sorted ``items``, of any size, that at least ``min_groups`` and ``min_share`` of groups hold.
 
-    ``together`` is the number of those groups and ``support`` their share. Mined by parallel FP-growth.
+    ``together`` is the number of those groups and ``support`` their share.
+
+    Sets are found size by size, as in Agrawal and Shafer, "Parallel Mining of Association Rules"
+    (1996): every task counts the same candidates in its own groups, so the groups stay where they
+    are and no item makes a task larger than the others. If a size has more than ``max_candidates``,
+    FP-growth takes over, which needs no candidates but builds a tree per item.
     """
-    spark, members = rows.sparkSession, _members(rows, group, item)
+    members = _members(rows, group, item)
     groups = members.select("group").distinct().count()
     needed = max(min_groups, math.ceil(min_share * groups))
     items = materialize(members.groupBy("item").count().where(F.col("count") >= needed))
-    baskets, counts = materialize_with(_baskets(members, items), baskets=F.count("*"))
-    if not counts["baskets"]:
-        return small_frame(spark, [], "items array<string>, together bigint, support double")
-    # The miner takes a share and scales it back up to a count; the half keeps that exact.
-    miner = FPGrowth(minSupport=(needed - 0.5) / counts["baskets"], numPartitions=shuffle_partitions(spark))
-    return miner.fit(baskets).freqItemsets.select(
-        F.sort_array("items").alias("items"), F.col("freq").alias("together"), (F.col("freq") / groups).alias("support")
-    )
+    baskets = materialize(_baskets(members, items))
+    singles = items.select(F.array("item").alias("items"), F.col("count").alias("together"))
+    found = _by_size(baskets, singles, needed, max_candidates) or _by_fp_growth(baskets, needed)
+    return reduce(DataFrame.union, found).withColumn("support", F.try_divide("together", F.lit(groups)))
 
 
 def _members(rows: DataFrame, group: str, item: str) -> DataFrame:
@@ -91,3 +105,54 @@ def _count_in_tiles(baskets: DataFrame) -> DataFrame:
         .groupBy("item_a", "item_b")
         .agg(F.count("*").alias("together"))
     )
+
+
+def _by_size(baskets: DataFrame, singles: DataFrame, needed: int, limit: int) -> list[DataFrame] | None:
+    sizes = [singles]
+    while True:
+        frequent = sorted(tuple(row["items"]) for row in sizes[-1].select("items").take(limit + 1))
+        candidates = list(islice(_one_item_longer(frequent), limit + 1))
+        if max(len(frequent), len(candidates)) > limit:
+            return None
+        if not candidates:
+            return sizes
+        sizes.append(materialize(_count_candidates(baskets, candidates).where(F.col("together") >= needed)))
+
+
+def _one_item_longer(frequent: list[Itemset]) -> Iterator[Itemset]:
+    """The sets all of whose subsets of the previous size are among the sorted ``frequent``."""
+    known = set(frequent)
+    for stem, siblings in groupby(frequent, key=lambda items: items[:-1]):
+        for ending in combinations([items[-1] for items in siblings], 2):
+            if known.issuperset(combinations(stem + ending, len(stem) + 1)):
+                yield stem + ending
+
+
+def _count_candidates(baskets: DataFrame, candidates: list[Itemset]) -> DataFrame:
+    shared = baskets.sparkSession.sparkContext.broadcast(pa.array(candidates, pa.list_(pa.string())))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Each item is a bitmap over the batch's baskets, and a set's count is that of their intersection.
+        sets = shared.value
+        coded = sets.flatten().dictionary_encode()
+        members = coded.indices.to_numpy().reshape(len(sets), -1)
+        together = np.zeros(len(sets), np.int64)
+        for batch in batches:
+            item = pc.index_in(batch["items"].flatten(), coded.dictionary).fill_null(-1).to_numpy()
+            basket = np.repeat(np.arange(len(batch)), batch["items"].value_lengths())[item >= 0]
+            bitmaps = np.zeros((len(coded.dictionary), len(batch) // 64 + 1), np.uint64)
+            np.bitwise_or.at(bitmaps, (item[item >= 0], basket // 64), 1 << (basket % 64).astype(np.uint64))
+            for at in range(0, len(sets), 256):
+                holders = np.bitwise_and.reduce(bitmaps[members[at : at + 256]], axis=1)
+                together[at : at + 256] += np.bitwise_count(holders).sum(axis=1, dtype=np.int64)
+        yield pa.record_batch({"items": sets, "together": together}).filter(together > 0)
+
+    counts = baskets.mapInArrow(count, "items array<string>, together bigint")
+    return counts.groupBy("items").agg(F.sum("together").alias("together"))
+
+
+def _by_fp_growth(baskets: DataFrame, needed: int) -> list[DataFrame]:
+    # The miner takes a share and scales it back up to a count; the half keeps that exact.
+    share = (needed - 0.5) / baskets.count()
+    mined = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(baskets.sparkSession)).fit(baskets)
+    return [mined.freqItemsets.select(F.sort_array("items").alias("items"), F.col("freq").alias("together"))]

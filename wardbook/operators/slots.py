@@ -20,9 +20,16 @@ def first_slots(lines: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return ranked.where(F.col("slot") <= slots).withColumn("slot", F.col("slot") - 1)
 
 
-def slot_arrays(slots: DataFrame, keys: Sequence[str], parts: Sequence[str], name: str) -> DataFrame:
-    """Pack the output of ``first_slots`` into one array of structs per group, without a new shuffle."""
-    return slots.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("slot", *parts))).alias(name))
+def slot_arrays(
+    lines: DataFrame, keys: Sequence[str], order: Sequence[Column | str], slots: int, /, **entries: Column
+) -> DataFrame:
+    """One row per group, with the ``entries`` of its ``first_slots`` as arrays.
+
+    They are packed in the window's own order, which needs neither another shuffle nor another sort.
+    """
+    kept = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    arrays = [F.collect_list(entry).over(kept).alias(name) for name, entry in entries.items()]
+    return first_slots(lines, keys, order, slots).select(*keys, "slot", *arrays).where("slot = 0").drop("slot")
 
 
 def joined_lists(

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.operators.sizing import hot_key_test
+from wardbook.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -76,8 +77,9 @@ def with_running_measures(
 
     ``block`` is a coarse value that never falls along ``order`` and has a bounded number of values,
     such as the calendar day of a time. A hot key is sorted block by block in different tasks; one
-    summary row per block then carries the measures from earlier blocks into later ones. Hot keys
-    are sought in ``key_source`` if given.
+    summary row per block then carries the measures from earlier blocks into later ones. That reads
+    the rows twice, so they are stored first: select only the columns you need. Hot keys are sought
+    in ``key_source`` if given.
     """
     last_row = Window.currentRow if include_current else -1
 
@@ -90,7 +92,7 @@ def with_running_measures(
         return rows.withColumns(within(*keys))
 
     part = F.struct(F.struct(*keys).alias("key"), F.when(is_hot, block).alias("block"))
-    parts = rows.withColumn("_part", part)
+    parts = materialize(rows).withColumn("_part", part)
     earlier = Window.partitionBy("_part.key").orderBy("_part.block").rowsBetween(Window.unboundedPreceding, -1)
     carry = F.struct(*(measure.aggregate(name).over(earlier).alias(name) for name, measure in measures.items()))
     carried = parts.where(is_hot).groupBy("_part").agg(*_aggregates(measures))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions.codes import coverage_type, reported_coverage_type, reported_plan
-from wardbook.layouts import SLOTS
+from wardbook.layouts import DISCHARGE, SLOTS, Layout
 from wardbook.operators.joins import lookup
 from wardbook.operators.slots import first_slots
 from wardbook.plans.admissions import with_admission_draws
@@ -32,7 +32,8 @@ from wardbook.plans.encounters import (
     with_dates_and_charges,
 )
 from wardbook.plans.facilities import with_facility, with_location
-from wardbook.plans.identifiers import with_record_numbers, with_running_patient_numbers
+from wardbook.plans.grouping import GROUP_FIELDS, with_full_grouping
+from wardbook.plans.identifiers import numbered_patients, with_record_numbers
 from wardbook.plans.languages import with_language_fields, with_observed_language
 from wardbook.plans.options import INPATIENT, AbstractOptions
 from wardbook.plans.patients import (
@@ -44,15 +45,26 @@ from wardbook.plans.patients import (
     with_identity_fields,
 )
 from wardbook.plans.payers import with_payer
-from wardbook.plans.procedures import procedure_lists, with_procedure_fields, with_procedures
+from wardbook.plans.procedures import (
+    procedure_lists,
+    reported_procedures,
+    with_delivery_group,
+    with_procedure_dates,
+    with_procedures,
+)
+from wardbook.plans.supplements import PATIENT_SUPPLEMENTS, patient_supplements, with_external_causes
+from wardbook.plans.translation import procedure_crosswalk, with_translated_codes
 from wardbook.sources.extracts import Extracts, Source, open_extracts
+from wardbook.sources.scratch import materialize
 
-# Spark can't prune columns through a checkpoint, so what goes into one is listed here.
-_PATIENT_COLUMNS = "patient_id born sex ethncty race1 ssn abstrec patzip patcnty".split()
-_ENCOUNTER_COLUMNS = (
-    "encounter_id coverage_id organization_id payer_id reason_code start_text start_day stop_day los cost "
-    "observed procedures msdrg diagnoses billed_type"
-).split()
+# What the discharge file is made from. Spark can't prune columns through the checkpoints of numbering.
+_DISCHARGE_INPUTS = {
+    *"patient_id pat_id born sex ethncty race1 ssn abstrec patzip patcnty".split(),
+    *"encounter_id start_text start_day stop_day los cost oshpd_id oshpd_id9 hplzip hplcnty observed".split(),
+    *"coverage_id diag_p poa_p diagnoses causes procedures pay_cat pay_type pay_plan".split(),
+    *GROUP_FIELDS,
+    *PATIENT_SUPPLEMENTS,
+}
 
 
 def discharge_rows(tables: Extracts, options: AbstractOptions, numbered: bool = True) -> DataFrame:
@@ -60,29 +72,29 @@ def discharge_rows(tables: Extracts, options: AbstractOptions, numbered: bool =
 
     Without ``numbered`` the rows aren't sorted and lack ``counter``, ``data_id`` and ``pat_id``.
     """
-    patients = with_county_code(selected_patients(tables, options), tables.gazetteer).select(_PATIENT_COLUMNS)
+    patients = with_county_code(selected_patients(tables, options), tables.gazetteer)
     if numbered:
-        patients = with_running_patient_numbers(patients, _selected_visits(tables, options))
-    rows = _with_clinical_details(coverage_rows(tables, options, patients), tables)
+        visits = _selected_visits(tables, options)
+        patients = numbered_patients(_discharge_inputs(patients), visits, options.stable_patient_numbers)
+    rows = with_location(_joined_rows(tables, options, patients), tables)
     if numbered:
-        rows = with_record_numbers(rows.select(*patients.columns, *_ENCOUNTER_COLUMNS))
-    return with_ages(with_location(_with_reported_fields(rows, tables, options), tables))
+        rows = with_record_numbers(_discharge_inputs(rows))
+    return with_ages(_with_derived_fields(rows, options))
 
 
-def submission_rows(tables: Extracts, options: AbstractOptions, verbose: bool = False) -> DataFrame:
+def submission_rows(tables: Extracts, options: AbstractOptions, with_lists: bool = False) -> DataFrame:
     """The rows of the inpatient submission, with a column for each field that is filled.
 
-    With ``verbose`` they also list all their diagnoses and procedures, beyond the 25 slots.
+    ``with_lists`` adds all their diagnoses and procedures, beyond the 25 slots.
     """
-    rows = _with_clinical_details(coverage_rows(tables, options, selected_patients(tables, options)), tables)
-    if verbose:
-        rows = _with_full_lists(rows, tables, options)
-    return _with_reported_fields(rows, tables, options)
+    rows = _joined_rows(tables, options, selected_patients(tables, options), with_lists)
+    return _with_derived_fields(rows, options)
 
 
 def selected_patients(tables: Extracts, options: AbstractOptions) -> DataFrame:
     """The coded patients whose encounters the abstract covers."""
-    return coded_patients(cohort_members(tables, options.cohort) if options.cohort else tables.patients)
+    patients = coded_patients(cohort_members(tables, options.cohort) if options.cohort else tables.patients)
+    return patients.join(patient_supplements(tables.patients), PATIENT) if options.complete else patients
 
 
 def billed_rows(tables: Extracts, options: AbstractOptions, patients: DataFrame, billed: DataFrame) -> DataFrame:
@@ -105,6 +117,13 @@ def coverage_rows(tables: Extracts, options: AbstractOptions, patients: DataFram
     return billed_rows(tables, options, patients, billed)
 
 
+def diagnosed_rows(tables: Extracts, options: AbstractOptions, slots: int = SLOTS) -> DataFrame:
+    """``billed_rows`` with their first ``slots`` diagnoses and their principal diagnosis, and no more."""
+    patients = selected_patients(tables, options).select(PATIENT)
+    rows = billed_rows(tables, options, patients, diagnosis_arrays(tables, slots))
+    return with_principal_diagnosis(with_reason_diagnosis(rows, tables))
+
+
 def with_billing_fields(rows: DataFrame, tables: Extracts, options: AbstractOptions) -> DataFrame:
     """Add the principal diagnosis and the payer fields to ``coverage_rows``."""
     rows = with_payer(with_principal_diagnosis(with_reason_diagnosis(rows, tables)), tables, options.plan_codes)
@@ -127,38 +146,74 @@ def abstract_numbering(spark: SparkSession, source: Source, encounter_class: str
     """The crosswalk from encounter, coverage and patient to the numbers of the released file."""
     tables, options = open_extracts(spark, source), AbstractOptions(encounter_class)
     patients = selected_patients(tables, options).select(PATIENT, "ssn")
-    patients = with_running_patient_numbers(patients, _selected_visits(tables, options))
+    patients = numbered_patients(patients, _selected_visits(tables, options))
     rows = billed_rows(tables, options, patients, diagnosis_arrays(tables, slots=1))
     numbered = with_record_numbers(rows.select(*ABSTRACT_KEY, PATIENT, "start_text", "pat_id"))
     return numbered.select(*ABSTRACT_KEY, PATIENT, "counter", "data_id", "pat_id")
 
 
+def full_drg_grouping(spark: SparkSession, source: Source, encounter_class: str = INPATIENT) -> DataFrame:
+    """The group, major category, medical or surgical kind, severity and grouper version of every row.
+
+    Deliveries keep their group. All others are grouped by body system, which approximates the
+    official grouper and is labelled as such; see ``wardbook.plans.grouping``.
+    """
+    tables = open_extracts(spark, source)
+    rows = with_delivery_group(diagnosed_rows(tables, AbstractOptions(encounter_class)), tables.procedure_lines)
+    return with_full_grouping(rows, tables.procedure_lines).select(*ABSTRACT_KEY, "diag_p", *GROUP_FIELDS)
+
+
+def unfilled_abstract_fields(spark: SparkSession, source: Source, encounter_class: str = INPATIENT) -> DataFrame:
+    """The further races, race flags and group, homeless indicator and external causes of every row."""
+    tables = open_extracts(spark, source)
+    patients = patient_supplements(tables.patients)
+    rows = billed_rows(tables, AbstractOptions(encounter_class), patients, diagnosis_arrays(tables, slots=1))
+    cause_slots = Layout(tuple(field for field in DISCHARGE if field.source_column == "causes"))
+    others = [*ABSTRACT_KEY, *PATIENT_SUPPLEMENTS, "external_causes"]
+    return cause_slots.project(with_external_causes(rows, tables), keep=others)
+
+
 def _selected_visits(tables: Extracts, options: AbstractOptions) -> DataFrame:
     return typed_encounters(tables.encounters, options.encounter_class, options.years)
 
 
-def _with_clinical_details(rows: DataFrame, tables: Extracts) -> DataFrame:
-    return with_observed_language(with_procedures(rows, tables.procedure_lines), tables.observations)
+def _discharge_inputs(rows: DataFrame) -> DataFrame:
+    return rows.select([name for name in rows.columns if name in _DISCHARGE_INPUTS])
 
 
-def _with_full_lists(rows: DataFrame, tables: Extracts, options: AbstractOptions) -> DataFrame:
-    # A list has no bound, so it is only ever built for an encounter that is reported.
-    reported = _selected_visits(tables, options).select(ENCOUNTER).distinct()
+def _joined_rows(tables: Extracts, options: AbstractOptions, patients: DataFrame, lists: bool = False) -> DataFrame:
+    procedures = reported_procedures(tables.procedure_lines)
+    if options.complete:
+        procedures = with_translated_codes(procedures, materialize(procedure_crosswalk(tables.procedure_lines)))
+    rows = (
+        coverage_rows(tables, options, patients)
+        .transform(with_procedures, procedures)
+        .transform(with_delivery_group, tables.procedure_lines)
+        .transform(with_observed_language, tables.observations)
+        .transform(with_billing_fields, tables, options)
+        .transform(with_facility, tables)
+    )
+    if options.complete:
+        rows = with_external_causes(with_full_grouping(rows, tables.procedure_lines), tables)
+    return _with_full_lists(rows, tables, options, procedures) if lists else rows
+
+
+def _with_full_lists(rows: DataFrame, tables: Extracts, options: AbstractOptions, procedures: DataFrame) -> DataFrame:
+    # A list has no bound, so it is only ever built for an encounter of the selected class and years.
+    selected = _selected_visits(tables, options).select(ENCOUNTER).distinct()
     procedures, claims = (
-        lookup(lines, reported, ENCOUNTER, "left_semi", spread_by="line_no")
-        for lines in (tables.procedure_lines, tables.claim_lines)
+        lookup(lines, selected, ENCOUNTER, "left_semi", spread_by="line_no")
+        for lines in (procedures, tables.claim_lines)
     )
     rows = rows.join(procedure_lists(procedures), ENCOUNTER, "left")
     return rows.join(diagnosis_lists(claims, tables.diagnosis_map), ABSTRACT_KEY, "left")
 
 
-def _with_reported_fields(rows: DataFrame, tables: Extracts, options: AbstractOptions) -> DataFrame:
+def _with_derived_fields(rows: DataFrame, options: AbstractOptions) -> DataFrame:
     return (
-        rows.transform(with_billing_fields, tables, options)
-        .transform(with_facility, tables)
-        .transform(with_identity_fields, options.country)
+        rows.transform(with_identity_fields, options.country)
         .transform(with_dates_and_charges)
         .transform(with_language_fields)
-        .transform(with_procedure_fields)
+        .transform(with_procedure_dates)
         .transform(with_admission_draws, ABSTRACT_KEY)
     )

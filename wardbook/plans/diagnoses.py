@@ -45,15 +45,10 @@ def mapped_diagnoses(claim_lines: DataFrame, diagnosis_map: DataFrame) -> DataFr
     return lines.select(*ABSTRACT_KEY, "line_no", "icd_code", F.col("present_on_admission").alias("poa"))
 
 
-def first_diagnoses(claim_lines: DataFrame, diagnosis_map: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """The first mapped lines of each encounter and coverage, with their ``slot``."""
-    return first_slots(mapped_diagnoses(claim_lines, diagnosis_map), ABSTRACT_KEY, ["line_no"], slots)
-
-
 def diagnosis_arrays(tables: Extracts, slots: int = SLOTS) -> DataFrame:
     """One row per encounter and coverage, with its first mapped lines in the array ``diagnoses``."""
-    first = first_diagnoses(tables.claim_lines, tables.diagnosis_map, slots)
-    return slot_arrays(first, ABSTRACT_KEY, ["icd_code", "poa"], "diagnoses")
+    lines = mapped_diagnoses(tables.claim_lines, tables.diagnosis_map)
+    return slot_arrays(lines, ABSTRACT_KEY, ["line_no"], slots, diagnoses=F.struct("icd_code", "poa"))
 
 
 def diagnosis_lists(claim_lines: DataFrame, diagnosis_map: DataFrame) -> DataFrame:
@@ -80,4 +75,5 @@ def diagnosis_slots(spark: SparkSession, source: Source) -> DataFrame:
     Slot 0 is the principal diagnosis. Unmapped lines take no slot; repeated codes do.
     """
     tables = open_extracts(spark, source)
-    return first_diagnoses(tables.claim_lines, tables.diagnosis_map).select(*ABSTRACT_KEY, "slot", "icd_code", "poa")
+    lines = mapped_diagnoses(tables.claim_lines, tables.diagnosis_map)
+    return first_slots(lines, ABSTRACT_KEY, ["line_no"], SLOTS).select(*ABSTRACT_KEY, "slot", "icd_code", "poa")

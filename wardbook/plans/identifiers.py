@@ -23,15 +23,17 @@ def with_record_numbers(rows: DataFrame) -> DataFrame:
     return with_row_numbers(rows, RECORD_ORDER, "counter").withColumn("data_id", F.col("counter") + DATA_ID_BASE)
 
 
-def with_running_patient_numbers(patients: DataFrame, visits: DataFrame) -> DataFrame:
-    """Keep the coded patients that have ``visits``, and add ``pat_id`` as the discharge file defines it.
+def numbered_patients(patients: DataFrame, visits: DataFrame, stable: bool = False) -> DataFrame:
+    """Keep the coded patients that have ``visits``, and add their ``pat_id``.
 
-    That is the number of distinct SSNs in the file so far. A patient's rows are adjacent and share
-    one SSN, so it is counted over patients instead of over the much larger file. A second
-    registration of an SSN repeats the number of whoever comes just before it; see
-    ``with_stable_patient_numbers`` for numbers that identify the person.
+    The discharge file defines it as the number of distinct SSNs so far. A patient's rows are adjacent
+    and share one SSN, so that is counted over patients instead of over the much larger file. A
+    second registration of an SSN then repeats the number of whoever comes just before it; with
+    ``stable`` it gets the number of the first registration instead.
     """
     seen = patients.join(visits.select(PATIENT).distinct(), PATIENT, "left_semi")
+    if stable:
+        return with_stable_patient_numbers(seen)
     counted = with_running_distinct_count(seen, "ssn", [PATIENT], "pat_id", key_source=patients)
     return counted.withColumn("pat_id", F.col("pat_id") + PATIENT_NUMBER_BASE)
 

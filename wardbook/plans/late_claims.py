@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.parsing import mixed_form_date
 from wardbook.layouts import SLOTS
+from wardbook.operators.slots import slot_arrays
 from wardbook.plans.abstracts import billed_rows
-from wardbook.plans.diagnoses import ABSTRACT_KEY, COVERAGE, first_diagnoses, with_reason_diagnosis
+from wardbook.plans.diagnoses import ABSTRACT_KEY, COVERAGE, mapped_diagnoses, with_reason_diagnosis
 from wardbook.plans.encounters import ENCOUNTER
 from wardbook.plans.options import AbstractOptions
 from wardbook.plans.patients import PATIENT
@@ -90,8 +91,8 @@ def abstract_late_claims_merge(
 
 
 def _slots(claim_lines: DataFrame, diagnosis_map: DataFrame) -> DataFrame:
-    entries = F.sort_array(F.collect_list(F.struct("line_no", "icd_code")))
-    return first_diagnoses(claim_lines, diagnosis_map).groupBy(*ABSTRACT_KEY).agg(entries.alias("slots"))
+    lines = mapped_diagnoses(claim_lines, diagnosis_map)
+    return slot_arrays(lines, ABSTRACT_KEY, ["line_no"], SLOTS, slots=F.struct("line_no", "icd_code"))
 
 
 def _with_summary(rows: DataFrame) -> DataFrame:

@@ -83,6 +83,9 @@ class AbstractOptions:
         years: Keep only the encounters discharged in these years.
         cohort: Keep only the encounters of these patients.
         first_coverage_only: One row per encounter, instead of one per billed coverage.
+        stable_patient_numbers: Give each SSN one patient number, instead of the running count of SSNs.
+        complete: Also fill the fields that a plain abstract leaves empty, group every discharge and
+            translate every procedure code to seven characters.
         country: The country code of every patient address.
         plan_codes: Plan numbers by insurer name.
     """
@@ -91,6 +94,8 @@ class AbstractOptions:
     years: Span | None = None
     cohort: Cohort | None = None
     first_coverage_only: bool = False
+    stable_patient_numbers: bool = False
+    complete: bool = False
     country: str = "US"
     plan_codes: Mapping[str, str] = field(default_factory=PLAN_CODES.copy)
 

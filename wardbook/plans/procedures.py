@@ -45,26 +45,31 @@ def reported_procedures(procedure_lines: DataFrame) -> DataFrame:
 def deliveries(procedure_lines: DataFrame) -> DataFrame:
     """The diagnosis-related group (``msdrg``) of each encounter that has a delivery on any line."""
     lines = procedure_lines.where(is_delivery(F.col("code")) & F.col(ENCOUNTER).isNotNull())
-    return lines.groupBy(ENCOUNTER).agg(delivery_group("code").alias("msdrg"))
+    return lines.groupBy(ENCOUNTER).agg(delivery_group(F.col("code")).alias("msdrg"))
 
 
-def with_procedures(visits: DataFrame, procedure_lines: DataFrame) -> DataFrame:
-    """Add the array ``procedures`` of the first 25 lines, and ``msdrg`` from all lines."""
-    slots = first_slots(reported_procedures(procedure_lines), [ENCOUNTER], ["line_no"], SLOTS)
-    arrays = slot_arrays(slots, [ENCOUNTER], ["code", "day"], "procedures")
-    return visits.join(arrays, ENCOUNTER, "left").join(deliveries(procedure_lines), ENCOUNTER, "left")
+def with_delivery_group(visits: DataFrame, procedure_lines: DataFrame) -> DataFrame:
+    """Add ``msdrg`` and its major category ``mdc``, both null without a delivery."""
+    grouped = visits.join(deliveries(procedure_lines), ENCOUNTER, "left")
+    return grouped.withColumn("mdc", major_category(F.col("msdrg")))
 
 
-def with_procedure_fields(rows: DataFrame) -> DataFrame:
-    """Give each entry of ``procedures`` its reported date and offset, and add the major category."""
+def with_procedures(visits: DataFrame, reported: DataFrame) -> DataFrame:
+    """Add the array ``procedures``: the encounter's first 25 of the ``reported_procedures``."""
+    arrays = slot_arrays(reported, [ENCOUNTER], ["line_no"], SLOTS, procedures=F.struct("code", "day"))
+    return visits.join(arrays, ENCOUNTER, "left")
+
+
+def with_procedure_dates(rows: DataFrame) -> DataFrame:
+    """Give each entry of ``procedures`` its reported date and its days since admission."""
     entries = F.transform("procedures", lambda entry: F.struct(entry["code"].alias("code"), *_timing(entry["day"])))
-    return rows.withColumns({"procedures": entries, "mdc": major_category(F.col("msdrg"))})
+    return rows.withColumn("procedures", entries)
 
 
-def procedure_lists(procedure_lines: DataFrame) -> DataFrame:
-    """All codes and dates of each encounter, without the limit of 25, as two aligned lists."""
+def procedure_lists(reported: DataFrame) -> DataFrame:
+    """The codes and dates of all ``reported_procedures`` of each encounter, as two aligned lists."""
     entries = {"procedure_codes": F.col("code"), "procedure_dates": as_ymd("day")}
-    return joined_lists(reported_procedures(procedure_lines), [ENCOUNTER], "line_no", entries)
+    return joined_lists(reported, [ENCOUNTER], "line_no", entries)
 
 
 def procedure_slots(spark: SparkSession, source: Source, encounter_class: str = INPATIENT) -> DataFrame:
@@ -82,7 +87,7 @@ def delivery_drg(spark: SparkSession, source: Source) -> DataFrame:
     """
     lines = open_extracts(spark, source).procedure_lines.where(F.col(ENCOUNTER).isNotNull())
     groups = lines.groupBy(ENCOUNTER).agg(
-        F.count("*").alias("procedure_count"), delivery_group("code").alias("msdrg")
+        F.count("*").alias("procedure_count"), delivery_group(F.col("code")).alias("msdrg")
     )
     return groups.withColumn("mdc", major_category(F.col("msdrg")))
 

@@ -16,7 +16,7 @@ from wardbook.plans.abstracts import discharge_rows, submission_rows
 from wardbook.plans.diagnoses import ABSTRACT_KEY
 from wardbook.plans.options import EMERGENCY, INPATIENT, STUDIES, AbstractOptions, Span, require_one_of
 from wardbook.sources.delimited import write_csv, write_csv_by_year
-from wardbook.sources.extracts import Source, open_extracts
+from wardbook.sources.extracts import Extracts, Source, open_extracts
 from wardbook.sources.fixed_width import fixed_width_record, write_fixed_width
 from wardbook.sources.scratch import materialize, output_folder
 
@@ -28,31 +28,32 @@ LAYOUT_NAMES = (DISCHARGE_CSV, SUBMISSION_CSV, SUBMISSION_FIXED_WIDTH)
 
 @dataclass(frozen=True)
 class Publication:
-    """What a run wrote.
-
-    Attributes:
-        path: The folder with the files.
-        row_count: The number of records in them.
-        unfilled: The fields that the layout declares but nothing fills.
-        fields: The written values, with the encounter and coverage that the files leave out.
-    """
+    """What a run wrote: ``row_count`` records of ``layout``, made from ``rows``, in the folder ``path``."""
 
     path: str
-    row_count: int
-    unfilled: list[str]
-    fields: DataFrame
     layout: Layout
+    rows: DataFrame
+    row_count: int
     fixed_width: bool = False
 
+    @property
+    def unfilled(self) -> list[str]:
+        """The fields that the layout declares but nothing fills."""
+        return self.layout.unfilled(self.rows)
+
     def records(self) -> DataFrame:
-        """Each row's key and its written values as one text, for tracing and comparing releases.
+        """Each row's written values as one text, with the encounter and coverage that the files omit.
 
         ``record`` is the fixed-width line, or else the values joined with ``|``. ``undrawn`` is the
-        same with the randomly drawn fields emptied.
+        same with the randomly drawn fields emptied, for comparing releases.
         """
-        render = fixed_width_record if self.fixed_width else _delimited_record
-        record, undrawn = render(self.layout), render(self.layout, blank_draws=True)
-        return self.fields.select(*ABSTRACT_KEY, record.alias("record"), undrawn.alias("undrawn"))
+
+        def render(blank_draws: bool) -> Column:
+            if self.fixed_width:
+                return fixed_width_record(self.rows, self.layout, blank_draws)
+            return F.concat_ws("|", self.layout.texts(self.rows, blank_draws=blank_draws))
+
+        return self.rows.select(*ABSTRACT_KEY, render(False).alias("record"), render(True).alias("undrawn"))
 
 
 def publish_abstract(
@@ -86,15 +87,9 @@ def publish_abstract(
     if yearly and (options.years is None or layout != DISCHARGE_CSV):
         raise ValueError("a yearly split needs a range of years and the discharge layout")
 
-    tables = open_extracts(spark, source)
-    if layout == DISCHARGE_CSV:
-        fields, rows = DISCHARGE, discharge_rows(tables, options)
-    elif layout == SUBMISSION_CSV and verbose:
-        fields, rows = VERBOSE_SUBMISSION, submission_rows(tables, options, verbose=True)
-    else:
-        fields, rows = SUBMISSION, submission_rows(tables, options)
-
-    publication = _prepare(rows, fields, f"{output_folder(spark, output)}/{layout}", layout == SUBMISSION_FIXED_WIDTH)
+    fields, rows = _build(open_extracts(spark, source), layout, options, verbose)
+    path = f"{output_folder(spark, output)}/{layout}"
+    publication = Publication(path, fields, rows, rows.count(), fixed_width=layout == SUBMISSION_FIXED_WIDTH)
     _write(publication, descriptive=verbose or layout != DISCHARGE_CSV, years=options.years if yearly else None)
     log.info("wrote %d records to %s", publication.row_count, publication.path)
     log.info("fields that nothing fills: %s", ", ".join(publication.unfilled) or "none")
@@ -154,27 +149,23 @@ def inpatient_submission_fixed_width(
     return publish_abstract(spark, source, output, SUBMISSION_FIXED_WIDTH, AbstractOptions(encounter_class)).records()
 
 
-def _prepare(rows: DataFrame, layout: Layout, path: str, fixed_width: bool) -> Publication:
-    # The joins run once, into a compact table that every output and the returned records read.
-    sources = {field.source_column for field in layout}
-    compact = rows.select(*ABSTRACT_KEY, *(name for name in rows.columns if name in sources))
-    stored = materialize(compact)
-    fields = layout.project(stored, ABSTRACT_KEY)
-    return Publication(path, stored.count(), layout.unfilled(stored), fields, layout, fixed_width)
+def _build(tables: Extracts, layout: str, options: AbstractOptions, verbose: bool) -> tuple[Layout, DataFrame]:
+    # The joins run once, into stored rows that every output reads. Numbering stores those of the discharge file.
+    if layout == DISCHARGE_CSV:
+        return DISCHARGE, discharge_rows(tables, options)
+    with_lists = verbose and layout == SUBMISSION_CSV
+    fields, rows = VERBOSE_SUBMISSION if with_lists else SUBMISSION, submission_rows(tables, options, with_lists)
+    needed = {*ABSTRACT_KEY, *(field.source_column for field in fields)}
+    return fields, materialize(rows.select([name for name in rows.columns if name in needed]))
 
 
 def _write(publication: Publication, descriptive: bool, years: Span | None) -> None:
-    layout, fields = publication.layout, publication.fields.drop(*ABSTRACT_KEY)
+    layout, rows = publication.layout, publication.rows
     if publication.fixed_width:
-        write_fixed_width(fields, layout, publication.path)
+        write_fixed_width(rows, layout, publication.path)
         return
-    header = dict(zip(fields.columns, layout.header(descriptive)))
-    headed = fields.toDF(*header.values())
+    header = layout.header(descriptive)
+    headed = layout.project(rows).toDF(*header.values())
     write_csv(headed, publication.path)
     if years is not None:
         write_csv_by_year(headed, F.col(header["dsch_yr"]), years, f"{publication.path}_by_year")
-
-
-def _delimited_record(layout: Layout, blank_draws: bool = False) -> Column:
-    values = ("''" if blank_draws and field.drawn else f"CAST({field.name} AS string)" for field in layout)
-    return F.expr(f"array_join(array({', '.join(values)}), '|', '')")

@@ -51,9 +51,9 @@ def load_submission(spark: SparkSession, path: str, output: str | None = None) -
 
 def read_discharge_file(spark: SparkSession, path: str, verbose: bool = False) -> DataFrame:
     """Read a published discharge CSV into typed columns with the layout's field names."""
-    header = zip(DISCHARGE.header(descriptive=verbose), DISCHARGE)
-    schema = StructType.fromDDL(", ".join(f"`{heading}` {field.data_type}" for heading, field in header))
-    return read_csv(spark, path, schema).toDF(*(field.name for field in DISCHARGE))
+    header = DISCHARGE.header(descriptive=verbose)
+    schema = StructType.fromDDL(", ".join(f"`{header[field.name]}` {field.data_type}" for field in DISCHARGE))
+    return read_csv(spark, path, schema).toDF(*header)
 
 
 def unpivot_diagnoses(abstract: DataFrame) -> DataFrame:

@@ -1,16 +1,19 @@
-"""The summary workbook that is published with a release: fill rates and demographics."""
+"""The summary workbook that is published with a release: fill rates, demographics and deliveries."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.functions.codes import sex_code
+from wardbook.functions.codes import delivery_group_category, sex_code
+from wardbook.functions.literals import text_array
 from wardbook.layouts import DISCHARGE, Layout
+from wardbook.operators.sizing import small_frame
 from wardbook.plans.abstracts import discharge_rows
 from wardbook.plans.encounters import distinct_encounters, with_dates_and_charges
 from wardbook.plans.options import INPATIENT, AbstractOptions
 from wardbook.plans.patients import PATIENT, with_ages, with_patient
+from wardbook.plans.procedures import with_delivery_group
 from wardbook.sources.delimited import write_csv
 from wardbook.sources.extracts import Source, open_extracts
 from wardbook.sources.scratch import materialize, output_folder
@@ -18,13 +21,22 @@ from wardbook.sources.scratch import materialize, output_folder
 ALL, UNKNOWN = "ALL", "UNKNOWN"
 
 
-def fill_rates(fields: DataFrame, layout: Layout) -> DataFrame:
-    """How often each field of ``layout`` is neither null nor empty text, from one pass over the rows."""
-    filled = ", ".join(f"count_if(CAST({field.name} AS string) != '')" for field in layout)
-    names = ", ".join(f"'{field.name}'" for field in layout)
-    totals = fields.selectExpr("count(*) AS row_count", f"array({filled}) AS counts")
-    return totals.select("row_count", F.posexplode("counts").alias("at", "filled")).select(
-        F.expr(f"array({names})[at]").alias("field_name"),
+def fill_rates(rows: DataFrame, layout: Layout) -> DataFrame:
+    """How often each field of ``layout`` is neither null nor empty text.
+
+    Rows are counted by which of their fields are filled, and only those patterns are taken apart.
+    """
+    marks = layout.texts(rows, lambda field, text: f"if({text} = '', '-', 'x')")
+    patterns = rows.select(F.concat_ws("", marks).alias("pattern")).groupBy("pattern").count()
+    no_rows = small_frame(rows.sparkSession, [("-" * len(layout), 0)], "pattern string, count bigint")
+    totals = (
+        patterns.union(no_rows)
+        .select("count", F.posexplode(F.split("pattern", "")).alias("at", "mark"))
+        .groupBy("at")
+        .agg(F.sum("count").alias("row_count"), F.expr("sum(if(mark = 'x', count, 0)) AS filled"))
+    )
+    return totals.select(
+        F.get(text_array(field.name for field in layout), "at").alias("field_name"),
         (F.col("at") + 1).alias("field_position"),
         "row_count",
         "filled",
@@ -61,7 +73,7 @@ def workbook_fill_rates(spark: SparkSession, source: Source, output: str | None
     # Record and patient numbers are never empty, so the file isn't sorted just to count them.
     rows = discharge_rows(open_extracts(spark, source), AbstractOptions(), numbered=False)
     rows = rows.withColumns(dict.fromkeys(("counter", "data_id", "pat_id"), F.lit(0)))
-    return _write_sheet(fill_rates(DISCHARGE.project(rows), DISCHARGE), output, "fill_rates")
+    return _write_sheet(fill_rates(rows, DISCHARGE).orderBy("field_position"), output, "fill_rates")
 
 
 def workbook_demographics(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -71,6 +83,21 @@ def workbook_demographics(spark: SparkSession, source: Source, output: str | Non
     return _write_sheet(demographic_summary(with_dates_and_charges(with_ages(discharges))), output, "demographics")
 
 
+def workbook_deliveries(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Write and return the sheet of inpatient discharges, stay and charges by year and delivery group.
+
+    All discharges without a delivery share the empty group.
+    """
+    tables = open_extracts(spark, source)
+    discharges = with_dates_and_charges(with_patient(distinct_encounters(tables.encounters, INPATIENT), tables))
+    sheet = (
+        with_delivery_group(discharges, tables.procedure_lines)
+        .groupBy("dsch_yr", delivery_group_category(F.col("msdrg")).alias("delivery_group"))
+        .agg(F.count("*").alias("discharges"), F.avg("los").alias("mean_los"), F.sum("charge").alias("total_charge"))
+    )
+    return _write_sheet(sheet, output, "deliveries")
+
+
 def _write_sheet(sheet: DataFrame, output: str | None, name: str) -> DataFrame:
     sheet = materialize(sheet)
     write_csv(sheet, f"{output_folder(sheet.sparkSession, output)}/workbook/{name}")

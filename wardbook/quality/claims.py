@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.parsing import MONEY, date_form, mixed_form_date, total_amount, valid_amount, valid_date
@@ -14,18 +14,29 @@ from wardbook.sources.scratch import materialize, output_folder
 CLAIM_KEYS = ("encounter_id", "patient_id", "coverage_id", "diagnosis_code")
 
 
-def with_copies(claim_lines: DataFrame) -> DataFrame:
-    """Add the first line number and the size of each set of lines that differ only in ``line_no``."""
-    content = claim_lines.drop("line_no").columns
-    return with_group_measures(claim_lines, content, {"kept_line_no": smallest("line_no"), "copies": total(F.lit(1))})
+def line_content(claim_lines: DataFrame) -> Column:
+    """The SHA-256 digest of everything but ``line_no``, so that lines are compared without shuffling their text.
+
+    Each value is preceded by its length, which keeps null, empty text and shifted values apart.
+    """
+    values = (f"string(octet_length({name})), ':', {name}" for name in claim_lines.drop("line_no").columns)
+    return F.expr(f"unhex(sha2(concat_ws('', {', '.join(values)}), 256))")
+
+
+def resent_lines(claim_lines: DataFrame) -> DataFrame:
+    """The lines that repeat one with a lower ``line_no``, with that number and how often the line was sent."""
+    lines = materialize(claim_lines.select("line_no", "claim_id", line_content(claim_lines).alias("content")))
+    marked = with_group_measures(lines, ["content"], {"kept_line_no": smallest("line_no"), "copies": total(F.lit(1))})
+    return marked.where("line_no > kept_line_no").select("line_no", "kept_line_no", "claim_id", "copies")
 
 
 def resent_claim_lines(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write the claim lines without their repeats to ``output/cleaned``, and return the removed ones."""
     lines = open_extracts(spark, source).claim_lines
-    marked, kept = materialize(with_copies(lines)), F.col("line_no") == F.col("kept_line_no")
-    write_table(marked.where(kept).select(lines.columns), f"{output_folder(spark, output)}/cleaned/claim_lines.parquet")
-    return marked.where(~kept).select("line_no", "kept_line_no", "claim_id", "copies")
+    removed = materialize(resent_lines(lines))
+    cleaned = lines.join(removed, "line_no", "left_anti")
+    write_table(cleaned, f"{output_folder(spark, output)}/cleaned/claim_lines.parquet")
+    return removed
 
 
 def claim_receipt_lag(spark: SparkSession, source: Source) -> DataFrame:
@@ -54,7 +65,8 @@ def claim_receipt_lag(spark: SparkSession, source: Source) -> DataFrame:
 def charge_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Each encounter's total cost against the sum of its claim lines, resent lines counted once."""
     tables = open_extracts(spark, source)
-    lines = tables.claim_lines.drop("line_no").distinct().withColumn("amount", valid_amount("submitted_amount"))
+    amount = valid_amount("submitted_amount").alias("amount")
+    lines = tables.claim_lines.select(ENCOUNTER, amount, line_content(tables.claim_lines)).distinct()
     billed = lines.groupBy(ENCOUNTER).agg(
         F.count("*").alias("lines"), F.count("amount").alias("amounts"), total_amount("amount").alias("sum")
     )

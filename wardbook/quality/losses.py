@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.layouts import SLOTS, SUBMISSION, Layout
+from wardbook.operators.joins import lookup
 from wardbook.operators.sizing import small_frame
 from wardbook.operators.slots import first_slots
 from wardbook.plans.abstracts import submission_rows
@@ -13,19 +14,20 @@ from wardbook.plans.diagnoses import ABSTRACT_KEY, COVERAGE, mapped_diagnoses
 from wardbook.plans.encounters import ENCOUNTER
 from wardbook.plans.options import AbstractOptions
 from wardbook.sources.extracts import Source, open_extracts
+from wardbook.sources.scratch import materialize
 
 
-def truncation_by_field(fields: DataFrame, layout: Layout) -> DataFrame:
+def truncation_by_field(rows: DataFrame, layout: Layout) -> DataFrame:
     """For every field of ``layout``: its place, the values that don't fit and the characters lost."""
-    excess = ", ".join(f"length(CAST({field.name} AS string)) - {field.width}" for field in layout)
+    excess = layout.texts(rows, lambda field, text: f"length({text}) - {field.width}")
     cuts = (
-        fields.selectExpr(f"posexplode(array({excess})) AS (at, excess)")
+        rows.select(F.posexplode(excess).alias("at", "excess"))
         .where(F.col("excess") > 0)
         .groupBy("at")
         .agg(F.count("*").alias("cut_values"), F.sum("excess").alias("lost_chars"))
     )
     places = ((at, field.name, position, field.width) for at, (field, position) in enumerate(layout.positions()))
-    catalogue = small_frame(fields.sparkSession, places, "at int, field_name string, first_position int, width int")
+    catalogue = small_frame(rows.sparkSession, places, "at int, field_name string, first_position int, width int")
     return catalogue.join(F.broadcast(cuts), "at", "left").drop("at").fillna(0)
 
 
@@ -36,10 +38,11 @@ def slot_overflow(entries: DataFrame, keys: list[str], slots: int = SLOTS) -> Da
     code is lost if its earliest line is that one or later.
     """
     cut = first_slots(entries, keys, ["line_no"], slots + 1).where(F.col("slot") == slots)
-    cut = cut.select(*keys, F.col("line_no").alias("cut_at"), F.col("code").alias("first_dropped"))
-    codes = entries.groupBy(*keys, "code").agg(F.count("*").alias("lines"), F.min("line_no").alias("first_line"))
+    cut = materialize(cut.select(*keys, F.col("line_no").alias("cut_at"), F.col("code").alias("first_dropped")))
     return (
-        codes.join(cut, keys)
+        lookup(entries, cut, keys, "inner", spread_by="line_no")
+        .groupBy(*cut.columns, "code")
+        .agg(F.count("*").alias("lines"), F.min("line_no").alias("first_line"))
         .groupBy(*keys, "first_dropped")
         .agg(
             F.sum("lines").alias("entries"),
@@ -52,7 +55,7 @@ def slot_overflow(entries: DataFrame, keys: list[str], slots: int = SLOTS) -> Da
 def fixed_width_truncation_audit(spark: SparkSession, source: Source) -> DataFrame:
     """How much text the fixed-width submission cuts off, for each of its 154 fields."""
     rows = submission_rows(open_extracts(spark, source), AbstractOptions())
-    return truncation_by_field(SUBMISSION.project(rows), SUBMISSION)
+    return truncation_by_field(rows, SUBMISSION)
 
 
 def slot_overflow_audit(spark: SparkSession, source: Source) -> DataFrame:

@@ -33,16 +33,20 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool
     default files up to ``WHOLE_FILE_BYTES`` are read that way, and larger ones are split between
     tasks at line ends. Set ``multiline`` to force either.
     """
-    if multiline is None:
-        multiline = files.largest_file_bytes(spark, path) <= WHOLE_FILE_BYTES
+    multiline = _fits_one_task(spark, path) if multiline is None else multiline
     text = spark.read.options(**READ_OPTIONS).csv(path, schema=all_text(schema), multiLine=multiline)
     return with_declared_types(text, schema)
 
 
+def read_csv_by_position(spark: SparkSession, path: str, columns: int) -> DataFrame:
+    """The first ``columns`` fields of each record as text, whatever the header calls them."""
+    schema = ", ".join(f"column{position} string" for position in range(columns))
+    return spark.read.options(**_DIALECT).csv(path, schema=schema, multiLine=_fits_one_task(spark, path))
+
+
 def with_declared_types(text: DataFrame, schema: StructType) -> DataFrame:
     """Convert the columns of an all-text frame that ``schema`` doesn't declare as text."""
-    typed = [field for field in schema if field.dataType.typeName() != "string"]
-    return text.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in typed})
+    return text.selectExpr(*(f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in schema))
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -60,3 +64,7 @@ def write_csv_by_year(frame: DataFrame, year: Column, years: Iterable[int], path
     written = set(files.children(frame.sparkSession, path))
     for folder in sorted({f"year={number}" for number in years} - written):
         write_csv(frame.limit(0), f"{path}/{folder}")
+
+
+def _fits_one_task(spark: SparkSession, path: str) -> bool:
+    return files.largest_file_bytes(spark, path) <= WHOLE_FILE_BYTES

@@ -7,31 +7,42 @@ from pyspark.sql import functions as F
 
 from wardbook.layouts import Field, Layout
 
+_FIELDS_PER_SECTION = 14
 
-def fixed_width_record(layout: Layout, blank_draws: bool = False) -> Column:
-    """The record of a row that has the layout's fields.
+
+def fixed_width_record(rows: DataFrame, layout: Layout, blank_draws: bool = False) -> Column:
+    """The record of each of ``rows``.
 
     A value is cut to its leftmost characters and padded with spaces; nulls and line breaks become
     spaces. With ``blank_draws`` the randomly drawn fields are left blank.
     """
 
-    def cell(field: Field) -> str:
-        text = "''" if blank_draws and field.drawn else f"coalesce(CAST({field.name} AS string), '')"
+    def pad(field: Field, text: str) -> str:
         return f"{'lpad' if field.right_aligned else 'rpad'}({text}, {field.width}, ' ')"
 
-    return F.expr(f"replace(replace(concat({', '.join(map(cell, layout))}), chr(13), ' '), chr(10), ' ')")
+    record = F.concat_ws("", layout.texts(rows, pad, blank_draws))
+    return F.replace(F.replace(record, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
 
 
-def write_fixed_width(fields: DataFrame, layout: Layout, path: str) -> None:
+def write_fixed_width(rows: DataFrame, layout: Layout, path: str) -> None:
     """Write a folder of text files without a header, in place of any earlier output."""
-    fields.select(fixed_width_record(layout).alias("value")).write.mode("overwrite").text(path)
+    rows.select(fixed_width_record(rows, layout).alias("value")).write.mode("overwrite").text(path)
 
 
 def split_records(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Cut column ``value`` into the layout's fields, as text without padding and null if blank."""
-
-    def cell(field: Field, position: int) -> str:
-        unpadded = f"{'ltrim' if field.right_aligned else 'rtrim'}(substr(value, {position}, {field.width}))"
-        return f"nullif({unpadded}, '') AS {field.name}"
+    """Replace column ``value`` with the layout's fields, as text without padding and null if blank.
 
-    return lines.selectExpr(*(cell(field, position) for field, position in layout.positions()))
+    Finding a position in UTF-8 means walking there from the start. The line is therefore cut into a
+    few sections first, so that each field is only sought within its own.
+    """
+    others, positions = lines.drop("value").columns, layout.positions()
+    sections, fields = [], []
+    for at in range(0, len(positions), _FIELDS_PER_SECTION):
+        members = positions[at : at + _FIELDS_PER_SECTION]
+        begin = members[0][1]
+        sections.append(f"substr(value, {begin}, {sum(field.width for field, _ in members)}) AS _section{at}")
+        for field, position in members:
+            padded = f"substr(_section{at}, {position - begin + 1}, {field.width})"
+            fields.append(f"{'ltrim' if field.right_aligned else 'rtrim'}({padded}) AS {field.name}")
+    blank_as_null = (f"if({field.name} = '', NULL, {field.name}) AS {field.name}" for field in layout)
+    return lines.selectExpr(*others, *sections).selectExpr(*others, *fields).selectExpr(*others, *blank_as_null)

@@ -63,7 +63,7 @@ def start_delivery_register(
     matched = (
         visits.unionByName(births, allowMissingColumns=True)
         .groupBy(ENCOUNTER)
-        .agg(F.max("visit").alias("visit"), delivery_group("code").alias("msdrg"))
+        .agg(F.max("visit").alias("visit"), delivery_group(F.col("code")).alias("msdrg"))
         .where(F.col("visit").isNotNull() & F.col("msdrg").isNotNull())
         .select(ENCOUNTER, "visit.*", "msdrg")
     )
