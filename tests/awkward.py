@@ -15,7 +15,7 @@ BAD_DATES = ["1987-02-30", "1990-1-05", "1990-01-05 ", "1990-01-05\n", "unknown"
 AMOUNTS = ["0", "-0.50", "-12.7", "25.00", "25", "0310.5", "9999999.99", "10000000", "999999999999.99"]
 BAD_AMOUNTS = ["1,204.50", "1.234", "1e3", "+5", ".5", "5.", "1234567890123", "٣", None]
 TEXTS = ['c/o "Casa Añil", 安居', " padded ", "two\nlines", "cr\r\nlf", "back\\slash", "😀" * 45, "#1", "NA", None]
-LANGUAGES = ["English", "English", "Spanish", "Spanish ", "english", "中文", "😀", "ｚ", "Signs, and asks a relative to help", None]
+LANGUAGES = ["English", "Spanish", "Spanish ", "english", "中文", "😀", "ｚ", "Signs, with a relative's aid", None]
 PROCEDURES = ["66348005", "85548006", "11466000", "65200003", "169553002", "1234567", "123456789012345", "0042", None]
 DIAGNOSES = [*(str(code) for code in range(100, 112)), "100 ", " 101", None]
 WORDS = ["acute", "Acute", "mild", "renal", "cañón", "failure", "type-2", "of", "knee"]
@@ -113,12 +113,16 @@ class _Draws(random.Random):
         return [{**row, "line_no": number} for row, number in zip(rows, numbers)]
 
     def patient(self, number):
-        born = self.choice(["1973-01-01", "1972-12-31", "2000-02-29", "2008-12-31", "2020-02-29", "2021-02-28", "2031-03-01"])
+        born = self.choice(
+            ["1973-01-01", "1972-12-31", "2000-02-29", "2008-12-31", "2020-02-29", "2021-02-28", "2031-03-01"]
+        )
         return {
             "patient_id": f"patient-{number}",
             "birth_date": self.mostly(born, BAD_DATES),
             "death_date": self.choice([None, self.date(self.moment())]),
-            "ssn": self.choice([None, "999-99-9999", f"900-00-00{self.randrange(10, 30)}", f"9000000{self.randrange(10, 30)}"]),
+            "ssn": self.choice(
+                [None, "999-99-9999", f"900-00-00{self.randrange(10, 30)}", f"9000000{self.randrange(10, 30)}"]
+            ),
             "drivers": self.choice([None, f"X{self.randrange(25)}"]),
             "passport": self.choice([None, f"X{self.randrange(25)}"]),
             "race": self.choice(["white", "black", "asian", "native", "hawaiian", "other", "White", None]),
@@ -127,13 +131,17 @@ class _Draws(random.Random):
             "address": self.choice(TEXTS),
             "city": self.choice(TEXTS),
             "state_name": self.mostly("California", ["california", "CA", None]),
-            "county": self.choice(["Kern County", "Lake", "Ke Countyrn County", "kern", "Invalid County", "no fixed abode", None]),
+            "county": self.choice(
+                ["Kern County", "Lake", "Ke Countyrn County", "kern", "Invalid County", "no fixed abode", None]
+            ),
             "zip": self.choice(["00501", "93301-1234", "1", None]),
         }
 
     def encounter(self, number):
         start = self.moment()
-        kind = self.mostly(self.choice(["inpatient", "inpatient", "emergency"]), ["Inpatient", "inpatient ", "home", None])
+        kind = self.mostly(
+            self.choice(["inpatient", "inpatient", "emergency"]), ["Inpatient", "inpatient ", "home", None]
+        )
         return {
             "encounter_id": f"encounter-{number}",
             "began": start,
@@ -204,5 +212,7 @@ class _Draws(random.Random):
     def map_entry(self):
         return {
             "source_code": self.choice(DIAGNOSES),
-            "icd_code": self.mostly(self.choice(["A41.9", " I21.4", "J18.9", "N17.9", "S72.001A", "W19.XXXA"]), [None, "  "]),
+            "icd_code": self.mostly(
+                self.choice(["A41.9", " I21.4", "J18.9", "N17.9", "S72.001A", "W19.XXXA"]), [None, "  "]
+            ),
         }

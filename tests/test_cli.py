@@ -25,7 +25,9 @@ def test_run_stores_the_result_beside_the_files_of_the_job(spark, data_dir, tmp_
 
 def test_stream_catches_up_and_stops(spark, tmp_path):
     answer = {"patient_id": "a", "description": "Preferred language", "obs_value": "Farsi"}
-    write_csv_file(tmp_path / "observations" / "1.csv", "observations", [{**answer, "obs_time": "2020-01-01T00:00:00Z"}])
+    write_csv_file(
+        tmp_path / "observations" / "1.csv", "observations", [{**answer, "obs_time": "2020-01-01T00:00:00Z"}]
+    )
     main(["stream", "patient_language", "--input", str(tmp_path), "--output", str(tmp_path)])
     table = patient_language_table(spark, str(tmp_path / "patient_language"))
     assert rows_of(table.read().select("patient_id", "latest_answer")) == [("a", "Farsi")]
@@ -33,7 +35,12 @@ def test_stream_catches_up_and_stops(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "options, complaint",
-    [("--yearly", "needs a range"), ("--years 2020", "first-last"), ("--encounter-class home", "invalid choice"), ("", "no table")],
+    [
+        ("--yearly", "needs a range"),
+        ("--years 2020", "first-last"),
+        ("--encounter-class home", "invalid choice"),
+        ("", "no table"),
+    ],
 )
 def test_mistakes_end_with_a_message(spark, tmp_path, capsys, options, complaint):
     with pytest.raises(SystemExit):

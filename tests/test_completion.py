@@ -71,7 +71,9 @@ def test_supplements_come_from_all_registrations_and_all_claim_lines(spark, tmp_
     causes = [f"W{number}.XXXA" for number in range(10, 24)]
     diagnoses = {"linked": ["J18.9"] * 30 + ["Y92.0", "Y92.0", "V43.52XA"], "hispanic": causes, "unknown": []}
     fields = unfilled_abstract_fields(spark, billed_stays(tmp_path, diagnoses, patients))
-    assert rows_of(fields.select("encounter_id", "race2", "race3", "race_asian", "race_grp", "homeless", "ecm2", "ecm12")) == [
+    assert rows_of(
+        fields.select("encounter_id", "race2", "race3", "race_asian", "race_grp", "homeless", "ecm2", "ecm12")
+    ) == [
         ("hispanic", None, None, "0", "3", "Y", causes[1], causes[11]),
         ("linked", "R1", "R2", "1", "7", "N", "V43.52XA", None),
         ("unknown", None, None, None, "0", "U", None, None),

@@ -15,7 +15,9 @@ from wardbook.sources.extracts import open_extracts
 
 def test_distinct_patients_are_estimated_within_five_percent(spark, data_dir, tmp_path):
     folder = str(data_dir / "sf0.1")
-    _, visits = run_sql(standalone("-- uses: visits\nSELECT organization_id, year(start), patient_id FROM visits"), folder)
+    _, visits = run_sql(
+        standalone("-- uses: visits\nSELECT organization_id, year(start), patient_id FROM visits"), folder
+    )
     patients = defaultdict(set)
     for organization, year, patient in filter(all, visits):
         for key in ((organization, str(year)), (organization, "ALL"), ("ALL", str(year)), ("ALL", "ALL")):
@@ -43,7 +45,9 @@ def test_charge_quantiles_are_within_a_thousandth_of_their_rank(spark, at_scale)
     for kind, _, percent, count, estimate in estimates:
         ordered, slack = sorted(costs[kind]), count / 1000 + 1
         assert count == len(ordered) and estimate in ordered
-        assert bisect_left(ordered, estimate) + 1 - slack <= count * percent / 100 <= bisect_right(ordered, estimate) + slack
+        assert bisect_left(ordered, estimate) + 1 - slack <= count * percent / 100 <= bisect_right(
+            ordered, estimate
+        ) + slack
 
 
 def test_transfer_scores_are_the_fixed_point_of_the_walk(spark, awkward, at_scale):

@@ -34,8 +34,17 @@ def assert_follows_weights(counts, weights):
 READERS = {
     "time": (
         parsing.valid_time,
-        {"2020-02-29T23:59:59Z": datetime(2020, 2, 29, 23, 59, 59), "1969-12-31T00:00:01Z": datetime(1969, 12, 31, 0, 0, 1)},
-        ["2021-02-29T00:00:00Z", "2020-01-01T24:00:00Z", "2020-01-01T10:00:60Z", "2020-01-01T10:00:00Z\n", "2020-01-01"],
+        {
+            "2020-02-29T23:59:59Z": datetime(2020, 2, 29, 23, 59, 59),
+            "1969-12-31T00:00:01Z": datetime(1969, 12, 31, 0, 0, 1),
+        },
+        [
+            "2021-02-29T00:00:00Z",
+            "2020-01-01T24:00:00Z",
+            "2020-01-01T10:00:60Z",
+            "2020-01-01T10:00:00Z\n",
+            "2020-01-01",
+        ],
     ),
     "date": (
         parsing.valid_date,
@@ -76,7 +85,9 @@ def test_ages_follow_the_calendar_around_leap_days_and_before_birth(spark):
     pairs = [*product(days, days), (None, days[0]), (days[0], None)]
     years = dates.age_in_years("born", "day")
     frame = small_frame(spark, pairs, "born date, day date")
-    ages = frame.select("*", dates.age_in_days("born", "day"), years, dates.age_band(years, 5), dates.age_band(years, 10))
+    ages = frame.select(
+        "*", dates.age_in_days("born", "day"), years, dates.age_band(years, 5), dates.age_band(years, 10)
+    )
     for born, day, *result in ages.collect():
         if born is None or day is None:
             assert result == [0, None, None, None]

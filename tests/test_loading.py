@@ -26,7 +26,9 @@ def test_ingest_types_times_and_loses_nothing(spark, awkward, awkward_rows, at_s
         for column in set(schema.names) - {"line_no"}:
             values = [row.get(column) for row in awkward_rows[name]]
             invalid = sum(is_unreadable(column, value) for value in values)
-            expected.append((name, column, len(values), values.count(None), sum(map(len, filter(None, values))), invalid))
+            expected.append(
+                (name, column, len(values), values.count(None), sum(map(len, filter(None, values))), invalid)
+            )
     assert_same_rows(rows_of(report), expected)
 
     header, quarantined = read_csv_folder(tmp_path / "quarantine" / "encounters.csv")

@@ -25,7 +25,9 @@ def metrics(folder):
 
 def test_length_of_stay_is_predicted_better_than_by_the_median(spark, data_dir, tmp_path):
     folder = str(data_dir / "sf0.1")
-    _, [(median,)] = run_sql(standalone("-- uses: stays\nSELECT median(los) FROM stays WHERE year(stop) < 2022"), folder)
+    _, [(median,)] = run_sql(
+        standalone("-- uses: stays\nSELECT median(los) FROM stays WHERE year(stop) < 2022"), folder
+    )
     _, actual, predicted = zip(*rows_of(length_of_stay_model(spark, folder, str(tmp_path))))
     error, baseline = (np.abs(np.log1p(guess) - np.log1p(actual)).mean() for guess in (predicted, median))
     assert min(predicted) >= 0 and error <= 0.85 * baseline
@@ -68,7 +70,12 @@ def test_charge_regression_equals_a_direct_fit(spark, awkward, at_scale):
 
 @pytest.mark.parametrize(
     "rows",
-    [[], [(1, 2, 3), (2, 1, 5)], [(n, math.log(3), n * n) for n in range(50)], [(n, n / 3 + 1, n * n) for n in range(50)]],
+    [
+        [],
+        [(1, 2, 3), (2, 1, 5)],
+        [(n, math.log(3), n * n) for n in range(50)],
+        [(n, n / 3 + 1, n * n) for n in range(50)],
+    ],
     ids=["no rows", "too few rows", "constant term", "dependent terms"],
 )
 def test_a_fit_that_is_not_unique_has_no_coefficients(spark, rows):
@@ -82,7 +89,9 @@ def test_language_is_predicted_better_than_by_the_most_common_one(spark, data_di
     accuracy = sum(row.predicted == row.stated for row in asked) / len(asked)
     baseline = max(Counter(row.stated for row in asked).values()) / len(asked)
     assert accuracy >= baseline + 0.10
-    assert metrics(tmp_path / "language_imputation") == pytest.approx({"accuracy": accuracy, "most_common_accuracy": baseline})
+    assert metrics(tmp_path / "language_imputation") == pytest.approx(
+        {"accuracy": accuracy, "most_common_accuracy": baseline}
+    )
 
 
 def test_a_predicted_language_comes_from_other_patients_alone(spark, awkward, awkward_rows, at_scale):
@@ -91,7 +100,9 @@ def test_a_predicted_language_comes_from_other_patients_alone(spark, awkward, aw
     stated, expected = dict(run_sql(definition("stated_languages"), awkward)[1]), []
     for patient in awkward_rows["patients"]:
         others = [other for other in awkward_rows["patients"] if other is not patient and other["patient_id"] in stated]
-        groups = (([one for one in others if all(one[t] == patient[t] for t in traits)], n) for traits, n in PEER_GROUPS)
+        groups = (
+            ([one for one in others if all(one[t] == patient[t] for t in traits)], n) for traits, n in PEER_GROUPS
+        )
         votes = Counter(stated[peer["patient_id"]] for peer in next(peers for peers, n in groups if len(peers) >= n))
         winner = min(votes, key=lambda language: (-votes[language], language))
         expected.append((patient["patient_id"], stated.get(patient["patient_id"]), winner))
@@ -99,7 +110,9 @@ def test_a_predicted_language_comes_from_other_patients_alone(spark, awkward, aw
 
 
 def test_segments_are_compact_and_settled(spark, data_dir, tmp_path):
-    patients = np.array([row[1:] for row in rows_of(patient_segments(spark, data_dir / "sf0.01", str(tmp_path)))], float)
+    patients = np.array(
+        [row[1:] for row in rows_of(patient_segments(spark, data_dir / "sf0.01", str(tmp_path)))], float
+    )
     logs, segment = np.log1p(patients[:, :4]), patients[:, 4].astype(int)
     points = (logs - logs.mean(axis=0)) / logs.std(axis=0)
     means = np.array([points[segment == number].mean(axis=0) for number in range(5)])

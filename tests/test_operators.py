@@ -14,12 +14,12 @@ from tests.support import assert_same_rows, plan_of, rows_of, settings
 from wardbook.operators import numbering, windows
 from wardbook.operators.components import connected_components
 from wardbook.operators.intervals import with_spells
-from wardbook.operators.itemsets import TILE_ITEMS, frequent_pairs, frequent_sets
+from wardbook.operators.itemsets import frequent_pairs, frequent_sets
 from wardbook.operators.joins import lookup
 from wardbook.operators.pagerank import pagerank
 from wardbook.operators.raking import rake
 from wardbook.operators.similarity import similar_sets
-from wardbook.operators.sizing import HOT_ROWS_SETTING, hot_key_test, is_small, small_frame
+from wardbook.operators.sizing import HOT_ROWS_SETTING, find_hot_keys, is_small, small_frame
 from wardbook.operators.slots import first_slots, joined_lists, slot_arrays
 
 FIRST_DAY = date(2020, 1, 1)
@@ -55,9 +55,13 @@ def test_size_is_that_of_everything_a_frame_reads(spark):
     assert not is_small(spark.createDataFrame(spark.sparkContext.emptyRDD(), "id int"))
 
 
-def test_only_keys_with_many_rows_are_hot(spark, at_scale, dominated):
-    assert rows_of(dominated.where(hot_key_test(dominated, ["key"])).select("key").distinct()) == [(0,)]
-    assert hot_key_test(dominated, ["id"]) is None
+def test_only_keys_with_many_rows_are_hot_and_hotter_ones_get_more_slices(spark, at_scale, dominated):
+    rows = dominated.select("key").union(spark.range(3_000).select(F.lit(-1)))
+    hot_keys = find_hot_keys(rows, ["key"])
+    assert rows_of(
+        rows.where(hot_keys.test()).select("key", hot_keys.slices(most=50)).distinct()
+    ) == [(-1, 16), (0, 50)]
+    assert find_hot_keys(dominated, ["id"]) is None
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -100,7 +104,9 @@ def test_running_measures(spark, either_plan, include_current):
         expected.append((*row, sum(values) if values else None, max(values, default=None), min(values, default=None)))
     measures = {"sum": windows.total("value"), "max": windows.largest("value"), "min": windows.smallest("value")}
     result = windows.with_running_measures(
-        small_frame(spark, rows, SCHEMA), ["key"], ["day", "id"], F.col("day"), measures, include_current=include_current
+        small_frame(
+            spark, rows, SCHEMA
+        ), ["key"], ["day", "id"], F.col("day"), measures, include_current=include_current
     )
     assert rows_of(result) == expected
 
@@ -208,8 +214,8 @@ def memberships(spark, groups):
 
 @pytest.mark.parametrize("min_groups", [1, 5])
 def test_frequent_pairs_count_large_groups_like_all_others(spark, at_scale, min_groups):
-    draw, items = random.Random(11), [f"i{number:03d}" for number in range(3 * TILE_ITEMS)]
-    groups = [draw.sample(items, 2 * TILE_ITEMS + extra) for extra in range(7)]
+    draw, items = random.Random(11), [f"i{number:03d}" for number in range(192)]
+    groups = [draw.sample(items, 128 + extra) for extra in range(7)]
     groups += [draw.sample(items[:20], draw.randint(1, 6)) for _ in range(150)]
     singles = Counter(item for group in groups for item in group)
     pairs = Counter(pair for group in groups for pair in combinations(sorted(group), 2))

@@ -54,8 +54,16 @@ def ward(tmp_path_factory):
             stay("visit", "a", encounter_class="emergency"),
         ],
         procedure_lines=[*[scan] * 25, {**scan, "code": "11466000"}],
-        claim_lines=[claim("hmo", "unmapped"), claim("hmo", "2", None), claim("hmo", "3"), claim("hmo", "2"), claim("ppo", "1")],
-        coverages=[{"coverage_id": name, "plan_type": kind} for name, kind in [("hmo", "PPO"), ("hmo", "HMO"), ("ppo", "PPO")]],
+        claim_lines=[
+            claim("hmo", "unmapped"),
+            claim("hmo", "2", None),
+            claim("hmo", "3"),
+            claim("hmo", "2"),
+            claim("ppo", "1"),
+        ],
+        coverages=[
+            {"coverage_id": name, "plan_type": kind} for name, kind in [("hmo", "PPO"), ("hmo", "HMO"), ("ppo", "PPO")]
+        ],
         observations=[{"encounter_id": "birth", "description": "Preferred language", "obs_value": "Korean"}],
         organizations=[{"organization_id": "site", "organization_name": "NORTH", "city": "MCOAK", "zip": "093301234"}],
         payers=[
@@ -63,7 +71,9 @@ def ward(tmp_path_factory):
             {"payer_id": "self", "payer_name": "Corlune", "ownership": "NO_INSURANCE"},
         ],
         hospitals=[{"hospital_name": " NORTH", "facility_id": "100012345"}],
-        diagnosis_map=[{"source_code": str(n), "icd_code": code} for n, code in enumerate(["J18.9", "O82", "W19.XXXA"], 1)],
+        diagnosis_map=[
+            {"source_code": str(n), "icd_code": code} for n, code in enumerate(["J18.9", "O82", "W19.XXXA"], 1)
+        ],
         gazetteer=[{"city": "McOak", "county": "Kern", "county_code": "15"}],
     )
 
@@ -106,7 +116,9 @@ def test_a_complete_abstract_leaves_no_field_unfilled(spark, ward):
     header, records = read_csv_folder(publication.path)
     first = dict(zip(header, records[0]))
     assert publication.unfilled == []
-    assert (first["Race"], first["Race 2"], first["Race White"], first["Normalized Ethnicity"]) == ("R2", "R5", "1", "7")
+    assert (
+        first["Race"], first["Race 2"], first["Race White"], first["Normalized Ethnicity"]
+    ) == ("R2", "R5", "1", "7")
     assert (first["External Causes of Morbidity 1"], first["MS-DRG Category"]) == ("W19.XXXA", "S")
     assert len(first["Principal Procedure Code"]) == 7
 
@@ -184,7 +196,10 @@ def test_a_workbook_sheet_is_written_as_csv(spark, ward, tmp_path):
         ({"layout": "spreadsheet"}, "unknown layout"),
         ({"study": "astrology"}, "unknown study"),
         ({"yearly": True}, "needs a range"),
-        ({"yearly": True, "layout": "submission", "options": AbstractOptions(years=Span(2020, 2021))}, "discharge layout"),
+        (
+            {"yearly": True, "layout": "submission", "options": AbstractOptions(years=Span(2020, 2021))},
+            "discharge layout",
+        ),
     ],
 )
 def test_bad_choices_are_refused_before_anything_is_read(spark, tmp_path, choices, complaint):

@@ -1,5 +1,7 @@
 """What the quality jobs write, and the check of finished submissions."""
 
+import pytest
+
 from tests.support import rows_of
 from wardbook.layouts import SUBMISSION
 from wardbook.operators.sizing import small_frame
@@ -84,6 +86,8 @@ def test_cleaning_keeps_all_other_lines_and_a_second_cleaning_removes_nothing(sp
     removed = {row.line_no for row in resent_claim_lines(spark, awkward, str(tmp_path)).collect()}
     kept = [row for row in rows_of(open_extracts(spark, awkward).claim_lines) if row[0] not in removed]
     assert removed and rows_of(open_extracts(spark, tmp_path / "cleaned").claim_lines) == kept
+    with pytest.raises(FileExistsError, match="also the input"):
+        resent_claim_lines(spark, tmp_path / "cleaned", str(tmp_path))
     assert resent_claim_lines(spark, tmp_path / "cleaned").count() == 0
 
 

@@ -27,6 +27,19 @@ def test_csv_keeps_every_text_and_writes_empty_fields(spark, tmp_path):
     assert_same_rows(rows_of(read_csv(spark, str(tmp_path / "out"), PLACES)), [(value, None, None) for value in TRICKY])
 
 
+def test_output_replaces_only_earlier_output(spark, tmp_path):
+    (tmp_path / "theirs").mkdir()
+    (tmp_path / "theirs" / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="wasn't written by this library"):
+        write_csv(spark.range(1), str(tmp_path / "theirs"))
+    assert (tmp_path / "theirs" / "notes.txt").read_text() == "keep"
+
+    with pytest.raises(Exception, match="stopped"):
+        write_csv(spark.range(9).selectExpr("if(id = 8, raise_error('stopped'), id) AS id"), str(tmp_path / "ours"))
+    write_csv(spark.range(1), str(tmp_path / "ours"))
+    assert read_csv_folder(tmp_path / "ours") == (["id"], [["0"]])
+
+
 def test_a_large_csv_file_is_split_between_tasks(spark, tmp_path, monkeypatch):
     places = [{"city": f'"City", {number}', "county_code": "01"} for number in range(2_000)]
     write_csv_file(tmp_path / "gazetteer.csv", "gazetteer", places)
@@ -110,7 +123,9 @@ def table(spark, tmp_path):
 
 
 def changes(spark, *rows):
-    return small_frame(spark, [(key, value, value is None) for key, value in rows], "key string, value int, is_deleted boolean")
+    return small_frame(
+        spark, [(key, value, value is None) for key, value in rows], "key string, value int, is_deleted boolean"
+    )
 
 
 def test_a_stored_table_applies_changes_in_order(spark, table):

@@ -50,7 +50,14 @@ def patients(spark):
 
 def encounter(name, start="2020-01-31T10:00:00Z", **changes):
     usual = {"patient_id": "a", "organization_id": "site", "payer_id": "aid", "encounter_class": "inpatient"}
-    return {"encounter_id": name, "start_time": start, "stop_time": start, "total_claim_cost": "1.50", **usual, **changes}
+    return {
+        "encounter_id": name,
+        "start_time": start,
+        "stop_time": start,
+        "total_claim_cost": "1.50",
+        **usual,
+        **changes,
+    }
 
 
 def as_text(frame):
@@ -58,11 +65,15 @@ def as_text(frame):
 
 
 def test_intake_routes_each_encounter_once(spark, replay, patients):
-    payers = small_frame(spark, [("aid", "County Aid", "GOVERNMENT")], "payer_id string, payer_name string, ownership string")
+    payers = small_frame(
+        spark, [("aid", "County Aid", "GOVERNMENT")], "payer_id string, payer_name string, ownership string"
+    )
     good, stranger = encounter("good"), encounter("stranger", patient_id=None, stop_time="soon")
     late = encounter("late", "2014-05-01T00:00:00Z", patient_id="b", payer_id="gone")
     faulty = [encounter("reversed", stop_time="2019-01-01T00:00:00Z"), encounter("refund", total_claim_cost="-1")]
-    path = replay(intake.start_encounter_intake, patients, payers, encounters=[[good, good], [stranger, late], [good, *faulty]])
+    path = replay(
+        intake.start_encounter_intake, patients, payers, encounters=[[good, good], [stranger, late], [good, *faulty]]
+    )
     fields = ("encounter_id", "outcome", "sex", "pay_cat", "dsch_yr")
     assert rows_of(intake.read_intake(spark, path).select(*fields)) == [
         ("good", "accepted", "F", "02", 2020),
@@ -110,9 +121,13 @@ def test_a_lower_claim_line_takes_over_as_principal_diagnosis(spark, replay):
         key = {"line_no": number, "encounter_id": "e", "coverage_id": coverage}
         return {**key, "diagnosis_code": code, "present_on_admission": flag}
 
-    codes = small_frame(spark, [(1, "1", "A1"), (2, " 2", " B2")], "line_no bigint, source_code string, icd_code string")
+    codes = small_frame(
+        spark, [(1, "1", "A1"), (2, " 2", " B2")], "line_no bigint, source_code string, icd_code string"
+    )
     batches = [[line(5, "1", "Y"), line(6, "1", "N", "d")], [line(3, "2"), line(1, "unmapped")], [line(9, "1", "W")]]
-    table = registers.principal_diagnosis_table(spark, replay(registers.start_principal_diagnosis, codes, claim_lines=batches))
+    table = registers.principal_diagnosis_table(
+        spark, replay(registers.start_principal_diagnosis, codes, claim_lines=batches)
+    )
     assert rows_of(table.read(before=1)) == [("e", "c", 5, "A1", "Y", 1), ("e", "d", 6, "A1", "N", 1)]
     assert rows_of(table.read()) == [("e", "c", 3, "B2", None, 3), ("e", "d", 6, "A1", "N", 1)]
 
@@ -125,7 +140,11 @@ def test_either_side_of_a_delivery_may_arrive_first(spark, replay):
     path = replay(
         registers.start_delivery_register,
         encounters=[[encounter("early"), encounter("other")], [encounter("early")], [blank]],
-        procedure_lines=[lines(late="85548006", lost="11466000"), lines(early="66348005", other="1"), lines(early="11466000")],
+        procedure_lines=[
+            lines(late="85548006", lost="11466000"),
+            lines(early="66348005", other="1"),
+            lines(early="11466000"),
+        ],
     )
     table = registers.delivery_table(spark, path)
     assert as_text(table.read(before=2)) == [("early", "a", "site", "2020-01-31", "807")]
@@ -137,7 +156,13 @@ def test_an_older_language_answer_never_replaces_a_newer_one(spark, replay):
         question = {"patient_id": "a", "description": "Preferred language"}
         return [{**question, "obs_time": f"{year}-01-01T00:00:00Z", "obs_value": value} for year, value in given]
 
-    batches = [answers((2021, "Spanish")), answers((2021, "Korean"), (2021, "Spanish")), answers((2015, "Farsi"), (0, "Hindi"))]
+    batches = [
+        answers((2021, "Spanish")),
+        answers((2021, "Korean"), (2021, "Spanish")),
+        answers((2015, "Farsi"), (0, "Hindi")),
+    ]
     path = replay(registers.start_patient_language, observations=batches)
-    assert as_text(registers.patient_language_table(spark, path).read()) == [("a", "Korean", "2021-01-01 00:00:00", "3")]
+    assert as_text(
+        registers.patient_language_table(spark, path).read()
+    ) == [("a", "Korean", "2021-01-01 00:00:00", "3")]
     assert all(spark.conf.get(name, None) is None for name in feeds.STATE_SETTINGS)

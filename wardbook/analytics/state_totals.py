@@ -79,7 +79,8 @@ def release_sample(spark: SparkSession, source: Source, output: str | None = Non
     strata = published.where(F.col("published") > 0).join(discharges.groupBy(*STRATUM).count(), STRATUM)
     strata, totals = materialize_with(strata, candidates=F.sum("count"), published=F.sum("published"))
     size, whole = min(size, (totals["candidates"] or 0) // 2), totals["published"] or 1
-    quotas = strata.selectExpr(*STRATUM, f"(CAST(published AS decimal(20)) * {size} + {whole - 1}) div {whole} AS quota")
+    share_rounded_up = f"(CAST(published AS decimal(20)) * {size} + {whole - 1}) div {whole}"
+    quotas = strata.selectExpr(*STRATUM, f"{share_rounded_up} AS quota")
 
     candidates = lookup(discharges, quotas, STRATUM, "inner", spread_by=ENCOUNTER)
     ranked = with_running_measures(

@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -43,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("wardbook").setLevel(logging.INFO)
     try:
         arguments.command(SparkSession.getActiveSession() or build_session(), arguments)
-    except (ValueError, FileNotFoundError) as refusal:
+    except (ValueError, FileNotFoundError, FileExistsError) as refusal:
         parser.error(str(refusal))
 
 
@@ -61,14 +61,16 @@ def _publish(spark: SparkSession, given: argparse.Namespace) -> None:
         plan_codes=given.plan_codes,
     )
     choices = {"verbose": given.verbose, "yearly": given.yearly, "study": given.study}
-    publish_abstract(spark, open_folders(spark, given.input), given.output, given.layout, options, **choices)
+    tables = open_folders(spark, given.input, given.multiline)
+    publish_abstract(spark, tables, given.output, given.layout, options, **choices)
 
 
 def _run(spark: SparkSession, given: argparse.Namespace) -> None:
     """Run a job with its defaults and write its result to OUTPUT/JOB.parquet."""
     job = JOBS[given.job]
     own_outputs = {"output": given.output} if "output" in inspect.signature(job).parameters else {}
-    write_table(job(spark, open_folders(spark, given.input), **own_outputs), f"{given.output}/{given.job}.parquet")
+    result = job(spark, open_folders(spark, given.input, given.multiline), **own_outputs)
+    write_table(result, f"{given.output}/{given.job}.parquet")
 
 
 def _stream(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -81,7 +83,7 @@ def _stream(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _import_export(spark: SparkSession, given: argparse.Namespace) -> None:
     """Turn an export whose columns are known by position into named tables."""
-    print("imported", ", ".join(import_export(spark, given.input, given.output)))
+    print("imported", ", ".join(import_export(spark, given.input, given.output, multiline=given.multiline)))
 
 
 def _merge_coverages(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -109,22 +111,28 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardbook", description="Hospital discharge abstracts on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run, several_inputs: bool = False) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        options.set_defaults(command=run)
+    def command(name: str, action: Callable, several_inputs: bool = False) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        options.set_defaults(command=action)
         options.add_argument("--input", required=True, nargs="+" if several_inputs else None, metavar="FOLDER")
         options.add_argument("--output", required=True, metavar="FOLDER")
         return options
 
-    _add_publish_options(command("publish", _publish, several_inputs=True))
-    command("run", _run, several_inputs=True).add_argument("job", choices=JOBS, metavar="JOB", help=", ".join(JOBS))
+    publish, run = command("publish", _publish, several_inputs=True), command("run", _run, several_inputs=True)
+    for reads_csv in (publish, run, command("import-export", _import_export)):
+        reads_csv.add_argument(
+            "--multiline",
+            action=argparse.BooleanOptionalAction,
+            help="whether CSV values may hold line breaks (default: only in files too small to be worth splitting)",
+        )
+    _add_publish_options(publish)
+    run.add_argument("job", choices=JOBS, metavar="JOB", help=", ".join(JOBS))
     stream = command("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--tables", metavar="FOLDER", help="the tables at rest (default: INPUT)")
     stream.add_argument("--format", choices=("csv", "parquet"), default="csv")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--interval", help="keep running, e.g. '5 minutes' (default: stop when caught up)")
-    command("import-export", _import_export)
     command("merge-coverages", _merge_coverages, several_inputs=True)
     command("load-submission", _load_submission)
     command("check-submission", _check_submission)

@@ -29,6 +29,7 @@ from wardbook.plans.encounters import ENCOUNTER, distinct_encounters, inpatient_
 from wardbook.plans.options import EMERGENCY, END_OF_RECORDS, INPATIENT
 from wardbook.plans.patients import PATIENT, with_patient
 from wardbook.sources.extracts import Extracts, Source, open_extracts
+from wardbook.sources.files import claim_output
 from wardbook.sources.scratch import materialize_with, output_folder
 
 FIRST_SCORED_DAY = date(2022, 1, 1)
@@ -163,6 +164,7 @@ def _fit(
     prior = small_frame(training.sparkSession, ([label] for label in prior_labels), "label double")
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES)
     pipeline = Pipeline(stages=[hasher, estimator.setRegParam(_PRIOR_STAYS / (rows + len(prior_labels)))])
-    model = pipeline.fit(training.unionByName(prior, allowMissingColumns=True))
-    model.write().overwrite().save(f"{folder}/model")
-    return model
+    path = claim_output(training.sparkSession, f"{folder}/model")
+    pipeline.fit(training.unionByName(prior, allowMissingColumns=True)).write().overwrite().save(path)
+    # Scores come from the stored model, which doesn't carry its training summary into every task.
+    return PipelineModel.load(path)

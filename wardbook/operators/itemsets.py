@@ -23,7 +23,7 @@ from wardbook.operators.joins import lookup
 from wardbook.operators.sizing import shuffle_partitions
 from wardbook.sources.scratch import materialize
 
-TILE_ITEMS = 64
+_BATCHES_PER_BLOCK = 50
 
 # The most candidate sets that are sent to every task at once.
 MAX_CANDIDATES = 500_000
@@ -36,9 +36,10 @@ def frequent_pairs(rows: DataFrame, group: str, item: str, min_groups: int) -> D
 
     ``count_a`` and ``count_b`` are the groups with each item, and ``groups`` is the number of all.
 
-    A frequent pair can't be confined to the ``min_groups - 1`` largest groups, so those are never
-    expanded: they are only probed, through a bit mask per item, for pairs found elsewhere. Other
-    groups are counted in tiles of at most ``TILE_ITEMS`` squared, summed before the shuffle.
+    The counts are the sparse product of the membership matrix with itself. Each task multiplies its
+    own block of groups and sends on only the block's sums, so no group becomes rows of pairs. A
+    frequent pair can't be confined to the ``min_groups - 1`` largest groups, which would make the
+    product dense: they are only probed, through a bit mask per item, for pairs found elsewhere.
     """
     members = _members(rows, group, item)
     sizes = materialize(members.groupBy("group").count())
@@ -46,7 +47,7 @@ def frequent_pairs(rows: DataFrame, group: str, item: str, min_groups: int) -> D
     bit = F.coalesce(*(F.when(F.col("group") == name, 1 << at) for at, name in enumerate(largest)), F.lit(0))
     items = members.groupBy("item").agg(F.count("*").alias("count"), F.bit_or(bit).alias("mask"))
     items = materialize(items.where(F.col("count") >= min_groups))
-    pairs = _count_in_tiles(_baskets(members.where(~F.col("group").isin(largest)), items))
+    pairs = _co_occurrences(_baskets(members.where(~F.col("group").isin(largest)), items))
     for side, other in ("ab", "ba"):
         described = items.toDF(f"item_{side}", f"count_{side}", f"mask_{side}")
         pairs = lookup(pairs, described, f"item_{side}", "inner", spread_by=f"item_{other}")
@@ -87,24 +88,23 @@ def _baskets(members: DataFrame, items: DataFrame) -> DataFrame:
     return kept.groupBy("group").agg(F.sort_array(F.collect_list("item")).alias("items")).select("items")
 
 
-def _count_in_tiles(baskets: DataFrame) -> DataFrame:
-    size = F.size("items")
-    whole = baskets.where(size.between(2, TILE_ITEMS)).selectExpr("items AS firsts", "items AS seconds")
-    tiled = (
-        baskets.where(size > TILE_ITEMS)
-        .withColumn("row", F.explode(F.sequence(F.lit(1), size, F.lit(TILE_ITEMS))))
-        .withColumn("column", F.explode(F.sequence("row", size, F.lit(TILE_ITEMS))))
-        .select(*(F.slice("items", F.col(corner), TILE_ITEMS) for corner in ("row", "column")))
-        .repartition(shuffle_partitions(baskets.sparkSession))
-    )
-    return (
-        whole.union(tiled)
-        .select(F.explode("firsts").alias("item_a"), "seconds")
-        .select("item_a", F.explode("seconds").alias("item_b"))
-        .where(F.col("item_a") < F.col("item_b"))
-        .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("together"))
-    )
+def _co_occurrences(baskets: DataFrame) -> DataFrame:
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # One matrix row at a time: a tally of what follows an item in all the sorted baskets that hold it.
+        while block := [batch["items"] for batch in islice(batches, _BATCHES_PER_BLOCK)]:
+            lists = pa.concat_arrays(block)
+            coded, lengths = lists.flatten().dictionary_encode(), lists.value_lengths().to_numpy()
+            item, basket_end = coded.indices.to_numpy(), np.repeat(np.cumsum(lengths), lengths)
+            places_by_item = np.split(np.argsort(item), np.cumsum(np.bincount(item))[:-1])
+            for name, places in zip(coded.dictionary, places_by_item):
+                tails = basket_end[places] - places - 1
+                following = np.arange(tails.sum()) + np.repeat(basket_end[places] - np.cumsum(tails), tails)
+                partners, together = np.unique(item[following], return_counts=True)
+                columns = [pa.repeat(name, len(partners)), coded.dictionary.take(partners), together]
+                yield pa.record_batch(columns, ["item_a", "item_b", "together"])
+
+    blocks = baskets.where(F.size("items") > 1).mapInArrow(multiply, "item_a string, item_b string, together bigint")
+    return blocks.groupBy("item_a", "item_b").agg(F.sum("together").alias("together"))
 
 
 def _by_size(baskets: DataFrame, singles: DataFrame, needed: int, limit: int) -> list[DataFrame] | None:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.operators.sizing import hot_key_test, is_small, shuffle_partitions
+from wardbook.operators.sizing import find_hot_keys, is_small, shuffle_partitions
 
 _JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
 
@@ -24,8 +24,8 @@ def lookup(
     """Join ``facts`` to a ``dimension`` that has at most one row per ``key``.
 
     A dimension whose size is checked to be small is broadcast. Otherwise the facts of each hot key
-    are dealt over all tasks by the column ``spread_by``, which should tell them apart, and only the
-    dimension rows of those keys are repeated.
+    are dealt into slices by the column ``spread_by``, which should tell them apart, and the
+    dimension row of such a key is repeated once per slice.
 
     Hot keys are sought in ``key_source`` if given. Pass the stored table that the facts come from:
     one of its columns is cheaper to read than the facts are to compute.
@@ -35,10 +35,10 @@ def lookup(
     keys = [key] if isinstance(key, str) else list(key)
     if is_small(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    is_hot = hot_key_test(facts if key_source is None else key_source, keys)
-    if is_hot is None:
+    hot_keys = find_hot_keys(facts if key_source is None else key_source, keys)
+    if hot_keys is None:
         return facts.join(dimension, keys, how)
-    slices = F.when(is_hot, 4 * shuffle_partitions(facts.sparkSession)).otherwise(1)
+    slices = hot_keys.slices(most=4 * shuffle_partitions(facts.sparkSession))
     salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), slices))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

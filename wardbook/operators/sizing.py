@@ -5,7 +5,10 @@ The answers decide only how work is spread over tasks, never what the result is.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,29 +40,51 @@ def is_small(frame: DataFrame) -> bool:
     return size <= frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A never-null test for the keys that have too many rows for one task; None if no key has.
+@dataclass(frozen=True)
+class HotKeys:
+    """Keys with too many rows for one task, known by their hash. Applies to any frame with the key columns.
 
-    A key is hot from about ``spark.wardbook.hotKeyRows`` rows, judged by a sample of the key
-    columns. Null is a key like any other. The test applies to every frame with these columns.
+    ``shares`` holds, for each hash, how many times the key's rows exceed what one task should get.
+    """
+
+    digest: str
+    shares: Mapping[int, float]
+
+    def test(self) -> Column:
+        """Whether a row's key is hot. Never null."""
+        return self._among(self.shares)
+
+    def slices(self, most: int) -> Column:
+        """Into how many slices to cut a row's key: 1 if it isn't hot, else more the hotter it is."""
+        tiers = defaultdict(list)
+        for digest, share in self.shares.items():
+            tiers[min(most, 4 ** math.ceil(math.log(2 * share, 4)))].append(digest)
+        return F.coalesce(*(F.when(self._among(digests), count) for count, digests in tiers.items()), F.lit(1))
+
+    def _among(self, digests: Iterable[int]) -> Column:
+        return F.expr(f"{self.digest} IN ({', '.join(f'{digest}L' for digest in digests)})")
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The keys with about ``spark.wardbook.hotKeyRows`` rows or more; None if there are none.
+
+    They are judged by a sample of the key columns. Null is a key like any other.
     """
     if rows.isStreaming or is_small(rows):
         return None
     hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+    sampled = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)
     digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     heaviest = (
         rows.select(*keys)
-        .sample(fraction=fraction, seed=0)
-        .groupBy(F.expr(digest).alias("digest"))
+        .sample(fraction=sampled / hot_rows, seed=0)
+        .groupBy(F.expr(digest))
         .count()
-        .where(F.col("count") >= hot_rows * fraction)
+        .where(F.col("count") >= sampled)
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )
-    if not heaviest:
-        return None
-    return F.expr(f"{digest} IN ({', '.join(f'{row.digest}L' for row in heaviest)})")
+    return HotKeys(digest, {value: count / sampled for value, count in heaviest}) if heaviest else None
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

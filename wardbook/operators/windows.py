@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardbook.operators.sizing import hot_key_test
+from wardbook.operators.sizing import find_hot_keys
 from wardbook.sources.scratch import materialize
 
 
@@ -54,13 +54,13 @@ def with_group_measures(
     """
     group = Window.partitionBy(*keys)
     windowed = {name: measure.aggregate(measure.value).over(group) for name, measure in measures.items()}
-    is_hot = hot_key_test(rows if key_source is None else key_source, keys)
-    if is_hot is None:
+    hot_keys = find_hot_keys(rows if key_source is None else key_source, keys)
+    if hot_keys is None:
         return rows.withColumns(windowed)
-    hot = rows.where(is_hot).withColumn("_key", F.struct(*keys))
+    hot = rows.where(hot_keys.test()).withColumn("_key", F.struct(*keys))
     hot_measures = hot.groupBy("_key").agg(*_aggregates(measures))
     hot = hot.join(F.broadcast(hot_measures), "_key").drop("_key")
-    return rows.where(~is_hot).withColumns(windowed).unionByName(hot)
+    return rows.where(~hot_keys.test()).withColumns(windowed).unionByName(hot)
 
 
 def with_running_measures(
@@ -87,15 +87,15 @@ def with_running_measures(
         window = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
         return {name: measure.aggregate(measure.value).over(window) for name, measure in measures.items()}
 
-    is_hot = hot_key_test(rows if key_source is None else key_source, keys)
-    if is_hot is None:
+    hot_keys = find_hot_keys(rows if key_source is None else key_source, keys)
+    if hot_keys is None:
         return rows.withColumns(within(*keys))
 
-    part = F.struct(F.struct(*keys).alias("key"), F.when(is_hot, block).alias("block"))
+    part = F.struct(F.struct(*keys).alias("key"), F.when(hot_keys.test(), block).alias("block"))
     parts = materialize(rows).withColumn("_part", part)
     earlier = Window.partitionBy("_part.key").orderBy("_part.block").rowsBetween(Window.unboundedPreceding, -1)
     carry = F.struct(*(measure.aggregate(name).over(earlier).alias(name) for name, measure in measures.items()))
-    carried = parts.where(is_hot).groupBy("_part").agg(*_aggregates(measures))
+    carried = parts.where(hot_keys.test()).groupBy("_part").agg(*_aggregates(measures))
     carried = carried.select("_part", carry.alias("_carry"))
     combined = {name: measure.combine(F.col("_carry")[name], F.col(name)) for name, measure in measures.items()}
     local = parts.withColumns(within("_part"))

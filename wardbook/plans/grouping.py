@@ -111,25 +111,15 @@ def with_full_grouping(rows: DataFrame, procedure_lines: DataFrame) -> DataFrame
     is_surgical = F.coalesce(delivery.isin(*SURGICAL_DELIVERIES), "operated")
     others = F.size(F.array_except(F.transform("diagnoses.icd_code", body_system), F.array(mdc, F.lit(UNGROUPABLE))))
     families = {name + side: groups for name, both in RESIDUAL_GROUPS.items() for side, groups in zip("MS", both)}
+    family = F.split(recode(F.concat(mdc, kind), families, UNGROUPABLE_GROUPS), " ")
+    tier = F.when(others >= MAJOR_COMPLICATION_SYSTEMS, 1).when(others >= COMPLICATION_SYSTEMS, 2).otherwise(3)
     group = F.coalesce(delivery, F.element_at("family", F.col("tier")))
+    severity = F.when(group != F.element_at("family", 3), F.col("tier")).otherwise(0).cast("string")
     return (
         rows.join(operated, ENCOUNTER, "left")
         .withColumn("mdc", F.coalesce(major_category(delivery), body_system(F.col("diag_p"))))
         .withColumn("cat_code", F.when(mdc == UNGROUPABLE, "X").when(is_surgical, "S").otherwise("M"))
-        .withColumns(
-            {
-                "family": F.when(delivery.isNull(), F.split(recode(F.concat(mdc, kind), families, UNGROUPABLE_GROUPS), " ")),
-                "tier": F.when(others >= MAJOR_COMPLICATION_SYSTEMS, 1)
-                .when(others >= COMPLICATION_SYSTEMS, 2)
-                .otherwise(3),
-            }
-        )
-        .withColumns(
-            {
-                "msdrg": group,
-                "sev_code": F.when(group != F.element_at("family", 3), F.col("tier")).otherwise(0).cast("string"),
-                "grouper": F.lit(GROUPER_VERSION),
-            }
-        )
+        .withColumns({"family": F.when(delivery.isNull(), family), "tier": tier})
+        .withColumns({"msdrg": group, "sev_code": severity, "grouper": F.lit(GROUPER_VERSION)})
         .drop("operated", "family", "tier")
     )

@@ -10,6 +10,7 @@ from wardbook.functions.parsing import TIME_TEXT_LENGTH
 from wardbook.session import run_concurrently
 from wardbook.sources.delimited import write_csv
 from wardbook.sources.extracts import TYPED_SUFFIX, Source, open_extracts, write_table
+from wardbook.sources.files import refuse_as_output
 from wardbook.sources.schemas import EXTRACTS
 from wardbook.sources.scratch import output_folder
 from wardbook.sources.times import time_columns, unreadable_column, with_text_times, with_typed_times
@@ -25,8 +26,9 @@ def ingest_extracts(spark: SparkSession, source: Source, output: str | None = No
     tables, folder = open_extracts(spark, source), output_folder(spark, output)
 
     def load(name: str) -> DataFrame:
-        typed = with_typed_times(with_text_times(tables.table(name)))
-        stored = write_table(typed, f"{folder}/tables/{name}{TYPED_SUFFIX}")
+        extract, path = tables.table(name), f"{folder}/tables/{name}{TYPED_SUFFIX}"
+        refuse_as_output(extract, path)
+        stored = write_table(with_typed_times(with_text_times(extract)), path)
         if times := time_columns(stored.schema):
             unreadable = " OR ".join(f"{unreadable_column(column)} != ''" for column in times)
             write_csv(with_text_times(stored.where(unreadable)), f"{folder}/quarantine/{name}.csv")

@@ -17,7 +17,7 @@ from wardbook.plans.diagnoses import ABSTRACT_KEY
 from wardbook.plans.options import EMERGENCY, INPATIENT, STUDIES, AbstractOptions, Span, require_one_of
 from wardbook.sources.delimited import write_csv, write_csv_by_year
 from wardbook.sources.extracts import Extracts, Source, open_extracts
-from wardbook.sources.fixed_width import fixed_width_record, write_fixed_width
+from wardbook.sources.fixed_width import fixed_width_record, write_lines
 from wardbook.sources.scratch import materialize, output_folder
 
 log = logging.getLogger(__name__)
@@ -162,7 +162,7 @@ def _build(tables: Extracts, layout: str, options: AbstractOptions, verbose: boo
 def _write(publication: Publication, descriptive: bool, years: Span | None) -> None:
     layout, rows = publication.layout, publication.rows
     if publication.fixed_width:
-        write_fixed_width(rows, layout, publication.path)
+        write_lines(rows.select(fixed_width_record(rows, layout).alias("value")), publication.path)
         return
     header = layout.header(descriptive)
     headed = layout.project(rows).toDF(*header.values())

@@ -10,7 +10,7 @@ from wardbook.functions.parsing import date_from_mdy, date_from_ymd
 from wardbook.layouts import DIAGNOSIS_FIELDS, DISCHARGE, SUBMISSION, Field
 from wardbook.sources.delimited import read_csv
 from wardbook.sources.extracts import write_table
-from wardbook.sources.fixed_width import split_records
+from wardbook.sources.fixed_width import split_records, write_lines
 from wardbook.sources.scratch import output_folder
 
 SUBMISSION_OVERVIEW = (
@@ -44,7 +44,7 @@ def load_submission(spark: SparkSession, path: str, output: str | None = None) -
     """
     folder, lines = output_folder(spark, output), spark.read.text(path)
     fits = F.length("value") == SUBMISSION.record_length
-    lines.where(~fits).write.mode("overwrite").text(f"{folder}/submission_quarantine")
+    write_lines(lines.where(~fits), f"{folder}/submission_quarantine")
     records = typed_submission(split_records(lines.where(fits), SUBMISSION))
     return write_table(records, f"{folder}/submission_records").select(SUBMISSION_OVERVIEW)
 

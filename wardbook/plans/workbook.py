@@ -45,7 +45,11 @@ def fill_rates(rows: DataFrame, layout: Layout) -> DataFrame:
 
 
 def demographic_summary(discharges: DataFrame) -> DataFrame:
-    """Discharges, patients, mean stay and charges per hospital and overall, by each demographic."""
+    """Discharges, patients, mean stay and charges per hospital and overall, by each demographic.
+
+    Each discharge counts in ten cells. A patient's discharges are summed and brought together before
+    they are multiplied, so distinct patients are counted without shuffling the tenfold rows.
+    """
     categories = {
         "sex": sex_code("sex"),
         "race": F.col("race1"),
@@ -53,16 +57,23 @@ def demographic_summary(discharges: DataFrame) -> DataFrame:
         "age": F.coalesce("agecatdsch10", F.lit(UNKNOWN)),
         "total": F.lit(ALL),
     }
-    cells = F.create_map(*(part for name, category in categories.items() for part in (F.lit(name), category)))
-    hospitals = F.array(F.coalesce("organization_id", F.lit(UNKNOWN)), F.lit(ALL))
     return (
-        discharges.select(PATIENT, "organization_id", "los", "charge", F.explode(cells).alias("dimension", "category"))
-        .withColumn("hospital", F.explode(hospitals))
-        .groupBy("hospital", "dimension", "category")
+        discharges.withColumns(categories)
+        .groupBy(PATIENT, "organization_id", *categories)
+        .agg(
+            F.count("*").alias("stays"),
+            F.count("los").alias("timed_stays"),
+            F.sum("los").alias("days"),
+            F.sum("charge").alias("charge"),
+        )
+        .repartition(PATIENT)
+        .select("*", F.explode(F.map_from_arrays(text_array(categories), F.array(*categories))))
+        .withColumn("hospital", F.explode(F.array(F.coalesce("organization_id", F.lit(UNKNOWN)), F.lit(ALL))))
+        .groupBy("hospital", F.col("key").alias("dimension"), F.col("value").alias("category"))
         .agg(
-            F.count("*").alias("discharges"),
+            F.sum("stays").alias("discharges"),
             F.count_distinct(PATIENT).alias("patients"),
-            F.avg("los").alias("mean_los"),
+            F.try_divide(F.sum("days"), F.sum("timed_stays")).alias("mean_los"),
             F.sum("charge").alias("total_charge"),
         )
     )

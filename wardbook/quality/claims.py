@@ -9,6 +9,7 @@ from wardbook.functions.parsing import MONEY, date_form, mixed_form_date, total_
 from wardbook.operators.windows import smallest, total, with_group_measures
 from wardbook.plans.encounters import ENCOUNTER, distinct_encounters
 from wardbook.sources.extracts import Source, open_extracts, write_table
+from wardbook.sources.files import refuse_as_output
 from wardbook.sources.scratch import materialize, output_folder
 
 CLAIM_KEYS = ("encounter_id", "patient_id", "coverage_id", "diagnosis_code")
@@ -33,9 +34,10 @@ def resent_lines(claim_lines: DataFrame) -> DataFrame:
 def resent_claim_lines(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write the claim lines without their repeats to ``output/cleaned``, and return the removed ones."""
     lines = open_extracts(spark, source).claim_lines
+    path = f"{output_folder(spark, output)}/cleaned/claim_lines.parquet"
+    refuse_as_output(lines, path)
     removed = materialize(resent_lines(lines))
-    cleaned = lines.join(removed, "line_no", "left_anti")
-    write_table(cleaned, f"{output_folder(spark, output)}/cleaned/claim_lines.parquet")
+    write_table(lines.join(removed, "line_no", "left_anti"), path)
     return removed
 
 

@@ -14,7 +14,7 @@ from wardbook.plans.facilities import ORGANIZATION
 from wardbook.plans.options import INPATIENT
 from wardbook.plans.patients import PATIENT, coded_patients
 from wardbook.plans.payers import PAYER
-from wardbook.sources.extracts import Extracts, Source, open_extracts
+from wardbook.sources.extracts import Extracts, Source, open_extracts, write_table
 from wardbook.sources.scratch import output_folder
 
 
@@ -64,6 +64,5 @@ def submission_edit_checks(spark: SparkSession, source: Source, output: str | No
     failures = F.size("failed_rules")
     checked = checked_encounters(open_extracts(spark, source))
     checked = checked.withColumn("status", F.when(failures == 0, "accepted").otherwise("quarantined"))
-    checked.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy="status")
-    quarantined = spark.read.schema(checked.schema).parquet(path).where(F.col("status") == "quarantined")
+    quarantined = write_table(checked, path, "status").where(F.col("status") == "quarantined")
     return quarantined.select(ENCOUNTER, F.explode("failed_rules").alias("rule_name"), failures.alias("failures"))

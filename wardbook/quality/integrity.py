@@ -46,7 +46,8 @@ def referential_integrity(spark: SparkSession, source: Source) -> DataFrame:
     def summary(table: str, column: str) -> str:
         here = f"column_name = '{column}'"
         dangling = f"{here} AND id IS NOT NULL AND NOT defined"
-        rows = (f"coalesce(sum({table}) FILTER (WHERE {test}), 0)" for test in (here, f"{here} AND id IS NULL", dangling))
+        tests = (here, f"{here} AND id IS NULL", dangling)
+        rows = (f"coalesce(sum({table}) FILTER (WHERE {test}), 0)" for test in tests)
         return f"'{table}', '{column}', {', '.join(rows)}, count_if({dangling} AND {table} > 0)"
 
     summaries = [summary(table, column) for table, columns in FOREIGN_KEYS.items() for column in columns]

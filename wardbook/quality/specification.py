@@ -76,7 +76,9 @@ RECORD_RULES = {
     "repeated_diagnosis": "size(array_distinct(array_compact(diagnoses))) < size(array_compact(diagnoses))",
     "gap_in_diagnoses": "slice(diagnoses, 1, size(array_compact(diagnoses))) != array_compact(diagnoses)",
     "gap_in_procedures": "slice(procedures, 1, size(array_compact(procedures))) != array_compact(procedures)",
-    "flag_without_diagnosis": "exists(arrays_zip(diagnoses, flags), it -> isnull(it.diagnoses) AND isnotnull(it.flags))",
+    "flag_without_diagnosis": (
+        "exists(arrays_zip(diagnoses, flags), it -> isnull(it.diagnoses) AND isnotnull(it.flags))"
+    ),
     "procedure_without_date": (
         "exists(arrays_zip(procedures, procedure_dates), it -> isnull(it.procedures) != isnull(it.procedure_dates))"
     ),

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardbook.sources import files
@@ -38,10 +37,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool
     return with_declared_types(text, schema)
 
 
-def read_csv_by_position(spark: SparkSession, path: str, columns: int) -> DataFrame:
-    """The first ``columns`` fields of each record as text, whatever the header calls them."""
-    schema = ", ".join(f"column{position} string" for position in range(columns))
-    return spark.read.options(**_DIALECT).csv(path, schema=schema, multiLine=_fits_one_task(spark, path))
+def read_csv_by_position(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
+    """Read as ``read_csv`` does, but into the text columns ``column0``, ``column1`` and so on of any header."""
+    multiline = _fits_one_task(spark, path) if multiline is None else multiline
+    text = spark.read.options(**READ_OPTIONS).csv(path, enforceSchema=True, multiLine=multiline)
+    return text.toDF(*(f"column{position}" for position in range(len(text.columns))))
 
 
 def with_declared_types(text: DataFrame, schema: StructType) -> DataFrame:
@@ -50,8 +50,8 @@ def with_declared_types(text: DataFrame, schema: StructType) -> DataFrame:
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
-    """Write a folder of CSV files, each with the header, in place of any earlier output."""
-    frame.write.options(**WRITE_OPTIONS).csv(path, mode="overwrite")
+    """Write a folder of CSV files, each with the header, in place of the job's earlier output."""
+    frame.write.options(**WRITE_OPTIONS).csv(files.claim_output(frame.sparkSession, path), mode="overwrite")
 
 
 def write_csv_by_year(frame: DataFrame, year: Column, years: Iterable[int], path: str) -> None:
@@ -59,12 +59,12 @@ def write_csv_by_year(frame: DataFrame, year: Column, years: Iterable[int], path
 
     Each of ``years`` that has no rows gets a file with the header alone.
     """
-    writer = frame.withColumn("year", year).write.partitionBy("year")
-    writer.options(**WRITE_OPTIONS, partitionOverwriteMode="static").csv(path, mode="overwrite")
-    written = set(files.children(frame.sparkSession, path))
-    for folder in sorted({f"year={number}" for number in years} - written):
-        write_csv(frame.limit(0), f"{path}/{folder}")
+    spark = frame.sparkSession
+    writer = frame.withColumn("year", year).write.partitionBy("year").option("partitionOverwriteMode", "static")
+    writer.options(**WRITE_OPTIONS).csv(files.claim_output(spark, path), mode="overwrite")
+    for folder in sorted({f"year={number}" for number in years} - set(files.children(spark, path))):
+        frame.limit(0).write.options(**WRITE_OPTIONS).csv(f"{path}/{folder}")
 
 
 def _fits_one_task(spark: SparkSession, path: str) -> bool:
-    return files.largest_file_bytes(spark, path) <= WHOLE_FILE_BYTES
+    return not files.has_file_over(spark, path, WHOLE_FILE_BYTES)

@@ -58,9 +58,10 @@ def open_folders(spark: SparkSession, folders: Sequence[str], multiline: bool |
     return Extracts(load)
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table in place of any earlier output, and return it as stored."""
-    frame.write.parquet(path, mode="overwrite")
+def write_table(frame: DataFrame, path: str, *split_by: str) -> DataFrame:
+    """Write a Parquet table in place of the job's earlier output, and return it as stored."""
+    writer = frame.write.partitionBy(*split_by).option("partitionOverwriteMode", "static")
+    writer.parquet(files.claim_output(frame.sparkSession, path), mode="overwrite")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator, Sequence
 
+from pyspark.sql import DataFrame, SparkSession
 
-def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+_FILES_LOOKED_AT = 300
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -24,7 +23,40 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def largest_file_bytes(spark: SparkSession, path: str) -> int:
-    """The size of the file at ``path``, or of the largest file directly inside that folder."""
+def has_file_over(spark: SparkSession, path: str, size: int) -> bool:
+    """Whether the file at ``path``, or one in that folder, has more than ``size`` bytes."""
     file_system, location = _resolve(spark, path)
-    return max((status.getLen() for status in file_system.listStatus(location)), default=0)
+    return any(status.getLen() > size for status in _spot_check(file_system.listStatus(location)))
+
+
+def claim_output(spark: SparkSession, path: str) -> str:
+    """Mark ``path`` as a job's output, which a rerun may write over. Refuse it if anything else is there.
+
+    The mark is a hidden file beside the path, so it also covers output that a stop left unfinished.
+    """
+    folder, _, name = path.rpartition("/")
+    file_system, mark = _resolve(spark, f"{folder or '.'}/.{name}.wardbook")
+    if not file_system.exists(mark):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} wasn't written by this library; choose another output folder")
+        file_system.createNewFile(mark)
+    return path
+
+
+def refuse_as_output(table: DataFrame, path: str) -> None:
+    """Refuse an output ``path`` from which ``table`` is read, since writing there would destroy the input."""
+    file_system, location = _resolve(table.sparkSession, path)
+    folder = f"{file_system.makeQualified(location).toUri().getRawPath()}/"
+    if any(folder in name for name in _spot_check(table._jdf.inputFiles())):
+        raise FileExistsError(f"{path} is also the input; choose another output folder")
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _spot_check(listing: Sequence) -> Iterator:
+    # Each entry costs a call into the JVM, so of a very long listing only a few hundred are looked at.
+    count = len(listing)
+    return (listing[at] for at in range(0, count, count // _FILES_LOOKED_AT + 1))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.layouts import Field, Layout
+from wardbook.sources import files
 
 _FIELDS_PER_SECTION = 14
 
@@ -24,9 +25,9 @@ def fixed_width_record(rows: DataFrame, layout: Layout, blank_draws: bool = Fals
     return F.replace(F.replace(record, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
 
 
-def write_fixed_width(rows: DataFrame, layout: Layout, path: str) -> None:
-    """Write a folder of text files without a header, in place of any earlier output."""
-    rows.select(fixed_width_record(rows, layout).alias("value")).write.mode("overwrite").text(path)
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write one text column as a folder of files without a header, in place of the job's earlier output."""
+    lines.write.mode("overwrite").text(files.claim_output(lines.sparkSession, path))
 
 
 def split_records(lines: DataFrame, layout: Layout) -> DataFrame:

@@ -91,7 +91,8 @@ def run_changes(runs: DataFrame, visits: DataFrame) -> DataFrame:
             F.bool_or(F.col("stored_as").isNull()).alias("is_changed"),
         )
     )
-    keyed = merged.where("is_changed").withColumn("first_start", F.explode(F.array_union(F.array("begins"), "replaces")))
+    new_and_replaced = F.explode(F.array_union(F.array("begins"), "replaces"))
+    keyed = merged.where("is_changed").withColumn("first_start", new_and_replaced)
     return keyed.withColumn(DELETED, F.col("first_start") != F.col("begins"))
 
 
