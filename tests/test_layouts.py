@@ -64,7 +64,7 @@ def test_fixed_width_cuts_and_pads_by_code_points(rows):
 
 def test_splitting_a_record_returns_what_fitted(rows):
     lines = rows.select(fixed_width_record(rows, SMALL).alias("value"))
-    assert [tuple(row) for row in split_records(lines, SMALL).collect()] == [
+    assert [tuple(row) for row in split_records(lines, SMALL).drop("value").collect()] == [
         ("😀é  x", None, "ab", "-1", None, "7", "12"),
         ("a", None, "ab", "-1", None, None, "1234"),
         (None,) * 7,

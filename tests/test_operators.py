@@ -15,7 +15,7 @@ from wardbook.operators import numbering, windows
 from wardbook.operators.components import connected_components
 from wardbook.operators.intervals import with_spells
 from wardbook.operators.itemsets import frequent_pairs, frequent_sets
-from wardbook.operators.joins import lookup
+from wardbook.operators.joins import fan_out, lookup
 from wardbook.operators.pagerank import pagerank
 from wardbook.operators.raking import rake
 from wardbook.operators.similarity import similar_sets
@@ -71,6 +71,12 @@ def test_lookup_equals_a_plain_join(spark, either_plan, how):
     assert rows_of(lookup(facts, dimension, "key", how, spread_by="id")) == rows_of(facts.join(dimension, "key", how))
 
 
+def test_fan_out_equals_a_plain_left_join(spark, either_plan):
+    parents = small_frame(spark, [("hot", 1), ("key1", 2), ("childless", 3)], "key string, label int")
+    children = small_frame(spark, skewed_rows(1, count=60), SCHEMA)
+    assert rows_of(fan_out(parents, children, "key", spread_by="id")) == rows_of(parents.join(children, "key", "left"))
+
+
 def test_lookup_refuses_joins_that_would_repeat_dimension_rows(spark):
     with pytest.raises(ValueError, match="join type"):
         lookup(spark.range(1), spark.range(1), "id", "full", spread_by="id")
@@ -81,6 +87,7 @@ def test_a_dominant_key_is_spread_over_tasks(spark, at_scale, dominated):
     joined = lookup(dominated, spark.range(60_000).toDF("key"), "key", "inner", spread_by="id")
     assert "Broadcast" not in plan_of(joined)
     assert largest_task_share(joined) < 0.25
+    assert largest_task_share(fan_out(spark.range(60_000).toDF("key"), dominated, "key", spread_by="id")) < 0.25
     assert largest_task_share(windows.with_group_measures(dominated, ["key"], count).where("rows > 0")) < 0.25
     running = windows.with_running_measures(dominated, ["key"], ["id"], F.col("block"), count, include_current=True)
     assert largest_task_share(running.where("rows > 0")) < 0.25

@@ -24,7 +24,7 @@ def replay(spark, tmp_path, monkeypatch):
 
         return start(stream, store_then_fail, *arguments)
 
-    for module in (feeds, intake, utilization):
+    for module in (feeds, intake, registers, utilization):
         monkeypatch.setattr(module, "start", start_with_one_failure)
 
     def run(job, *at_rest, **batches):

@@ -9,7 +9,7 @@ from wardbook.functions.parsing import SECONDS_PER_HOUR, total_amount
 from wardbook.functions.text import capped_charge
 from wardbook.operators.intervals import with_spells
 from wardbook.operators.windows import as_of_day, smallest
-from wardbook.plans.abstracts import diagnosed_rows
+from wardbook.plans.abstracts import abstract_visits, diagnosed_rows
 from wardbook.plans.encounters import ENCOUNTER, distinct_encounters, inpatient_stays
 from wardbook.plans.facilities import ORGANIZATION
 from wardbook.plans.options import EMERGENCY, AbstractOptions
@@ -110,7 +110,8 @@ def length_of_stay_by_diagnosis(spark: SparkSession, source: Source) -> DataFram
     An encounter billed under several coverages counts once, under the first. Percentiles are read
     from a histogram of whole days, which stays small however common the diagnosis.
     """
-    rows = diagnosed_rows(open_extracts(spark, source), AbstractOptions(first_coverage_only=True), slots=1)
+    tables, options = open_extracts(spark, source), AbstractOptions(first_coverage_only=True)
+    rows = diagnosed_rows(abstract_visits(tables, options), tables, options, slots=1)
     diagnosis = Window.partitionBy("diag_p")
     histogram = (
         rows.where(F.col("los") >= 0)

@@ -1,4 +1,4 @@
-"""Many-to-one joins that don't send a dominant key to a single task."""
+"""Joins that don't send a dominant key to a single task."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.operators.sizing import find_hot_keys, is_small, shuffle_partitions
+from wardbook.operators.sizing import HotKeys, find_hot_keys, is_small, shuffle_partitions
 
 _JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
 
@@ -38,14 +38,40 @@ def lookup(
     hot_keys = find_hot_keys(facts if key_source is None else key_source, keys)
     if hot_keys is None:
         return facts.join(dimension, keys, how)
-    slices = hot_keys.slices(most=4 * shuffle_partitions(facts.sparkSession))
-    salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), slices))
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return _salted_join(facts, dimension, keys, how, spread_by, hot_keys)
+
+
+def fan_out(
+    parents: DataFrame, children: DataFrame, key: str, *, spread_by: str, key_source: DataFrame | None = None
+) -> DataFrame:
+    """Left-join ``parents``, one per non-null ``key``, to ``children``, of which one parent may have very many.
+
+    Adaptive execution can't split the right side of a left join, so the children of hot parents are
+    salted by their non-null column ``spread_by``. ``key_source``, if given, must have exactly the
+    keys of the children.
+    """
+    hot_keys = find_hot_keys(children if key_source is None else key_source, [key])
+    if hot_keys is None:
+        return parents.join(children, key, "left")
+    # A hot parent is sure to have children, so a copy of it that met none is only an empty slice.
+    joined = _salted_join(children, parents, [key], "right", spread_by, hot_keys)
+    return joined.where(F.col(spread_by).isNotNull() | ~hot_keys.test()).select(
+        *parents.columns, *children.drop(key).columns
+    )
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The row with the highest ``order`` of each key, reduced in each task before the shuffle."""
-    others = [name for name in rows.columns if name not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), order).alias("_latest"))
-    return latest.select(*keys, "_latest.*")
+    """The row with the highest ``order``, which must be unique within its key.
+
+    Rows are reduced in each task before the shuffle, and column by column, so unused ones are pruned.
+    """
+    return rows.groupBy(*keys).agg(*(F.max_by(name, order).alias(name) for name in rows.columns if name not in keys))
+
+
+def _salted_join(
+    many: DataFrame, one: DataFrame, keys: list[str], how: str, spread_by: str, hot_keys: HotKeys
+) -> DataFrame:
+    slices = hot_keys.slices(most=4 * shuffle_partitions(many.sparkSession))
+    salted = many.withColumn("_salt", F.pmod(F.hash(spread_by), slices))
+    repeated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

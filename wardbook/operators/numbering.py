@@ -43,12 +43,10 @@ def with_running_totals(
     return ranges.withColumns(totals).drop("_range")
 
 
-def with_running_distinct_count(
-    rows: DataFrame, value: str, order: Sequence[str], name: str, key_source: DataFrame | None = None
-) -> DataFrame:
+def with_running_distinct_count(rows: DataFrame, value: str, order: Sequence[str], name: str) -> DataFrame:
     """Add the number of distinct values of column ``value`` on this and all earlier rows."""
     position = F.struct(*order)
-    marked = with_group_measures(rows, [value], {"_first": smallest(position)}, key_source)
+    marked = with_group_measures(rows, [value], {"_first": smallest(position)})
     marked = marked.withColumn("_first", (F.col("_first") == position).cast("int"))
     return with_running_totals(marked, order, {name: F.col("_first")}).drop("_first")
 

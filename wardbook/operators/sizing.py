@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wardbook.sources.scratch import materialize
+
 HOT_ROWS_SETTING = "spark.wardbook.hotKeyRows"
 DEFAULT_HOT_ROWS = 10_000
 
@@ -40,6 +42,11 @@ def is_small(frame: DataFrame) -> bool:
     return size <= frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def materialize_if_large(frame: DataFrame) -> DataFrame:
+    """Store a frame that is about to be read more than once, unless computing it again is cheaper."""
+    return frame if is_small(frame) else materialize(frame)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """Keys with too many rows for one task, known by their hash. Applies to any frame with the key columns.

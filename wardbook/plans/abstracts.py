@@ -1,8 +1,9 @@
 """The abstract: one row per encounter and billed coverage, with everything that a layout reports.
 
-Each table of lines is first reduced to a bounded row per encounter, so all the large joins share one
-partitioning by encounter and none of them can be skewed. Rows stay compact (typed values, slots as
-arrays) through every shuffle; text fields and random draws are derived after the last one.
+Procedures and observations are first reduced to one bounded row per encounter, so their joins share
+one partitioning and can't be skewed. Only then does an encounter fan out to its coverages. Rows stay
+compact (typed values, slots as arrays) through every shuffle; text fields and random draws are
+derived after the last one.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.codes import coverage_type, reported_coverage_type, reported_plan
 from wardbook.layouts import DISCHARGE, SLOTS, Layout
-from wardbook.operators.joins import lookup
+from wardbook.operators.joins import fan_out, lookup
+from wardbook.operators.sizing import materialize_if_large
 from wardbook.operators.slots import first_slots
 from wardbook.plans.admissions import with_admission_draws
 from wardbook.plans.coverages import current_coverages
@@ -24,15 +26,9 @@ from wardbook.plans.diagnoses import (
     with_principal_diagnosis,
     with_reason_diagnosis,
 )
-from wardbook.plans.encounters import (
-    ENCOUNTER,
-    attach,
-    distinct_encounters,
-    typed_encounters,
-    with_dates_and_charges,
-)
+from wardbook.plans.encounters import ENCOUNTER, attach, distinct_encounters, typed_encounters, with_dates_and_charges
 from wardbook.plans.facilities import with_facility, with_location
-from wardbook.plans.grouping import GROUP_FIELDS, with_full_grouping
+from wardbook.plans.grouping import GROUP_FIELDS, with_full_grouping, with_surgery
 from wardbook.plans.identifiers import numbered_patients, with_record_numbers
 from wardbook.plans.languages import with_language_fields, with_observed_language
 from wardbook.plans.options import INPATIENT, AbstractOptions
@@ -74,9 +70,9 @@ def discharge_rows(tables: Extracts, options: AbstractOptions, numbered: bool =
     """
     patients = with_county_code(selected_patients(tables, options), tables.gazetteer)
     if numbered:
-        visits = _selected_visits(tables, options)
+        visits = _selected_encounters(tables, options)
         patients = numbered_patients(_discharge_inputs(patients), visits, options.stable_patient_numbers)
-    rows = with_location(_joined_rows(tables, options, patients), tables)
+    rows = _joined_rows(with_location(abstract_visits(tables, options, patients), tables), tables, options)
     if numbered:
         rows = with_record_numbers(_discharge_inputs(rows))
     return with_ages(_with_derived_fields(rows, options))
@@ -87,48 +83,45 @@ def submission_rows(tables: Extracts, options: AbstractOptions, with_lists: bool
 
     ``with_lists`` adds all their diagnoses and procedures, beyond the 25 slots.
     """
-    rows = _joined_rows(tables, options, selected_patients(tables, options), with_lists)
+    rows = _joined_rows(abstract_visits(tables, options), tables, options, with_lists)
     return _with_derived_fields(rows, options)
 
 
+def diagnosed_rows(visits: DataFrame, tables: Extracts, options: AbstractOptions, slots: int = SLOTS) -> DataFrame:
+    """The rows of ``abstract_visits``, with their first ``slots`` diagnoses and their principal one."""
+    billed = _billed_coverages(tables, options, slots)
+    return with_principal_diagnosis(by_coverage(with_reason_diagnosis(visits, tables), billed))
+
+
+def billed_rows(visits: DataFrame, tables: Extracts, options: AbstractOptions, slots: int = SLOTS) -> DataFrame:
+    """``diagnosed_rows`` with the payer category, type of coverage and plan."""
+    types = current_coverages(tables.coverages).select(COVERAGE, coverage_type("plan_type").alias("billed_type"))
+    billed = _billed_coverages(tables, options, slots)
+    visits = with_payer(with_reason_diagnosis(visits, tables), tables, options.plan_codes)
+    return (
+        by_coverage(visits, lookup(billed, types, COVERAGE, spread_by=ENCOUNTER), key_source=billed)
+        .transform(with_principal_diagnosis)
+        .withColumn("pay_type", reported_coverage_type(F.col("pay_cat"), F.col("billed_type")))
+        .withColumn("pay_plan", reported_plan(F.col("pay_type"), F.col("plan_code")))
+    )
+
+
 def selected_patients(tables: Extracts, options: AbstractOptions) -> DataFrame:
     """The coded patients whose encounters the abstract covers."""
     patients = coded_patients(cohort_members(tables, options.cohort) if options.cohort else tables.patients)
     return patients.join(patient_supplements(tables.patients), PATIENT) if options.complete else patients
 
 
-def billed_rows(tables: Extracts, options: AbstractOptions, patients: DataFrame, billed: DataFrame) -> DataFrame:
-    """The selected encounters of ``patients``, once for each of their rows in ``billed``.
-
-    ``billed`` has one row per encounter and coverage. An encounter without any keeps one row, with
-    a null coverage.
-    """
-    if options.first_coverage_only:
-        billed = first_slots(billed, [ENCOUNTER], [COVERAGE], 1).drop("slot")
+def abstract_visits(tables: Extracts, options: AbstractOptions, patients: DataFrame | None = None) -> DataFrame:
+    """The distinct encounters that the abstract covers, with the columns of their ``selected_patients``."""
     visits = distinct_encounters(tables.encounters, options.encounter_class, options.years)
-    return attach(visits, tables, patients, PATIENT, "inner").join(billed, ENCOUNTER, "left")
+    patients = selected_patients(tables, options) if patients is None else patients
+    return attach(visits, tables, patients, PATIENT, "inner")
 
 
-def coverage_rows(tables: Extracts, options: AbstractOptions, patients: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """``billed_rows`` with the first ``slots`` diagnoses and the type of each billed coverage."""
-    types = current_coverages(tables.coverages).select(COVERAGE, coverage_type("plan_type").alias("billed_type"))
-    diagnoses = diagnosis_arrays(tables, slots)
-    billed = lookup(diagnoses, types, COVERAGE, spread_by=ENCOUNTER, key_source=tables.claim_lines)
-    return billed_rows(tables, options, patients, billed)
-
-
-def diagnosed_rows(tables: Extracts, options: AbstractOptions, slots: int = SLOTS) -> DataFrame:
-    """``billed_rows`` with their first ``slots`` diagnoses and their principal diagnosis, and no more."""
-    patients = selected_patients(tables, options).select(PATIENT)
-    rows = billed_rows(tables, options, patients, diagnosis_arrays(tables, slots))
-    return with_principal_diagnosis(with_reason_diagnosis(rows, tables))
-
-
-def with_billing_fields(rows: DataFrame, tables: Extracts, options: AbstractOptions) -> DataFrame:
-    """Add the principal diagnosis and the payer fields to ``coverage_rows``."""
-    rows = with_payer(with_principal_diagnosis(with_reason_diagnosis(rows, tables)), tables, options.plan_codes)
-    rows = rows.withColumn("pay_type", reported_coverage_type(F.col("pay_cat"), F.col("billed_type")))
-    return rows.withColumn("pay_plan", reported_plan(F.col("pay_type"), F.col("plan_code")))
+def by_coverage(visits: DataFrame, billed: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
+    """Each visit once per coverage that it has in ``billed``, or once with a null coverage if it has none."""
+    return fan_out(visits, billed, ENCOUNTER, spread_by=COVERAGE, key_source=key_source)
 
 
 def abstract_coverage_rows(spark: SparkSession, source: Source, encounter_class: str = INPATIENT) -> DataFrame:
@@ -138,16 +131,16 @@ def abstract_coverage_rows(spark: SparkSession, source: Source, encounter_class:
     row without a coverage, whose principal diagnosis is then the encounter's reason.
     """
     tables, options = open_extracts(spark, source), AbstractOptions(encounter_class)
-    rows = coverage_rows(tables, options, selected_patients(tables, options), slots=1)
-    return with_billing_fields(rows, tables, options).select(*ABSTRACT_KEY, "diag_p", "poa_p", "pay_type", "pay_plan")
+    rows = billed_rows(abstract_visits(tables, options), tables, options, slots=1)
+    return rows.select(*ABSTRACT_KEY, "diag_p", "poa_p", "pay_type", "pay_plan")
 
 
 def abstract_numbering(spark: SparkSession, source: Source, encounter_class: str = INPATIENT) -> DataFrame:
     """The crosswalk from encounter, coverage and patient to the numbers of the released file."""
     tables, options = open_extracts(spark, source), AbstractOptions(encounter_class)
     patients = selected_patients(tables, options).select(PATIENT, "ssn")
-    patients = numbered_patients(patients, _selected_visits(tables, options))
-    rows = billed_rows(tables, options, patients, diagnosis_arrays(tables, slots=1))
+    patients = numbered_patients(patients, _selected_encounters(tables, options))
+    rows = by_coverage(abstract_visits(tables, options, patients), _billed_coverages(tables, options, slots=1))
     numbered = with_record_numbers(rows.select(*ABSTRACT_KEY, PATIENT, "start_text", "pat_id"))
     return numbered.select(*ABSTRACT_KEY, PATIENT, "counter", "data_id", "pat_id")
 
@@ -158,22 +151,22 @@ def full_drg_grouping(spark: SparkSession, source: Source, encounter_class: str
     Deliveries keep their group. All others are grouped by body system, which approximates the
     official grouper and is labelled as such; see ``wardbook.plans.grouping``.
     """
-    tables = open_extracts(spark, source)
-    rows = with_delivery_group(diagnosed_rows(tables, AbstractOptions(encounter_class)), tables.procedure_lines)
-    return with_full_grouping(rows, tables.procedure_lines).select(*ABSTRACT_KEY, "diag_p", *GROUP_FIELDS)
+    tables, options = open_extracts(spark, source), AbstractOptions(encounter_class)
+    visits = with_delivery_group(abstract_visits(tables, options), tables.procedure_lines)
+    rows = diagnosed_rows(with_surgery(visits, tables.procedure_lines), tables, options)
+    return with_full_grouping(rows).select(*ABSTRACT_KEY, "diag_p", *GROUP_FIELDS)
 
 
 def unfilled_abstract_fields(spark: SparkSession, source: Source, encounter_class: str = INPATIENT) -> DataFrame:
     """The further races, race flags and group, homeless indicator and external causes of every row."""
-    tables = open_extracts(spark, source)
-    patients = patient_supplements(tables.patients)
-    rows = billed_rows(tables, AbstractOptions(encounter_class), patients, diagnosis_arrays(tables, slots=1))
+    tables, options = open_extracts(spark, source), AbstractOptions(encounter_class, complete=True)
+    rows = by_coverage(abstract_visits(tables, options), _billed_coverages(tables, options, slots=1))
     cause_slots = Layout(tuple(field for field in DISCHARGE if field.source_column == "causes"))
     others = [*ABSTRACT_KEY, *PATIENT_SUPPLEMENTS, "external_causes"]
     return cause_slots.project(with_external_causes(rows, tables), keep=others)
 
 
-def _selected_visits(tables: Extracts, options: AbstractOptions) -> DataFrame:
+def _selected_encounters(tables: Extracts, options: AbstractOptions) -> DataFrame:
     return typed_encounters(tables.encounters, options.encounter_class, options.years)
 
 
@@ -181,31 +174,42 @@ def _discharge_inputs(rows: DataFrame) -> DataFrame:
     return rows.select([name for name in rows.columns if name in _DISCHARGE_INPUTS])
 
 
-def _joined_rows(tables: Extracts, options: AbstractOptions, patients: DataFrame, lists: bool = False) -> DataFrame:
+def _billed_coverages(tables: Extracts, options: AbstractOptions, slots: int) -> DataFrame:
+    # Stored, so that the search for hot encounters and coverages doesn't read the claims again.
+    billed = diagnosis_arrays(tables, slots)
+    if options.first_coverage_only:
+        billed = first_slots(billed, [ENCOUNTER], [COVERAGE], 1).drop("slot")
+    return materialize_if_large(billed)
+
+
+def _joined_rows(visits: DataFrame, tables: Extracts, options: AbstractOptions, with_lists: bool = False) -> DataFrame:
     procedures = reported_procedures(tables.procedure_lines)
     if options.complete:
         procedures = with_translated_codes(procedures, materialize(procedure_crosswalk(tables.procedure_lines)))
-    rows = (
-        coverage_rows(tables, options, patients)
+        visits = with_surgery(visits, tables.procedure_lines)
+    visits = (
+        with_facility(visits, tables)
         .transform(with_procedures, procedures)
         .transform(with_delivery_group, tables.procedure_lines)
         .transform(with_observed_language, tables.observations)
-        .transform(with_billing_fields, tables, options)
-        .transform(with_facility, tables)
     )
-    if options.complete:
-        rows = with_external_causes(with_full_grouping(rows, tables.procedure_lines), tables)
-    return _with_full_lists(rows, tables, options, procedures) if lists else rows
+    if with_lists:
+        rows = _billed_rows_with_lists(visits, tables, options, procedures)
+    else:
+        rows = billed_rows(visits, tables, options)
+    return with_external_causes(with_full_grouping(rows), tables) if options.complete else rows
 
 
-def _with_full_lists(rows: DataFrame, tables: Extracts, options: AbstractOptions, procedures: DataFrame) -> DataFrame:
+def _billed_rows_with_lists(
+    visits: DataFrame, tables: Extracts, options: AbstractOptions, procedures: DataFrame
+) -> DataFrame:
     # A list has no bound, so it is only ever built for an encounter of the selected class and years.
-    selected = _selected_visits(tables, options).select(ENCOUNTER).distinct()
+    selected = _selected_encounters(tables, options).select(ENCOUNTER).distinct()
     procedures, claims = (
         lookup(lines, selected, ENCOUNTER, "left_semi", spread_by="line_no")
         for lines in (procedures, tables.claim_lines)
     )
-    rows = rows.join(procedure_lists(procedures), ENCOUNTER, "left")
+    rows = billed_rows(visits.join(procedure_lists(procedures), ENCOUNTER, "left"), tables, options)
     return rows.join(diagnosis_lists(claims, tables.diagnosis_map), ABSTRACT_KEY, "left")
 
 

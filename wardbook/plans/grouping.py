@@ -99,14 +99,18 @@ def body_system(icd_code: Column) -> Column:
     return category
 
 
-def with_full_grouping(rows: DataFrame, procedure_lines: DataFrame) -> DataFrame:
-    """Fill the ``GROUP_FIELDS`` of abstract rows that have ``diag_p``, ``diagnoses`` and the delivery ``msdrg``.
+def with_surgery(visits: DataFrame, procedure_lines: DataFrame) -> DataFrame:
+    """Add ``operated``: true if any of the encounter's procedures is surgery, else null."""
+    surgery = procedure_lines.where(F.col("description").rlike(rf"(?i)\b({OPERATIONS})\b"))
+    return visits.join(surgery.select(ENCOUNTER).distinct().withColumn("operated", F.lit(True)), ENCOUNTER, "left")
+
+
+def with_full_grouping(rows: DataFrame) -> DataFrame:
+    """Fill the ``GROUP_FIELDS`` of rows with ``diag_p``, ``diagnoses``, ``operated`` and the delivery ``msdrg``.
 
     ``cat_code`` is M (medical), S (surgical) or X (ungroupable). ``sev_code`` is 1 if a major
     complication decided the group, 2 if a lesser one did, and otherwise 0.
     """
-    surgery = procedure_lines.where(F.col("description").rlike(rf"(?i)\b({OPERATIONS})\b"))
-    operated = surgery.select(ENCOUNTER).distinct().withColumn("operated", F.lit(True))
     delivery, mdc, kind = F.col("msdrg"), F.col("mdc"), F.col("cat_code")
     is_surgical = F.coalesce(delivery.isin(*SURGICAL_DELIVERIES), "operated")
     others = F.size(F.array_except(F.transform("diagnoses.icd_code", body_system), F.array(mdc, F.lit(UNGROUPABLE))))
@@ -116,8 +120,7 @@ def with_full_grouping(rows: DataFrame, procedure_lines: DataFrame) -> DataFrame
     group = F.coalesce(delivery, F.element_at("family", F.col("tier")))
     severity = F.when(group != F.element_at("family", 3), F.col("tier")).otherwise(0).cast("string")
     return (
-        rows.join(operated, ENCOUNTER, "left")
-        .withColumn("mdc", F.coalesce(major_category(delivery), body_system(F.col("diag_p"))))
+        rows.withColumn("mdc", F.coalesce(major_category(delivery), body_system(F.col("diag_p"))))
         .withColumn("cat_code", F.when(mdc == UNGROUPABLE, "X").when(is_surgical, "S").otherwise("M"))
         .withColumns({"family": F.when(delivery.isNull(), family), "tier": tier})
         .withColumns({"msdrg": group, "sev_code": severity, "grouper": F.lit(GROUPER_VERSION)})

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardbook.operators.joins import lookup
 from wardbook.operators.numbering import with_row_numbers, with_running_distinct_count
+from wardbook.operators.sizing import materialize_if_large
 from wardbook.plans.diagnoses import ABSTRACT_KEY
 from wardbook.plans.patients import PATIENT, coded_patients
 from wardbook.sources.extracts import Source, open_extracts
@@ -31,10 +32,10 @@ def numbered_patients(patients: DataFrame, visits: DataFrame, stable: bool = Fal
     second registration of an SSN then repeats the number of whoever comes just before it; with
     ``stable`` it gets the number of the first registration instead.
     """
-    seen = patients.join(visits.select(PATIENT).distinct(), PATIENT, "left_semi")
+    seen = materialize_if_large(patients.join(visits.select(PATIENT).distinct(), PATIENT, "left_semi"))
     if stable:
         return with_stable_patient_numbers(seen)
-    counted = with_running_distinct_count(seen, "ssn", [PATIENT], "pat_id", key_source=patients)
+    counted = with_running_distinct_count(seen, "ssn", [PATIENT], "pat_id")
     return counted.withColumn("pat_id", F.col("pat_id") + PATIENT_NUMBER_BASE)
 
 

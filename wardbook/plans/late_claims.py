@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.parsing import mixed_form_date
 from wardbook.layouts import SLOTS
+from wardbook.operators.joins import lookup
+from wardbook.operators.sizing import materialize_if_large
 from wardbook.operators.slots import slot_arrays
-from wardbook.plans.abstracts import billed_rows
+from wardbook.plans.abstracts import abstract_visits, by_coverage
 from wardbook.plans.diagnoses import ABSTRACT_KEY, COVERAGE, mapped_diagnoses, with_reason_diagnosis
 from wardbook.plans.encounters import ENCOUNTER
 from wardbook.plans.options import AbstractOptions
-from wardbook.plans.patients import PATIENT
 from wardbook.sources.extracts import Extracts, Source, open_extracts
 from wardbook.sources.scratch import output_folder
 from wardbook.sources.stored_table import DELETED, StoredTable
@@ -36,9 +37,8 @@ def abstract_table(spark: SparkSession, path: str) -> StoredTable:
 
 def store_abstract_rows(table: StoredTable, tables: Extracts, claim_lines: DataFrame) -> int:
     """Write the first version of the table, from all inpatient encounters and these claim lines."""
-    billed = _slots(claim_lines, tables.diagnosis_map)
-    rows = billed_rows(tables, AbstractOptions(), tables.patients.select(PATIENT), billed)
-    rows = _with_summary(with_reason_diagnosis(rows, tables))
+    visits = with_reason_diagnosis(abstract_visits(tables, AbstractOptions()), tables)
+    rows = _with_summary(by_coverage(visits, _slots(claim_lines, tables.diagnosis_map)))
     return table.upsert(rows.withColumn("diag_p", F.coalesce("diag_p", "reason_icd")), version=0)
 
 
@@ -49,8 +49,8 @@ def merge_claim_lines(table: StoredTable, claim_lines: DataFrame, diagnosis_map:
     Lines of encounters that aren't in the table are ignored.
     """
     late = _slots(claim_lines, diagnosis_map)
-    stored = table.read().join(late.select(ENCOUNTER).distinct(), ENCOUNTER, "left_semi")
-    late = late.join(stored.select(ENCOUNTER).distinct(), ENCOUNTER, "left_semi")
+    stored = materialize_if_large(_of_same_encounters(table.read(), late))
+    late = _of_same_encounters(late, stored)
     paired = late.join(stored.select(*ABSTRACT_KEY, F.col("slots").alias("old")), ABSTRACT_KEY, "left")
     merged = F.slice(F.sort_array(F.array_union("slots", F.coalesce("old", "slots"))), 1, SLOTS)
     upserts = _with_summary(paired.withColumn("slots", merged)).where(~F.col("slots").eqNullSafe(F.col("old")))
@@ -92,7 +92,12 @@ def abstract_late_claims_merge(
 
 def _slots(claim_lines: DataFrame, diagnosis_map: DataFrame) -> DataFrame:
     lines = mapped_diagnoses(claim_lines, diagnosis_map)
-    return slot_arrays(lines, ABSTRACT_KEY, ["line_no"], SLOTS, slots=F.struct("line_no", "icd_code"))
+    slots = slot_arrays(lines, ABSTRACT_KEY, ["line_no"], SLOTS, slots=F.struct("line_no", "icd_code"))
+    return materialize_if_large(slots)
+
+
+def _of_same_encounters(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return lookup(rows, others.select(ENCOUNTER).distinct(), ENCOUNTER, "left_semi", spread_by=COVERAGE)
 
 
 def _with_summary(rows: DataFrame) -> DataFrame:

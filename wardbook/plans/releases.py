@@ -45,7 +45,7 @@ def load_submission(spark: SparkSession, path: str, output: str | None = None) -
     folder, lines = output_folder(spark, output), spark.read.text(path)
     fits = F.length("value") == SUBMISSION.record_length
     write_lines(lines.where(~fits), f"{folder}/submission_quarantine")
-    records = typed_submission(split_records(lines.where(fits), SUBMISSION))
+    records = typed_submission(split_records(lines.where(fits), SUBMISSION).drop("value"))
     return write_table(records, f"{folder}/submission_records").select(SUBMISSION_OVERVIEW)
 
 

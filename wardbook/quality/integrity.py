@@ -61,7 +61,6 @@ def lookup_misses(spark: SparkSession, source: Source) -> DataFrame:
     ``source_count`` is the number of patients or organizations that carry the value.
     """
     tables = open_extracts(spark, source)
-    visits = distinct_encounters(tables.encounters)
     patients = with_county_code(coded_patients(tables.patients), tables.gazetteer)
     of_patients = {
         "race": ("race", F.col("race1") == UNKNOWN_GROUP),
@@ -73,8 +72,13 @@ def lookup_misses(spark: SparkSession, source: Source) -> DataFrame:
         "facility": ("facility_name", F.col("oshpd_id9") == ""),
         "city": ("hospital_city", ~F.col("city_is_listed")),
     }
-    patient_misses = _misses(visits, patients, PATIENT, of_patients)
-    return patient_misses.union(_misses(visits, organizations, ORGANIZATION, of_organizations))
+    misses = _misses(patients, PATIENT, of_patients).union(_misses(organizations, ORGANIZATION, of_organizations))
+    uses = distinct_encounters(tables.encounters).unpivot([], [PATIENT, ORGANIZATION], "column_name", "id")
+    return (
+        misses.join(uses.groupBy("column_name", "id").count(), ["column_name", "id"])
+        .groupBy("lookup", "raw_value")
+        .agg(F.sum("count").alias("encounter_count"), F.count("*").alias("source_count"))
+    )
 
 
 def _mentions(tables: Extracts, name: str) -> DataFrame:
@@ -83,14 +87,10 @@ def _mentions(tables: Extracts, name: str) -> DataFrame:
     return tables.table(name).selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, id, used_in)")
 
 
-def _misses(visits: DataFrame, records: DataFrame, key: str, lookups: Mapping[str, tuple[str, Column]]) -> DataFrame:
+def _misses(records: DataFrame, key: str, lookups: Mapping[str, tuple[str, Column]]) -> DataFrame:
     misses = (
         F.when(missed, F.struct(F.lit(name).alias("lookup"), F.coalesce(raw, F.lit("(null)")).alias("raw_value")))
         for name, (raw, missed) in lookups.items()
     )
-    return (
-        records.select(key, F.inline(F.array_compact(F.array(*misses))))
-        .join(visits.groupBy(key).count(), key)
-        .groupBy("lookup", "raw_value")
-        .agg(F.sum("count").alias("encounter_count"), F.count("*").alias("source_count"))
-    )
+    owner = F.lit(key).alias("column_name"), F.col(key).alias("id")
+    return records.select(*owner, F.inline(F.array_compact(F.array(*misses))))

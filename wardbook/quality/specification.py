@@ -96,9 +96,8 @@ def with_failed_rules(lines: DataFrame) -> DataFrame:
         return F.array(*(field.name for field in SUBMISSION if field.slot and field.slot.part == part))
 
     diagnoses, flags = (F.array(*names) for names in zip(*DIAGNOSIS_FIELDS))
-    records = split_records(lines.withColumn("line", F.col("value")), SUBMISSION).withColumns(
+    records = split_records(lines, SUBMISSION).withColumns(
         {
-            "value": F.col("line"),
             "born": date_from_mdy("bthdate"),
             "admitted": date_from_ymd("admission_date"),
             "discharged": date_from_ymd("discharge_date"),

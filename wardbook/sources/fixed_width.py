@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from wardbook.layouts import Field, Layout
 from wardbook.sources import files
 
-_FIELDS_PER_SECTION = 14
-
 
 def fixed_width_record(rows: DataFrame, layout: Layout, blank_draws: bool = False) -> Column:
     """The record of each of ``rows``.
@@ -31,19 +29,15 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 
 def split_records(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Replace column ``value`` with the layout's fields, as text without padding and null if blank.
+    """Add the layout's fields to lines of text in column ``value``: without padding, and null if blank.
 
-    Finding a position in UTF-8 means walking there from the start. The line is therefore cut into a
-    few sections first, so that each field is only sought within its own.
+    ``substring`` walks through UTF-8 from the start for every field. One regular expression breaks
+    the line at all field ends in a single pass instead.
     """
-    others, positions = lines.drop("value").columns, layout.positions()
-    sections, fields = [], []
-    for at in range(0, len(positions), _FIELDS_PER_SECTION):
-        members = positions[at : at + _FIELDS_PER_SECTION]
-        begin = members[0][1]
-        sections.append(f"substr(value, {begin}, {sum(field.width for field, _ in members)}) AS _section{at}")
-        for field, position in members:
-            padded = f"substr(_section{at}, {position - begin + 1}, {field.width})"
-            fields.append(f"{'ltrim' if field.right_aligned else 'rtrim'}({padded}) AS {field.name}")
-    blank_as_null = (f"if({field.name} = '', NULL, {field.name}) AS {field.name}" for field in layout)
-    return lines.selectExpr(*others, *sections).selectExpr(*others, *fields).selectExpr(*others, *blank_as_null)
+    fields = "".join(f"(.{{{field.width}}})" for field in layout)
+    broken = F.regexp_replace("value", rf"(?s)\A{fields}\z", "\n".join(f"${at + 1}" for at in range(len(layout))))
+    unpadded = (
+        f"nullif({'ltrim' if field.right_aligned else 'rtrim'}(get(_parts, {at})), '') AS {field.name}"
+        for at, field in enumerate(layout)
+    )
+    return lines.withColumn("_parts", F.split(broken, "\n")).selectExpr(*lines.columns, *unpadded)
