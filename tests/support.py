@@ -90,7 +90,7 @@ def plan_of(frame: DataFrame) -> str:
 
 def run_sql(statement: str, folder: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The column names with their Spark types, and the rows, of a statement over the tables in ``folder``."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"temp_directory": ""}) as database:
         for name in SCHEMAS:
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
         result = database.sql(statement)

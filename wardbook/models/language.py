@@ -54,11 +54,8 @@ def with_predicted_language(patients: DataFrame, votes: DataFrame) -> DataFrame:
     peers = F.col("voters") - own.isNotNull().cast("int")
     predicted = patients.withColumn("predicted", F.lit(None).cast("string"))
     for level, (_, needed) in enumerate(PEER_GROUPS):
-        group = _peer_group(level)
-        keys = patients.select(group.alias("peers"))
-        voted = lookup(predicted.withColumn("peers", group), votes, "peers", spread_by=PATIENT, key_source=keys)
         choice = F.coalesce("predicted", F.when(peers >= needed, winner))
-        predicted = voted.withColumn("predicted", choice).drop(*votes.columns)
+        predicted = _with_votes(predicted, votes, level, patients).withColumn("predicted", choice).drop(*votes.columns)
     return predicted
 
 
@@ -82,3 +79,13 @@ def language_imputation_model(spark: SparkSession, source: Source, output: str |
 
 def _peer_group(level: int) -> Column:
     return F.array(F.lit(str(level)), *PEER_GROUPS[level][0])
+
+
+def _with_votes(rows: DataFrame, votes: DataFrame, level: int, patients: DataFrame) -> DataFrame:
+    group = _peer_group(level)
+    if PEER_GROUPS[level][0]:
+        keys = patients.select(group.alias("peers"))
+        return lookup(rows.withColumn("peers", group), votes, "peers", spread_by=PATIENT, key_source=keys)
+    # The group of everyone has no key to join on; its single row is a constant.
+    everyone = votes.where(F.col("peers") == group).select(F.struct("leaders", "voters")).scalar()
+    return rows.withColumns({"leaders": everyone["leaders"], "voters": everyone["voters"]})

@@ -95,9 +95,8 @@ def length_of_stay_model(
     stays = with_admission_features(inpatient_stays(tables.encounters, PATIENT), tables)
     stays = stays.select(ENCOUNTER, "start_day", "stop_day", "los", F.log1p("los").alias("label"), *ADMISSION_FEATURES)
     trains = F.col("stop_day") < F.lit(scored_from)
-    stays, training = materialize_with(
-        stays, rows=F.count_if(trains), median=F.percentile_approx(F.when(trains, F.col("los")), 0.5)
-    )
+    # Whole days have few distinct values, so their exact median needs only a small histogram.
+    stays, training = materialize_with(stays, rows=F.count_if(trains), median=F.median(F.when(trains, F.col("los"))))
     median = math.log1p(training["median"] or 0)
     ridge = LinearRegression(solver="l-bfgs", standardization=False, maxIter=40, tol=1e-4)
     model = _fit(ridge, stays.where(trains), training["rows"], ADMISSION_FEATURES, [median], folder)

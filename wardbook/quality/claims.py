@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.parsing import MONEY, date_form, mixed_form_date, total_amount, valid_amount, valid_date
+from wardbook.operators.sizing import shuffle_partitions
 from wardbook.operators.windows import smallest, total, with_group_measures
 from wardbook.plans.encounters import ENCOUNTER, distinct_encounters
 from wardbook.sources.extracts import Source, open_extracts, write_table
@@ -100,7 +101,9 @@ def approx_heavy_claim_keys(spark: SparkSession, source: Source, one_in: int = 1
     second pass counts only those candidates, so the billions of ordinary keys are never shuffled.
     """
     lines = open_extracts(spark, source).claim_lines
-    candidates = lines.select(*CLAIM_KEYS).freqItems(CLAIM_KEYS, support=0.5 / one_in).first()
+    # One task merges the summaries, so their number follows the size of the cluster, not of the data.
+    summaries = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    candidates = lines.coalesce(summaries).freqItems(CLAIM_KEYS, support=0.5 / one_in).first()
     watched = [
         F.when(F.col(name).isin([value for value in values if value is not None]), F.col(name)).alias(name)
         for name, values in zip(CLAIM_KEYS, candidates)
