@@ -35,7 +35,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "procedure_lines": draw.numbered(draw.with_copies([draw.procedure(by_id) for _ in range(900)])),
         "claim_lines": draw.numbered(draw.with_copies([draw.claim_line() for _ in range(1800)])),
         "coverages": draw.numbered([draw.coverage() for _ in range(220)]),
-        "observations": draw.with_copies([draw.observation(by_id) for _ in range(1200)]),
+        "observations": [*draw.with_copies([draw.observation(by_id) for _ in range(1200)]), {}],
         "organizations": [draw.organization(number) for number in range(draw.SIZES["organization"])],
         "payers": [
             {"payer_id": f"payer-{number}", "payer_name": name, "ownership": ownership}

@@ -14,11 +14,12 @@ from wardbook.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    """A local session. Tests are thousands of tiny stages, for which the quick compiler is faster."""
+    """A local session, set up for thousands of tiny stages."""
     local = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", local)

@@ -2,7 +2,9 @@
 
 import re
 
-from tests.support import read_csv_folder, rows_of, write_tables
+from tests.support import assert_same_rows, read_csv_folder, rows_of, run_sql, write_tables
+from wardbook.definitions import definition
+from wardbook.functions.codes import CONTRACEPTIVE_RECODES
 from wardbook.operators.sizing import small_frame
 from wardbook.plans.abstracts import full_drg_grouping, unfilled_abstract_fields
 from wardbook.plans.grouping import CATEGORY_FROM_CODE, RESIDUAL_GROUPS, UNGROUPABLE
@@ -97,3 +99,55 @@ def test_provisional_codes_stay_distinct_when_hashes_collide(spark):
     crosswalk = procedure_crosswalk(spark.range(40_000).selectExpr("string(id) AS code"))
     codes = [row.translation for row in crosswalk.collect()]
     assert len({code[:6] for code in codes}) < len(set(codes)) == 40_000
+
+
+def test_translated_codes_lead_back_to_their_source(spark, awkward, awkward_rows, at_scale, tmp_path):
+    lines = procedure_code_translation(spark, awkward, str(tmp_path)).collect()
+    back = {translation: source for source, translation, *_ in read_csv_folder(tmp_path / "procedure_crosswalk")[1]}
+    back |= {code: source for source, codes in CONTRACEPTIVE_RECODES.items() for code in codes}
+    assert {len(line.code) for line in lines if line.source_code} == {7}
+    assert {line.line_no: back.get(line.code) for line in lines} == {
+        row["line_no"]: row["code"] for row in awkward_rows["procedure_lines"]
+    }
+
+
+def diagnoses_by_row(folder):
+    """The principal diagnosis and all mapped lines of each abstract row."""
+    lines = sorted(run_sql(definition("mapped_diagnoses"), folder)[1])
+    rows = run_sql(definition("abstract_coverage_rows"), folder)[1]
+    return {row[:2]: (row[2], [line[3:5] for line in lines if line[:2] == row[:2]]) for row in rows}
+
+
+def test_grouping_equals_grouping_row_by_row(spark, awkward, awkward_rows, at_scale):
+    def system(code):
+        return CATEGORY_FROM_CODE[max(first for first in CATEGORY_FROM_CODE if first <= code)] if code else UNGROUPABLE
+
+    deliveries = {row[0]: row[2] for row in run_sql(definition("delivery_drg"), awkward)[1]}
+    operated = {row["encounter_id"] for row in awkward_rows["procedure_lines"] if "Repair" in str(row["description"])}
+    expected = []
+    for key, (principal, lines) in diagnoses_by_row(awkward).items():
+        category, is_surgical = system(principal), key[0] in operated
+        if delivery := deliveries.get(key[0]):
+            group = delivery, "14", "M" if delivery == "807" else "S", "0"
+        elif category == UNGROUPABLE:
+            group = "999", category, "X", "0"
+        else:
+            major, lesser, plain = RESIDUAL_GROUPS[category][is_surgical].split()
+            others = len({system(code) for code, _ in lines[:25]} - {category, UNGROUPABLE})
+            number, severity = (major, "1") if others >= 4 else (lesser, "2") if others >= 2 else (plain, "0")
+            group = number, category, "MS"[is_surgical], "0" if number == plain else severity
+        expected.append((*key, principal, *group, "WB01"))
+    assert_same_rows(rows_of(full_drg_grouping(spark, awkward)), expected)
+
+
+def test_supplements_equal_a_search_row_by_row(spark, awkward, awkward_rows, at_scale):
+    person = {row[0]: row[1] for row in run_sql(definition("patient_linkage"), awkward)[1]}
+    patient_of = {row["encounter_id"]: row["patient_id"] for row in awkward_rows["encounters"]}
+    expected = []
+    for key, (_, lines) in diagnoses_by_row(awkward).items():
+        own = [row for row in awkward_rows["patients"] if person[row["patient_id"]] == person[patient_of[key[0]]]]
+        races = {row["race"].lower() for row in own if row["race"]}
+        flags = (str(int(race in races)) if races else None for race in ("white", "black"))
+        expected.append((*key, *flags, *next((line for line in lines if line[0][0] in "VWXY"), (None, None))))
+    fields = ("encounter_id", "coverage_id", "race_white", "race_black", "ecm1", "epoa1")
+    assert_same_rows(rows_of(unfilled_abstract_fields(spark, awkward).select(*fields)), expected)

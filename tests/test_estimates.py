@@ -13,8 +13,9 @@ from wardbook.definitions import definition, standalone
 from wardbook.sources.extracts import open_extracts
 
 
-def test_distinct_patients_are_estimated_within_five_percent(spark, data_dir, tmp_path):
-    folder = str(data_dir / "sf0.1")
+@pytest.mark.parametrize("extracts", ["awkward", "sample"])
+def test_distinct_patients_are_estimated_within_five_percent(spark, awkward, data_dir, tmp_path, extracts):
+    folder = awkward if extracts == "awkward" else str(data_dir / "sf0.1")
     _, visits = run_sql(
         standalone("-- uses: visits\nSELECT organization_id, year(start), patient_id FROM visits"), folder
     )

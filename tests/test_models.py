@@ -13,7 +13,7 @@ from wardbook.definitions import definition, standalone
 from wardbook.jobs import JOBS
 from wardbook.models.charges import charge_regression, least_squares
 from wardbook.models.language import PEER_GROUPS, language_imputation_model, stated_languages
-from wardbook.models.segments import care_use, patient_segments
+from wardbook.models.segments import patient_segments
 from wardbook.models.stays import length_of_stay_model, readmission_risk_model
 from wardbook.operators.sizing import small_frame
 from wardbook.sources.extracts import open_extracts
@@ -58,6 +58,18 @@ def test_readmission_risk_ranks_and_is_calibrated(spark, data_dir, tmp_path):
     assert (reported["area_under_curve"], reported["mean_risk"]) == pytest.approx((area, risk.mean()), abs=0.005)
 
 
+def test_a_risk_does_not_know_later_encounters_or_deaths(spark, awkward):
+    tables = open_extracts(spark, awkward)
+    earlier = {
+        "patients": tables.patients.withColumn("death_date", F.lit("2022-01-01")),
+        "encounters": tables.encounters.where("(start_time LIKE '2023%' AND stop_time >= '2023') IS NOT TRUE"),
+    }
+    stopped_in_2022 = {row.encounter_id for row in tables.encounters.where("stop_time LIKE '2022%'").collect()}
+    full, cut = (dict(rows_of(readmission_risk_model(spark, s).drop("readmitted"))) for s in (tables, earlier))
+    scored = stopped_in_2022 & set(full)
+    assert scored and {name: cut[name] for name in scored} == pytest.approx({name: full[name] for name in scored})
+
+
 def test_charge_regression_equals_a_direct_fit(spark, awkward, at_scale):
     stays = np.array(run_sql(definition("charge_terms"), awkward)[1], dtype=float)
     outcome, terms = stays[:, 0], np.column_stack([np.ones(len(stays)), stays[:, 1:]])
@@ -123,8 +135,8 @@ def test_segments_are_compact_and_settled(spark, data_dir, tmp_path):
     assert sizes == Counter(segment) and len(sizes) == 5
 
 
-def test_use_of_care_is_counted_exactly(spark, awkward):
-    assert_matches_sql(care_use(open_extracts(spark, awkward)), definition("care_use"), awkward)
+def test_segments_count_the_use_of_care_exactly(spark, awkward):
+    assert_matches_sql(patient_segments(spark, awkward).drop("segment"), definition("care_use"), awkward)
 
 
 @pytest.mark.parametrize(

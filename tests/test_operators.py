@@ -148,6 +148,17 @@ def test_numbers_and_running_counts_follow_the_order(spark, either_plan, count):
     assert [tuple(row) for row in frame.collect()] == expected
 
 
+def test_numbers_outlive_the_loss_of_every_executor_and_of_the_input(spark, at_scale, tmp_path):
+    spark.range(1_000).write.parquet(str(tmp_path / "rows"))
+    numbered = numbering.with_row_numbers(spark.read.parquet(str(tmp_path / "rows")), ["id"], "number")
+    spark.range(0).write.parquet(str(tmp_path / "rows"), mode="overwrite")
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert rows_of(numbered) == [(number, number + 1) for number in range(1_000)]
+
+
 def test_slots_and_lists_keep_the_order_of_lines(spark):
     rows = [(number * 9_973 - 1_000_000, key, day, value) for number, key, day, value in skewed_rows(7)]
     lines, lists = small_frame(spark, reversed(rows), SCHEMA), defaultdict(list)

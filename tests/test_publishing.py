@@ -102,6 +102,12 @@ def test_an_abstract_worked_out_by_hand(spark, ward):
     assert abstract.select(*expected).first().asDict() == expected
 
 
+def test_the_typed_abstract_holds_the_values_of_the_file(spark, awkward):
+    rows = rows_of(discharge_abstract(spark, awkward))
+    records = [(*row[:2], "|".join("" if value is None else str(value) for value in row[2:])) for row in rows]
+    assert_same_rows(records, [row[:3] for row in run_sql(definition("discharge_abstract_csv"), awkward)[1]])
+
+
 def test_options_narrow_the_rows_and_change_local_settings(spark, ward):
     options = AbstractOptions(first_coverage_only=True, stable_patient_numbers=True, plan_codes={"Corlune": "0777"})
     assert columns(discharge_abstract(spark, ward, options), "encounter_id", "coverage_id", "pat_id", "pay_plan") == [

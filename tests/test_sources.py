@@ -62,6 +62,12 @@ def test_a_file_that_differs_from_its_schema_is_refused(spark, tmp_path, content
         read_csv(spark, str(tmp_path / "places.csv"), PLACES, multiline).select("city").collect()
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_spreadsheet_export_with_byte_order_mark_and_crlf_is_read(spark, tmp_path, multiline):
+    (tmp_path / "places.csv").write_bytes("city,county,county_code\r\nCañón,Kern,15\r\n".encode("utf-8-sig"))
+    assert rows_of(read_csv(spark, str(tmp_path / "places.csv"), PLACES, multiline)) == [("Cañón", "Kern", "15")]
+
+
 def test_tables_of_several_folders_are_read_together(spark, tmp_path):
     write_csv_file(tmp_path / "first" / "payers.csv", "payers", [{"payer_id": "a"}])
     write_csv_file(tmp_path / "second" / "payers" / "part.csv", "payers", [{"payer_id": "b"}])

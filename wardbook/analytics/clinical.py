@@ -36,12 +36,9 @@ def admission_vitals(spark: SparkSession, source: Source) -> DataFrame:
     )
     since_admission = F.unix_seconds("at") - F.unix_seconds("start")
     readings = (
-        lookup(signs, stays, ENCOUNTER, "inner", spread_by="at")
-        .where(since_admission.between(0, SECONDS_PER_DAY))
-        .drop("start")
+        lookup(signs.distinct(), stays, ENCOUNTER, "inner", spread_by="at", key_source=signs)
         .withColumn("value", valid_amount("obs_value").cast("double"))
-        .where(F.col("value").isNotNull())
-        .distinct()
+        .where(since_admission.between(0, SECONDS_PER_DAY) & F.col("value").isNotNull())
     )
     firsts = [
         F.min(F.when(F.col("description") == sign, F.struct("at", "value")))["value"].alias(name)

@@ -38,7 +38,7 @@ def lookup(
     hot_keys = find_hot_keys(facts if key_source is None else key_source, keys)
     if hot_keys is None:
         return facts.join(dimension, keys, how)
-    return _salted_join(facts, dimension, keys, how, spread_by, hot_keys)
+    return _salted_join(facts, dimension, keys, how, spread_by, hot_keys).drop("_salt")
 
 
 def fan_out(
@@ -50,14 +50,17 @@ def fan_out(
     salted by their non-null column ``spread_by``. ``key_source``, if given, must have exactly the
     keys of the children.
     """
-    hot_keys = find_hot_keys(children if key_source is None else key_source, [key])
+    key_source = children if key_source is None else key_source
+    hot_keys = find_hot_keys(key_source, [key])
     if hot_keys is None:
         return parents.join(children, key, "left")
-    # A hot parent is sure to have children, so a copy of it that met none is only an empty slice.
-    joined = _salted_join(children, parents, [key], "right", spread_by, hot_keys)
-    return joined.where(F.col(spread_by).isNotNull() | ~hot_keys.test()).select(
-        *parents.columns, *children.drop(key).columns
-    )
+    # A copy of a hot parent that met no child is only an empty slice, unless the parent has none at all.
+    hot_parents = key_source.where(hot_keys.test()).select(key, F.lit(True).alias("_has_children")).distinct()
+    marked = parents.join(F.broadcast(hot_parents), key, "left")
+    joined = _salted_join(children, marked, [key], "right", spread_by, hot_keys)
+    is_childless = F.col("_has_children").isNull() & (F.col("_salt") == 0)
+    columns = [*parents.columns, *children.drop(key).columns]
+    return joined.where(F.col(spread_by).isNotNull() | is_childless).select(columns)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -74,4 +77,4 @@ def _salted_join(
     slices = hot_keys.slices(most=4 * shuffle_partitions(many.sparkSession))
     salted = many.withColumn("_salt", F.pmod(F.hash(spread_by), slices))
     repeated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(repeated, [*keys, "_salt"], how)

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Split an oversized join partition even if that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One abstract generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column is slow for layouts with hundreds of fields.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

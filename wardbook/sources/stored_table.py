@@ -9,7 +9,7 @@ writer at a time. Nothing is deleted: data files older than the last full versio
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -50,16 +50,13 @@ class StoredTable:
     keys: Sequence[str]
     full_version_every: int = 16
 
-    def versions(self, before: int | None = None) -> list[Version]:
-        """The committed versions in order, optionally only those numbered below ``before``."""
-        names = filter(None, map(_FOLDER.fullmatch, files.children(self.spark, self.path)))
-        found = (Version(int(name[1]), name[2] == "full", name[3]) for name in names)
-        wanted = (version for version in found if before is None or version.number < before)
-        return [version for version in wanted if files.exists(self.spark, f"{self._path(version)}/_SUCCESS")]
+    def versions(self) -> list[Version]:
+        """All committed versions, oldest first."""
+        return list(self._newest_first())[::-1]
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before version ``before``."""
-        return self._resolve([self._rows(version) for version in self._live(self.versions(before))])
+        return self._resolve([self._rows(version) for version in self._live(before)])
 
     def upsert(self, changes: DataFrame, version: int | None = None, label: str | None = None) -> int:
         """Insert or replace the rows of ``changes``, at most one per key, and return the new version.
@@ -67,12 +64,11 @@ class StoredTable:
         A row whose optional column ``is_deleted`` is true deletes its key. A stream passes its batch
         number as ``version``, so that a batch repeated after a stop replaces its own first attempt.
         """
-        versions = self.versions()
-        latest = versions[-1].number if versions else -1
+        latest = next((committed.number for committed in self._newest_first()), -1)
         number = latest + 1 if version is None else version
         if number < latest:
             raise ValueError(f"{self.path} is already at version {latest}; refusing to write version {number}")
-        live = self._live([earlier for earlier in versions if earlier.number < number])
+        live = self._live(before=number)
         new = Version(number, not live or len(live) >= self.full_version_every, label)
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
@@ -83,9 +79,20 @@ class StoredTable:
         rows.write.parquet(self._path(new), mode="overwrite")
         return number
 
-    @staticmethod
-    def _live(versions: list[Version]) -> list[Version]:
-        return versions[max((at for at, version in enumerate(versions) if version.is_full), default=0) :]
+    def _newest_first(self, before: int | None = None) -> Iterator[Version]:
+        for name in filter(None, map(_FOLDER.fullmatch, reversed(files.children(self.spark, self.path)))):
+            version = Version(int(name[1]), name[2] == "full", name[3])
+            is_wanted = before is None or version.number < before
+            if is_wanted and files.exists(self.spark, f"{self._path(version)}/_SUCCESS"):
+                yield version
+
+    def _live(self, before: int | None) -> list[Version]:
+        live = []
+        for version in self._newest_first(before):
+            live.append(version)
+            if version.is_full:
+                break
+        return live
 
     def _resolve(self, parts: list[DataFrame]) -> DataFrame:
         if not parts:
