@@ -64,6 +64,16 @@ def as_text(frame):
     return [tuple(None if value is None else str(value) for value in row) for row in rows_of(frame)]
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path):
+    write_csv_file(tmp_path / "feed" / "1.csv", "encounters", [encounter("again")] * 5_000 + [encounter("once")])
+    arrivals = feeds.first_arrivals(feeds.read_feed(spark, str(tmp_path / "feed"), "encounters"), "encounter_id")
+    seen = []
+    query = feeds.start(arrivals, lambda batch, _: seen.extend(batch.collect()), str(tmp_path), interval=None)
+    query.awaitTermination()
+    assert sorted(row.encounter_id for row in seen) == ["again", "once"]
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+
+
 def test_intake_routes_each_encounter_once(spark, replay, patients):
     payers = small_frame(
         spark, [("aid", "County Aid", "GOVERNMENT")], "payer_id string, payer_name string, ownership string"

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INFANT_DAYS = 366
+DAYS_PER_DECADE = 3652.5
 
 
 def as_mdy(day: Column | str) -> Column:
@@ -53,6 +54,11 @@ def age_in_years(birth: Column | str, day: Column | str) -> Column:
     )
 
 
+def age_in_decades(birth: Column | str, day: Column | str) -> Column:
+    """Age as a continuous number, for use in models."""
+    return F.datediff(day, birth) / DAYS_PER_DECADE
+
+
 def age_band(years: Column, width: int) -> Column:
     """The state's age category: ``(years + 1) // width``, zero-padded to two characters."""
     band = F.floor((years + 1) / width).cast("string")

@@ -8,12 +8,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook.functions.dates import age_in_decades
 from wardbook.operators.sizing import small_frame
 from wardbook.plans.encounters import ENCOUNTER, inpatient_stays
 from wardbook.plans.patients import PATIENT, with_patient
 from wardbook.sources.extracts import Source, open_extracts
 
-_DAYS_PER_DECADE = 3652.5
 # Relative spread below which a term counts as constant, or as a mix of the others.
 _TOLERANCE = 1e-10
 
@@ -45,7 +45,7 @@ def charge_regression(spark: SparkSession, source: Source) -> DataFrame:
     terms = {
         "log_los": F.log1p("los"),
         "log_procedures": F.log1p(F.coalesce("count", F.lit(0))),
-        "age_decades": F.datediff("start_day", "born") / _DAYS_PER_DECADE,
+        "age_decades": age_in_decades("born", "start_day"),
     }
     rows = stays.join(tables.procedure_lines.groupBy(ENCOUNTER).count(), ENCOUNTER, "left")
     fit = least_squares(rows.withColumns({**terms, "log_cost": F.ln("cost")}), "log_cost", list(terms))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from wardbook.analytics.utilization import READMISSION_DAYS, stays_with_next_admission
 from wardbook.functions.codes import sex_code
+from wardbook.functions.dates import age_in_decades
 from wardbook.functions.parsing import SECONDS_PER_DAY
 from wardbook.models.reports import write_metrics
 from wardbook.operators.sizing import small_frame
@@ -42,13 +43,12 @@ DISCHARGE_FEATURES = ["age_decades", "sex", "log_los", "log_recent_stays", "log_
 _PRIOR_STAYS = 3.0
 # Ages are centred on this one, which also stands in for an unknown age.
 _TYPICAL_AGE_DECADES = 4.5
-_DAYS_PER_DECADE = 3652.5
 _RECENT_DAYS = 365
 
 
 def with_admission_features(stays: DataFrame, tables: Extracts) -> DataFrame:
     """Add the ``ADMISSION_FEATURES``, all of which are known when the patient arrives."""
-    decades = F.coalesce(F.datediff("start_day", "born") / _DAYS_PER_DECADE, F.lit(_TYPICAL_AGE_DECADES))
+    decades = F.coalesce(age_in_decades("born", "start_day"), F.lit(_TYPICAL_AGE_DECADES))
     quarter_of_day = F.floor(F.pmod(F.unix_seconds("start"), F.lit(SECONDS_PER_DAY)) * 4 / SECONDS_PER_DAY)
     return with_patient(stays, tables, "left").withColumns(
         {

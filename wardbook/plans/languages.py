@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions.codes import LANGUAGE_WEIGHTS, language_code
 from wardbook.functions.draws import weighted_choice
+from wardbook.operators.joins import fan_out
+from wardbook.operators.sizing import materialize_if_large
 from wardbook.plans.encounters import ENCOUNTER, distinct_encounters
 from wardbook.plans.options import INPATIENT
 from wardbook.sources.extracts import Source, open_extracts
@@ -50,11 +52,12 @@ def encounter_language_answers(spark: SparkSession, source: Source, encounter_cl
     An encounter without answers gets one row with a null answer.
     """
     tables = open_extracts(spark, source)
-    answers = (
+    answers = materialize_if_large(
         language_answers(tables.observations)
         .groupBy(ENCOUNTER, "answer")
         .agg(F.count("*").alias("times_given"), F.min("answered").alias("first_time"))
-        .withColumn("disputed", F.count("*").over(Window.partitionBy(ENCOUNTER)) > 1)
     )
-    visits = distinct_encounters(tables.encounters, encounter_class).select(ENCOUNTER)
-    return visits.join(answers, ENCOUNTER, "left").fillna({"times_given": 0, "disputed": False})
+    disputes = answers.groupBy(ENCOUNTER).agg((F.count("*") > 1).alias("disputed"))
+    visits = distinct_encounters(tables.encounters, encounter_class).join(disputes, ENCOUNTER, "left")
+    listed = fan_out(visits, answers, ENCOUNTER, spread_by="answer").fillna({"times_given": 0, "disputed": False})
+    return listed.select(ENCOUNTER, "answer", "times_given", "first_time", "disputed")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,6 +39,21 @@ def read_feed(
     return with_declared_types(text, schema)
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of each ``key``, however much later its copies come.
+
+    Streaming deduplication sends every row to the task that holds its key. Copies are therefore
+    thinned out in each task first, or one row that is sent again and again would swamp that task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch[key].dictionary_encode(null_encoding="encode").indices
+            yield batch.take(np.unique(keys, return_index=True)[1])
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+
+
 def start(
     stream: DataFrame, store: Callable[[DataFrame, int], object], folder: str, interval: str | None
 ) -> StreamingQuery:

@@ -14,7 +14,7 @@ from wardbook.plans.patients import PATIENT
 from wardbook.plans.payers import PAYER, coded_payers
 from wardbook.sources import files
 from wardbook.sources.schemas import EXTRACTS
-from wardbook.streaming.feeds import cached, start
+from wardbook.streaming.feeds import cached, first_arrivals, start
 
 ACCEPTED, QUARANTINE = "accepted", "quarantine"
 
@@ -52,7 +52,7 @@ def start_encounter_intake(
                 writer = rows.where(test).write.option("partitionOverwriteMode", "dynamic")
                 writer.parquet(f"{folder}/{name}", mode="overwrite", partitionBy=split)
 
-    return start(encounters.dropDuplicates([ENCOUNTER]), store, folder, interval)
+    return start(first_arrivals(encounters, ENCOUNTER), store, folder, interval)
 
 
 def read_intake(spark: SparkSession, folder: str, table: str = ACCEPTED) -> DataFrame:

@@ -10,12 +10,12 @@ from wardbook.functions.codes import sex_code
 from wardbook.functions.parsing import MONEY, SECONDS_PER_HOUR, total_amount
 from wardbook.operators.intervals import with_spells
 from wardbook.operators.joins import lookup
-from wardbook.plans.encounters import ENCOUNTER, distinct_encounters
+from wardbook.plans.encounters import ENCOUNTER, typed_encounters, with_days
 from wardbook.plans.facilities import ORGANIZATION
 from wardbook.plans.options import EMERGENCY, INPATIENT
 from wardbook.plans.patients import PATIENT
 from wardbook.sources.stored_table import DELETED, StoredTable
-from wardbook.streaming.feeds import cached, start
+from wardbook.streaming.feeds import cached, first_arrivals, start
 
 RETURN_SECONDS = 72 * SECONDS_PER_HOUR
 
@@ -53,8 +53,9 @@ def start_monthly_discharges(
             )
             table.upsert(totals.where("is_new"), version=number)
 
-    discharges = distinct_encounters(encounters, INPATIENT).dropna(subset=[ORGANIZATION, "stop_day"])
-    return start(discharges.select(ENCOUNTER, PATIENT, ORGANIZATION, "stop_day", "cost"), store, path, interval)
+    stays = with_days(typed_encounters(encounters, INPATIENT)).dropna(subset=[ORGANIZATION, "stop_day"])
+    discharges = stays.select(ENCOUNTER, PATIENT, ORGANIZATION, "stop_day", "cost")
+    return start(first_arrivals(discharges, ENCOUNTER), store, path, interval)
 
 
 def emergency_runs_table(spark: SparkSession, path: str) -> StoredTable:
@@ -104,5 +105,5 @@ def start_emergency_returns(encounters: DataFrame, path: str, interval: str | No
         with cached(batch) as new:
             table.upsert(run_changes(table.read(before=number), new), version=number)
 
-    visits = distinct_encounters(encounters, EMERGENCY).select(PATIENT, "start", "start_day").dropna()
-    return start(visits, store, path, interval)
+    visits = with_days(typed_encounters(encounters, EMERGENCY)).select(ENCOUNTER, PATIENT, "start", "start_day")
+    return start(first_arrivals(visits.dropna(), ENCOUNTER), store, path, interval)
