@@ -23,6 +23,15 @@ def test_run_stores_the_result_beside_the_files_of_the_job(spark, data_dir, tmp_
     assert stored.count() == len(read_csv_folder(tmp_path / "workbook" / "deliveries")[1]) > 0
 
 
+def test_run_passes_parameters_to_the_job(spark, awkward, tmp_path, capsys):
+    command = ["run", "patient_cohort", "--input", awkward, "--output", str(tmp_path)]
+    main([*command, "--set", "ages=0-1", "--set", "as_of=2001-02-28"])
+    assert rows_of(spark.read.parquet(str(tmp_path / "patient_cohort.parquet")).select("age").distinct()) == [(1,)]
+    with pytest.raises(SystemExit):
+        main([*command, "--set", "colour=blue"])
+    assert "expected one of gender, ages, place, as_of" in capsys.readouterr().err
+
+
 def test_stream_catches_up_and_stops(spark, tmp_path):
     answer = {"patient_id": "a", "description": "Preferred language", "obs_value": "Farsi"}
     write_csv_file(

@@ -1,15 +1,18 @@
 """Jobs that load and update stored tables: ingest, coverage runs and late claims."""
 
+import csv
+
 from pyspark.sql import functions as F
 
 from tests.awkward import BAD_TIMES
-from tests.support import assert_matches_sql, assert_same_rows, read_csv_folder, rows_of, write_csv_file
+from tests.support import assert_matches_sql, assert_same_rows, read_csv_folder, rows_of, run_sql, write_csv_file
 from wardbook.definitions import definition
 from wardbook.jobs import JOBS
 from wardbook.plans.coverages import coverage_table, merge_export_runs
 from wardbook.plans.ingest import ingest_extracts
 from wardbook.plans.late_claims import abstract_table, merge_claim_lines, store_abstract_rows
 from wardbook.sources.extracts import open_extracts, open_folders
+from wardbook.sources.positional import STANDARD_EXPORT, import_export
 from wardbook.sources.schemas import EXTRACTS
 
 
@@ -43,6 +46,21 @@ def test_ingest_types_times_and_loses_nothing(spark, awkward, awkward_rows, at_s
     assert_matches_sql(JOBS[job](spark, source), definition(job), awkward)
 
 
+def test_an_imported_export_gives_the_same_abstract(spark, awkward, awkward_rows, tmp_path):
+    for name, (place, positions) in STANDARD_EXPORT.items():
+        columns = {position: column for column, position in positions.items()}
+        rows = sorted(awkward_rows[name], key=lambda row: row.get("line_no", 0))
+        (tmp_path / place).parent.mkdir(exist_ok=True)
+        with (tmp_path / place).open("w", encoding="utf-8", newline="") as file:
+            writer = csv.writer(file, lineterminator="\n")
+            writer.writerow(f"Their name {at}" for at in range(max(columns) + 3))
+            writer.writerows([row.get(columns.get(at)) for at in range(max(columns) + 3)] for row in rows)
+    import_export(spark, str(tmp_path), str(tmp_path / "tables"))
+    _, expected = run_sql(definition("discharge_abstract_csv"), awkward)
+    records = JOBS["discharge_abstract_csv"](spark, tmp_path / "tables").drop("record")
+    assert_same_rows(rows_of(records), [(*row[:2], row[3]) for row in expected])
+
+
 def test_coverage_runs_merge_in_any_order_and_only_once(spark, awkward_rows, tmp_path):
     lines = sorted(awkward_rows["coverages"], key=lambda row: row["line_no"])
     for name, rows in {"new": lines[150:], "odd": lines[1:150:2], "even": lines[:150:2], "copy": lines[150:]}.items():

@@ -11,7 +11,7 @@ from wardbook.layouts import DISCHARGE
 from wardbook.plans.options import AbstractOptions, Cohort, Span
 from wardbook.plans.publishing import discharge_abstract, publish_abstract
 from wardbook.plans.releases import index_diagnoses, load_submission
-from wardbook.plans.workbook import workbook_demographics
+from wardbook.plans.workbook import workbook_demographics, workbook_fill_rates
 
 
 def stay(encounter_id, patient_id, **changes):
@@ -189,6 +189,15 @@ def test_a_fixed_width_submission_is_read_back_without_its_broken_lines(spark, w
     assert_same_rows(rows_of(spark.read.text(str(tmp_path / "submission_quarantine"))), [(line,) for line in broken])
 
 
+def test_fill_rates_are_published_with_the_data_dictionary(spark, ward, tmp_path):
+    workbook_fill_rates(spark, ward, str(tmp_path))
+    _, rates = read_csv_folder(tmp_path / "workbook" / "fill_rates")
+    _, fields = read_csv_folder(tmp_path / "workbook" / "data_dictionary")
+    assert [row[0] for row in rates] == [row[1] for row in fields] == [field.name for field in DISCHARGE]
+    assert ["bthdate", "8", "4", "3", "0.75"] in rates
+    assert ["8", "bthdate", "Date of Birth", "string", "46", "8", "false"] in fields
+
+
 def test_a_workbook_sheet_is_written_as_csv(spark, ward, tmp_path):
     sheet = workbook_demographics(spark, ward, str(tmp_path))
     header, records = read_csv_folder(tmp_path / "workbook" / "demographics")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -104,7 +105,7 @@ def _delivery_encounters(tables: Extracts, required: str) -> DataFrame:
     return visits.where(F.col("start").isNotNull()).join(deliveries(tables.procedure_lines), ENCOUNTER)
 
 
-def _dated_lines(procedure_lines: DataFrame, wanted_codes) -> DataFrame:
+def _dated_lines(procedure_lines: DataFrame, wanted_codes: Iterable[str]) -> DataFrame:
     lines = procedure_lines.where(F.col("code").isin(*wanted_codes) & F.col(PATIENT).isNotNull())
     timed = lines.withColumn("at", time_value(lines, "start_time")).where(F.col("at").isNotNull())
     return timed.withColumn("event_day", utc_date("at"))

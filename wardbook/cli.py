@@ -8,13 +8,23 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from fractions import Fraction
 
 from pyspark.sql import SparkSession
 
 from wardbook.functions.codes import PLAN_CODES
 from wardbook.jobs import JOBS
 from wardbook.plans.coverages import merge_export_runs
-from wardbook.plans.options import END_OF_RECORDS, INPATIENT, REPORTABLE_CLASSES, STUDIES, AbstractOptions, Cohort, Span
+from wardbook.plans.options import (
+    END_OF_RECORDS,
+    INPATIENT,
+    REPORTABLE_CLASSES,
+    STUDIES,
+    AbstractOptions,
+    Cohort,
+    Span,
+    require_one_of,
+)
 from wardbook.plans.publishing import DISCHARGE_CSV, LAYOUT_NAMES, publish_abstract
 from wardbook.plans.releases import index_diagnoses, load_submission
 from wardbook.quality.specification import RULE_NAMES, check_submission
@@ -34,6 +44,9 @@ STREAMS = {
     "patient_language": (registers.start_patient_language, ["observations"], []),
 }
 
+# How the text of a job's parameter is read, by the type of its default.
+_READERS = {str: str, int: int, Fraction: Fraction, date: date.fromisoformat}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -66,10 +79,9 @@ def _publish(spark: SparkSession, given: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, given: argparse.Namespace) -> None:
-    """Run a job with its defaults and write its result to OUTPUT/JOB.parquet."""
+    """Run a job and write its result to OUTPUT/JOB.parquet."""
     job = JOBS[given.job]
-    own_outputs = {"output": given.output} if "output" in inspect.signature(job).parameters else {}
-    result = job(spark, open_folders(spark, given.input, given.multiline), **own_outputs)
+    result = job(spark, open_folders(spark, given.input, given.multiline), **_job_arguments(job, given))
     write_table(result, f"{given.output}/{given.job}.parquet")
 
 
@@ -107,6 +119,16 @@ def _index_diagnoses(spark: SparkSession, given: argparse.Namespace) -> None:
     index_diagnoses(spark, given.input, given.output)
 
 
+def _job_arguments(job: Callable, given: argparse.Namespace) -> dict[str, object]:
+    defaults = {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
+    readers = {name: _READERS[type(value)] for name, value in defaults.items() if type(value) in _READERS}
+    arguments = {"output": given.output} if "output" in defaults else {}
+    for name, _, text in (setting.partition("=") for setting in given.set):
+        require_one_of(name, readers, f"parameter of {given.job}")
+        arguments[name] = readers[name](text)
+    return arguments
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardbook", description="Hospital discharge abstracts on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -127,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
         )
     _add_publish_options(publish)
     run.add_argument("job", choices=JOBS, metavar="JOB", help=", ".join(JOBS))
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     stream = command("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--tables", metavar="FOLDER", help="the tables at rest (default: INPUT)")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.parsing import valid_date
 from wardbook.operators.joins import latest_per_key
+from wardbook.operators.sizing import materialize_if_large
 from wardbook.plans.diagnoses import COVERAGE
 from wardbook.sources.delimited import read_csv
 from wardbook.sources.schemas import EXTRACTS
@@ -52,21 +53,19 @@ def merge_export_run(table: StoredTable, run: DataFrame) -> bool:
     committed together with its rows. An older line never replaces a newer one, so the order of the
     runs doesn't matter.
     """
+    run = materialize_if_large(run.select(COVERAGE, *_STATEMENT))
     fingerprint = _fingerprint(run)
     if any(version.label == fingerprint for version in table.versions()):
         return False
-    stored = table.read().withColumn("is_new", F.lit(False))
-    new = run.select(COVERAGE, *_STATEMENT, F.lit(1).alias("statements"), F.lit(True).alias("is_new"))
+    latest = [F.max_by(name, "line_no").alias(name) for name in _STATEMENT]
     merged = (
-        stored.unionByName(new)
+        table.read()
+        .join(run.select(COVERAGE).distinct(), COVERAGE, "left_semi")
+        .unionByName(run.withColumn("statements", F.lit(1)))
         .groupBy(COVERAGE)
-        .agg(
-            F.max_by(F.struct(*_STATEMENT), "line_no").alias("latest"),
-            F.sum("statements").alias("statements"),
-            F.bool_or("is_new").alias("is_new"),
-        )
+        .agg(*latest, F.sum("statements").alias("statements"))
     )
-    table.upsert(merged.where("is_new").select(COVERAGE, "latest.*", "statements"), label=fingerprint)
+    table.upsert(merged, label=fingerprint)
     return True
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -16,7 +16,7 @@ REPORTABLE_CLASSES = (INPATIENT, "outpatient", "ambulatory", "wellness", "virtua
 END_OF_RECORDS = date(2023, 12, 31)
 
 
-def require_one_of(value: object, choices, what: str) -> None:
+def require_one_of(value: object, choices: Collection[str], what: str) -> None:
     """Refuse a value that isn't among ``choices``."""
     if value not in choices:
         raise ValueError(f"unknown {what} {value!r}; expected one of {', '.join(choices)}")

@@ -21,6 +21,16 @@ from wardbook.sources.scratch import materialize, output_folder
 ALL, UNKNOWN = "ALL", "UNKNOWN"
 
 
+def data_dictionary(spark: SparkSession, layout: Layout) -> DataFrame:
+    """One row per field of a layout: its number, names, type, and place in a fixed-width record."""
+    fields = (
+        (number, field.name, field.title, field.data_type, position, field.width, field.drawn)
+        for number, (field, position) in enumerate(layout.positions(), start=1)
+    )
+    names = "field_position int, field_name string, title string, data_type string"
+    return small_frame(spark, fields, f"{names}, first_position int, width int, drawn boolean")
+
+
 def fill_rates(rows: DataFrame, layout: Layout) -> DataFrame:
     """How often each field of ``layout`` is neither null nor empty text.
 
@@ -80,7 +90,12 @@ def demographic_summary(discharges: DataFrame) -> DataFrame:
 
 
 def workbook_fill_rates(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Write and return the sheet that shows how often each of the 213 discharge fields is filled."""
+    """Write and return the sheet that shows how often each of the 213 discharge fields is filled.
+
+    The ``data_dictionary`` that explains those fields is written beside it.
+    """
+    output = output_folder(spark, output)
+    write_csv(data_dictionary(spark, DISCHARGE).coalesce(1), f"{output}/workbook/data_dictionary")
     # Record and patient numbers are never empty, so the file isn't sorted just to count them.
     rows = discharge_rows(open_extracts(spark, source), AbstractOptions(), numbered=False)
     rows = rows.withColumns(dict.fromkeys(("counter", "data_id", "pat_id"), F.lit(0)))

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from wardbook.layouts import SLOTS, SUBMISSION, Layout
 from wardbook.operators.joins import lookup
-from wardbook.operators.sizing import small_frame
 from wardbook.operators.slots import first_slots
 from wardbook.plans.abstracts import submission_rows
 from wardbook.plans.diagnoses import ABSTRACT_KEY, COVERAGE, mapped_diagnoses
 from wardbook.plans.encounters import ENCOUNTER
 from wardbook.plans.options import AbstractOptions
+from wardbook.plans.workbook import data_dictionary
 from wardbook.sources.extracts import Source, open_extracts
 from wardbook.sources.scratch import materialize
 
@@ -23,12 +23,11 @@ def truncation_by_field(rows: DataFrame, layout: Layout) -> DataFrame:
     cuts = (
         rows.select(F.posexplode(excess).alias("at", "excess"))
         .where(F.col("excess") > 0)
-        .groupBy("at")
+        .groupBy((F.col("at") + 1).alias("field_position"))
         .agg(F.count("*").alias("cut_values"), F.sum("excess").alias("lost_chars"))
     )
-    places = ((at, field.name, position, field.width) for at, (field, position) in enumerate(layout.positions()))
-    catalogue = small_frame(rows.sparkSession, places, "at int, field_name string, first_position int, width int")
-    return catalogue.join(F.broadcast(cuts), "at", "left").drop("at").fillna(0)
+    fields = data_dictionary(rows.sparkSession, layout).join(cuts, "field_position", "left")
+    return fields.select("field_name", "first_position", "width", "cut_values", "lost_chars").fillna(0)
 
 
 def slot_overflow(entries: DataFrame, keys: list[str], slots: int = SLOTS) -> DataFrame:
