@@ -110,14 +110,24 @@ def test_an_import_picks_columns_by_position(spark, tmp_path):
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
-    shared = scratch.shared_folder(spark)
-    assert shared == spark.conf.get(scratch.CHECKPOINT_SETTING)
-    assert all(shared in path for path in scratch.materialize(spark.range(3)).inputFiles())
+    stored = scratch.materialize(spark.range(3)).inputFiles()
+    assert stored and all(scratch.shared_folder(spark).removeprefix("file:") in path for path in stored)
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder(spark, monkeypatch):
+@pytest.fixture
+def without_checkpoint_folder(spark, monkeypatch):
+    folders = [None]
     monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.wardbook.test.unset")
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: folders[-1])
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", folders.append)
+
+
+def test_a_local_session_gets_one_folder_of_its_own(spark, without_checkpoint_folder):
+    folder = scratch.shared_folder(spark)
+    assert Path(folder).is_dir() and scratch.shared_folder(spark) == folder
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder(spark, without_checkpoint_folder, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="every executor"):
         scratch.new_folder(spark)
@@ -157,6 +167,12 @@ def test_a_failed_upsert_leaves_the_old_version_and_can_be_repeated(spark, table
     assert rows_of(table.read()) == [("a", 1), ("b", 2)]
 
 
+def test_versions_commit_where_success_markers_are_switched_off(spark, table):
+    with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        table.upsert(changes(spark, ("a", 1)))
+    assert rows_of(table.read()) == [("a", 1)]
+
+
 def test_only_the_latest_version_can_be_written_again(spark, table):
     for version, key in ((0, "a"), (1, "b"), (1, "c")):
         table.upsert(changes(spark, (key, 1)), version=version)

@@ -111,8 +111,9 @@ def standardized_mortality(spark: SparkSession, source: Source, within_days: int
 
 
 def transfers(encounters: DataFrame) -> DataFrame:
-    """Stays that begin at another hospital within a day of the patient's previous discharge, counted
-    as ``weight`` per ``source`` and ``target`` hospital.
+    """The number of transfers (``weight``) from each ``source`` to each ``target`` hospital.
+
+    A transfer is a stay that begins at another hospital within a day of the patient's previous discharge.
     """
     stays = with_running_measures(
         inpatient_stays(encounters, PATIENT).select(ENCOUNTER, PATIENT, ORGANIZATION, "start", "stop", "start_day"),

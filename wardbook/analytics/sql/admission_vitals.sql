@@ -11,6 +11,7 @@ SELECT v.encounter_id,
     first(value ORDER BY taken, value) FILTER (sign = 'Breathing rate') AS breathing,
     first(value ORDER BY taken, value) FILTER (sign = 'Temperature') AS temperature,
     count(sign) AS readings
-FROM visits v LEFT JOIN readings r ON r.encounter_id = v.encounter_id AND taken BETWEEN start AND start + INTERVAL 24 HOURS
+FROM visits v LEFT JOIN readings r ON r.encounter_id = v.encounter_id AND taken BETWEEN start
+    AND start + INTERVAL 24 HOURS
 WHERE encounter_class = 'inpatient' AND start IS NOT NULL
 GROUP BY v.encounter_id

@@ -10,7 +10,8 @@ WITH lines AS (
     SELECT day, lead(day) OVER (PARTITION BY patient_id ORDER BY day) AS next_day,
         EXISTS (
             SELECT 1 FROM lines f
-            WHERE f.patient_id = b.patient_id AND f.code IN ('65200003', '169553002') AND f.day BETWEEN b.day AND b.day + 60
+            WHERE f.patient_id = b.patient_id AND f.code IN ('65200003', '169553002') AND f.day BETWEEN b.day
+                AND b.day + 60
         ) AS contraception
     FROM births b
 ), months AS (

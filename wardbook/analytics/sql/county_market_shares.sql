@@ -4,7 +4,8 @@ SELECT patcnty, oshpd_id9, discharges, market_share,
     sum(market_share * market_share) OVER (PARTITION BY patcnty) AS concentration,
     discharges / sum(discharges) OVER (PARTITION BY oshpd_id9) AS dependence
 FROM (
-    SELECT patcnty, oshpd_id9, count(*) AS discharges, count(*) / sum(count(*)) OVER (PARTITION BY patcnty) AS market_share
+    SELECT patcnty, oshpd_id9, count(*) AS discharges,
+        count(*) / sum(count(*)) OVER (PARTITION BY patcnty) AS market_share
     FROM visits JOIN patient_demographics USING (patient_id) JOIN encounter_facility USING (encounter_id)
     WHERE encounter_class = 'inpatient' AND oshpd_id9 <> ''
     GROUP BY patcnty, oshpd_id9

@@ -9,4 +9,5 @@ WITH calendar AS (
         ON s.organization_id = c.organization_id AND census_date BETWEEN start_day AND stop_day
     GROUP BY ALL
 )
-SELECT *, avg(census) OVER (PARTITION BY organization_id ORDER BY census_date ROWS 6 PRECEDING) AS census_7d FROM counted
+SELECT *, avg(census) OVER (PARTITION BY organization_id ORDER BY census_date ROWS 6 PRECEDING) AS census_7d
+    FROM counted

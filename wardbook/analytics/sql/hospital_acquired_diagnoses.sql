@@ -1,7 +1,8 @@
 -- uses: visits
 WITH diagnoses AS (
     SELECT organization_id, encounter_id, diagnosis_code,
-        count(*) FILTER (present_on_admission = 'N') > 0 AND count(*) FILTER (present_on_admission = 'Y') = 0 AS acquired
+        count(*) FILTER (present_on_admission = 'N') > 0
+            AND count(*) FILTER (present_on_admission = 'Y') = 0 AS acquired
     FROM visits JOIN claim_lines USING (encounter_id)
     WHERE encounter_class = 'inpatient' AND organization_id IS NOT NULL AND diagnosis_code IS NOT NULL
     GROUP BY ALL

@@ -3,7 +3,8 @@ WITH mix AS (
     SELECT dsch_yr, qtr_dsch, category, count(*) AS discharges, coalesce(sum(cost), 0)::DECIMAL(24, 2) AS total_cost,
         count(*) / sum(count(*)) OVER (PARTITION BY dsch_yr, qtr_dsch) AS quarter_share
     FROM (
-        SELECT year(stop)::INT AS dsch_yr, quarter(stop)::INT AS qtr_dsch, coalesce(pay_cat_plain, 'UNKNOWN') AS category, cost
+        SELECT year(stop)::INT AS dsch_yr, quarter(stop)::INT AS qtr_dsch,
+            coalesce(pay_cat_plain, 'UNKNOWN') AS category, cost
         FROM visits JOIN encounter_payer USING (encounter_id)
         WHERE encounter_class = 'inpatient' AND stop IS NOT NULL
     )

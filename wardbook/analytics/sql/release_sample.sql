@@ -2,7 +2,8 @@
 WITH strata AS (
     SELECT facility_id, sex, published, count(*) AS candidates
     FROM reportable_discharges
-    JOIN (SELECT facility_id, sex, sum(discharges) AS published FROM published_totals GROUP BY ALL) USING (facility_id, sex)
+    JOIN (SELECT facility_id, sex, sum(discharges) AS published
+        FROM published_totals GROUP BY ALL) USING (facility_id, sex)
     WHERE published > 0 GROUP BY ALL
 ), quotas AS (
     SELECT facility_id, sex,

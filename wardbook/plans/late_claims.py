@@ -75,10 +75,10 @@ def compare_versions(before: DataFrame, after: DataFrame) -> DataFrame:
 def abstract_late_claims_merge(
     spark: SparkSession, source: Source, output: str | None = None, closed_on: date = date(2023, 1, 1)
 ) -> DataFrame:
-    """Store the abstract rows as they stood when the books closed, merge the later claims, and
-    report for each row whether it was inserted, updated, deleted or left unchanged.
+    """For each abstract row, whether late claims inserted, updated or deleted it, or left it unchanged.
 
-    A line without a readable date of receipt counts as late. If ``output`` already holds the table,
+    The rows are stored as they stood before ``closed_on``, and then the other claim lines are merged
+    in, those without a readable date of receipt included. If ``output`` already holds the table,
     only the merge runs.
     """
     tables = open_extracts(spark, source)

@@ -1,6 +1,7 @@
 -- The abstract rows of encounters of every class.
 -- uses: visits, mapped_diagnoses, current_map, current_coverages, encounter_payer
-SELECT v.encounter_id, d.coverage_id, encounter_class, coalesce(d.icd_code, reason.icd_code, '') AS diag_p, poa AS poa_p,
+SELECT v.encounter_id, d.coverage_id, encounter_class, coalesce(d.icd_code, reason.icd_code, '') AS diag_p,
+    poa AS poa_p,
     CASE WHEN pay_cat IN ('07', '08', '09') THEN '0' WHEN c.coverage_id IS NULL THEN NULL
         WHEN plan_type = 'HMO' THEN '1' WHEN plan_type IN ('PPO', 'EPO', 'POS') THEN '2' ELSE '-' END AS pay_type,
     CASE WHEN pay_type IN ('0', '2', '3') THEN '0000' ELSE plan_code END AS pay_plan

@@ -14,7 +14,8 @@ SELECT draw_key, '1' AS typcare,
     '123459'[1 + ticket[1] % 6] AS admtype_ns,
     CASE admtype_ns WHEN '4' THEN '56'[1 + ticket[2] % 2] ELSE '124568DEFG'[1 + ticket[2] % 10] END AS srcpo_ns,
     CASE admtype_ns WHEN '1' THEN '12'[1 + ticket[3] % 2] ELSE '3' END AS srcroute_ns,
-    printf('%02d', flatten([range(8), [20, 21, 43, 50, 51], range(61, 67), [69, 70], range(81, 96)])[1 + ticket[4] % 36])
+    printf('%02d', flatten([range(8), [20, 21, 43, 50, 51], range(61, 67), [69, 70],
+        range(81, 96)])[1 + ticket[4] % 36])
         AS disp,
     'YN'[1 + ticket[5] % 2] AS dnr
 FROM tickets

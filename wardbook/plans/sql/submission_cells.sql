@@ -14,7 +14,8 @@ FROM (
         ]), lambda cell: coalesce(cell, '')) AS cells,
         list_transform(
             [icd_codes, flags, drawn.procedures, procedure_dates],
-            lambda entries: coalesce(array_to_string(list_transform(entries, lambda entry: coalesce(entry, '')), ';'), '')
+            lambda entries: coalesce(array_to_string(list_transform(entries,
+                lambda entry: coalesce(entry, '')), ';'), '')
         ) AS lists
     FROM abstract_values
 )

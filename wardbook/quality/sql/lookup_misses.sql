@@ -12,6 +12,7 @@ FROM (
     UNION ALL SELECT 'ethnicity', ethnicity, patient_id FROM of_patients WHERE ethncty = '99'
     UNION ALL SELECT 'county', county, patient_id FROM of_patients WHERE patcnty = '00'
     UNION ALL SELECT 'facility', organization_name, organization_id FROM of_sites WHERE oshpd_id9 = ''
-    UNION ALL SELECT 'city', s.city, organization_id FROM of_sites s ANTI JOIN gazetteer g ON lower(g.city) = lower(s.city)
+    UNION ALL SELECT 'city', s.city, organization_id FROM of_sites s ANTI JOIN gazetteer g
+        ON lower(g.city) = lower(s.city)
 )
 GROUP BY ALL

@@ -16,14 +16,14 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    folder = tempfile.mkdtemp(prefix="wardbook-")
-    spark.conf.set(CHECKPOINT_SETTING, folder)
-    return folder
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="wardbook-"))
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession) -> str:
@@ -51,7 +51,7 @@ def materialize_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame,
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, keeping its partitions and the order of its rows."""
-    context = frame.sparkSession.sparkContext
+    context, folder = frame.sparkSession.sparkContext, shared_folder(frame.sparkSession)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(frame.sparkSession))
+        context.setCheckpointDir(folder)
     return frame.checkpoint()

@@ -22,6 +22,9 @@ from wardbook.operators.sizing import small_frame
 from wardbook.sources import files
 
 DELETED = "is_deleted"
+
+# Some clusters switch the marker off, which would leave every version uncommitted.
+_SUCCESS_MARKER_SETTING = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _FOLDER = re.compile(r"(\d{10})-(full|changes)(?:-(\w+))?")
 
 
@@ -76,7 +79,7 @@ class StoredTable:
         if new.is_full:
             parts = [*map(self._rows, live), rows.withColumn("_version", F.lit(number))]
             rows = self._resolve(parts).withColumn(DELETED, F.lit(False))
-        rows.write.parquet(self._path(new), mode="overwrite")
+        rows.write.option(_SUCCESS_MARKER_SETTING, "true").parquet(self._path(new), mode="overwrite")
         return number
 
     def _newest_first(self, before: int | None = None) -> Iterator[Version]:
