@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import read_csv_folder, rows_of, write_csv_file
 from wardbook.cli import main
+from wardbook.plans.coverages import coverage_table
 from wardbook.streaming.registers import patient_language_table
 
 
@@ -32,6 +33,39 @@ def test_run_passes_parameters_to_the_job(spark, awkward, tmp_path, capsys):
     assert "expected one of gender, ages, place, as_of" in capsys.readouterr().err
 
 
+def test_published_files_can_be_loaded_checked_and_indexed(spark, data_dir, tmp_path, capsys):
+    def run(command, source, *options):
+        main([command, "--input", str(source), "--output", str(tmp_path), *options])
+
+    run("publish", data_dir / "sf0.001", "--layout", "submission_fixed_width")
+    run("load-submission", tmp_path / "submission_fixed_width")
+    run("check-submission", tmp_path / "submission_fixed_width")
+    assert "homeless_form" in capsys.readouterr().out
+    run("publish", data_dir / "sf0.001")
+    run("index-diagnoses", tmp_path / "discharge")
+    submitted = spark.read.parquet(str(tmp_path / "submission_records")).selectExpr("sum(diagnosis_count)").first()
+    assert spark.read.parquet(str(tmp_path / "diagnoses")).count() == submitted[0] > 0
+
+
+def test_exports_are_imported_and_coverage_runs_merged(spark, tmp_path, capsys):
+    command = ["import-export", "--input", str(tmp_path), "--output", str(tmp_path / "tables")]
+    (tmp_path / "csv").mkdir()
+    for content, complaint in ((None, "no export files"), ("ID,NAME\n1,Aid\n", "too few for payers")):
+        if content:
+            (tmp_path / "csv" / "payers.csv").write_text(content)
+        with pytest.raises(SystemExit):
+            main(command)
+        assert complaint in capsys.readouterr().err
+    (tmp_path / "csv" / "payers.csv").write_text("ID,NAME,OWNER,STREET\n1,Aid,GOVERNMENT,\n")
+    main(command)
+    assert capsys.readouterr().out == "imported payers\n"
+
+    write_csv_file(tmp_path / "run" / "1.csv", "coverages", [{"coverage_id": "c"}] * 2)
+    main(["merge-coverages", "--input", str(tmp_path / "run"), "--output", str(tmp_path)])
+    merged = coverage_table(spark, str(tmp_path / "current_coverages")).read()
+    assert rows_of(merged.select("coverage_id", "statements")) == [("c", 2)]
+
+
 def test_stream_catches_up_and_stops(spark, tmp_path):
     answer = {"patient_id": "a", "description": "Preferred language", "obs_value": "Farsi"}
     write_csv_file(

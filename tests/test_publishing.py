@@ -225,6 +225,8 @@ def test_bad_choices_are_refused_before_anything_is_read(spark, tmp_path, choice
 def test_options_are_read_from_text_or_refused():
     assert Cohort.parse("F", "15-50", "Elm, California") == Cohort("F", Span(15, 50), "California", "Elm")
     assert Cohort.parse(place="California") == Cohort(state="California")
+    with pytest.raises(ValueError, match="city,state"):
+        Cohort.parse(place="Elm,")
     for parse, text in ((Span.parse, "2020"), (Span.parse, "2021-2020"), (AbstractOptions, "Inpatient")):
         with pytest.raises(ValueError):
             parse(text)
