@@ -46,9 +46,8 @@ def test_charge_quantiles_are_within_a_thousandth_of_their_rank(spark, at_scale)
     for kind, _, percent, count, estimate in estimates:
         ordered, slack = sorted(costs[kind]), count / 1000 + 1
         assert count == len(ordered) and estimate in ordered
-        assert bisect_left(ordered, estimate) + 1 - slack <= count * percent / 100 <= bisect_right(
-            ordered, estimate
-        ) + slack
+        first_place, last_place = bisect_left(ordered, estimate) + 1, bisect_right(ordered, estimate)
+        assert first_place - slack <= count * percent / 100 <= last_place + slack
 
 
 def test_transfer_scores_are_the_fixed_point_of_the_walk(spark, awkward, at_scale):

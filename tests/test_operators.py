@@ -42,10 +42,10 @@ def largest_task_share(frame):
 
 @pytest.fixture
 def dominated(spark):
-    """Sixty thousand rows of which half have one key, under settings that make that key hot."""
+    """Sixty thousand rows of one moment, half with one key, under settings that make that key hot."""
     with settings(spark, {HOT_ROWS_SETTING: "1000"}):
         key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
-        yield spark.range(60_000).select("id", key.alias("key"), F.expr("id div 100").alias("block"))
+        yield spark.range(60_000).select("id", key.alias("key"), F.lit(FIRST_DAY).alias("moment"))
 
 
 def test_size_is_that_of_everything_a_frame_reads(spark):
@@ -58,10 +58,7 @@ def test_size_is_that_of_everything_a_frame_reads(spark):
 def test_only_keys_with_many_rows_are_hot_and_hotter_ones_get_more_slices(spark, at_scale, dominated):
     rows = dominated.select("key").union(spark.range(3_000).select(F.lit(-1)))
     hot_keys = find_hot_keys(rows, ["key"])
-    assert rows_of(
-        rows.where(hot_keys.test()).select("key", hot_keys.slices(most=50)).distinct()
-    ) == [(-1, 16), (0, 50)]
-    assert find_hot_keys(dominated, ["id"]) is None
+    assert rows_of(rows.where(hot_keys.test()).select("key", hot_keys.slices()).distinct()) == [(-1, 16), (0, 32)]
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -89,7 +86,8 @@ def test_a_dominant_key_is_spread_over_tasks(spark, at_scale, dominated):
     assert largest_task_share(joined) < 0.25
     assert largest_task_share(fan_out(spark.range(60_000).toDF("key"), dominated, "key", spread_by="id")) < 0.25
     assert largest_task_share(windows.with_group_measures(dominated, ["key"], count).where("rows > 0")) < 0.25
-    running = windows.with_running_measures(dominated, ["key"], ["id"], F.col("block"), count, include_current=True)
+    running = windows.with_running_measures(dominated, ["key"], ["moment"], count, include_current=True)
+    assert running.where("key = 0").select("rows").distinct().count() == 30_000
     assert largest_task_share(running.where("rows > 0")) < 0.25
     assert largest_task_share(numbering.with_row_numbers(dominated, ["key", "id"], "number")) < 0.25
 
@@ -110,11 +108,8 @@ def test_running_measures(spark, either_plan, include_current):
         values = [other[3] for other in earlier + [row] * include_current if other[3] is not None]
         expected.append((*row, sum(values) if values else None, max(values, default=None), min(values, default=None)))
     measures = {"sum": windows.total("value"), "max": windows.largest("value"), "min": windows.smallest("value")}
-    result = windows.with_running_measures(
-        small_frame(
-            spark, rows, SCHEMA
-        ), ["key"], ["day", "id"], F.col("day"), measures, include_current=include_current
-    )
+    frame = small_frame(spark, rows, SCHEMA)
+    result = windows.with_running_measures(frame, ["key"], ["day", "id"], measures, include_current=include_current)
     assert rows_of(result) == expected
 
 

@@ -172,7 +172,6 @@ def test_an_older_language_answer_never_replaces_a_newer_one(spark, replay):
         answers((2015, "Farsi"), (0, "Hindi")),
     ]
     path = replay(registers.start_patient_language, observations=batches)
-    assert as_text(
-        registers.patient_language_table(spark, path).read()
-    ) == [("a", "Korean", "2021-01-01 00:00:00", "3")]
+    stored = registers.patient_language_table(spark, path).read()
+    assert as_text(stored) == [("a", "Korean", "2021-01-01 00:00:00", "3")]
     assert all(spark.conf.get(name, None) is None for name in feeds.STATE_SETTINGS)

@@ -116,10 +116,9 @@ def transfers(encounters: DataFrame) -> DataFrame:
     A transfer is a stay that begins at another hospital within a day of the patient's previous discharge.
     """
     stays = with_running_measures(
-        inpatient_stays(encounters, PATIENT).select(ENCOUNTER, PATIENT, ORGANIZATION, "start", "stop", "start_day"),
+        inpatient_stays(encounters, PATIENT).select(ENCOUNTER, PATIENT, ORGANIZATION, "start", "stop"),
         [PATIENT],
         order=["start", ENCOUNTER],
-        block=F.col("start_day"),
         measures={"previous": largest(F.struct("start", ENCOUNTER, "stop", ORGANIZATION))},
         key_source=encounters,
     )

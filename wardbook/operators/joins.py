@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.operators.sizing import HotKeys, find_hot_keys, is_small, shuffle_partitions
+from wardbook.operators.sizing import HotKeys, find_hot_keys, is_small
 
 _JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
 
@@ -74,7 +74,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFram
 def _salted_join(
     many: DataFrame, one: DataFrame, keys: list[str], how: str, spread_by: str, hot_keys: HotKeys
 ) -> DataFrame:
-    slices = hot_keys.slices(most=4 * shuffle_partitions(many.sparkSession))
+    slices = hot_keys.slices()
     salted = many.withColumn("_salt", F.pmod(F.hash(spread_by), slices))
     repeated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.join(repeated, [*keys, "_salt"], how)

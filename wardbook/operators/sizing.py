@@ -25,6 +25,9 @@ DEFAULT_HOT_ROWS = 10_000
 MAX_HOT_KEYS = 5_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 
+# Slices are hashed to tasks, so each task needs a few for the load to even out.
+_SLICES_PER_TASK = 4
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
@@ -56,18 +59,24 @@ class HotKeys:
 
     digest: str
     shares: Mapping[int, float]
+    tasks: int
 
     def test(self) -> Column:
         """Whether a row's key is hot. Never null."""
         return self._among(self.shares)
 
-    def slices(self, most: int) -> Column:
+    def slices(self) -> Column:
         """Into how many slices to cut a row's key: 1 if it isn't hot, else more the hotter it is."""
+        # Powers of four keep the number of different answers, and so the expression, small.
         tiers = defaultdict(list)
         for digest, share in self.shares.items():
-            tiers[min(most, 4 ** math.ceil(math.log(2 * share, 4)))].append(digest)
+            tiers[min(_SLICES_PER_TASK * self.tasks, 4 ** math.ceil(math.log(2 * share, 4)))].append(digest)
         return F.coalesce(*(F.when(self._among(digests), count) for count, digests in tiers.items()), F.lit(1))
 
+    def ranges(self) -> int:
+        """Into how many ranges, one per task, to cut the rows of all hot keys together."""
+        return min(self.tasks, math.ceil(2 * sum(self.shares.values())))
+
     def _among(self, digests: Iterable[int]) -> Column:
         return F.expr(f"{self.digest} IN ({', '.join(f'{digest}L' for digest in digests)})")
 
@@ -91,7 +100,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )
-    return HotKeys(digest, {value: count / sampled for value, count in heaviest}) if heaviest else None
+    shares = {value: count / sampled for value, count in heaviest}
+    return HotKeys(digest, shares, shuffle_partitions(rows.sparkSession)) if shares else None
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

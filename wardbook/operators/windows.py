@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardbook.operators.sizing import find_hot_keys
@@ -67,7 +67,6 @@ def with_running_measures(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    block: Column,
     measures: Mapping[str, Measure],
     *,
     include_current: bool = False,
@@ -75,31 +74,36 @@ def with_running_measures(
 ) -> DataFrame:
     """Add to each row the ``measures`` of the rows of its key that come before it in ``order``.
 
-    ``block`` is a coarse value that never falls along ``order`` and has a bounded number of values,
-    such as the calendar day of a time. A hot key is sorted block by block in different tasks; one
-    summary row per block then carries the measures from earlier blocks into later ones. That reads
-    the rows twice, so they are stored first: select only the columns you need. Hot keys are sought
-    in ``key_source`` if given.
+    The rows of hot keys are cut into ranges of equal size, wherever their values crowd together, and
+    each range is sorted by its own task. One summary row per key and range then carries the measures
+    from earlier ranges into later ones. That reads the rows several times, so they are stored first:
+    select only the columns you need. Hot keys are sought in ``key_source`` if given.
     """
     last_row = Window.currentRow if include_current else -1
 
-    def within(*partition: str) -> dict[str, Column]:
-        window = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
-        return {name: measure.aggregate(measure.value).over(window) for name, measure in measures.items()}
+    def over(window: WindowSpec) -> dict[str, Column]:
+        so_far = window.rowsBetween(Window.unboundedPreceding, last_row)
+        return {name: measure.aggregate(measure.value).over(so_far) for name, measure in measures.items()}
 
+    of_whole_key = over(Window.partitionBy(*keys).orderBy(*order))
     hot_keys = find_hot_keys(rows if key_source is None else key_source, keys)
     if hot_keys is None:
-        return rows.withColumns(within(*keys))
+        return rows.withColumns(of_whole_key)
 
-    part = F.struct(F.struct(*keys).alias("key"), F.when(hot_keys.test(), block).alias("block"))
-    parts = materialize(rows).withColumn("_part", part)
-    earlier = Window.partitionBy("_part.key").orderBy("_part.block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = F.struct(*(measure.aggregate(name).over(earlier).alias(name) for name, measure in measures.items()))
-    carried = parts.where(hot_keys.test()).groupBy("_part").agg(*_aggregates(measures))
-    carried = carried.select("_part", carry.alias("_carry"))
+    # Ties are broken so that even equal rows can be cut apart. Storing fixes tie breaks and ranges for good.
+    stored = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()))
+    ranged = stored.where(hot_keys.test()).repartitionByRange(hot_keys.ranges(), *keys, *order, "_tie")
+    hot = materialize(ranged.withColumn("_range", F.spark_partition_id()))
     combined = {name: measure.combine(F.col("_carry")[name], F.col(name)) for name, measure in measures.items()}
-    local = parts.withColumns(within("_part"))
-    return local.join(carried, "_part", "left").withColumns(combined).drop("_part", "_carry")
+    continued = (
+        hot.repartitionById(hot_keys.ranges(), "_range")
+        .withColumns(over(Window.partitionBy("_range", *keys).orderBy(*order, "_tie")))
+        .withColumn("_key", F.struct(*keys))
+        .join(F.broadcast(_carry_into_ranges(hot, keys, measures)), ["_key", "_range"])
+        .withColumns(combined)
+        .drop("_key", "_range", "_carry")
+    )
+    return stored.where(~hot_keys.test()).withColumns(of_whole_key).unionByName(continued).drop("_tie")
 
 
 def as_of_day(
@@ -135,12 +139,18 @@ def as_of_day(
         name: Measure(F.col("_event")[name], measure.aggregate, measure.combine)
         for name, measure in measures.items()
     }
-    timeline = with_running_measures(
-        timeline, keys, ["_at", "_is_row"], F.col("_at"), of_events, key_source=key_source
-    )
+    timeline = with_running_measures(timeline, keys, ["_at", "_is_row"], of_events, key_source=key_source)
     return timeline.where("_is_row").drop("_at", "_is_row", "_event")
 
 
+def _carry_into_ranges(hot: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+    # Ranges are sorted by key, so there are no more rows here than ranges and hot keys together.
+    earlier = Window.partitionBy("_key").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carry = F.struct(*(measure.aggregate(name).over(earlier).alias(name) for name, measure in measures.items()))
+    summaries = hot.groupBy(F.struct(*keys).alias("_key"), "_range").agg(*_aggregates(measures))
+    return summaries.select("_key", "_range", carry.alias("_carry"))
+
+
 def _aggregates(measures: Mapping[str, Measure]) -> list[Column]:
     return [measure.aggregate(measure.value).alias(name) for name, measure in measures.items()]
 

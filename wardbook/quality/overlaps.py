@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.functions.parsing import utc_date
 from wardbook.operators.windows import largest, total, with_running_measures
 from wardbook.plans.encounters import ENCOUNTER, inpatient_stays
 from wardbook.plans.patients import PATIENT
@@ -29,7 +28,6 @@ def overlapping_stays(spark: SparkSession, source: Source) -> DataFrame:
         events,
         [PATIENT],
         order=["at", "admits", ENCOUNTER],
-        block=utc_date("at"),
         measures={"open_stays": total("change"), "open_until": largest("stop")},
         key_source=encounters,
     )
