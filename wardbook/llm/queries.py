@@ -6,15 +6,30 @@ to audit and compare.
 
 from __future__ import annotations
 
+import zlib
+from itertools import pairwise
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook.llm.chat import format_reply_trees, masked_texts, parse_turns
 from wardbook.llm.corpus import read_table, text_or_empty
 from wardbook.llm.decontamination import with_contamination
+from wardbook.llm.jaccard_join import with_duplicate_groups
 from wardbook.llm.language_id import learn_dictionaries, with_language
 from wardbook.llm.line_dedup import drop_repeated_lines
 from wardbook.llm.personal_data import SELF_EVIDENT, with_personal_data
+from wardbook.llm.pieces import with_decoded_text, with_piece_ids
 from wardbook.llm.quality import with_quality
+from wardbook.llm.reply_trees import as_reply_chains
+from wardbook.llm.segments import tokenizer_file
+from wardbook.llm.sharding import read_shards, row_size, write_shards
+from wardbook.llm.token_store import read_token_store, write_token_store
+from wardbook.sources.scratch import output_folder
+
+WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def line_dedup_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,3 +91,83 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
         listed(F.col("personal_data")).alias("spans"),
     )
+
+
+def token_store_report(
+    spark: SparkSession, folder: str, output: str | None = None, tokenizers: str | None = None
+) -> DataFrame:
+    """Write all documents to a token store, and read back each one's place, length and checksum."""
+
+    def checksums(ids: pa.Array) -> pa.Array:
+        flat = ids.values.to_numpy().astype("<u4")
+        return pa.array([zlib.crc32(flat[start:stop]) for start, stop in pairwise(ids.offsets.to_pylist())], pa.int64())
+
+    store, tokenizer = output_folder(spark, output), tokenizer_file(WORD_TOKENIZER, tokenizers)
+    write_token_store(read_table(spark, folder, "documents"), store, tokenizer, end_id=1, by_word=True)
+    return read_token_store(spark, store).select(
+        "doc_id",
+        "start",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.arrow_udf(checksums, "long")("ids").alias("ids_crc32"),
+    )
+
+
+def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates, at 85 % similarity of four-word shingles."""
+    grouped = with_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=4, percent=85)
+    return grouped.select("doc_id", "n_shingles", "component_id")
+
+
+def piece_report(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    return verified_pieces(read_table(spark, folder, "documents"), tokenizers)
+
+
+def verified_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``token_ids``, and whether they decode to the text, null counting as empty."""
+    model = tokenizer_file(PIECE_MODEL, tokenizers)
+    return with_decoded_text(with_piece_ids(docs, model), model).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        "token_ids",
+        (F.col("decoded") == text_or_empty()).alias("round_trip"),
+    )
+
+
+def shard_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write all documents to 40 shards by language, source and length, and read back where each one lies.
+
+    The shards have equal counts, so one more shard would move rows between all of them: ``grown_shard``
+    is null.
+    """
+    store, law = output_folder(spark, output), "rows"
+    write_shards(read_table(spark, folder, "documents"), store, ["lang", "source", "n_chars"], shards=40, law=law)
+    return read_shards(spark, store).select(
+        "doc_id",
+        row_size().alias("size"),
+        F.crc32(text_or_empty()).alias("text_crc32"),
+        F.lit(law).alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "curve_index",
+    )
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format flat conversations, and digest the turns and the masked text that the result gives back."""
+    chats = format_reply_trees(as_reply_chains(conversations)).withColumns(
+        {
+            "turns": parse_turns(F.col("formatted")),
+            "loss": F.array_join(masked_texts(F.col("formatted"), F.col("loss_spans")), ""),
+        }
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return chats.select(
+        F.col("tree_id").alias("conv_id"),
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
