@@ -56,9 +56,13 @@ def test_exports_are_imported_and_coverage_runs_merged(spark, tmp_path, capsys):
         with pytest.raises(SystemExit):
             main(command)
         assert complaint in capsys.readouterr().err
-    (tmp_path / "csv" / "payers.csv").write_text("ID,NAME,OWNER,STREET\n1,Aid,GOVERNMENT,\n")
-    main(command)
-    assert capsys.readouterr().out == "imported payers\n"
+    (tmp_path / "csv" / "payers.csv").write_text("A,B,C,D\n1,Aid,GOVERNMENT,\n2,Oak,PRIVATE,\n3,Elm,PRIVATE,\n")
+    main([*command, "--plan-codes", '{"Oak": "0123"}'])
+    assert capsys.readouterr().out.splitlines() == [
+        "imported payers",
+        "lookups still needed: hospitals, diagnosis_map, gazetteer",
+        "insurers without a plan code: Elm",
+    ]
 
     write_csv_file(tmp_path / "run" / "1.csv", "coverages", [{"coverage_id": "c"}] * 2)
     main(["merge-coverages", "--input", str(tmp_path / "run"), "--output", str(tmp_path)])

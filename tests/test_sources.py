@@ -12,7 +12,8 @@ from wardbook.plans.options import Span
 from wardbook.sources import scratch
 from wardbook.sources.delimited import read_csv, write_csv
 from wardbook.sources.extracts import open_extracts, open_folders
-from wardbook.sources.positional import import_export, read_by_position
+from wardbook.sources.files import refuse_as_output
+from wardbook.sources.positional import ImportReport, import_export, read_by_position
 from wardbook.sources.schemas import SCHEMAS
 from wardbook.sources.stored_table import StoredTable
 
@@ -40,32 +41,60 @@ def test_output_replaces_only_earlier_output(spark, tmp_path):
     assert read_csv_folder(tmp_path / "ours") == (["id"], [["0"]])
 
 
-def test_a_large_csv_file_is_split_between_tasks(spark, tmp_path, monkeypatch):
+def test_quoted_line_breaks_give_the_same_rows_however_files_are_laid_out(spark, tmp_path):
+    # After its line break, the note would pass for a record of its own.
+    places = [{"city": str(number), "county_code": "note\nBP 120, HR 80, ok"} for number in range(600)]
+    write_csv_file(tmp_path / "one.csv", "gazetteer", places)
+    for number, place in enumerate(places):
+        write_csv_file(tmp_path / "many" / f"run={number % 3}" / f"{number}.csv", "gazetteer", [place])
+    expected = [(place["city"], None, place["county_code"]) for place in places]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "1"}):
+        for path in ("one.csv", "many", "many/run=*"):
+            assert_same_rows(rows_of(read_csv(spark, f"{tmp_path}/{path}", PLACES)), expected)
+    with pytest.raises(ValueError, match="ends within quotes"):
+        read_csv(spark, str(tmp_path / "one.csv"), PLACES, split_lines=True)
+
+
+def test_an_output_that_overlaps_the_input_is_refused(spark, tmp_path):
+    write_csv_file(tmp_path / "in" / "payers" / "deep" / "part.csv", "payers", [{"payer_id": "a"}])
+    payers = open_extracts(spark, tmp_path / "in").payers
+    for output in ("in", "in/payers", "in/payers/deep"):
+        with pytest.raises(FileExistsError, match="also the input"):
+            refuse_as_output(payers, f"{tmp_path}/{output}")
+    refuse_as_output(payers, f"{tmp_path}/in/payers.parquet")
+
+
+def test_a_csv_file_is_split_between_tasks_on_request(spark, tmp_path):
     places = [{"city": f'"City", {number}', "county_code": "01"} for number in range(2_000)]
     write_csv_file(tmp_path / "gazetteer.csv", "gazetteer", places)
-    monkeypatch.setattr("wardbook.sources.delimited.WHOLE_FILE_BYTES", 10_000)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
-        table = open_extracts(spark, tmp_path).gazetteer
+        table = open_folders(spark, [str(tmp_path)], split_lines=True).gazetteer
         assert table.select(F.spark_partition_id()).distinct().count() > 3
         assert_same_rows(rows_of(table), [(place["city"], None, "01") for place in places])
 
 
-@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize("split_lines", [False, True])
 @pytest.mark.parametrize(
     "content",
-    ["city,county_code,county\na,b,c\n", "city,county\na,b\n", "city,county,county_code\na,b\n"],
-    ids=["swapped columns", "missing column", "short record"],
+    [
+        "city,county_code,county\na,b,c\n",
+        "city,county\na,b\n",
+        "CITY,county,county_code\na,b,c\n",
+        "city,county,county_code\na,b,c\na,b\n",
+    ],
+    ids=["swapped columns", "missing column", "other letter case", "short record"],
 )
-def test_a_file_that_differs_from_its_schema_is_refused(spark, tmp_path, content, multiline):
-    (tmp_path / "places.csv").write_text(content)
+def test_a_file_that_differs_from_its_schema_is_refused(spark, tmp_path, content, split_lines):
+    (tmp_path / "right.csv").write_text("city,county,county_code\n" + "a,b,c\n" * 9)
+    (tmp_path / "wrong.csv").write_text(content)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_csv(spark, str(tmp_path / "places.csv"), PLACES, multiline).select("city").collect()
+        read_csv(spark, str(tmp_path), PLACES, split_lines).select("city").collect()
 
 
-@pytest.mark.parametrize("multiline", [False, True])
-def test_a_spreadsheet_export_with_byte_order_mark_and_crlf_is_read(spark, tmp_path, multiline):
+@pytest.mark.parametrize("split_lines", [False, True])
+def test_a_spreadsheet_export_with_byte_order_mark_and_crlf_is_read(spark, tmp_path, split_lines):
     (tmp_path / "places.csv").write_bytes("city,county,county_code\r\nCañón,Kern,15\r\n".encode("utf-8-sig"))
-    assert rows_of(read_csv(spark, str(tmp_path / "places.csv"), PLACES, multiline)) == [("Cañón", "Kern", "15")]
+    assert rows_of(read_csv(spark, str(tmp_path / "places.csv"), PLACES, split_lines)) == [("Cañón", "Kern", "15")]
 
 
 def test_tables_of_several_folders_are_read_together(spark, tmp_path):
@@ -73,6 +102,7 @@ def test_tables_of_several_folders_are_read_together(spark, tmp_path):
     write_csv_file(tmp_path / "second" / "payers" / "part.csv", "payers", [{"payer_id": "b"}])
     tables = open_folders(spark, [str(tmp_path / name) for name in ("first", "second", "third")])
     assert rows_of(tables.payers.select("payer_id")) == [("a",), ("b",)]
+    assert rows_of(open_extracts(spark, tmp_path / "*").payers) == rows_of(tables.payers)
     with pytest.raises(FileNotFoundError, match="patients"):
         tables.table("patients")
 
@@ -89,20 +119,21 @@ def test_class_and_years_reach_the_scan_and_unused_columns_do_not(spark, awkward
     assert "ReadSchema: struct<encounter_id:string,stop_time:string,encounter_class:string>" in plan
 
 
-def test_an_export_is_numbered_in_the_order_of_its_files_and_lines(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("split_lines", [False, True])
+def test_an_export_is_numbered_in_the_order_of_its_files_and_lines(spark, tmp_path, split_lines):
     for name, codes in (("a", range(10)), ("b", range(10, 3_000)), ("c", range(3_000, 3_020))):
         (tmp_path / f"{name}.csv").write_text("FROM,TO,NOTE\n" + "".join(f"{code}, X{code},extra\n" for code in codes))
-    monkeypatch.setattr("wardbook.sources.delimited.WHOLE_FILE_BYTES", 0)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "1"}):
-        table = read_by_position(spark, str(tmp_path), "diagnosis_map", {"source_code": 0, "icd_code": 1})
+        table = read_by_position(spark, str(tmp_path), "diagnosis_map", {"source_code": 0, "icd_code": 1}, split_lines)
         assert rows_of(table) == [(code + 1, str(code), f" X{code}") for code in range(3_020)]
 
 
 def test_an_import_picks_columns_by_position(spark, tmp_path):
-    for place, width in (("cpcds/CPCDS_Claims.csv", 100), ("csv/patients.csv", 28)):
+    for place, width in (("cpcds/CPCDS_Claims.csv", 100), ("csv/patients-1.csv", 28)):
         (tmp_path / place).parent.mkdir()
         (tmp_path / place).write_text("\n".join(",".join(f"{kind}{at}" for at in range(width)) for kind in "hv"))
-    assert import_export(spark, str(tmp_path), str(tmp_path / "out")) == ["patients", "claim_lines"]
+    report = import_export(spark, str(tmp_path), str(tmp_path / "out"))
+    assert report == ImportReport(["patients", "claim_lines"], ["hospitals", "diagnosis_map", "gazetteer"], [])
     tables = open_extracts(spark, tmp_path / "out")
     assert rows_of(tables.patients.select("ssn", "race", "county", "zip")) == [("v3", "v13", "v20", "v22")]
     claims = tables.claim_lines.select("line_no", "encounter_id", "coverage_id", "diagnosis_code", "claim_status")

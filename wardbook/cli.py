@@ -74,14 +74,14 @@ def _publish(spark: SparkSession, given: argparse.Namespace) -> None:
         plan_codes=given.plan_codes,
     )
     choices = {"verbose": given.verbose, "yearly": given.yearly, "study": given.study}
-    tables = open_folders(spark, given.input, given.multiline)
+    tables = open_folders(spark, given.input, given.split_lines)
     publish_abstract(spark, tables, given.output, given.layout, options, **choices)
 
 
 def _run(spark: SparkSession, given: argparse.Namespace) -> None:
     """Run a job and write its result to OUTPUT/JOB.parquet."""
     job = JOBS[given.job]
-    result = job(spark, open_folders(spark, given.input, given.multiline), **_job_arguments(job, given))
+    result = job(spark, open_folders(spark, given.input, given.split_lines), **_job_arguments(job, given))
     write_table(result, f"{given.output}/{given.job}.parquet")
 
 
@@ -95,12 +95,12 @@ def _stream(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _import_export(spark: SparkSession, given: argparse.Namespace) -> None:
     """Turn an export whose columns are known by position into named tables."""
-    print("imported", ", ".join(import_export(spark, given.input, given.output, multiline=given.multiline)))
+    print(import_export(spark, given.input, given.output, split_lines=given.split_lines, plan_codes=given.plan_codes))
 
 
 def _merge_coverages(spark: SparkSession, given: argparse.Namespace) -> None:
     """Fold export runs of the coverage file into the table OUTPUT/current_coverages."""
-    merge_export_runs(spark, given.input, f"{given.output}/current_coverages")
+    merge_export_runs(spark, given.input, f"{given.output}/current_coverages", given.split_lines)
 
 
 def _load_submission(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -116,7 +116,7 @@ def _check_submission(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _index_diagnoses(spark: SparkSession, given: argparse.Namespace) -> None:
     """Turn the diagnosis slots of a published discharge file into a long table."""
-    index_diagnoses(spark, given.input, given.output)
+    index_diagnoses(spark, given.input, given.output, given.split_lines)
 
 
 def _job_arguments(job: Callable, given: argparse.Namespace) -> dict[str, object]:
@@ -141,11 +141,14 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     publish, run = command("publish", _publish, several_inputs=True), command("run", _run, several_inputs=True)
-    for reads_csv in (publish, run, command("import-export", _import_export)):
+    export, merge = command("import-export", _import_export), command("merge-coverages", _merge_coverages, True)
+    for reads_csv in (publish, run, export, merge, command("index-diagnoses", _index_diagnoses)):
         reads_csv.add_argument(
-            "--multiline",
-            action=argparse.BooleanOptionalAction,
-            help="whether CSV values may hold line breaks (default: only in files too small to be worth splitting)",
+            "--split-lines", action="store_true", help="share large CSV files between tasks; refuses quoted line breaks"
+        )
+    for needs_plans in (publish, export):
+        needs_plans.add_argument(
+            "--plan-codes", type=json.loads, default=PLAN_CODES, metavar="JSON", help="plan numbers by insurer name"
         )
     _add_publish_options(publish)
     run.add_argument("job", choices=JOBS, metavar="JOB", help=", ".join(JOBS))
@@ -156,10 +159,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--format", choices=("csv", "parquet"), default="csv")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--interval", help="keep running, e.g. '5 minutes' (default: stop when caught up)")
-    command("merge-coverages", _merge_coverages, several_inputs=True)
     command("load-submission", _load_submission)
     command("check-submission", _check_submission)
-    command("index-diagnoses", _index_diagnoses)
     return parser
 
 
@@ -180,4 +181,3 @@ def _add_publish_options(publish: argparse.ArgumentParser) -> None:
     add("--stable-patient-numbers", action="store_true", help="one patient number per SSN")
     add("--complete", action="store_true", help="also fill the fields that a plain abstract leaves empty")
     add("--country", default="US")
-    add("--plan-codes", type=json.loads, default=PLAN_CODES, metavar="JSON", help="plan numbers by insurer name")

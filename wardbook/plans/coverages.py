@@ -69,7 +69,9 @@ def merge_export_run(table: StoredTable, run: DataFrame) -> bool:
     return True
 
 
-def merge_export_runs(spark: SparkSession, run_folders: Iterable[str], table_path: str) -> DataFrame:
+def merge_export_runs(
+    spark: SparkSession, run_folders: Iterable[str], table_path: str, split_lines: bool = False
+) -> DataFrame:
     """Fold CSV export runs of the coverage file into a stored table, and return that table.
 
     It has the raw text of each coverage's highest line, and in ``statements`` the number of its
@@ -77,7 +79,7 @@ def merge_export_runs(spark: SparkSession, run_folders: Iterable[str], table_pat
     """
     table = coverage_table(spark, table_path)
     for folder in run_folders:
-        merged = merge_export_run(table, read_csv(spark, folder, EXTRACTS["coverages"]))
+        merged = merge_export_run(table, read_csv(spark, folder, EXTRACTS["coverages"], split_lines))
         log.info("%s: %s", folder, "merged" if merged else "already merged")
     return table.read()
 

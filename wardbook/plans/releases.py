@@ -49,11 +49,11 @@ def load_submission(spark: SparkSession, path: str, output: str | None = None) -
     return write_table(records, f"{folder}/submission_records").select(SUBMISSION_OVERVIEW)
 
 
-def read_discharge_file(spark: SparkSession, path: str, verbose: bool = False) -> DataFrame:
+def read_discharge_file(spark: SparkSession, path: str, verbose: bool = False, split_lines: bool = False) -> DataFrame:
     """Read a published discharge CSV into typed columns with the layout's field names."""
     header = DISCHARGE.header(descriptive=verbose)
     schema = StructType.fromDDL(", ".join(f"`{header[field.name]}` {field.data_type}" for field in DISCHARGE))
-    return read_csv(spark, path, schema).toDF(*header)
+    return read_csv(spark, path, schema, split_lines).toDF(*header)
 
 
 def unpivot_diagnoses(abstract: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def unpivot_diagnoses(abstract: DataFrame) -> DataFrame:
     return slots.select("data_id", "slot", "icd_code", poa, "oshpd_id", "dsch_yr", is_repeat.alias("is_repeat"))
 
 
-def index_diagnoses(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+def index_diagnoses(spark: SparkSession, path: str, output: str | None = None, split_lines: bool = False) -> DataFrame:
     """Turn the discharge CSV at ``path`` into the searchable long table ``output/diagnoses``."""
-    diagnoses = unpivot_diagnoses(read_discharge_file(spark, path))
+    diagnoses = unpivot_diagnoses(read_discharge_file(spark, path, split_lines=split_lines))
     return write_table(diagnoses, f"{output_folder(spark, output)}/diagnoses")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardbook.sources import files
@@ -22,25 +23,28 @@ WRITE_OPTIONS = {**_DIALECT, "emptyValue": ""}
 # both checks in full only if its tokenizer sees every column.
 READ_OPTIONS = {**_DIALECT, "enforceSchema": "false", "mode": "FAILFAST", "columnPruning": "false"}
 
-WHOLE_FILE_BYTES = 256 * 1024 * 1024
+# Whole fields, then one that opens a quote and doesn't close it.
+_UNCLOSED_QUOTE = r'\A(?:(?:"(?:[^"]|"")*+"[^,]*+|[^",][^,]*+|),)*+"(?:[^"]|"")*+\z'
 
+# Spark compares headers in the letter case of the session, and a task with several files would stop at its first.
+_HEADER_CHECK_SETTINGS = {"spark.sql.caseSensitive": "true", "spark.sql.files.maxPartitionBytes": "1"}
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool | None = None) -> DataFrame:
-    """Read a CSV file or folder as text, then convert the columns that ``schema`` gives other types.
 
-    A file whose quoted values hold line breaks can only be parsed from its start, by one task. By
-    default files up to ``WHOLE_FILE_BYTES`` are read that way, and larger ones are split between
-    tasks at line ends. Set ``multiline`` to force either.
+def read_csv(spark: SparkSession, path: str, schema: StructType, split_lines: bool = False) -> DataFrame:
+    """Read CSV as text, then convert the columns that ``schema`` gives other types.
+
+    ``path`` is a file, a folder with its subfolders, or a pattern. The header of every file is checked
+    at once. A quoted value may hold line breaks, so each file is parsed from its start by one task,
+    whatever its size. With ``split_lines`` tasks share a file at its line ends instead, after one scan
+    has made sure that no line ends within quotes.
     """
-    multiline = _fits_one_task(spark, path) if multiline is None else multiline
-    text = spark.read.options(**READ_OPTIONS).csv(path, schema=all_text(schema), multiLine=multiline)
-    return with_declared_types(text, schema)
+    _check_headers(spark, path, schema)
+    return with_declared_types(_reader(spark, path, split_lines).csv(path, schema=all_text(schema)), schema)
 
 
-def read_csv_by_position(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
+def read_csv_by_position(spark: SparkSession, path: str, split_lines: bool = False) -> DataFrame:
     """Read as ``read_csv`` does, but into the text columns ``column0``, ``column1`` and so on of any header."""
-    multiline = _fits_one_task(spark, path) if multiline is None else multiline
-    text = spark.read.options(**READ_OPTIONS).csv(path, enforceSchema=True, multiLine=multiline)
+    text = _reader(spark, path, split_lines).csv(path, enforceSchema=True)
     return text.toDF(*(f"column{position}" for position in range(len(text.columns))))
 
 
@@ -66,5 +70,19 @@ def write_csv_by_year(frame: DataFrame, year: Column, years: Iterable[int], path
         frame.limit(0).write.options(**WRITE_OPTIONS).csv(f"{path}/{folder}")
 
 
-def _fits_one_task(spark: SparkSession, path: str) -> bool:
-    return not files.has_file_over(spark, path, WHOLE_FILE_BYTES)
+def _reader(spark: SparkSession, path: str, split_lines: bool) -> DataFrameReader:
+    if split_lines:
+        lines = spark.read.text(path, recursiveFileLookup=True)
+        if unclosed := lines.where(F.col("value").rlike(_UNCLOSED_QUOTE)).select("_metadata.file_path").first():
+            raise ValueError(f"{unclosed.file_path} has a line that ends within quotes; read it without splitting")
+    return spark.read.options(**READ_OPTIONS, multiLine=not split_lines, recursiveFileLookup=True)
+
+
+def _check_headers(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Read each file up to its first record, in a copy of the session that nothing else sees."""
+    strict = spark._jsparkSession.cloneSession()
+    for name, value in _HEADER_CHECK_SETTINGS.items():
+        strict.conf().set(name, value)
+    reader = strict.read().schema(all_text(schema).toDDL())
+    records = reader.options({**READ_OPTIONS, "multiLine": "true", "recursiveFileLookup": "true"}).csv(path)
+    records.limit(1).write().format("noop").mode("append").save()

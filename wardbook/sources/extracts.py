@@ -8,9 +8,11 @@ from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardbook.session import run_concurrently
 from wardbook.sources import files
 from wardbook.sources.delimited import read_csv
-from wardbook.sources.schemas import SCHEMAS
+from wardbook.sources.schemas import OPTIONAL_LOOKUPS, SCHEMAS
+from wardbook.sources.scratch import materialize
 from wardbook.sources.times import typed_schema
 
 TYPED_SUFFIX = ".typed.parquet"
@@ -28,6 +30,17 @@ class Extracts:
             raise AttributeError(f"unknown table {name!r}; expected one of {', '.join(SCHEMAS)}")
         return self.table(name)
 
+    def optional(self, name: str) -> DataFrame | None:
+        """The table ``name``, or None if the source lacks it."""
+        try:
+            return self.table(name)
+        except (FileNotFoundError, KeyError):
+            return None
+
+    def replacing(self, **tables: DataFrame) -> Extracts:
+        """The same source with other rows for some tables."""
+        return Extracts(lambda name: tables[name] if name in tables else self.table(name))
+
 
 Source = str | os.PathLike | Mapping[str, DataFrame] | Extracts
 
@@ -41,23 +54,37 @@ def open_extracts(spark: SparkSession, source: Source) -> Extracts:
     return open_folders(spark, [os.fspath(source)])
 
 
-def open_folders(spark: SparkSession, folders: Sequence[str], multiline: bool | None = None) -> Extracts:
+def open_folders(spark: SparkSession, folders: Sequence[str], split_lines: bool = False) -> Extracts:
     """Open tables that are spread over several folders, such as successive export runs.
 
     In each folder a table is the first of ``NAME.typed.parquet`` (as the ingest job writes it),
     ``NAME.parquet``, ``NAME.csv`` and a CSV folder ``NAME``. Its rows are those of all folders that
-    have it. ``multiline`` is passed on to ``read_csv``.
+    have it. A folder may be a pattern, such as ``runs/2023-*``. ``split_lines`` is passed on to ``read_csv``.
     """
+    expanded = [folder for pattern in folders for folder in files.matching(spark, pattern)]
 
     def load(name: str) -> DataFrame:
-        paths = [path for folder in folders if (path := _locate(spark, folder, name))]
+        paths = [path for folder in expanded if (path := _locate(spark, folder, name))]
         if not paths:
             raise FileNotFoundError(f"no table {name!r} in {', '.join(folders)}")
-        return reduce(DataFrame.unionByName, (_read(spark, path, name, multiline) for path in paths))
+        return reduce(DataFrame.unionByName, (_read(spark, path, name, split_lines) for path in paths))
 
     return Extracts(load)
 
 
+def parsed_once(spark: SparkSession, tables: Extracts, columns: Mapping[str, Sequence[str]]) -> Extracts:
+    """Cut some tables down to the named columns, and store those that come from CSV.
+
+    A job may then read them as often as it likes without parsing any file again.
+    """
+
+    def narrowed(name: str) -> DataFrame:
+        table = tables.table(name).select(*columns[name])
+        return materialize(table) if files.reads_csv(table) else table
+
+    return tables.replacing(**dict(zip(columns, run_concurrently(spark, narrowed, columns))))
+
+
 def write_table(frame: DataFrame, path: str, *split_by: str) -> DataFrame:
     """Write a Parquet table in place of the job's earlier output, and return it as stored."""
     writer = frame.write.partitionBy(*split_by).option("partitionOverwriteMode", "static")
@@ -70,8 +97,8 @@ def _locate(spark: SparkSession, folder: str, name: str) -> str | None:
     return next((path for path in candidates if files.exists(spark, path)), None)
 
 
-def _read(spark: SparkSession, path: str, name: str, multiline: bool | None) -> DataFrame:
-    schema = SCHEMAS[name]
+def _read(spark: SparkSession, path: str, name: str, split_lines: bool) -> DataFrame:
+    schema = (SCHEMAS | OPTIONAL_LOOKUPS)[name]
     if path.endswith(".parquet"):
         return spark.read.schema(typed_schema(schema) if path.endswith(TYPED_SUFFIX) else schema).parquet(path)
-    return read_csv(spark, path, schema, multiline)
+    return read_csv(spark, path, schema, split_lines)

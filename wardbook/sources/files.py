@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-_FILES_LOOKED_AT = 300
-
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
@@ -15,6 +13,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matching(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The files and folders that a path, which may have wildcards, stands for."""
+    file_system, location = _resolve(spark, pattern)
+    return (status.getPath().toString() for status in file_system.globStatus(location) or ())
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI, which means the same to every executor and to other libraries."""
     file_system, location = _resolve(spark, path)
@@ -29,12 +33,6 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def has_file_over(spark: SparkSession, path: str, size: int) -> bool:
-    """Whether the file at ``path``, or one in that folder, has more than ``size`` bytes."""
-    file_system, location = _resolve(spark, path)
-    return any(status.getLen() > size for status in _spot_check(file_system.listStatus(location)))
-
-
 def claim_output(spark: SparkSession, path: str) -> str:
     """Mark ``path`` as a job's output, which a rerun may write over. Refuse it if anything else is there.
 
@@ -50,11 +48,17 @@ def claim_output(spark: SparkSession, path: str) -> str:
 
 
 def refuse_as_output(table: DataFrame, path: str) -> None:
-    """Refuse an output ``path`` from which ``table`` is read, since writing there would destroy the input."""
-    file_system, location = _resolve(table.sparkSession, path)
-    folder = f"{file_system.makeQualified(location).toUri().getRawPath()}/"
-    if any(folder in name for name in _spot_check(table._jdf.inputFiles())):
-        raise FileExistsError(f"{path} is also the input; choose another output folder")
+    """Refuse an output ``path`` that is, holds or lies in one from which ``table`` is read."""
+    output = f"{qualified(table.sparkSession, path)}/"
+    for relation in _file_relations(table):
+        for root in relation.location().rootPaths().mkString("\0").split("\0"):
+            if f"{root}/".startswith(output) or output.startswith(f"{root}/"):
+                raise FileExistsError(f"{path} is also the input; choose another output folder")
+
+
+def reads_csv(table: DataFrame) -> bool:
+    """Whether computing ``table`` parses CSV files."""
+    return any(relation.toString() == "csv" for relation in _file_relations(table))
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -62,7 +66,8 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _spot_check(listing: Sequence) -> Iterator:
-    # Each entry costs a call into the JVM, so of a very long listing only a few hundred are looked at.
-    count = len(listing)
-    return (listing[at] for at in range(0, count, count // _FILES_LOOKED_AT + 1))
+def _file_relations(table: DataFrame) -> Iterator:
+    leaves = table._jdf.queryExecution().analyzed().collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            yield leaf.relation()

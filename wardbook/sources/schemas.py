@@ -42,6 +42,21 @@ EXTRACTS = {
     "payers": _schema("payer_id payer_name ownership address phone"),
 }
 
+# The columns of the extracts from which the fields of a plain abstract come.
+REPORTED_COLUMNS = {
+    "patients": "patient_id birth_date ssn race ethnicity gender address city state_name county zip".split(),
+    "encounters": (
+        "encounter_id start_time stop_time patient_id organization_id payer_id encounter_class "
+        "total_claim_cost reason_code"
+    ).split(),
+    "procedure_lines": ["start_time", "encounter_id", "code"],
+    "claim_lines": ["encounter_id", "coverage_id", "diagnosis_code", "present_on_admission"],
+    "coverages": ["coverage_id", "plan_type"],
+    "observations": ["encounter_id", "description", "obs_value"],
+    "organizations": ["organization_id", "organization_name", "city", "zip"],
+    "payers": ["payer_id", "payer_name", "ownership"],
+}
+
 # What the state publishes.
 LOOKUPS = {
     "hospitals": _schema(
@@ -54,6 +69,9 @@ LOOKUPS = {
 
 SCHEMAS = EXTRACTS | LOOKUPS
 
+# What a site may supply. Jobs work without these.
+OPTIONAL_LOOKUPS = {"procedure_map": _schema("line_no source_code pcs_code")}
+
 
 def all_text(schema: StructType) -> StructType:
     """The same columns, each as text."""
