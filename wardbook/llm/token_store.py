@@ -7,6 +7,7 @@ executor leaves at most a file that nothing refers to.
 
 from __future__ import annotations
 
+import os
 import re
 import string
 import uuid
@@ -105,6 +106,8 @@ def read_tokens(spark: SparkSession, folder: str, start: int, stop: int) -> np.n
 
 @lru_cache(maxsize=1)
 def _encoder(definition: bytes, by_word: bool) -> SegmentEncoder:
+    # A task has one core, and the library would start a thread for each core of the machine.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
