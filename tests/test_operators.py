@@ -15,7 +15,7 @@ from wardbook.operators import numbering, windows
 from wardbook.operators.components import connected_components
 from wardbook.operators.intervals import with_spells
 from wardbook.operators.itemsets import frequent_pairs, frequent_sets
-from wardbook.operators.joins import fan_out, lookup
+from wardbook.operators.joins import KeyFilter, fan_out, lookup
 from wardbook.operators.pagerank import pagerank
 from wardbook.operators.raking import rake
 from wardbook.operators.similarity import similar_sets
@@ -92,6 +92,12 @@ def test_a_dominant_key_is_spread_over_tasks(spark, at_scale, dominated):
     assert largest_task_share(numbering.with_row_numbers(dominated, ["key", "id"], "number")) < 0.25
 
 
+def test_a_key_filter_keeps_all_wanted_rows_and_few_others_where_they_are(spark, at_scale, dominated):
+    passed = KeyFilter(spark.range(10_000).toDF("key"), "key")(dominated.repartition(8))
+    assert passed.where("key < 10000").count() == 35_000 and passed.count() < 35_100
+    assert largest_task_share(passed) < 0.25
+
+
 def test_group_measures(spark, either_plan):
     rows = skewed_rows(2)
     measures = {"first": windows.smallest("id"), "rows": windows.total(F.lit(1))}
@@ -187,36 +193,40 @@ def test_components_follow_long_chains_and_large_stars(spark, at_scale):
     assert_same_rows(rows_of(connected_components(small_frame(spark, edges, "a string, b string"), "a", "b")), expected)
 
 
-@pytest.mark.parametrize("max_local_edges, damping, tolerance", [(100, 0.85, 1e-12), (0, 0.3, 1e-5)])
-def test_pagerank_solves_the_walk(spark, max_local_edges, damping, tolerance):
+def test_pagerank_solves_the_walk(spark):
     edges = [("a", "b", 3), ("a", "c", 1), ("b", "a", 2), ("c", "d", 5), ("e", "a", 1)]
     steps = np.array([[0, 0.75, 0.25, 0, 0], [1, 0, 0, 0, 0], [0, 0, 0, 1, 0], [0.2] * 5, [1, 0, 0, 0, 0]])
-    expected = np.linalg.solve(np.eye(5) - damping * steps.T, np.full(5, (1 - damping) / 5))
+    expected = np.linalg.solve(np.eye(5) - 0.85 * steps.T, np.full(5, 0.15 / 5))
     frame = small_frame(spark, edges, "source string, target string, weight bigint")
-    scores = dict(rows_of(pagerank(frame, damping, tolerance, max_local_edges)))
-    assert scores == pytest.approx(dict(zip("abcde", expected)), abs=10 * tolerance)
+    assert dict(rows_of(pagerank(frame))) == pytest.approx(dict(zip("abcde", expected)), abs=1e-12)
+    assert pagerank(frame.limit(0)).isEmpty()
+
+
+def test_pagerank_splits_the_edges_of_a_hub(spark, at_scale):
+    scores = dict(rows_of(pagerank(spark.range(1, 100).selectExpr("0L AS source", "id AS target", "1 AS weight"))))
+    assert len(scores) == 100 and scores[0] == pytest.approx(1 / 100.85, abs=1e-12)
 
 
-@pytest.mark.parametrize("max_local_cells", [100, 0])
-def test_raking_rescales_margin_by_margin(spark, max_local_cells):
+@pytest.mark.parametrize("passes", [3, 50])
+def test_raking_rescales_margin_by_margin(spark, passes):
     cells = [("a", 1, 4, 10), ("a", 2, 1, 30), ("b", 1, 0, 5), ("b", 2, 2, 0), ("c", 1, 3, 9)]
     weights = [1.0] * len(cells)
-    for margin in (0, 1) * 3:
+    for margin in (0, 1) * passes:
         peers = [[at for at, other in enumerate(cells) if other[margin] == cell[margin]] for cell in cells]
         scale = [sum(cells[at][3] for at in own) / sum(cells[at][2] * weights[at] for at in own) for own in peers]
         weights = [weight * factor for weight, factor in zip(weights, scale)]
     frame = small_frame(spark, cells, "site string, year int, rows bigint, target bigint")
     expected = [(*cell[:2], weight) for cell, weight in zip(cells, weights)]
-    assert_same_rows(rows_of(rake(frame, ["site", "year"], 3, max_local_cells)), expected)
+    assert_same_rows(rows_of(rake(frame, ["site", "year"], passes)), expected)
 
 
-@pytest.mark.parametrize("threshold", [Fraction(2, 5), Fraction(1)])
-def test_similar_sets_misses_no_pair(spark, at_scale, threshold):
+@pytest.mark.parametrize("threshold, per_slice", [(Fraction(2, 5), 1000), (Fraction(2, 5), 3), (Fraction(1), 3)])
+def test_similar_sets_misses_no_pair(spark, at_scale, threshold, per_slice):
     draw = random.Random(10)
     left, right = ([tuple(sorted(set(draw.choices("aaaabbcdefghij", k=size % 9)))) for size in range(60)] for _ in "lr")
     shares = {(a, b): Fraction(len({*a} & {*b}), len({*a, *b})) for a, b in product(left, right) if a and b}
     frames = (small_frame(spark, ([items] for items in side), "items array<string>") for side in (left, right))
-    found = [(tuple(a), tuple(b), share) for a, b, share in similar_sets(*frames, threshold).collect()]
+    found = [(tuple(a), tuple(b), share) for a, b, share in similar_sets(*frames, threshold, per_slice).collect()]
     assert_same_rows(found, [(*pair, float(share)) for pair, share in shares.items() if share >= threshold])
 
 
@@ -236,7 +246,7 @@ def test_frequent_pairs_count_large_groups_like_all_others(spark, at_scale, min_
     assert_same_rows(rows_of(frequent_pairs(memberships(spark, groups), "owner", "code", min_groups)), expected)
 
 
-@pytest.mark.parametrize("max_candidates", [100_000, 20])
+@pytest.mark.parametrize("max_candidates", [100_000, 100])
 def test_frequent_sets_of_every_size(spark, max_candidates):
     draw = random.Random(12)
     groups = [sorted(set(draw.choices("aaaabbbccdefghijklmnop", k=draw.randint(1, 10)))) for _ in range(300)]

@@ -10,26 +10,22 @@ import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
-from itertools import combinations, groupby, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.operators.joins import lookup
-from wardbook.operators.sizing import shuffle_partitions
 from wardbook.sources.scratch import materialize
 
 _BATCHES_PER_BLOCK = 50
 
-# The most candidate sets that are sent to every task at once.
+# About how many candidate sets are sent to every task at once.
 MAX_CANDIDATES = 500_000
 
-Itemset = tuple[str, ...]
-
 
 def frequent_pairs(rows: DataFrame, group: str, item: str, min_groups: int) -> DataFrame:
     """The pairs ``item_a < item_b`` that are ``together`` in at least ``min_groups`` groups.
@@ -66,16 +62,19 @@ def frequent_sets(
 
     Sets are found size by size, as in Agrawal and Shafer, "Parallel Mining of Association Rules"
     (1996): every task counts the same candidates in its own groups, so the groups stay where they
-    are and no item makes a task larger than the others. If a size has more than ``max_candidates``,
-    FP-growth takes over, which needs no candidates but builds a tree per item.
+    are and no item makes a task larger than the others. Candidates come from a join of the frequent
+    sets of the size before, and are counted ``max_candidates`` to a pass.
     """
     members = _members(rows, group, item)
     groups = members.select("group").distinct().count()
     needed = max(min_groups, math.ceil(min_share * groups))
     items = materialize(members.groupBy("item").count().where(F.col("count") >= needed))
     baskets = materialize(_baskets(members, items))
-    singles = items.select(F.array("item").alias("items"), F.col("count").alias("together"))
-    found = _by_size(baskets, singles, needed, max_candidates) or _by_fp_growth(baskets, needed)
+    found = [items.select(F.array("item").alias("items"), F.col("count").alias("together"))]
+    while passes := math.ceil((candidates := materialize(_one_item_longer(found[-1]))).count() / max_candidates):
+        shares = (candidates.where(F.pmod(F.xxhash64("items"), F.lit(passes)) == at) for at in range(passes))
+        counts = (_count_candidates(baskets, share.toArrow()["items"].combine_chunks()) for share in shares)
+        found.append(reduce(DataFrame.union, (materialize(part.where(F.col("together") >= needed)) for part in counts)))
     return reduce(DataFrame.union, found).withColumn("support", F.try_divide("together", F.lit(groups)))
 
 
@@ -107,35 +106,29 @@ def _co_occurrences(baskets: DataFrame) -> DataFrame:
     return blocks.groupBy("item_a", "item_b").agg(F.sum("together").alias("together"))
 
 
-def _by_size(baskets: DataFrame, singles: DataFrame, needed: int, limit: int) -> list[DataFrame] | None:
-    sizes = [singles]
-    while True:
-        frequent = sorted(tuple(row["items"]) for row in sizes[-1].select("items").take(limit + 1))
-        candidates = list(islice(_one_item_longer(frequent), limit + 1))
-        if max(len(frequent), len(candidates)) > limit:
-            return None
-        if not candidates:
-            return sizes
-        sizes.append(materialize(_count_candidates(baskets, candidates).where(F.col("together") >= needed)))
-
-
-def _one_item_longer(frequent: list[Itemset]) -> Iterator[Itemset]:
-    """The sets all of whose subsets of the previous size are among the sorted ``frequent``."""
-    known = set(frequent)
-    for stem, siblings in groupby(frequent, key=lambda items: items[:-1]):
-        for ending in combinations([items[-1] for items in siblings], 2):
-            if known.issuperset(combinations(stem + ending, len(stem) + 1)):
-                yield stem + ending
+def _one_item_longer(frequent: DataFrame) -> DataFrame:
+    """The sets all of whose subsets of the previous size are ``frequent``."""
+    split = frequent.selectExpr("slice(items, 1, size(items) - 1) AS stem", "element_at(items, -1) AS last")
+    joined = split.join(split.toDF("stem", "next"), "stem").where(F.col("last") < F.col("next"))
+    return (
+        joined.select(F.concat("stem", F.array("last", "next")).alias("items"))
+        .withColumn("subset", F.explode(F.transform("items", lambda item: F.array_remove("items", item))))
+        .join(frequent.select(F.col("items").alias("subset")), "subset", "left_semi")
+        .groupBy("items")
+        .count()
+        .where(F.col("count") == F.size("items"))
+        .select("items")
+    )
 
 
-def _count_candidates(baskets: DataFrame, candidates: list[Itemset]) -> DataFrame:
-    shared = baskets.sparkSession.sparkContext.broadcast(pa.array(candidates, pa.list_(pa.string())))
+def _count_candidates(baskets: DataFrame, candidates: pa.ListArray) -> DataFrame:
+    shared = baskets.sparkSession.sparkContext.broadcast(candidates)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Each item is a bitmap over the batch's baskets, and a set's count is that of their intersection.
         sets = shared.value
         coded = sets.flatten().dictionary_encode()
-        members = coded.indices.to_numpy().reshape(len(sets), -1)
+        members = coded.indices.to_numpy().reshape(max(len(sets), 1), -1)
         together = np.zeros(len(sets), np.int64)
         for batch in batches:
             item = pc.index_in(batch["items"].flatten(), coded.dictionary).fill_null(-1).to_numpy()
@@ -149,10 +142,3 @@ def _count_candidates(baskets: DataFrame, candidates: list[Itemset]) -> DataFram
 
     counts = baskets.mapInArrow(count, "items array<string>, together bigint")
     return counts.groupBy("items").agg(F.sum("together").alias("together"))
-
-
-def _by_fp_growth(baskets: DataFrame, needed: int) -> list[DataFrame]:
-    # The miner takes a share and scales it back up to a count; the half keeps that exact.
-    share = (needed - 0.5) / baskets.count()
-    mined = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(baskets.sparkSession)).fit(baskets)
-    return [mined.freqItemsets.select(F.sort_array("items").alias("items"), F.col("freq").alias("together"))]

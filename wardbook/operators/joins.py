@@ -3,14 +3,35 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.operators.sizing import HotKeys, find_hot_keys, is_small
+from wardbook.operators.sizing import HotKeys, find_hot_keys, is_small, materialize_if_large
 
 _JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
 
+FILTER_WORDS = 1 << 21
+
+
+class KeyFilter:
+    """A Bloom filter over column ``key`` of ``wanted``. Calling it drops most rows with other keys, unshuffled.
+
+    A key sets three bits in one of ``FILTER_WORDS`` 64-bit words, which bounds what is broadcast. Up
+    to ten million keys, it lets about one stranger in a hundred pass; with many more it passes more.
+    """
+
+    def __init__(self, wanted: DataFrame, key: str):
+        bits = (F.expr(f"shiftleft(1L, int(shiftright(xxhash64(`{key}`), {by}) & 63))") for by in (40, 46, 52))
+        self._word, self._bits = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS)), reduce(Column.bitwiseOR, bits)
+        words = wanted.groupBy(self._word.alias("_word")).agg(F.bit_or(self._bits).alias("_bits"))
+        self._words = F.broadcast(materialize_if_large(words))
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        is_set = (F.col("_word") == self._word) & (self._bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+        return rows.join(self._words, is_set, "left_semi")
+
 
 def lookup(
     facts: DataFrame,
@@ -38,7 +59,7 @@ def lookup(
     hot_keys = find_hot_keys(facts if key_source is None else key_source, keys)
     if hot_keys is None:
         return facts.join(dimension, keys, how)
-    return _salted_join(facts, dimension, keys, how, spread_by, hot_keys).drop("_salt")
+    return salted_join(facts, dimension, keys, how, spread_by, hot_keys).drop("_salt")
 
 
 def fan_out(
@@ -57,7 +78,7 @@ def fan_out(
     # A copy of a hot parent that met no child is only an empty slice, unless the parent has none at all.
     hot_parents = key_source.where(hot_keys.test()).select(key, F.lit(True).alias("_has_children")).distinct()
     marked = parents.join(F.broadcast(hot_parents), key, "left")
-    joined = _salted_join(children, marked, [key], "right", spread_by, hot_keys)
+    joined = salted_join(children, marked, [key], "right", spread_by, hot_keys)
     is_childless = F.col("_has_children").isNull() & (F.col("_salt") == 0)
     columns = [*parents.columns, *children.drop(key).columns]
     return joined.where(F.col(spread_by).isNotNull() | is_childless).select(columns)
@@ -71,9 +92,10 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFram
     return rows.groupBy(*keys).agg(*(F.max_by(name, order).alias(name) for name in rows.columns if name not in keys))
 
 
-def _salted_join(
+def salted_join(
     many: DataFrame, one: DataFrame, keys: list[str], how: str, spread_by: str, hot_keys: HotKeys
 ) -> DataFrame:
+    """Join on ``keys`` and a ``_salt`` that deals the rows of ``many`` with a hot key into slices."""
     slices = hot_keys.slices()
     salted = many.withColumn("_salt", F.pmod(F.hash(spread_by), slices))
     repeated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))

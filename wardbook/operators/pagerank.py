@@ -2,66 +2,51 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.operators.joins import lookup
-from wardbook.operators.sizing import small_frame
+from wardbook.operators.joins import lookup, salted_join
+from wardbook.operators.sizing import find_hot_keys
 from wardbook.sources.scratch import materialize, materialize_with
 
-# A graph of at most this many edges is solved in memory, where a step costs far less than a Spark job.
-MAX_LOCAL_EDGES = 250_000
+STEPS_PER_TABLE = 12
 
 
-def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_local_edges: int = MAX_LOCAL_EDGES
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """Each ``node`` of the edges ``(source, target, weight)`` with its ``score``; scores add up to 1.
 
     The score is the long-run share of a walk that follows an outgoing edge, chosen by weight, with
     probability ``damping`` and otherwise jumps to any node. From a node without outgoing edges it
-    always jumps. Nodes are text. Steps end when all scores together move less than ``tolerance``.
-    """
-    if edges.count() <= max_local_edges:
-        return _in_memory(edges, damping, tolerance)
-    return _distributed(edges, damping, tolerance)
-
-
-def _in_memory(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    rows = sorted(edges.select("source", "target", "weight").collect())
-    nodes, ends = np.unique([row[:2] for row in rows], return_inverse=True)
-    source, target = ends.reshape(-1, 2).T
-    weight = np.array([row.weight for row in rows], dtype=float)
-    share = weight / np.bincount(source, weight)[source]
-    score, change = np.ones(len(nodes)) / len(nodes), np.inf
-    while rows and change >= tolerance:
-        followed = damping * np.bincount(target, score[source] * share, len(nodes))
-        previous, score = score, followed + (1 - followed.sum()) / len(nodes)
-        change = np.abs(score - previous).sum()
-    return small_frame(edges.sparkSession, zip(nodes.tolist(), score.tolist()), "node string, score double")
-
+    always jumps. Steps end when all scores together move less than ``tolerance``.
 
-def _distributed(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    weighted = lookup(edges, outgoing, "source", "inner", spread_by="target")
-    links = materialize(weighted.selectExpr("source AS node", "target", "weight / outgoing AS share"))
+    A step is one join and one aggregation. Every ``STEPS_PER_TABLE`` steps the scores are stored, scaled
+    back to a sum of 1 and compared. The share that jumps is only renewed then, which has the same limit.
+    """
     ends = edges.selectExpr("stack(2, source, true, target, false) AS (node, leads_on)")
     nodes = ends.groupBy("node").agg(F.bool_or("leads_on").alias("leads_on"))
-    nodes, counts = materialize_with(nodes, nodes=F.count("*"), leading=F.count_if("leads_on"))
-    scores = nodes.withColumn("score", F.lit(1 / counts["nodes"]))
-    state = {"change": np.inf, "moving": counts["leading"] / counts["nodes"]}
-    while state["change"] >= tolerance:
-        flows = lookup(links, scores, "node", "inner", spread_by="target")
-        inflow = flows.groupBy(F.col("target").alias("node")).agg(F.expr("sum(score * share) AS inflow"))
-        jump = (1 - damping * state["moving"]) / counts["nodes"]
-        stepped = scores.join(inflow, "node", "left").select(
-            "node",
-            "leads_on",
-            F.col("score").alias("previous"),
-            (damping * F.coalesce("inflow", F.lit(0.0)) + jump).alias("score"),
-        )
-        scores, state = materialize_with(
-            stepped, change=F.expr("sum(abs(score - previous))"), moving=F.expr("sum(if(leads_on, score, 0))")
+    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    shares = lookup(edges, outgoing, "source", "inner", spread_by="target")
+    # An empty link to itself keeps a node that nothing points at in every step.
+    links = materialize(
+        shares.selectExpr("source AS node", "target", "weight / outgoing AS share").union(
+            nodes.selectExpr("node", "node", "0D")
         )
-    return scores.select("node", "score")
+    )
+    hubs = find_hot_keys(links, ["node"])
+
+    def step(scores: DataFrame, jump: float) -> DataFrame:
+        flows = salted_join(links, scores, ["node"], "inner", "target", hubs) if hubs else links.join(scores, "node")
+        inflow = F.sum(F.col("score") * F.col("share"))
+        return flows.groupBy(F.col("target").alias("node")).agg((damping * inflow + jump).alias("score"))
+
+    current = nodes.withColumns({"score": F.lit(1.0), "previous": F.lit(0.0)})
+    while True:
+        moving = F.sum(F.when(F.col("leads_on"), F.col("score")))
+        stored, sums = materialize_with(current, nodes=F.count("*"), whole=F.sum("score"), moving=moving)
+        scores = stored.withColumn("score", F.col("score") / (sums["whole"] or 1))
+        if (scores.agg(F.sum(F.abs(F.col("score") - F.col("previous")))).first()[0] or 0) < tolerance:
+            return scores.select("node", "score")
+        stepped = scores
+        for _ in range(STEPS_PER_TABLE):
+            stepped = step(stepped, jump=(1 - damping * sums["moving"] / sums["whole"]) / sums["nodes"])
+        current = stepped.join(scores.selectExpr("node", "leads_on", "score AS previous"), "node")

@@ -4,45 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardbook.operators.sizing import small_frame
-from wardbook.operators.windows import total, with_group_measures
-from wardbook.sources.scratch import materialize
+from wardbook.sources.scratch import materialize_with
 
-# A table of at most this many cells is fitted in memory, where a pass costs far less than a Spark job.
-MAX_LOCAL_CELLS = 250_000
+PASSES_PER_TABLE = 5
 
+# Weights that move by less than this share have settled as far as their precision allows.
+_SETTLED = 1e-13
 
-def rake(cells: DataFrame, margins: Sequence[str], passes: int, max_local_cells: int = MAX_LOCAL_CELLS) -> DataFrame:
+
+def rake(cells: DataFrame, margins: Sequence[str], passes: int) -> DataFrame:
     """The ``weight`` of one row in each cell, after ``passes`` sweeps over the ``margins`` in order.
 
     ``cells`` has one row per combination of the margin columns, with its number of ``rows`` and its
     ``target``; either may be 0, but every value of a margin needs some of both. Each step rescales
-    the weights so that they add up to the targets for every value of one margin.
+    the weights so that they add up to the targets for every value of one margin. Its window holds
+    cells, so its size depends on the number of categories and not on how many rows any of them has.
     """
-    if cells.count() <= max_local_cells:
-        return _in_memory(cells, margins, passes)
-    return _distributed(cells, margins, passes)
-
-
-def _in_memory(cells: DataFrame, margins: Sequence[str], passes: int) -> DataFrame:
-    table = sorted(cells.select(*margins, "rows", "target").collect())
-    rows, target = (np.array([cell[name] for cell in table], dtype=float) for name in ("rows", "target"))
-    levels = [np.unique([cell[margin] for cell in table], return_inverse=True)[1] for margin in margins]
-    weight = np.ones(len(table))
-    for level in levels * passes:
-        weight *= (np.bincount(level, target) / np.bincount(level, rows * weight))[level]
-    fitted = ((*cell[: len(margins)], value) for cell, value in zip(table, weight.tolist()))
-    return small_frame(cells.sparkSession, fitted, f"{cells.select(*margins).schema.toDDL()}, weight double")
-
-
-def _distributed(cells: DataFrame, margins: Sequence[str], passes: int) -> DataFrame:
     fitted = cells.withColumn("weight", F.lit(1.0))
-    sums = {"wanted": total("target"), "reached": total(F.col("rows") * F.col("weight"))}
-    for margin in list(margins) * passes:
-        rescaled = with_group_measures(fitted, [margin], sums).withColumn("weight", F.expr("weight * wanted / reached"))
-        fitted = materialize(rescaled.drop(*sums))
+    for done in range(0, passes, PASSES_PER_TABLE):
+        fitted = fitted.withColumn("previous", F.col("weight"))
+        for margin in list(margins) * min(PASSES_PER_TABLE, passes - done):
+            peers = Window.partitionBy(margin)
+            scale = F.sum("target").over(peers) / F.sum(F.col("rows") * F.col("weight")).over(peers)
+            fitted = fitted.withColumn("weight", F.col("weight") * scale)
+        fitted, moved = materialize_with(fitted, most=F.max(F.abs(F.try_divide("weight", "previous") - 1)))
+        if (moved["most"] or 0) < _SETTLED:
+            break
     return fitted.select(*margins, "weight")

@@ -1,41 +1,59 @@
-"""Exact set-similarity join by prefix filtering.
+"""Exact set-similarity join by prefix and positional filtering.
 
-See Chaudhuri, Ganti and Kaushik, "A Primitive Operator for Similarity Joins in Data Cleaning" (2006).
+See Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection" (2008).
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.operators.windows import total, with_group_measures
+from wardbook.sources.scratch import materialize
 
+SETS_PER_SLICE = 1_000
 
-def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
+
+def similar_sets(
+    left: DataFrame, right: DataFrame, threshold: Fraction, sets_per_slice: int = SETS_PER_SLICE
+) -> DataFrame:
     """The distinct ``(left_set, right_set)`` whose Jaccard ``similarity`` reaches ``threshold``.
 
     Each side has one column of sorted arrays without repeats. Equal sets are compared once. Two
     sets that are similar enough must share one of their rarest few members, so only those are
-    joined on, and members that most sets have bring no candidates together.
+    joined on. Where many sets still meet on one member, both sides are dealt into slices, and each
+    pair of slices is a join key of its own.
     """
     sides = [side.toDF("set").withColumn("is_left", F.lit(at == 0)) for at, side in enumerate((left, right))]
     members = sides[0].unionByName(sides[1]).distinct().withColumn("member", F.explode("set"))
     counted = with_group_measures(members, ["member"], {"uses": total(F.lit(1))})
-    rarest_first = F.sort_array(F.collect_list(F.struct("uses", "member")))["member"]
-    least_shared = F.expr(f"(size(set) * {threshold.numerator} - 1) div {threshold.denominator} + 1")
-    probes = (
+    probes = materialize(
         counted.groupBy("is_left", "set")
-        .agg(rarest_first.alias("members"))
-        .select("is_left", "set", F.explode(F.slice("members", 1, F.size("set") - least_shared + 1)).alias("member"))
-    )
-    candidates = (
-        probes.where("is_left")
-        .select(F.col("set").alias("left_set"), "member")
-        .join(probes.where("NOT is_left").select(F.col("set").alias("right_set"), "member"), "member")
+        .agg(F.sort_array(F.collect_list(F.struct("uses", "member")))["member"].alias("rarest_first"))
+        .select("is_left", "set", F.posexplode("rarest_first").alias("rarer", "member"))
+        .withColumn("rest", F.size("set") - F.col("rarer"))
+        .where(F.col("rest") * threshold.denominator >= F.size("set") * threshold.numerator)
     )
-    shared = F.size(F.array_intersect("left_set", "right_set"))
-    either = F.size("left_set") + F.size("right_set") - shared
-    similar = candidates.where(shared * threshold.denominator >= either * threshold.numerator)
-    return similar.select("left_set", "right_set", (shared / either).alias("similarity")).distinct()
+    on_side = {"left": F.col("is_left"), "right": ~F.col("is_left")}
+    probes = with_group_measures(probes, ["member"], {side: total(on.cast("int")) for side, on in on_side.items()})
+
+    def sliced(side: str, other: str) -> DataFrame:
+        slices = {name: F.ceil(F.col(name) / sets_per_slice) for name in on_side}
+        return probes.where(on_side[side] & (F.col(other) > 0)).select(
+            "member",
+            F.col("set").alias(f"{side}_set"),
+            F.col("rest").alias(f"{side}_rest"),
+            F.pmod(F.xxhash64("set"), F.greatest(slices[side], F.lit(1))).alias(f"{side}_slice"),
+            F.explode(F.sequence(F.lit(0), slices[other] - 1)).alias(f"{other}_slice"),
+        )
+
+    def is_enough(shared: Column) -> Column:
+        return shared * (threshold.denominator + threshold.numerator) >= sizes * threshold.numerator
+
+    # From their first shared member on, two sets share no more than the shorter rest.
+    sizes, shared = F.size("left_set") + F.size("right_set"), F.size(F.array_intersect("left_set", "right_set"))
+    candidates = sliced("left", "right").join(sliced("right", "left"), ["member", "left_slice", "right_slice"])
+    similar = candidates.where(is_enough(F.least("left_rest", "right_rest")) & is_enough(shared))
+    return similar.select("left_set", "right_set", (shared / (sizes - shared)).alias("similarity")).distinct()
