@@ -87,5 +87,12 @@ def test_late_claims_give_the_table_of_all_claims_and_can_be_merged_twice(spark,
     for _ in range(2):
         merge_claim_lines(merged, tables.claim_lines.where(is_late), tables.diagnosis_map)
         assert rows_of(merged.read()) == rows_of(at_once.read())
-    changed = [spark.read.parquet(f"{merged.path}/{version.folder}").count() for version in merged.versions()]
+    reader = spark.read.schema(merged.schema)
+    changed = [reader.parquet(f"{merged.path}/{version.folder}").count() for version in merged.versions()]
     assert 0 < changed[1] < changed[0] and changed[2] == 0
+
+
+def test_a_rerun_of_the_late_claims_gives_the_same_stored_report(spark, awkward, tmp_path):
+    first, second = (rows_of(JOBS["abstract_late_claims_merge"](spark, awkward, str(tmp_path))) for _ in range(2))
+    assert first == second == rows_of(spark.read.parquet(str(tmp_path / "late_claim_changes")))
+    assert {row[2] for row in second} == {"inserted", "updated", "deleted", "unchanged"}

@@ -15,7 +15,7 @@ from wardbook.sources.extracts import open_extracts, open_folders
 from wardbook.sources.files import refuse_as_output
 from wardbook.sources.positional import ImportReport, import_export, read_by_position
 from wardbook.sources.schemas import SCHEMAS
-from wardbook.sources.stored_table import StoredTable
+from wardbook.sources.stored_table import StoredTable, Version
 
 PLACES = SCHEMAS["gazetteer"]
 TRICKY = ["007", " padded ", " ", "NA", "null", 'say "hi", twice', '"', "back\\", "安居😀", "#1", "a\nb", "a\r\nb", "a\rb"]
@@ -166,7 +166,7 @@ def test_a_cluster_never_falls_back_to_a_local_folder(spark, without_checkpoint_
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path / "table"), "key string, value int", ["key"], full_version_every=3)
+    return StoredTable(spark, str(tmp_path / "table"), "key string, value int", ["key"], pieces_per_partition=2)
 
 
 def changes(spark, *rows):
@@ -184,15 +184,35 @@ def test_a_stored_table_applies_changes_in_order(spark, table):
         expected = {key: value for key, value in (expected | dict(step)).items() if value is not None}
         history.append(expected)
         assert dict(rows_of(table.read())) == expected
-    assert [version.is_full for version in table.versions()] == [True, False, False, True, False]
     assert dict(rows_of(table.read(before=2))) == history[1]
 
 
+def test_only_touched_partitions_are_read_and_rewritten(spark, table):
+    table.upsert(changes(spark, *((f"key{number}", 0) for number in range(100))))
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        for value in (1, None, 3, 4):
+            table.upsert(changes(spark, ("key7", value)))
+    pieces = [[path.name for path in Path(table.path, version.folder).glob("piece=*")] for version in table.versions()]
+    own = pieces[1][0].removesuffix("changes")
+    assert len(pieces[0]) == 8 and pieces[1:] == [[own + kind] for kind in ("changes", "full", "changes", "full")]
+    matching = table.read_matching(changes(spark, ("key7", 0)), before=4)
+    assert rows_of(matching) == [("key7", 3)] and [own in path for path in matching.inputFiles()] == [True, True]
+    assert table.read().count() == 100 and table.read(before=3).count() == 99
+
+
+def test_a_partition_that_lost_all_its_rows_stays_empty(spark, table):
+    for step in ([("a", 1)], [("a", None)], [], []):
+        table.upsert(changes(spark, *step))
+    assert rows_of(table.read()) == []
+
+
 def test_a_failed_upsert_leaves_the_old_version_and_can_be_repeated(spark, table):
     table.upsert(changes(spark, ("a", 1)))
     with pytest.raises(Exception, match="lost"):
         table.upsert(spark.range(9).selectExpr("string(id) AS key", "if(id = 8, raise_error('lost'), id) AS value"))
-    assert len(list(Path(table.path).iterdir())) == 2
+    # What a stop between the last file and the marker leaves behind.
+    unfinished = f"{table.path}/{Version(1, 8).folder}/piece=0-full"
+    changes(spark, ("c", 3)).withColumn("_version", F.lit(1).cast("long")).write.parquet(unfinished)
     assert rows_of(table.read()) == [("a", 1)]
     assert table.upsert(changes(spark, ("b", 2))) == 1
     assert rows_of(table.read()) == [("a", 1), ("b", 2)]

@@ -1,5 +1,6 @@
 """Streams reach the same tables however rows are batched, and a stop loses and doubles nothing."""
 
+import glob
 import os
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import rows_of, settings, write_csv_file
 from wardbook.operators.sizing import small_frame
+from wardbook.sources.stored_table import StoredTable
 from wardbook.streaming import feeds, intake, registers, utilization
 
 
@@ -64,14 +66,16 @@ def as_text(frame):
     return [tuple(None if value is None else str(value) for value in row) for row in rows_of(frame)]
 
 
-def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path):
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path, capsys):
     write_csv_file(tmp_path / "feed" / "1.csv", "encounters", [encounter("again")] * 5_000 + [encounter("once")])
     arrivals = feeds.first_arrivals(feeds.read_feed(spark, str(tmp_path / "feed"), "encounters"), "encounter_id")
     seen = []
     query = feeds.start(arrivals, lambda batch, _: seen.extend(batch.collect()), str(tmp_path), interval=None)
     query.awaitTermination()
     assert sorted(row.encounter_id for row in seen) == ["again", "once"]
-    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+    query.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("StateStoreSave") < plan.index("Exchange") < plan.index("partial_first") and "Arrow" not in plan
 
 
 def test_intake_routes_each_encounter_once(spark, replay, patients):
@@ -126,6 +130,20 @@ def test_a_late_emergency_visit_joins_two_runs(spark, replay):
     ]
 
 
+def test_a_batch_of_one_patient_reads_only_that_partition(spark, replay, monkeypatch):
+    opened, rows = [], StoredTable._rows
+
+    def watched(table, paths):
+        opened.extend(paths := list(paths))
+        return rows(table, paths)
+
+    monkeypatch.setattr(StoredTable, "_rows", watched)
+    visits = [encounter(str(at), patient_id=str(at % 20), encounter_class="emergency") for at in range(21)]
+    path = replay(utilization.start_emergency_returns, encounters=[visits[:20], visits[20:]])
+    assert len(set(opened)) == 1 and len(glob.glob(f"{path}/0000000000-*/piece=*")) == 2
+    assert rows_of(utilization.emergency_returns(spark, path).select("patient_id", "visits")) == [("0", 2)]
+
+
 def test_a_lower_claim_line_takes_over_as_principal_diagnosis(spark, replay):
     def line(number, code, flag=None, coverage="c"):
         key = {"line_no": number, "encounter_id": "e", "coverage_id": coverage}

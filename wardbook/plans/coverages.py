@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from collections.abc import Iterable
 
@@ -15,7 +14,7 @@ from wardbook.operators.sizing import materialize_if_large
 from wardbook.plans.diagnoses import COVERAGE
 from wardbook.sources.delimited import read_csv
 from wardbook.sources.schemas import EXTRACTS
-from wardbook.sources.stored_table import StoredTable
+from wardbook.sources.stored_table import StoredTable, fingerprint
 
 log = logging.getLogger(__name__)
 
@@ -54,18 +53,17 @@ def merge_export_run(table: StoredTable, run: DataFrame) -> bool:
     runs doesn't matter.
     """
     run = materialize_if_large(run.select(COVERAGE, *_STATEMENT))
-    fingerprint = _fingerprint(run)
-    if any(version.label == fingerprint for version in table.versions()):
+    label = fingerprint(run)
+    if any(version.label == label for version in table.versions()):
         return False
     latest = [F.max_by(name, "line_no").alias(name) for name in _STATEMENT]
     merged = (
-        table.read()
-        .join(run.select(COVERAGE).distinct(), COVERAGE, "left_semi")
+        table.read_matching(run)
         .unionByName(run.withColumn("statements", F.lit(1)))
         .groupBy(COVERAGE)
         .agg(*latest, F.sum("statements").alias("statements"))
     )
-    table.upsert(merged, label=fingerprint)
+    table.upsert(merged, label=label)
     return True
 
 
@@ -82,9 +80,3 @@ def merge_export_runs(
         merged = merge_export_run(table, read_csv(spark, folder, EXTRACTS["coverages"], split_lines))
         log.info("%s: %s", folder, "merged" if merged else "already merged")
     return table.read()
-
-
-def _fingerprint(run: DataFrame) -> str:
-    line = F.col("line_no")
-    summary = run.agg(F.count(line), F.min(line), F.max(line), F.bit_xor(F.xxhash64(line))).first()
-    return hashlib.sha256(repr(tuple(summary)).encode()).hexdigest()[:24]

@@ -20,9 +20,9 @@ from wardbook.plans.abstracts import abstract_visits, by_coverage
 from wardbook.plans.diagnoses import ABSTRACT_KEY, COVERAGE, mapped_diagnoses, with_reason_diagnosis
 from wardbook.plans.encounters import ENCOUNTER
 from wardbook.plans.options import AbstractOptions
-from wardbook.sources.extracts import Extracts, Source, open_extracts
+from wardbook.sources.extracts import Extracts, Source, open_extracts, write_table
 from wardbook.sources.scratch import output_folder
-from wardbook.sources.stored_table import DELETED, StoredTable
+from wardbook.sources.stored_table import DELETED, StoredTable, fingerprint
 
 _SCHEMA = (
     "encounter_id string, coverage_id string, diag_p string, diagnosis_count int, "
@@ -42,7 +42,9 @@ def store_abstract_rows(table: StoredTable, tables: Extracts, claim_lines: DataF
     return table.upsert(rows.withColumn("diag_p", F.coalesce("diag_p", "reason_icd")), version=0)
 
 
-def merge_claim_lines(table: StoredTable, claim_lines: DataFrame, diagnosis_map: DataFrame) -> int:
+def merge_claim_lines(
+    table: StoredTable, claim_lines: DataFrame, diagnosis_map: DataFrame, label: str | None = None
+) -> int:
     """Merge claim lines into the table as one new version that holds only the rows they change.
 
     A first claim under a coverage inserts a row, and deletes the encounter's row without coverage.
@@ -55,7 +57,7 @@ def merge_claim_lines(table: StoredTable, claim_lines: DataFrame, diagnosis_map:
     merged = F.slice(F.sort_array(F.array_union("slots", F.coalesce("old", "slots"))), 1, SLOTS)
     upserts = _with_summary(paired.withColumn("slots", merged)).where(~F.col("slots").eqNullSafe(F.col("old")))
     deletes = stored.where(F.col(COVERAGE).isNull()).withColumn(DELETED, F.lit(True))
-    return table.upsert(upserts.drop("old").withColumn(DELETED, F.lit(False)).unionByName(deletes))
+    return table.upsert(upserts.drop("old").withColumn(DELETED, F.lit(False)).unionByName(deletes), label=label)
 
 
 def compare_versions(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -78,16 +80,20 @@ def abstract_late_claims_merge(
     """For each abstract row, whether late claims inserted, updated or deleted it, or left it unchanged.
 
     The rows are stored as they stood before ``closed_on``, and then the other claim lines are merged
-    in, those without a readable date of receipt included. If ``output`` already holds the table,
-    only the merge runs.
+    in, those without a readable date of receipt included. The report goes to ``output/late_claim_changes``.
+    A rerun into the same folder skips the steps that are done, and gives the same report.
     """
-    tables = open_extracts(spark, source)
-    table = abstract_table(spark, f"{output_folder(spark, output)}/abstract_rows")
+    tables, folder = open_extracts(spark, source), output_folder(spark, output)
+    table = abstract_table(spark, f"{folder}/abstract_rows")
     on_time = F.coalesce(mixed_form_date("received_date") < F.lit(closed_on), F.lit(False))
     if not table.versions():
         store_abstract_rows(table, tables, tables.claim_lines.where(on_time))
-    version = merge_claim_lines(table, tables.claim_lines.where(~on_time), tables.diagnosis_map)
-    return compare_versions(table.read(before=version), table.read())
+    late = tables.claim_lines.where(~on_time)
+    label = fingerprint(late)
+    merged = [version.number for version in table.versions() if version.label == label]
+    number = merged[0] if merged else merge_claim_lines(table, late, tables.diagnosis_map, label)
+    report = compare_versions(table.read(before=number), table.read(before=number + 1))
+    return write_table(report, f"{folder}/late_claim_changes")
 
 
 def _slots(claim_lines: DataFrame, diagnosis_map: DataFrame) -> DataFrame:

@@ -1,31 +1,41 @@
 """Upserts and deletes on plain Parquet, for clusters without a transactional table format.
 
 A table is a folder of numbered versions. A version counts once Spark has put its ``_SUCCESS`` marker
-there, so a stop at any moment leaves the old table or the new one. Most versions hold only changed
-rows; now and then one holds the whole table, which bounds the work of reading it. There must be one
-writer at a time. Nothing is deleted: data files older than the last full version may be expired.
+there, so a stop at any moment leaves the old table or the new one. It has a folder for each partition
+that it touches. Most of those hold only changed rows; now and then one holds its whole partition,
+which bounds the work of reading that. There must be one writer at a time. Nothing is deleted: a
+partition's folders that are older than its last full one may be expired.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardbook.operators.joins import latest_per_key
-from wardbook.operators.sizing import small_frame
+from wardbook.operators.sizing import shuffle_partitions, small_frame
 from wardbook.sources import files
 
 DELETED = "is_deleted"
 
 # Some clusters switch the marker off, which would leave every version uncommitted.
 _SUCCESS_MARKER_SETTING = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-_FOLDER = re.compile(r"(\d{10})-(full|changes)(?:-(\w+))?")
+_VERSION_FOLDER = re.compile(r"(\d{10})-in(\d+)(?:-(\w+))?")
+_PIECE_FOLDER = re.compile(r"piece=(\d+)-(full|changes)")
+
+
+def fingerprint(lines: DataFrame) -> str:
+    """A label by which a delivery of rows is recognised, from their ``line_no`` in any order."""
+    line = F.col("line_no")
+    summary = lines.agg(F.count(line), F.min(line), F.max(line), F.bit_xor(F.xxhash64(line))).first()
+    return hashlib.sha256(repr(tuple(summary)).encode()).hexdigest()[:24]
 
 
 @dataclass(frozen=True)
@@ -33,25 +43,29 @@ class Version:
     """One committed version. Its label names the input that went into it, if the writer gave one."""
 
     number: int
-    is_full: bool
+    partitions: int
     label: str | None = None
 
     @property
     def folder(self) -> str:
         """The name of the version's folder."""
-        name = f"{self.number:010d}-{'full' if self.is_full else 'changes'}"
+        name = f"{self.number:010d}-in{self.partitions}"
         return f"{name}-{self.label}" if self.label else name
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at ``path`` with one row per value of ``keys``. Nulls in keys equal each other."""
+    """A table at ``path`` with one row per value of ``keys``. Nulls in keys equal each other.
+
+    Rows are partitioned by a hash of the first key, into as many partitions as the session that wrote
+    the first version used for a shuffle.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
-    full_version_every: int = 16
+    pieces_per_partition: int = 16
 
     def versions(self) -> list[Version]:
         """All committed versions, oldest first."""
@@ -59,7 +73,13 @@ class StoredTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before version ``before``."""
-        return self._resolve([self._rows(version) for version in self._live(before)])
+        return self._current(self._live_pieces(before).values())
+
+    def read_matching(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """As ``read``, but only the rows whose first key is in ``rows``. No other partition is opened."""
+        wanted, count = rows.select(self.keys[0]).distinct(), self._partition_count()
+        pieces = self._live_pieces(before, self._partitions_of(rows, count))
+        return self._current(pieces.values()).join(wanted, self.keys[0], "left_semi")
 
     def upsert(self, changes: DataFrame, version: int | None = None, label: str | None = None) -> int:
         """Insert or replace the rows of ``changes``, at most one per key, and return the new version.
@@ -68,49 +88,70 @@ class StoredTable:
         number as ``version``, so that a batch repeated after a stop replaces its own first attempt.
         """
         latest = next((committed.number for committed in self._newest_first()), -1)
-        number = latest + 1 if version is None else version
-        if number < latest:
-            raise ValueError(f"{self.path} is already at version {latest}; refusing to write version {number}")
-        live = self._live(before=number)
-        new = Version(number, not live or len(live) >= self.full_version_every, label)
+        new = Version(latest + 1 if version is None else version, self._partition_count(), label)
+        if new.number < latest:
+            raise ValueError(f"{self.path} is already at version {latest}; refusing to write version {new.number}")
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        rows = changes.select(*(F.col(field.name).cast(field.dataType) for field in self._stored_schema()))
-        if new.is_full:
-            parts = [*map(self._rows, live), rows.withColumn("_version", F.lit(number))]
-            rows = self._resolve(parts).withColumn(DELETED, F.lit(False))
-        rows.write.option(_SUCCESS_MARKER_SETTING, "true").parquet(self._path(new), mode="overwrite")
-        return number
+        stamped = changes.withColumn("_version", F.lit(new.number))
+        rows = stamped.select(*(F.col(field.name).cast(field.dataType) for field in self._stored_schema()))
+
+        live = self._live_pieces(new.number)
+        due = {number: paths for number, paths in live.items() if len(paths) >= self.pieces_per_partition}
+        if due:
+            # Deletions stay as rows for one more turn, so that a partition which lost all its rows isn't left out.
+            stored = self._rows(path for paths in due.values() for path in paths)
+            is_old = F.col(DELETED) & F.col("_metadata.file_path").rlike("-full/[^/]*$")
+            rows = latest_per_key(stored.where(~is_old).unionByName(rows), self.keys, "_version")
+        partition = self._partition(new.partitions)
+        kind = F.when(partition.isin(*(live.keys() - due.keys())), "changes").otherwise("full")
+        pieces = rows.withColumn("piece", F.concat_ws("-", partition, kind)).hint("rebalance", "piece")
+        writer = pieces.write.options(**{_SUCCESS_MARKER_SETTING: "true"}, partitionOverwriteMode="static")
+        writer.parquet(f"{self.path}/{new.folder}", mode="overwrite", partitionBy="piece")
+        return new.number
 
     def _newest_first(self, before: int | None = None) -> Iterator[Version]:
-        for name in filter(None, map(_FOLDER.fullmatch, reversed(files.children(self.spark, self.path)))):
-            version = Version(int(name[1]), name[2] == "full", name[3])
+        for name in filter(None, map(_VERSION_FOLDER.fullmatch, reversed(files.children(self.spark, self.path)))):
+            version = Version(int(name[1]), int(name[2]), name[3])
             is_wanted = before is None or version.number < before
-            if is_wanted and files.exists(self.spark, f"{self._path(version)}/_SUCCESS"):
+            if is_wanted and files.exists(self.spark, f"{self.path}/{version.folder}/_SUCCESS"):
                 yield version
 
-    def _live(self, before: int | None) -> list[Version]:
-        live = []
+    def _partition_count(self) -> int:
+        return next((version.partitions for version in self._newest_first()), shuffle_partitions(self.spark))
+
+    def _partition(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast("string")), F.lit(count))
+
+    def _partitions_of(self, rows: DataFrame, count: int) -> set[int]:
+        return {number for (number,) in rows.select(self._partition(count)).distinct().collect()}
+
+    def _live_pieces(self, before: int | None, partitions: Iterable[int] | None = None) -> dict[int, list[str]]:
+        """For each of some partitions, by default all, its folders back to its last full one."""
+        unfinished = set(range(self._partition_count()) if partitions is None else partitions)
+        pieces = defaultdict(list)
         for version in self._newest_first(before):
-            live.append(version)
-            if version.is_full:
+            folder = f"{self.path}/{version.folder}"
+            for piece in filter(None, map(_PIECE_FOLDER.fullmatch, files.children(self.spark, folder))):
+                if int(piece[1]) in unfinished:
+                    pieces[int(piece[1])].append(f"{folder}/{piece[0]}")
+                if piece[2] == "full":
+                    unfinished.discard(int(piece[1]))
+            if not unfinished:
                 break
-        return live
+        return pieces
 
-    def _resolve(self, parts: list[DataFrame]) -> DataFrame:
-        if not parts:
+    def _current(self, partitions: Iterable[list[str]]) -> DataFrame:
+        partitions = list(partitions)
+        if not partitions:
             return small_frame(self.spark, [], self.schema)
-        rows = reduce(DataFrame.unionByName, parts)
-        if len(parts) > 1:
+        rows = self._rows(path for paths in partitions for path in paths)
+        if any(len(paths) > 1 for paths in partitions):
             rows = latest_per_key(rows, self.keys, "_version")
         return rows.where(~F.col(DELETED)).select(*StructType.fromDDL(self.schema).names)
 
-    def _rows(self, version: Version) -> DataFrame:
-        stored = self.spark.read.schema(self._stored_schema()).parquet(self._path(version))
-        return stored.withColumn("_version", F.lit(version.number))
+    def _rows(self, paths: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(self._stored_schema()).parquet(*paths)
 
     def _stored_schema(self) -> StructType:
-        return StructType.fromDDL(f"{self.schema}, {DELETED} boolean")
-
-    def _path(self, version: Version) -> str:
-        return f"{self.path}/{version.folder}"
+        return StructType.fromDDL(f"{self.schema}, {DELETED} boolean, _version bigint")

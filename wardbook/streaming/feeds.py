@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardbook.plans.options import require_one_of
@@ -42,16 +41,18 @@ def read_feed(
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """The first row of each ``key``, however much later its copies come.
 
-    Streaming deduplication sends every row to the task that holds its key. Copies are therefore
-    thinned out in each task first, or one row that is sent again and again would swamp that task.
+    Streaming deduplication sends every row to the task that holds its key, which one row that is sent
+    again and again would swamp. An aggregation combines copies within each task first, at the price
+    of keeping the row in its state. A key is new if its first batch is also its latest.
     """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch[key].dictionary_encode(null_encoding="encode").indices
-            yield batch.take(np.unique(keys, return_index=True)[1])
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+    batch_time = F.col("batch_time")
+    return (
+        stream.select(key, F.struct("*").alias("row"), F.current_timestamp().alias("batch_time"))
+        .groupBy(key)
+        .agg(F.first("row").alias("row"), (F.min(batch_time) == F.max(batch_time)).alias("is_new"))
+        .where("is_new")
+        .select("row.*")
+    )
 
 
 def start(

@@ -88,8 +88,7 @@ def start_patient_language(observations: DataFrame, path: str, interval: str | N
     def store(batch: DataFrame, number: int) -> None:
         with cached(batch) as changed:
             answers.upsert(changed, version=number)
-            touched = answers.read().join(changed.select(PATIENT).distinct(), PATIENT, "left_semi")
-            patients = touched.groupBy(PATIENT).agg(
+            patients = answers.read_matching(changed).groupBy(PATIENT).agg(
                 F.min_by("answer", F.struct(-F.unix_seconds("answered"), "answer")).alias("latest_answer"),
                 F.max("answered").alias("latest_time"),
                 F.count("*").alias("distinct_answers"),

@@ -41,7 +41,7 @@ def start_monthly_discharges(
                 ORGANIZATION, F.trunc("stop_day", "month"), sex_code("gender"), F.lit(1), "cost", F.lit(True)
             )
             totals = (
-                table.read(before=number)
+                table.read_matching(new, before=number)
                 .withColumn("is_new", F.lit(False))
                 .union(added)
                 .groupBy(*table.keys)
@@ -70,7 +70,7 @@ def emergency_returns(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_changes(runs: DataFrame, visits: DataFrame) -> DataFrame:
-    """The upserts and deletes that fold new ``visits`` into the stored ``runs``.
+    """The upserts and deletes that fold new ``visits`` into their patients' stored ``runs``.
 
     A late visit may move a run's start or join two runs, and the runs it replaces are deleted. A
     day's visits always share a run, so a patient brings at most two rows per day into the window.
@@ -78,8 +78,7 @@ def run_changes(runs: DataFrame, visits: DataFrame) -> DataFrame:
     new = visits.groupBy(PATIENT, "start_day").agg(
         F.min("start").alias("first_start"), F.max("start").alias("last_start"), F.count("*").alias("visits")
     )
-    touched = runs.join(new.select(PATIENT).distinct(), PATIENT, "left_semi")
-    pieces = touched.withColumn("stored_as", F.col("first_start")).unionByName(new, allowMissingColumns=True)
+    pieces = runs.withColumn("stored_as", F.col("first_start")).unionByName(new, allowMissingColumns=True)
     first, last = F.unix_seconds("first_start"), F.unix_seconds("last_start")
     merged = (
         with_spells(pieces, PATIENT, first, last, max_gap=RETURN_SECONDS - 1)
@@ -103,7 +102,7 @@ def start_emergency_returns(encounters: DataFrame, path: str, interval: str | No
 
     def store(batch: DataFrame, number: int) -> None:
         with cached(batch) as new:
-            table.upsert(run_changes(table.read(before=number), new), version=number)
+            table.upsert(run_changes(table.read_matching(new, before=number), new), version=number)
 
     visits = with_days(typed_encounters(encounters, EMERGENCY)).select(ENCOUNTER, PATIENT, "start", "start_day")
     return start(first_arrivals(visits.dropna(), ENCOUNTER), store, path, interval)
