@@ -1,23 +1,25 @@
 """The fields beyond a plain abstract: groups, supplements and translated procedure codes."""
 
+import logging
 import re
 
 from tests.support import assert_same_rows, read_csv_folder, rows_of, run_sql, write_tables
 from wardbook.definitions import definition
 from wardbook.functions.codes import CONTRACEPTIVE_RECODES
-from wardbook.operators.sizing import small_frame
 from wardbook.plans.abstracts import full_drg_grouping, unfilled_abstract_fields
-from wardbook.plans.grouping import CATEGORY_FROM_CODE, RESIDUAL_GROUPS, UNGROUPABLE
-from wardbook.plans.translation import procedure_code_translation, procedure_crosswalk
+from wardbook.plans.grouping import CATEGORY_FROM_CODE, DELIVERY_FAMILIES, RESIDUAL_GROUPS, UNGROUPABLE
+from wardbook.plans.translation import CODE_FORM, procedure_code_translation, procedure_crosswalk
+from wardbook.sources.extracts import open_extracts
 
 
 def billed_stays(folder, diagnoses, patients=None, **other_tables):
     """One stay, of the patient of the same name, per list of reporting codes."""
     codes = {code for listed in diagnoses.values() for code in listed}
+    admission = {"encounter_class": "inpatient", "start_time": "2020-01-01T00:00:00Z"}
     return write_tables(
         folder,
         patients=patients or [{"patient_id": name} for name in diagnoses],
-        encounters=[{"encounter_id": name, "patient_id": name, "encounter_class": "inpatient"} for name in diagnoses],
+        encounters=[{"encounter_id": name, "patient_id": name, **admission} for name in diagnoses],
         claim_lines=[
             {"encounter_id": name, "coverage_id": "c", "diagnosis_code": code, "present_on_admission": "N"}
             for name, listed in diagnoses.items()
@@ -41,6 +43,10 @@ def test_every_discharge_gets_a_group(spark, tmp_path):
         "unsplit group": ["J18.9", "I21.4", "N17.9"],
         "stroke": ["I63.9"],
         "delivery": ["J18.9", "I21.4", "N17.9"],
+        "lung cancer": ["C34.90"],
+        "heart defect": ["Q21.0"],
+        "repeats first": ["I21.4"] * 30 + ["J18.9", "N17.9", "E11.9", "A41.9"],
+        "repeats last": ["I21.4", "A41.9", "E11.9", "N17.9", "J18.9"] + ["I21.4"] * 30,
         "malformed": ["12345"],
         "undiagnosed": [],
     }
@@ -50,18 +56,41 @@ def test_every_discharge_gets_a_group(spark, tmp_path):
         {"encounter_id": "delivery", "code": "66348005", "description": "Repair after birth"},
     ]
     groups = full_drg_grouping(spark, billed_stays(tmp_path, diagnoses, procedure_lines=procedures))
-    assert {row[0]: row[1:] for row in rows_of(groups.drop("coverage_id", "diag_p", "grouper"))} == {
+    assert {row[0]: row[1:] for row in rows_of(groups.drop("coverage_id", "diag_p", "grouper", "conflict"))} == {
         "plain": ("316", "05", "M", "0"),
         "complicated": ("315", "05", "M", "2"),
         "severe surgery": ("356", "06", "S", "1"),
         "unsplit group": ("206", "04", "M", "0"),
         "stroke": ("093", "01", "M", "0"),
-        "delivery": ("807", "14", "M", "0"),
+        "delivery": ("806", "14", "M", "2"),
+        "lung cancer": ("206", "04", "M", "0"),
+        "heart defect": ("316", "05", "M", "0"),
+        "repeats first": ("314", "05", "M", "1"),
+        "repeats last": ("314", "05", "M", "1"),
         "malformed": ("999", "00", "X", "0"),
         "undiagnosed": ("999", "00", "X", "0"),
     }
 
 
+def test_a_category_that_is_impossible_for_the_patient_is_marked(spark, tmp_path):
+    cases = {
+        ("F", "1960-01-01", "N40.1"): ("999", "sex"),
+        ("M", "1960-01-01", "N40.1"): ("730", None),
+        (None, "1960-01-01", "N40.1"): ("730", None),
+        ("M", "1990-01-01", "C56.1"): ("999", "sex"),
+        ("F", "2011-01-01", "O20.0"): ("833", None),
+        ("F", "2011-01-02", "O20.0"): ("999", "age"),
+        ("F", "1955-01-01", "O20.0"): ("999", "age"),
+        ("F", None, "O20.0"): ("833", None),
+        ("M", "2020-01-01", "P22.0"): ("794", None),
+        ("M", "2019-01-01", "P22.0"): ("999", "age"),
+    }
+    patients = [{"patient_id": str(case), "gender": case[0], "birth_date": case[1]} for case in cases]
+    groups = full_drg_grouping(spark, billed_stays(tmp_path, {str(case): [case[2]] for case in cases}, patients))
+    found = {row.encounter_id: (row.msdrg, row.conflict) for row in groups.collect()}
+    assert found == {str(case): outcome for case, outcome in cases.items()}
+
+
 def test_supplements_come_from_all_registrations_and_all_claim_lines(spark, tmp_path):
     # These passport numbers are made up for the test.
     patients = [
@@ -83,22 +112,39 @@ def test_supplements_come_from_all_registrations_and_all_claim_lines(spark, tmp_
     assert fields.where("encounter_id = 'linked'").first().external_causes == "Y920   NV4352XAN"
 
 
-def test_procedure_codes_become_seven_characters(spark, tmp_path):
-    sources = ["123456789000001", "123456789000002", "123456789000001", "11466000", "65200003", "55", None]
-    folder = write_tables(tmp_path, procedure_lines=[{"code": code} for code in sources])
-    known = small_frame(spark, [("55", "0DTJ0ZZ")], "source_code string, translation string")
-    lines = rows_of(procedure_code_translation(spark, folder, str(tmp_path), known).select("line_no", "code", "basis"))
-    codes = [code for _, code, _ in lines]
-    assert re.fullmatch("Z[0-9A-HJ-NP-Z]{6}", codes[0]) and codes[0] == codes[2] != codes[1]
-    assert codes[3] == "10D00Z1" and codes[4] in ("0UH97HZ", "0UH98HZ") and codes[5:] == ["0DTJ0ZZ", None]
-    assert [basis for _, _, basis in lines[2:]] == ["provisional", "crosswalk", "drawn", "crosswalk", None]
-    assert len(read_csv_folder(tmp_path / "procedure_crosswalk")[1]) == 5
-
-
-def test_provisional_codes_stay_distinct_when_hashes_collide(spark):
-    crosswalk = procedure_crosswalk(spark.range(40_000).selectExpr("string(id) AS code"))
-    codes = [row.translation for row in crosswalk.collect()]
-    assert len({code[:6] for code in codes}) < len(set(codes)) == 40_000
+def test_procedure_codes_become_seven_characters(spark, tmp_path, caplog):
+    cases = [
+        ("123456789000001", "Repair of the knee", "0SQ", "description"),
+        ("123456789000001", "Repair of the knee", "0SQ", "description"),
+        ("123456789000001", "Biopsy", "0SQ", "description"),
+        ("123456789000002", "REPAIR of the knee", "0SQ", "description"),
+        ("3", "Drainage of something", "0W9", "description"),
+        ("4", "Biopsy of the liver", "0FB", "description"),
+        ("5", "Scan of the heart", "BW2", "description"),
+        ("11466000", "Birth by surgery", "10D00Z1", "crosswalk"),
+        ("55", "Review", "0DTJ0ZZ", "crosswalk"),
+        ("65200003", None, "0UH9", "drawn"),
+        *[("66", "Unheard of", "Z", "provisional")] * 10,
+    ]
+    procedures = [{"code": code, "description": wording} for code, wording, _, _ in cases]
+    folder = write_tables(tmp_path, procedure_lines=[*procedures, {}])
+    (tmp_path / "procedure_map.csv").write_text("line_no,source_code,pcs_code\n1,55,0DTJ4ZZ\n2,55,0DTJ0ZZ\n3,66,0DT\n")
+    with caplog.at_level(logging.INFO, "wardbook"):
+        *lines, uncoded = sorted(procedure_code_translation(spark, folder, str(tmp_path)).collect())
+    for line, (_, _, beginning, basis) in zip(lines, cases, strict=True):
+        assert len(line.code) == 7 and line.code.startswith(beginning) and line.basis == basis
+        assert bool(re.fullmatch(CODE_FORM, line.code)) == (basis != "provisional")
+    assert len({line.code for line in lines}) == len(read_csv_folder(tmp_path / "procedure_crosswalk")[1]) == 9
+    assert uncoded.code is None and "provisional: 50.0%" in caplog.text
+
+
+def test_derived_codes_stay_distinct_from_each_other_and_from_supplied_ones(spark):
+    lines = spark.range(5_000).selectExpr("string(id) AS code", "'Repair' AS description")
+    derived = procedure_crosswalk(open_extracts(spark, {"procedure_lines": lines}))
+    supplied = derived.selectExpr("1 AS line_no", "'x' || source_code AS source_code", "translation AS pcs_code")
+    tables = {"procedure_lines": lines.union(supplied.selectExpr("source_code", "NULL")), "procedure_map": supplied}
+    codes = [row.translation for row in procedure_crosswalk(open_extracts(spark, tables)).collect()]
+    assert len({code[:6] for code in codes}) < 5_000 and len(set(codes)) == 10_000
 
 
 def test_translated_codes_lead_back_to_their_source(spark, awkward, awkward_rows, at_scale, tmp_path):
@@ -124,19 +170,22 @@ def test_grouping_equals_grouping_row_by_row(spark, awkward, awkward_rows, at_sc
 
     deliveries = {row[0]: row[2] for row in run_sql(definition("delivery_drg"), awkward)[1]}
     operated = {row["encounter_id"] for row in awkward_rows["procedure_lines"] if "Repair" in str(row["description"])}
+    sexes = {row["patient_id"]: row["gender"] for row in awkward_rows["patients"]}
+    patients = {row[0]: (sexes[row[1]], row[4]) for row in run_sql(definition("encounter_ages"), awkward)[1]}
     expected = []
     for key, (principal, lines) in diagnoses_by_row(awkward).items():
-        category, is_surgical = system(principal), key[0] in operated
-        if delivery := deliveries.get(key[0]):
-            group = delivery, "14", "M" if delivery == "807" else "S", "0"
-        elif category == UNGROUPABLE:
-            group = "999", category, "X", "0"
+        (sex, age), delivery, conflict = patients[key[0]], deliveries.get(key[0]), None
+        category, is_surgical = ("14", delivery != "807") if delivery else (system(principal), key[0] in operated)
+        if delivery:
+            conflict = "sex" if sex == "M" else "age" if age is not None and not 9 <= age <= 64 else None
+        if conflict or category == UNGROUPABLE:
+            group = "999", UNGROUPABLE, "X", "0"
         else:
-            major, lesser, plain = RESIDUAL_GROUPS[category][is_surgical].split()
-            others = len({system(code) for code, _ in lines[:25]} - {category, UNGROUPABLE})
+            major, lesser, plain = (DELIVERY_FAMILIES.get(delivery) or RESIDUAL_GROUPS[category][is_surgical]).split()
+            others = len({system(code) for code, _ in lines} - {category, UNGROUPABLE})
             number, severity = (major, "1") if others >= 4 else (lesser, "2") if others >= 2 else (plain, "0")
             group = number, category, "MS"[is_surgical], "0" if number == plain else severity
-        expected.append((*key, principal, *group, "WB01"))
+        expected.append((*key, principal, *group, "WB01", conflict))
     assert_same_rows(rows_of(full_drg_grouping(spark, awkward)), expected)
 
 

@@ -8,10 +8,14 @@ import pytest
 from tests.support import assert_same_rows, read_csv_folder, rows_of, run_sql, write_csv_file, write_tables
 from wardbook.definitions import definition
 from wardbook.layouts import DISCHARGE
+from wardbook.plans import abstracts
 from wardbook.plans.options import AbstractOptions, Cohort, Span
-from wardbook.plans.publishing import discharge_abstract, publish_abstract
+from wardbook.plans.publishing import discharge_abstract, discharge_abstract_verbose, publish_abstract
 from wardbook.plans.releases import index_diagnoses, load_submission
+from wardbook.plans.selection import open_for_abstract
 from wardbook.plans.workbook import workbook_demographics, workbook_fill_rates
+from wardbook.sources.extracts import open_folders
+from wardbook.sources.scratch import materialize
 
 
 def stay(encounter_id, patient_id, **changes):
@@ -117,8 +121,10 @@ def test_options_narrow_the_rows_and_change_local_settings(spark, ward):
     ]
 
 
-def test_a_complete_abstract_leaves_no_field_unfilled(spark, ward):
-    publication = publish_abstract(spark, ward, options=AbstractOptions(complete=True), verbose=True)
+def test_a_complete_abstract_leaves_no_field_unfilled(spark, ward, tmp_path):
+    (tmp_path / "procedure_map.csv").write_text("line_no,source_code,pcs_code\n1,123456789,BY49ZZZ\n")
+    tables = open_folders(spark, [ward, str(tmp_path)])
+    publication = publish_abstract(spark, tables, options=AbstractOptions(complete=True), verbose=True)
     header, records = read_csv_folder(publication.path)
     first = dict(zip(header, records[0]))
     assert publication.unfilled == []
@@ -126,7 +132,7 @@ def test_a_complete_abstract_leaves_no_field_unfilled(spark, ward):
         first["Race"], first["Race 2"], first["Race White"], first["Normalized Ethnicity"]
     ) == ("R2", "R5", "1", "7")
     assert (first["External Causes of Morbidity 1"], first["MS-DRG Category"]) == ("W19.XXXA", "S")
-    assert len(first["Principal Procedure Code"]) == 7
+    assert first["Principal Procedure Code"] == "BY49ZZZ"
 
 
 def test_csv_extracts_become_the_discharge_file_in_record_order(spark, awkward, awkward_rows, at_scale, tmp_path):
@@ -142,6 +148,28 @@ def test_csv_extracts_become_the_discharge_file_in_record_order(spark, awkward,
     assert (publication.row_count, len(publication.unfilled)) == (len(expected), 38)
 
 
+def test_the_verbose_discharge_file_reads_back_as_the_typed_abstract(spark, ward):
+    typed = discharge_abstract(spark, ward).drop("encounter_id", "coverage_id")
+    assert rows_of(discharge_abstract_verbose(spark, ward)) == rows_of(typed)
+
+
+def test_csv_is_parsed_once_and_only_selected_stays_are_stored(spark, awkward_rows, at_scale, tmp_path, monkeypatch):
+    for name, rows in awkward_rows.items():
+        write_csv_file(tmp_path / f"{name}.csv", name, rows)
+    tables, stored = open_for_abstract(spark, tmp_path, "gazetteer"), []
+    for name in awkward_rows:
+        (tmp_path / f"{name}.csv").write_text("a second scan would be refused")
+
+    def watched(frame):
+        stored.append(materialize(frame))
+        return stored[-1]
+
+    monkeypatch.setattr(abstracts, "materialize", watched)
+    abstract = discharge_abstract(spark, tables, AbstractOptions("emergency", Span(2020, 2021), Cohort(gender="F")))
+    billed = abstract.select("encounter_id", "coverage_id").dropna()
+    assert rows_of(stored[0].select(billed.columns)) == rows_of(billed) != []
+
+
 def test_the_yearly_split_covers_every_year_and_a_rerun_replaces_it(spark, ward, tmp_path):
     (tmp_path / "notes.txt").write_text("not ours")
     for years in (Span(2020, 2022), Span(2022, 2024)):

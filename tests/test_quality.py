@@ -32,10 +32,10 @@ FAULTS = {
     "discharge_date_form": {"discharge_date": ""},
     "other_diagnosis_form": {"odiag1": "S72.001"},
     "present_on_admission_form": {"opoa1": "n"},
-    "procedure_code_form": {"proc_p": "10D0OZ1"},
+    "procedure_code_form": {"proc_p": "Z0D00Z1"},
     "procedure_date_form": {"proc_pdt": "12312023"},
     "admitted_before_birth": {"bthdate": "12312023"},
-    "discharged_before_admission": {"admission_date": "20240102", "discharge_date": "20240101"},
+    "discharged_before_admission": {"admission_date": "20240102", "discharge_date": "20240101", "proc_pdy": "-2"},
     "older_than_120": {"bthdate": "12301902"},
     "newborn_not_born_on_admission": {"admtype_ns": "4", "srcpo_ns": "5"},
     "newborn_point_of_origin": {"admtype_ns": "4", "bthdate": "12302023"},
@@ -43,12 +43,17 @@ FAULTS = {
     "coverage_disagrees_with_payer": {"pay_cat_plain": "08"},
     "plan_without_managed_care": {"pay_type": "2"},
     "managed_care_without_plan": {"pay_plan": "0000"},
-    "repeated_diagnosis": {"odiag2": "J189"},
-    "gap_in_diagnoses": {"odiag24": "E119"},
-    "gap_in_procedures": {"oproc2": "10E0XZZ", "procdt2": "20231231"},
+    "repeated_diagnosis": {"odiag2": "J189", "opoa2": "Y"},
+    "gap_in_diagnoses": {"odiag24": "E119", "opoa24": "Y"},
+    "gap_in_procedures": {"oproc2": "10E0XZZ", "procdt2": "20231231", "procdy2": "1"},
     "flag_without_diagnosis": {"opoa2": "Y"},
     "procedure_without_date": {"oproc1": "10E0XZZ"},
-    "procedure_outside_stay": {"proc_pdt": "20240105"},
+    "procedure_outside_stay": {"proc_pdt": "20240105", "proc_pdy": "6"},
+    "procedure_days_disagree_with_dates": {"proc_pdy": "2"},
+    "procedure_impossible_for_sex": {"sex": "M"},
+    "diagnosis_without_flag": {"opoa1": ""},
+    "diagnosis_impossible_for_sex": {"odiag1": "N401"},
+    "diagnosis_impossible_at_age": {"odiag1": "P220"},
 }
 
 

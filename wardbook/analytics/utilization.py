@@ -14,6 +14,7 @@ from wardbook.plans.encounters import ENCOUNTER, distinct_encounters, inpatient_
 from wardbook.plans.facilities import ORGANIZATION
 from wardbook.plans.options import EMERGENCY, AbstractOptions
 from wardbook.plans.patients import PATIENT
+from wardbook.plans.selection import preselected
 from wardbook.sources.extracts import Source, open_extracts
 
 READMISSION_DAYS = 30
@@ -110,7 +111,8 @@ def length_of_stay_by_diagnosis(spark: SparkSession, source: Source) -> DataFram
     An encounter billed under several coverages counts once, under the first. Percentiles are read
     from a histogram of whole days, which stays small however common the diagnosis.
     """
-    tables, options = open_extracts(spark, source), AbstractOptions(first_coverage_only=True)
+    options = AbstractOptions(first_coverage_only=True)
+    tables = preselected(open_extracts(spark, source), options)
     rows = diagnosed_rows(abstract_visits(tables, options), tables, options, slots=1)
     diagnosis = Window.partitionBy("diag_p")
     histogram = (

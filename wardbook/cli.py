@@ -69,6 +69,7 @@ def _publish(spark: SparkSession, given: argparse.Namespace) -> None:
         cohort=Cohort.parse(*criteria, as_of=given.ages_on) if any(criteria) else None,
         first_coverage_only=given.first_coverage_only,
         stable_patient_numbers=given.stable_patient_numbers,
+        translate_procedures=given.translate_procedures,
         complete=given.complete,
         country=given.country,
         plan_codes=given.plan_codes,
@@ -179,5 +180,6 @@ def _add_publish_options(publish: argparse.ArgumentParser) -> None:
     add("--mothers-only", action="store_true")
     add("--first-coverage-only", action="store_true", help="one row per encounter instead of one per coverage")
     add("--stable-patient-numbers", action="store_true", help="one patient number per SSN")
+    add("--translate-procedures", action="store_true", help="report procedures under seven-character codes")
     add("--complete", action="store_true", help="also fill the fields that a plain abstract leaves empty")
     add("--country", default="US")

@@ -1,9 +1,9 @@
 """The abstract: one row per encounter and billed coverage, with everything that a layout reports.
 
-Procedures and observations are first reduced to one bounded row per encounter, so their joins share
-one partitioning and can't be skewed. Only then does an encounter fan out to its coverages. Rows stay
-compact (typed values, slots as arrays) through every shuffle; text fields and random draws are
-derived after the last one.
+The lines of unselected encounters are dropped as they are read. Procedures and observations are then
+reduced to one bounded row per encounter, so their joins share one partitioning and can't be skewed.
+Only then does an encounter fan out to its coverages. Rows stay compact (typed values, slots as arrays)
+through every shuffle; text fields and random draws are derived after the last one.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wardbook.functions.codes import coverage_type, reported_coverage_type, reported_plan
 from wardbook.layouts import DISCHARGE, SLOTS, Layout
 from wardbook.operators.joins import fan_out, lookup
-from wardbook.operators.sizing import materialize_if_large
+from wardbook.operators.sizing import is_small
 from wardbook.operators.slots import first_slots
 from wardbook.plans.admissions import with_admission_draws
 from wardbook.plans.coverages import current_coverages
@@ -48,6 +48,7 @@ from wardbook.plans.procedures import (
     with_procedure_dates,
     with_procedures,
 )
+from wardbook.plans.selection import open_for_abstract, preselected
 from wardbook.plans.supplements import PATIENT_SUPPLEMENTS, patient_supplements, with_external_causes
 from wardbook.plans.translation import procedure_crosswalk, with_translated_codes
 from wardbook.sources.extracts import Extracts, Source, open_extracts
@@ -63,27 +64,35 @@ _DISCHARGE_INPUTS = {
 }
 
 
-def discharge_rows(tables: Extracts, options: AbstractOptions, numbered: bool = True) -> DataFrame:
+def discharge_rows(spark: SparkSession, source: Source, options: AbstractOptions, numbered: bool = True) -> DataFrame:
     """The rows of the discharge file, in record order, with a column for each field that is filled.
 
     Without ``numbered`` the rows aren't sorted and lack ``counter``, ``data_id`` and ``pat_id``.
     """
+    tables = open_for_abstract(spark, source, "gazetteer")
     patients = with_county_code(selected_patients(tables, options), tables.gazetteer)
     if numbered:
         visits = _selected_encounters(tables, options)
         patients = numbered_patients(_discharge_inputs(patients), visits, options.stable_patient_numbers)
-    rows = _joined_rows(with_location(abstract_visits(tables, options, patients), tables), tables, options)
+    selected = preselected(tables, options)
+    visits = with_location(abstract_visits(selected, options, patients), selected)
+    rows = _joined_rows(visits, _procedures(selected, tables, options), selected, options)
     if numbered:
         rows = with_record_numbers(_discharge_inputs(rows))
     return with_ages(_with_derived_fields(rows, options))
 
 
-def submission_rows(tables: Extracts, options: AbstractOptions, with_lists: bool = False) -> DataFrame:
+def submission_rows(
+    spark: SparkSession, source: Source, options: AbstractOptions, with_lists: bool = False
+) -> DataFrame:
     """The rows of the inpatient submission, with a column for each field that is filled.
 
     ``with_lists`` adds all their diagnoses and procedures, beyond the 25 slots.
     """
-    rows = _joined_rows(abstract_visits(tables, options), tables, options, with_lists)
+    tables = open_for_abstract(spark, source)
+    selected = preselected(tables, options)
+    visits = abstract_visits(selected, options, selected_patients(tables, options))
+    rows = _joined_rows(visits, _procedures(selected, tables, options), selected, options, with_lists)
     return _with_derived_fields(rows, options)
 
 
@@ -130,14 +139,16 @@ def abstract_coverage_rows(spark: SparkSession, source: Source, encounter_class:
     An encounter of a known patient has one row per coverage with a mapped claim line, or a single
     row without a coverage, whose principal diagnosis is then the encounter's reason.
     """
-    tables, options = open_extracts(spark, source), AbstractOptions(encounter_class)
+    options = AbstractOptions(encounter_class)
+    tables = preselected(open_extracts(spark, source), options)
     rows = billed_rows(abstract_visits(tables, options), tables, options, slots=1)
     return rows.select(*ABSTRACT_KEY, "diag_p", "poa_p", "pay_type", "pay_plan")
 
 
 def abstract_numbering(spark: SparkSession, source: Source, encounter_class: str = INPATIENT) -> DataFrame:
     """The crosswalk from encounter, coverage and patient to the numbers of the released file."""
-    tables, options = open_extracts(spark, source), AbstractOptions(encounter_class)
+    options = AbstractOptions(encounter_class)
+    tables = preselected(open_extracts(spark, source), options)
     patients = selected_patients(tables, options).select(PATIENT, "ssn")
     patients = numbered_patients(patients, _selected_encounters(tables, options))
     rows = by_coverage(abstract_visits(tables, options, patients), _billed_coverages(tables, options, slots=1))
@@ -148,18 +159,21 @@ def abstract_numbering(spark: SparkSession, source: Source, encounter_class: str
 def full_drg_grouping(spark: SparkSession, source: Source, encounter_class: str = INPATIENT) -> DataFrame:
     """The group, major category, medical or surgical kind, severity and grouper version of every row.
 
-    Deliveries keep their group. All others are grouped by body system, which approximates the
-    official grouper and is labelled as such; see ``wardbook.plans.grouping``.
+    Deliveries are grouped by their procedures and all others by body system, which approximates the
+    official grouper and is labelled as such; see ``wardbook.plans.grouping``. ``conflict`` marks the
+    rows that can't be grouped because their category is impossible at the patient's sex or age.
     """
-    tables, options = open_extracts(spark, source), AbstractOptions(encounter_class)
+    options = AbstractOptions(encounter_class)
+    tables = preselected(open_extracts(spark, source), options)
     visits = with_delivery_group(abstract_visits(tables, options), tables.procedure_lines)
-    rows = diagnosed_rows(with_surgery(visits, tables.procedure_lines), tables, options)
-    return with_full_grouping(rows).select(*ABSTRACT_KEY, "diag_p", *GROUP_FIELDS)
+    rows = diagnosed_rows(with_surgery(visits, tables.procedure_lines), tables, options, slots=1)
+    return with_full_grouping(rows, tables).select(*ABSTRACT_KEY, "diag_p", *GROUP_FIELDS, "conflict")
 
 
 def unfilled_abstract_fields(spark: SparkSession, source: Source, encounter_class: str = INPATIENT) -> DataFrame:
     """The further races, race flags and group, homeless indicator and external causes of every row."""
-    tables, options = open_extracts(spark, source), AbstractOptions(encounter_class, complete=True)
+    options = AbstractOptions(encounter_class, complete=True)
+    tables = preselected(open_extracts(spark, source), options)
     rows = by_coverage(abstract_visits(tables, options), _billed_coverages(tables, options, slots=1))
     cause_slots = Layout(tuple(field for field in DISCHARGE if field.source_column == "causes"))
     others = [*ABSTRACT_KEY, *PATIENT_SUPPLEMENTS, "external_causes"]
@@ -179,13 +193,23 @@ def _billed_coverages(tables: Extracts, options: AbstractOptions, slots: int) ->
     billed = diagnosis_arrays(tables, slots)
     if options.first_coverage_only:
         billed = first_slots(billed, [ENCOUNTER], [COVERAGE], 1).drop("slot")
-    return materialize_if_large(billed)
+    if is_small(billed):
+        return billed
+    return materialize(billed.join(_selected_encounters(tables, options).select(ENCOUNTER), ENCOUNTER, "left_semi"))
+
 
+def _procedures(selected: Extracts, whole: Extracts, options: AbstractOptions) -> DataFrame:
+    # The crosswalk comes from all lines, so that a code is translated alike in every abstract.
+    procedures = reported_procedures(selected.procedure_lines)
+    if options.complete or options.translate_procedures:
+        return with_translated_codes(procedures, materialize(procedure_crosswalk(whole)))
+    return procedures
 
-def _joined_rows(visits: DataFrame, tables: Extracts, options: AbstractOptions, with_lists: bool = False) -> DataFrame:
-    procedures = reported_procedures(tables.procedure_lines)
+
+def _joined_rows(
+    visits: DataFrame, procedures: DataFrame, tables: Extracts, options: AbstractOptions, with_lists: bool = False
+) -> DataFrame:
     if options.complete:
-        procedures = with_translated_codes(procedures, materialize(procedure_crosswalk(tables.procedure_lines)))
         visits = with_surgery(visits, tables.procedure_lines)
     visits = (
         with_facility(visits, tables)
@@ -197,7 +221,7 @@ def _joined_rows(visits: DataFrame, tables: Extracts, options: AbstractOptions,
         rows = _billed_rows_with_lists(visits, tables, options, procedures)
     else:
         rows = billed_rows(visits, tables, options)
-    return with_external_causes(with_full_grouping(rows), tables) if options.complete else rows
+    return with_external_causes(with_full_grouping(rows, tables), tables) if options.complete else rows
 
 
 def _billed_rows_with_lists(

@@ -27,15 +27,20 @@ def distinct_encounters(
     return with_days(selected.dropDuplicates([ENCOUNTER]))
 
 
-def typed_encounters(
-    encounters: DataFrame, encounter_class: str | None = None, years: Span | None = None
-) -> DataFrame:
-    """The selected rows, copies included, with ``start``, ``stop`` and ``cost`` null if invalid."""
+def selected_encounters(encounters: DataFrame, encounter_class: str | None, years: Span | None) -> DataFrame:
+    """The rows of exactly this class and these discharge years, unchanged; None keeps all."""
     if encounter_class is not None:
         encounters = encounters.where(F.col("encounter_class") == encounter_class)
     if years is not None:
         encounters = encounters.where(time_in_years(encounters, "stop_time", years.first, years.last))
-    return encounters.withColumns(
+    return encounters
+
+
+def typed_encounters(
+    encounters: DataFrame, encounter_class: str | None = None, years: Span | None = None
+) -> DataFrame:
+    """The selected rows, copies included, with ``start``, ``stop`` and ``cost`` null if invalid."""
+    return selected_encounters(encounters, encounter_class, years).withColumns(
         {
             "start_text": time_text(encounters, "start_time"),
             "start": time_value(encounters, "start_time"),

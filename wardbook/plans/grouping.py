@@ -9,11 +9,19 @@ version label keeps the two apart.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from itertools import product
+from string import ascii_uppercase, digits
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.codes import major_category, recode
+from wardbook.functions.dates import age_in_years
+from wardbook.functions.literals import text_array
+from wardbook.plans.diagnoses import ABSTRACT_KEY, mapped_diagnoses
 from wardbook.plans.encounters import ENCOUNTER
+from wardbook.sources.extracts import Extracts
 
 GROUPER_VERSION = "WB01"
 GROUP_FIELDS = ("msdrg", "mdc", "cat_code", "sev_code", "grouper")
@@ -21,7 +29,35 @@ GROUP_FIELDS = ("msdrg", "mdc", "cat_code", "sev_code", "grouper")
 # The major diagnostic category of the ICD-10 codes from each listed one up to the next.
 CATEGORY_FROM_CODE = {
     "A00": "18",
-    "C00": "17",
+    "C00": "03",
+    "C15": "06",
+    "C22": "07",
+    "C26": "06",
+    "C30": "03",
+    "C33": "04",
+    "C40": "08",
+    "C43": "09",
+    "C45": "17",
+    "C50": "09",
+    "C51": "13",
+    "C60": "12",
+    "C64": "11",
+    "C69": "02",
+    "C70": "01",
+    "C73": "10",
+    "C76": "17",
+    "D10": "03",
+    "D12": "06",
+    "D14": "04",
+    "D16": "08",
+    "D17": "09",
+    "D25": "13",
+    "D29": "12",
+    "D30": "11",
+    "D31": "02",
+    "D32": "01",
+    "D34": "10",
+    "D36": "17",
     "D50": "16",
     "E00": "10",
     "F00": "19",
@@ -47,7 +83,28 @@ CATEGORY_FROM_CODE = {
     "N70": "13",
     "O00": "14",
     "P00": "15",
-    "Q00": "23",
+    "Q00": "01",
+    "Q10": "02",
+    "Q16": "03",
+    "Q20": "05",
+    "Q30": "04",
+    "Q35": "03",
+    "Q39": "06",
+    "Q44": "07",
+    "Q50": "13",
+    "Q53": "12",
+    "Q56": "11",
+    "Q65": "08",
+    "Q80": "09",
+    "Q85": "23",
+    "R00": "05",
+    "R04": "04",
+    "R10": "06",
+    "R20": "09",
+    "R25": "01",
+    "R30": "11",
+    "R40": "01",
+    "R50": "23",
     "S00": "21",
     "U00": "04",
     "V00": "00",
@@ -81,9 +138,14 @@ RESIDUAL_GROUPS = {
 }
 UNGROUPABLE, UNGROUPABLE_GROUPS = "00", "999 999 999"
 
-# Deliveries keep the group that their procedures give them. These are the surgical ones.
+# The same for deliveries, by the group that their procedures give them, and which of those are surgical.
+DELIVERY_FAMILIES = {"768": "768 768 768", "788": "786 787 788", "807": "805 806 807"}
 SURGICAL_DELIVERIES = ("768", "788")
 
+# The categories that one sex can't have, and the ages that pregnancy and the newborn's conditions imply.
+EXCLUDED_SEX = {"12": "F", "13": "M", "14": "M"}
+POSSIBLE_AGES = {"14": (9, 64), "15": (0, 0)}
+
 # A procedure counts as surgery if its description names one of these operations.
 OPERATIONS = "amputation|bypass|drainage|excision|fusion|repair|replacement|resection|surgery|transplant|\\w+ectomy"
 
@@ -93,10 +155,23 @@ MAJOR_COMPLICATION_SYSTEMS, COMPLICATION_SYSTEMS = 4, 2
 
 def body_system(icd_code: Column) -> Column:
     """The major diagnostic category of a diagnosis; ``00`` for an external cause or a malformed code."""
-    category = F.when(~F.coalesce(icd_code.rlike(r"\A[A-Z]\d\w"), F.lit(False)), UNGROUPABLE)
-    for first_code, name in reversed(CATEGORY_FROM_CODE.items()):
-        category = category.when(icd_code >= first_code, name)
-    return category
+    # One entry for each letter, digit and third character; a letter in third place sorts after the nine.
+    firsts, names = list(CATEGORY_FROM_CODE), list(CATEGORY_FROM_CODE.values())
+    codes = map("".join, product(ascii_uppercase, digits, digits))
+    categories = text_array(names[bisect_right(firsts, code) - 1] for code in codes)
+    letter, tens, units = (F.ascii(F.substring(icd_code, at, 1)) - ord(zero) for at, zero in enumerate("A00", 1))
+    place = 100 * letter + 10 * tens + F.least(units, F.lit(9))
+    return F.when(icd_code.rlike(r"\A[A-Z]\d\w"), F.get(categories, place)).otherwise(UNGROUPABLE)
+
+
+def conflicts_with_sex(category: Column, sex: Column) -> Column:
+    """Whether a patient of this sex can't be in this category; null where that isn't known."""
+    return recode(category, EXCLUDED_SEX) == sex
+
+
+def conflicts_with_age(category: Column, age: Column) -> Column:
+    """Whether a patient of this age in years can't be in this category; null where that isn't known."""
+    return F.coalesce(*(F.when(category == name, ~age.between(*ages)) for name, ages in POSSIBLE_AGES.items()))
 
 
 def with_surgery(visits: DataFrame, procedure_lines: DataFrame) -> DataFrame:
@@ -105,24 +180,34 @@ def with_surgery(visits: DataFrame, procedure_lines: DataFrame) -> DataFrame:
     return visits.join(surgery.select(ENCOUNTER).distinct().withColumn("operated", F.lit(True)), ENCOUNTER, "left")
 
 
-def with_full_grouping(rows: DataFrame) -> DataFrame:
-    """Fill the ``GROUP_FIELDS`` of rows with ``diag_p``, ``diagnoses``, ``operated`` and the delivery ``msdrg``.
+def with_full_grouping(rows: DataFrame, tables: Extracts) -> DataFrame:
+    """Fill the ``GROUP_FIELDS`` of rows with their patient, ``diag_p``, ``operated`` and the delivery ``msdrg``.
 
-    ``cat_code`` is M (medical), S (surgical) or X (ungroupable). ``sev_code`` is 1 if a major
-    complication decided the group, 2 if a lesser one did, and otherwise 0.
+    Complications are judged by the body systems of all the row's claim lines, so neither their order
+    nor repeats matter. ``cat_code`` is M (medical), S (surgical) or X (ungroupable). ``sev_code`` is 1
+    if a major complication decided the group, 2 if a lesser one did, and otherwise 0. A row whose
+    category is impossible for the patient is ungroupable, and ``conflict`` says ``sex`` or ``age``.
     """
+    lines = mapped_diagnoses(tables.claim_lines, tables.diagnosis_map)
+    systems = lines.groupBy(*ABSTRACT_KEY).agg(F.collect_set(body_system(F.col("icd_code"))).alias("systems"))
     delivery, mdc, kind = F.col("msdrg"), F.col("mdc"), F.col("cat_code")
+    conflict = F.when(conflicts_with_sex(mdc, F.col("sex")), "sex")
+    conflict = conflict.when(conflicts_with_age(mdc, age_in_years("born", "start_day")), "age")
     is_surgical = F.coalesce(delivery.isin(*SURGICAL_DELIVERIES), "operated")
-    others = F.size(F.array_except(F.transform("diagnoses.icd_code", body_system), F.array(mdc, F.lit(UNGROUPABLE))))
-    families = {name + side: groups for name, both in RESIDUAL_GROUPS.items() for side, groups in zip("MS", both)}
-    family = F.split(recode(F.concat(mdc, kind), families, UNGROUPABLE_GROUPS), " ")
+    residual = {name + side: groups for name, both in RESIDUAL_GROUPS.items() for side, groups in zip("MS", both)}
+    family = F.when(mdc != UNGROUPABLE, F.coalesce(delivery, F.concat(mdc, kind)))
+    groups = F.split(recode(family, residual | DELIVERY_FAMILIES, UNGROUPABLE_GROUPS), " ")
+    others = F.size(F.array_except("systems", F.array(mdc, F.lit(UNGROUPABLE))))
     tier = F.when(others >= MAJOR_COMPLICATION_SYSTEMS, 1).when(others >= COMPLICATION_SYSTEMS, 2).otherwise(3)
-    group = F.coalesce(delivery, F.element_at("family", F.col("tier")))
-    severity = F.when(group != F.element_at("family", 3), F.col("tier")).otherwise(0).cast("string")
+    group = F.element_at("groups", F.col("tier"))
+    severity = F.when(group != F.element_at("groups", 3), F.col("tier")).otherwise(0).cast("string")
     return (
-        rows.withColumn("mdc", F.coalesce(major_category(delivery), body_system(F.col("diag_p"))))
+        rows.join(systems, ABSTRACT_KEY, "left")
+        .withColumn("mdc", F.coalesce(major_category(delivery), body_system(F.col("diag_p"))))
+        .withColumn("conflict", conflict)
+        .withColumn("mdc", F.when(F.col("conflict").isNull(), mdc).otherwise(UNGROUPABLE))
         .withColumn("cat_code", F.when(mdc == UNGROUPABLE, "X").when(is_surgical, "S").otherwise("M"))
-        .withColumns({"family": F.when(delivery.isNull(), family), "tier": tier})
+        .withColumns({"groups": groups, "tier": tier})
         .withColumns({"msdrg": group, "sev_code": severity, "grouper": F.lit(GROUPER_VERSION)})
-        .drop("operated", "family", "tier")
+        .drop("operated", "systems", "groups", "tier")
     )

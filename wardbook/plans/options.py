@@ -84,8 +84,8 @@ class AbstractOptions:
         cohort: Keep only the encounters of these patients.
         first_coverage_only: One row per encounter, instead of one per billed coverage.
         stable_patient_numbers: Give each SSN one patient number, instead of the running count of SSNs.
-        complete: Also fill the fields that a plain abstract leaves empty, group every discharge and
-            translate every procedure code to seven characters.
+        translate_procedures: Report every procedure under a seven-character code.
+        complete: Do that, group every discharge, and fill the fields that a plain abstract leaves empty.
         country: The country code of every patient address.
         plan_codes: Plan numbers by insurer name.
     """
@@ -95,6 +95,7 @@ class AbstractOptions:
     cohort: Cohort | None = None
     first_coverage_only: bool = False
     stable_patient_numbers: bool = False
+    translate_procedures: bool = False
     complete: bool = False
     country: str = "US"
     plan_codes: Mapping[str, str] = field(default_factory=PLAN_CODES.copy)

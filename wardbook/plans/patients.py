@@ -93,6 +93,7 @@ def cohort_members(tables: Extracts, cohort: Cohort) -> DataFrame:
         if wanted is not None:
             members = members.where(F.col(column) == wanted)
     members = members.withColumn("age", age_in_years(valid_date("birth_date"), F.lit(cohort.as_of)))
+    members = members.where(F.col("age").isNotNull())
     if cohort.ages is not None:
         members = members.where(F.col("age").between(cohort.ages.first, cohort.ages.last))
     mothers = tables.procedure_lines.where(is_delivery(F.col("code"))).select(PATIENT).distinct()
@@ -129,7 +130,7 @@ def patient_cohort(
     """A study population by gender, age on ``as_of`` and place, with its mothers marked.
 
     ``ages`` is ``first-last`` and ``place`` is ``state`` or ``city,state``; None lifts a criterion.
-    A mother is a patient with a delivery on any procedure line.
+    A patient without a valid date of birth is in no cohort. A mother has a delivery on any procedure line.
     """
     members = cohort_members(open_extracts(spark, source), Cohort.parse(gender, ages, place, as_of=as_of))
     return members.select(PATIENT, "age", "city", "is_mother")

@@ -15,8 +15,9 @@ from wardbook.layouts import DISCHARGE, SUBMISSION, VERBOSE_SUBMISSION, Layout
 from wardbook.plans.abstracts import discharge_rows, submission_rows
 from wardbook.plans.diagnoses import ABSTRACT_KEY
 from wardbook.plans.options import EMERGENCY, INPATIENT, STUDIES, AbstractOptions, Span, require_one_of
+from wardbook.plans.releases import read_discharge_file
 from wardbook.sources.delimited import write_csv, write_csv_by_year
-from wardbook.sources.extracts import Extracts, Source, open_extracts
+from wardbook.sources.extracts import Source
 from wardbook.sources.fixed_width import fixed_width_record, write_lines
 from wardbook.sources.scratch import materialize, output_folder
 
@@ -87,7 +88,7 @@ def publish_abstract(
     if yearly and (options.years is None or layout != DISCHARGE_CSV):
         raise ValueError("a yearly split needs a range of years and the discharge layout")
 
-    fields, rows = _build(open_extracts(spark, source), layout, options, verbose)
+    fields, rows = _build(spark, source, layout, options, verbose)
     path = f"{output_folder(spark, output)}/{layout}"
     publication = Publication(path, fields, rows, rows.count(), fixed_width=layout == SUBMISSION_FIXED_WIDTH)
     _write(publication, descriptive=verbose or layout != DISCHARGE_CSV, years=options.years if yearly else None)
@@ -98,7 +99,7 @@ def publish_abstract(
 
 def discharge_abstract(spark: SparkSession, source: Source, options: AbstractOptions | None = None) -> DataFrame:
     """The discharge file as a typed table, unwritten: encounter, coverage and the 213 fields."""
-    return DISCHARGE.project(discharge_rows(open_extracts(spark, source), options or AbstractOptions()), ABSTRACT_KEY)
+    return DISCHARGE.project(discharge_rows(spark, source, options or AbstractOptions()), ABSTRACT_KEY)
 
 
 def discharge_abstract_csv(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -106,6 +107,22 @@ def discharge_abstract_csv(spark: SparkSession, source: Source, output: str | No
     return publish_abstract(spark, source, output).records()
 
 
+def discharge_abstract_verbose(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Publish the discharge file under its full field titles, and return it as read back, typed."""
+    return read_discharge_file(spark, publish_abstract(spark, source, output, verbose=True).path, verbose=True)
+
+
+def discharge_abstract_first_coverage(
+    spark: SparkSession, source: Source, output: str | None = None, encounter_class: str = INPATIENT
+) -> DataFrame:
+    """Publish the discharge file with one row per encounter, and return its records.
+
+    A stay billed under several coverages keeps the smallest of them, and is numbered only once.
+    """
+    options = AbstractOptions(encounter_class, first_coverage_only=True)
+    return publish_abstract(spark, source, output, options=options).records()
+
+
 def discharge_abstract_yearly(
     spark: SparkSession, source: Source, output: str | None = None, years: str = "2019-2024"
 ) -> DataFrame:
@@ -149,12 +166,14 @@ def inpatient_submission_fixed_width(
     return publish_abstract(spark, source, output, SUBMISSION_FIXED_WIDTH, AbstractOptions(encounter_class)).records()
 
 
-def _build(tables: Extracts, layout: str, options: AbstractOptions, verbose: bool) -> tuple[Layout, DataFrame]:
+def _build(
+    spark: SparkSession, source: Source, layout: str, options: AbstractOptions, verbose: bool
+) -> tuple[Layout, DataFrame]:
     # The joins run once, into stored rows that every output reads. Numbering stores those of the discharge file.
     if layout == DISCHARGE_CSV:
-        return DISCHARGE, discharge_rows(tables, options)
+        return DISCHARGE, discharge_rows(spark, source, options)
     with_lists = verbose and layout == SUBMISSION_CSV
-    fields, rows = VERBOSE_SUBMISSION if with_lists else SUBMISSION, submission_rows(tables, options, with_lists)
+    fields, rows = VERBOSE_SUBMISSION if with_lists else SUBMISSION, submission_rows(spark, source, options, with_lists)
     needed = {*ABSTRACT_KEY, *(field.source_column for field in fields)}
     return fields, materialize(rows.select([name for name in rows.columns if name in needed]))
 

@@ -1,4 +1,4 @@
--- The numbered rows of three releases: all inpatients, those of 2019 to 2024, and the contraception study.
+-- The numbered rows of four releases: all inpatients, those once each, those of 2019 to 2024, and the study.
 -- uses: visits, people, coverage_rows, patient_cohort
 WITH all_rows AS (
     SELECT v.*, coverage_id, bare_ssn
@@ -6,6 +6,9 @@ WITH all_rows AS (
 ), released AS (
     SELECT 'inpatient' AS release, * FROM all_rows WHERE encounter_class = 'inpatient'
     UNION ALL
+    SELECT 'first_coverage', * FROM all_rows WHERE encounter_class = 'inpatient'
+    QUALIFY row_number() OVER (PARTITION BY encounter_id ORDER BY coverage_id) = 1
+    UNION ALL
     SELECT 'yearly', * FROM all_rows WHERE encounter_class = 'inpatient' AND year(stop) BETWEEN 2019 AND 2024
     UNION ALL
     SELECT 'study', * FROM all_rows

@@ -1,76 +1,152 @@
 """Procedure codes of exactly seven characters, so that the submission cuts none short.
 
 Source codes have up to fifteen digits, and cutting them can make different procedures look alike.
-Codes with a known ICD-10-PCS equivalent are translated. The extracts bring no crosswalk for the
-rest, so until one is supplied each gets a provisional code in a section that ICD-10-PCS doesn't use.
+Each gets an ICD-10-PCS code on the first ``basis`` that applies:
+
+- ``drawn``: a contraceptive, whose reporting code is drawn per line.
+- ``crosswalk``: a delivery procedure, or a code in the optional table ``procedure_map``.
+- ``description``: the usual description names the operation. That gives the section, body system and
+  root operation. The last four characters, which need the chart, only keep source codes apart.
+- ``provisional``: nothing is known. The code is in a section that the system doesn't use, so that
+  the specification check refuses it until it is mapped.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.codes import BIRTH, CESAREAN, CONTRACEPTIVE_RECODES, EPISIOTOMY, recode
 from wardbook.functions.draws import ticket
-from wardbook.operators.joins import lookup
+from wardbook.functions.literals import text_array
+from wardbook.functions.parsing import matches
+from wardbook.operators.joins import latest_per_key, lookup
 from wardbook.plans.encounters import ENCOUNTER
 from wardbook.plans.procedures import reported_code
 from wardbook.sources.delimited import write_csv
-from wardbook.sources.extracts import Source, open_extracts
+from wardbook.sources.extracts import Extracts, Source, open_extracts
 from wardbook.sources.scratch import materialize, output_folder
 
-# ICD-10-PCS codes of the delivery procedures, and the characters of that system.
+log = logging.getLogger(__name__)
+
+# The characters and the sections of ICD-10-PCS, and its codes of the delivery procedures.
+ALPHABET, SECTIONS = "0123456789ABCDEFGHJKLMNPQRSTUVWXYZ", "0123456789BCDFGHX"
+CODE_FORM = f"[{SECTIONS}][{ALPHABET}]{{6}}"
 DELIVERY_PROCEDURES = {BIRTH: "10E0XZZ", EPISIOTOMY: "0W8NXZZ", CESAREAN: "10D00Z1"}
-ALPHABET = "0123456789ABCDEFGHJKLMNPQRSTUVWXYZ"
 PROVISIONAL_SECTION = "Z"
 
-_HASHED_CHARACTERS = 5
-
-
-def procedure_crosswalk(procedure_lines: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """Each ``source_code`` in use, with its ``translation``, the ``basis`` for that and its number of ``lines``.
-
-    ``known`` is a crosswalk of ``(source_code, translation)`` with one row per source code. A
-    provisional code is five characters hashed from the source code, so it stays the same as other
-    codes come and go, and one more that separates the rare codes with the same hash.
-    Contraceptives have no single translation; theirs is drawn per line.
+# Section, body system and root operation, by the words that name them. A dot stands for the organ's system.
+OPERATIONS = {
+    "amputation": "0Y6",
+    "biopsy|excision": "0.B",
+    "bypass": "0.1",
+    "drainage|aspiration": "0.9",
+    "fusion": "0SG",
+    r"inspection|\w+scopy": "0.J",
+    "repair|suture": "0.Q",
+    "replacement": "0.R",
+    r"resection|\w+ectomy": "0.T",
+    "transplant": "0.Y",
+    "transfusion": "302",
+    "injection|infusion|vaccination": "3E0",
+    "measurement|monitoring": "4A0",
+    "dialysis|ventilation": "5A1",
+    "x-ray|radiography": "BW0",
+    "mri|magnetic resonance": "BW3",
+    "ultrasound|sonography": "BW4",
+    "scan|tomography": "BW2",
+    "review|examination|assessment|screening": "8E0",
+}
+
+# The body systems of the medical and surgical section, by organ. Any other counts as a general region.
+BODY_SYSTEMS = {
+    "brain": "0",
+    "heart|coronary|cardiac": "2",
+    "eye": "8",
+    r"lung|bronch\w+": "B",
+    r"stomach|colon\w*|intestine|append\w+": "D",
+    "liver|gallbladder|pancreas": "F",
+    "skin|breast": "H",
+    "shoulder|elbow|wrist": "R",
+    "hip|knee|ankle": "S",
+    "kidney|bladder": "T",
+    r"uterus|ovary|hyster\w+": "U",
+    r"prostat\w+": "V",
+}
+GENERAL_REGIONS = "W"
+
+
+def procedure_crosswalk(tables: Extracts) -> DataFrame:
+    """Each ``source_code`` in use, with its ``translation``, ``basis``, number of ``lines`` and ``description``.
+
+    Characters that aren't known are hashed from the source code, so they stay the same as other codes
+    come and go, and the last one separates the rare codes that agree up to there. Contraceptives have
+    no single translation. Entries of ``procedure_map`` that aren't well-formed codes are passed over.
     """
-    used = procedure_lines.groupBy(F.col("code").alias("source_code")).agg(F.count("*").alias("lines")).dropna()
+    used = _codes_in_use(tables.procedure_lines)
     listed = recode("source_code", DELIVERY_PROCEDURES)
-    if known is not None:
-        used, listed = used.join(known, "source_code", "left"), F.coalesce("translation", listed)
-    bucket = ticket(["source_code"], "provisional") % len(ALPHABET) ** _HASHED_CHARACTERS
-    twin = F.row_number().over(Window.partitionBy(bucket).orderBy("source_code")) - 1
-    provisional = F.concat(F.lit(PROVISIONAL_SECTION), _digits(bucket, _HASHED_CHARACTERS), _digits(twin, 1))
+    if (supplied := tables.optional("procedure_map")) is not None:
+        current = latest_per_key(supplied, ["source_code"], "line_no").where(matches("pcs_code", CODE_FORM))
+        used, listed = used.join(current, "source_code", "left"), F.coalesce("pcs_code", listed)
+
+    system = F.coalesce(_first_named(BODY_SYSTEMS), F.lit(GENERAL_REGIONS))
+    operation, serial = F.replace(_first_named(OPERATIONS), F.lit("."), system), ticket(["source_code"], "provisional")
+    unknown = F.concat(F.lit(PROVISIONAL_SECTION), _digits(serial, 5))
+    stems = used.withColumns({"listed": listed, "operation": operation}).withColumn(
+        "stem", F.coalesce(F.substring("listed", 1, 6), F.concat("operation", _digits(serial, 3)), unknown)
+    )
+    twins = Window.partitionBy("stem")
+    free = F.array_except(text_array(ALPHABET[:-1]), F.collect_set(F.substring("listed", 7, 1)).over(twins))
+    place = F.count_if(F.col("listed").isNull()).over(twins.orderBy("source_code")).cast("int") - 1
+    ending = F.coalesce(F.get(free, place), F.raise_error("too many unmapped procedure codes; supply a procedure_map"))
     is_drawn = F.col("source_code").isin(*CONTRACEPTIVE_RECODES)
-    return used.select(
-        "source_code",
-        F.when(~is_drawn, F.coalesce(listed, provisional)).alias("translation"),
-        F.when(is_drawn, "drawn").when(listed.isNotNull(), "crosswalk").otherwise("provisional").alias("basis"),
-        "lines",
+    basis = (
+        F.when(is_drawn, "drawn")
+        .when(F.col("listed").isNotNull(), "crosswalk")
+        .when(F.col("operation").isNotNull(), "description")
+        .otherwise("provisional")
     )
+    translation = F.when(~is_drawn, F.coalesce("listed", F.concat("stem", ending)))
+    return stems.select("source_code", translation.alias("translation"), basis.alias("basis"), "lines", "description")
 
 
 def with_translated_codes(lines: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Replace the reported ``code`` of lines that have a ``source_code``, and add its ``basis``."""
-    translated = lookup(lines, crosswalk, "source_code", spread_by="line_no")
-    return translated.withColumn("code", F.coalesce("translation", "code")).drop("translation", "lines")
+    translated = lookup(lines, crosswalk.drop("lines", "description"), "source_code", spread_by="line_no")
+    return translated.withColumn("code", F.coalesce("translation", "code")).drop("translation")
 
 
-def procedure_code_translation(
-    spark: SparkSession, source: Source, output: str | None = None, known: DataFrame | None = None
-) -> DataFrame:
+def procedure_code_translation(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Every procedure line with its seven-character code. Only a line without a code has none.
 
-    The crosswalk is written to ``output/procedure_crosswalk``, as a work list for coders.
+    The crosswalk is written to ``output/procedure_crosswalk``, as a work list for coders, and the share
+    of lines on each basis is logged.
     """
-    procedure_lines = open_extracts(spark, source).procedure_lines
-    crosswalk = materialize(procedure_crosswalk(procedure_lines, known))
+    tables = open_extracts(spark, source)
+    crosswalk = materialize(procedure_crosswalk(tables))
     write_csv(crosswalk, f"{output_folder(spark, output)}/procedure_crosswalk")
-    lines = procedure_lines.withColumns({"source_code": F.col("code"), "code": reported_code()})
+    counts = {"provisional": 0} | dict(crosswalk.groupBy("basis").agg(F.sum("lines")).collect())
+    for basis, count in sorted(counts.items()):
+        log.info("%s: %.1f%% of coded procedure lines", basis, 100 * count / max(sum(counts.values()), 1))
+    lines = tables.procedure_lines.withColumns({"source_code": F.col("code"), "code": reported_code()})
     return with_translated_codes(lines, crosswalk).select("line_no", ENCOUNTER, "source_code", "code", "basis")
 
 
+def _codes_in_use(procedure_lines: DataFrame) -> DataFrame:
+    """Each code with its most frequent description, ties going to the smallest."""
+    wording = F.col("description")
+    wordings = procedure_lines.dropna(subset="code").groupBy(F.col("code").alias("source_code"), wording).count()
+    usual = F.min_by(wording, F.when(wording.isNotNull(), F.struct(-F.col("count"), wording)))
+    return wordings.groupBy("source_code").agg(F.sum("count").alias("lines"), usual.alias("description"))
+
+
+def _first_named(values: Mapping[str, str]) -> Column:
+    return F.coalesce(*(F.when(F.col("description").rlike(rf"(?i)\b({words})\b"), values[words]) for words in values))
+
+
 def _digits(number: Column, length: int) -> Column:
     places = (F.floor(number / len(ALPHABET) ** power) % len(ALPHABET) for power in reversed(range(length)))
     return F.concat(*(F.substring(F.lit(ALPHABET), place.cast("int") + 1, 1) for place in places))

@@ -97,7 +97,7 @@ def workbook_fill_rates(spark: SparkSession, source: Source, output: str | None
     output = output_folder(spark, output)
     write_csv(data_dictionary(spark, DISCHARGE).coalesce(1), f"{output}/workbook/data_dictionary")
     # Record and patient numbers are never empty, so the file isn't sorted just to count them.
-    rows = discharge_rows(open_extracts(spark, source), AbstractOptions(), numbered=False)
+    rows = discharge_rows(spark, source, AbstractOptions(), numbered=False)
     rows = rows.withColumns(dict.fromkeys(("counter", "data_id", "pat_id"), F.lit(0)))
     return _write_sheet(fill_rates(rows, DISCHARGE).orderBy("field_position"), output, "fill_rates")
 

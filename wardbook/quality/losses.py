@@ -53,7 +53,7 @@ def slot_overflow(entries: DataFrame, keys: list[str], slots: int = SLOTS) -> Da
 
 def fixed_width_truncation_audit(spark: SparkSession, source: Source) -> DataFrame:
     """How much text the fixed-width submission cuts off, for each of its 154 fields."""
-    rows = submission_rows(open_extracts(spark, source), AbstractOptions())
+    rows = submission_rows(spark, source, AbstractOptions())
     return truncation_by_field(rows, SUBMISSION)
 
 

@@ -10,16 +10,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions import codes
+from wardbook.functions.dates import age_in_years
 from wardbook.functions.literals import text_array
 from wardbook.functions.parsing import date_from_mdy, date_from_ymd, matches
 from wardbook.layouts import DIAGNOSIS_FIELDS, SUBMISSION
 from wardbook.operators.sizing import small_frame
-from wardbook.plans.abstracts import submission_rows
+from wardbook.plans.grouping import body_system, conflicts_with_age, conflicts_with_sex
 from wardbook.plans.options import AbstractOptions
-from wardbook.plans.translation import ALPHABET
+from wardbook.plans.publishing import SUBMISSION_FIXED_WIDTH, publish_abstract
+from wardbook.plans.translation import CODE_FORM
 from wardbook.quality.edits import failed_rules
-from wardbook.sources.extracts import Source, open_extracts, write_table
-from wardbook.sources.fixed_width import fixed_width_record, split_records
+from wardbook.sources.extracts import Source, write_table
+from wardbook.sources.fixed_width import split_records
 from wardbook.sources.scratch import output_folder
 
 # An ICD-10-CM code is reported without its dot.
@@ -41,6 +43,7 @@ FIELD_FORMS = {
     "ssn": r"\d{9}",
     "disp": "|".join(codes.DISPOSITIONS),
     "charge": r"\d{1,7}",
+    "abstrec": "[0-9A-Za-z-]*",
     "dnr": "[YN]",
     "pay_cat_plain": "0[1-9]",
     "pay_type": "[0-3]",
@@ -62,7 +65,7 @@ RECORD_RULES = {
     "discharge_date_form": "discharged IS NULL",
     "other_diagnosis_form": rf"exists(slice(diagnoses, 2, 24), code -> code NOT RLIKE r'\A{DIAGNOSIS_FORM}\z')",
     "present_on_admission_form": "exists(flags, flag -> flag NOT IN ('Y', 'N', 'U', 'W'))",
-    "procedure_code_form": rf"exists(procedures, code -> code NOT RLIKE r'\A[{ALPHABET}]{{7}}\z')",
+    "procedure_code_form": rf"exists(procedures, code -> code NOT RLIKE r'\A{CODE_FORM}\z')",
     "procedure_date_form": "size(array_compact(procedure_days)) < size(array_compact(procedure_dates))",
     "admitted_before_birth": "admitted < born",
     "discharged_before_admission": "discharged < admitted",
@@ -79,6 +82,18 @@ RECORD_RULES = {
     "flag_without_diagnosis": (
         "exists(arrays_zip(diagnoses, flags), it -> isnull(it.diagnoses) AND isnotnull(it.flags))"
     ),
+    "diagnosis_without_flag": (
+        "exists(arrays_zip(diagnoses, flags), it -> isnotnull(it.diagnoses) AND isnull(it.flags))"
+    ),
+    "diagnosis_impossible_for_sex": "has_sex_conflict",
+    "diagnosis_impossible_at_age": "has_age_conflict",
+    "procedure_impossible_for_sex": (
+        "exists(procedures, code -> sex = 'M' AND code RLIKE '^(1|0U)' OR sex = 'F' AND code RLIKE '^0V')"
+    ),
+    "procedure_days_disagree_with_dates": (
+        "exists(arrays_zip(procedure_days, offsets), "
+        "it -> coalesce(it.offsets, '') != string(datediff(it.procedure_days, admitted)))"
+    ),
     "procedure_without_date": (
         "exists(arrays_zip(procedures, procedure_dates), it -> isnull(it.procedures) != isnull(it.procedure_dates))"
     ),
@@ -106,6 +121,14 @@ def with_failed_rules(lines: DataFrame) -> DataFrame:
             "procedures": slots("code"),
             "procedure_dates": slots("proc_date"),
             "procedure_days": F.transform(slots("proc_date"), date_from_ymd),
+            "offsets": slots("proc_days"),
+            "systems": F.transform(F.array_compact(diagnoses), body_system),
+        }
+    )
+    records = records.withColumn("age", age_in_years("born", "admitted")).withColumns(
+        {
+            "has_sex_conflict": F.exists("systems", lambda system: conflicts_with_sex(system, F.col("sex"))),
+            "has_age_conflict": F.exists("systems", lambda system: conflicts_with_age(system, F.col("age"))),
         }
     )
     rules = {f"{name}_form": ~matches(F.coalesce(name, F.lit("")), form) for name, form in FIELD_FORMS.items()}
@@ -142,7 +165,10 @@ def check_submission(lines: DataFrame, output: str | None = None) -> DataFrame:
 def state_specification_check(
     spark: SparkSession, source: Source, output: str | None = None, options: AbstractOptions | None = None
 ) -> DataFrame:
-    """Render the submission of the extracts and check it before it is sent; see ``check_submission``."""
-    rows = submission_rows(open_extracts(spark, source), options or AbstractOptions())
-    lines = rows.select("encounter_id", "coverage_id", fixed_width_record(rows, SUBMISSION).alias("value"))
-    return check_submission(lines, output)
+    """Publish the fixed-width submission, and check the written files; see ``check_submission``.
+
+    It shows what a plain submission passes on unchanged. ``conforming_submission`` mends that.
+    """
+    output = output_folder(spark, output)
+    written = publish_abstract(spark, source, output, SUBMISSION_FIXED_WIDTH, options)
+    return check_submission(spark.read.text(written.path), output)

@@ -8,11 +8,9 @@ from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.session import run_concurrently
 from wardbook.sources import files
 from wardbook.sources.delimited import read_csv
 from wardbook.sources.schemas import OPTIONAL_LOOKUPS, SCHEMAS
-from wardbook.sources.scratch import materialize
 from wardbook.sources.times import typed_schema
 
 TYPED_SUFFIX = ".typed.parquet"
@@ -72,19 +70,6 @@ def open_folders(spark: SparkSession, folders: Sequence[str], split_lines: bool
     return Extracts(load)
 
 
-def parsed_once(spark: SparkSession, tables: Extracts, columns: Mapping[str, Sequence[str]]) -> Extracts:
-    """Cut some tables down to the named columns, and store those that come from CSV.
-
-    A job may then read them as often as it likes without parsing any file again.
-    """
-
-    def narrowed(name: str) -> DataFrame:
-        table = tables.table(name).select(*columns[name])
-        return materialize(table) if files.reads_csv(table) else table
-
-    return tables.replacing(**dict(zip(columns, run_concurrently(spark, narrowed, columns))))
-
-
 def write_table(frame: DataFrame, path: str, *split_by: str) -> DataFrame:
     """Write a Parquet table in place of the job's earlier output, and return it as stored."""
     writer = frame.write.partitionBy(*split_by).option("partitionOverwriteMode", "static")
