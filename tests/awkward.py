@@ -152,6 +152,7 @@ class _Draws(random.Random):
             "payer_id": self.id("payer"),
             "encounter_class": kind,
             "total_claim_cost": self.amount(),
+            "payer_coverage": (AMOUNTS + BAD_AMOUNTS)[number % 11],
             "reason_code": self.choice(DIAGNOSES),
             "reason_description": self.wording(),
         }

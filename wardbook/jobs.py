@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
-from wardbook.analytics import clinical, estimates, hospitals, insurance, maternity, state_totals, utilization
+from wardbook.analytics import (
+    clinical,
+    estimates,
+    hospitals,
+    insurance,
+    maternity,
+    populations,
+    state_totals,
+    utilization,
+)
 from wardbook.models import charges, language, segments, stays
 from wardbook.plans import (
     abstracts,
     admissions,
+    conforming,
     diagnoses,
     encounters,
     facilities,
@@ -18,6 +28,7 @@ from wardbook.plans import (
     patients,
     payers,
     procedures,
+    public_use,
     publishing,
     translation,
     workbook,
@@ -30,11 +41,15 @@ JOBS = {
         ingest.ingest_extracts,
         publishing.discharge_abstract,
         publishing.discharge_abstract_csv,
+        publishing.discharge_abstract_verbose,
+        publishing.discharge_abstract_first_coverage,
         publishing.discharge_abstract_yearly,
         publishing.study_abstract_csv,
         publishing.inpatient_submission_csv,
         publishing.inpatient_submission_verbose,
         publishing.inpatient_submission_fixed_width,
+        conforming.conforming_submission,
+        public_use.public_use_release,
         workbook.workbook_fill_rates,
         workbook.workbook_demographics,
         workbook.workbook_deliveries,
@@ -88,6 +103,8 @@ JOBS = {
         insurance.payer_mix_trend,
         insurance.coverage_eligibility,
         insurance.continuous_enrollment,
+        populations.payer_member_months,
+        populations.diagnosis_incidence,
         clinical.admission_vitals,
         clinical.diagnosis_pairs,
         clinical.comorbidity_sets,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions import codes
@@ -14,17 +14,21 @@ from wardbook.plans.options import INPATIENT
 from wardbook.sources.extracts import Source, open_extracts
 
 
-def with_admission_draws(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def with_admission_draws(rows: DataFrame, key: Sequence[str], is_newborn: Column | None = None) -> DataFrame:
     """Add the type of care, and five fields drawn uniformly and reproducibly from each row's ``key``.
 
     Newborns have their own points of origin, and only emergency admissions come through an
-    emergency department.
+    emergency department. If ``is_newborn`` is given, it decides who is one, instead of a draw.
     """
     kind = F.col("admtype_ns")
     origin = uniform_choice(key, "origin", codes.POINTS_OF_ORIGIN)
     newborn_origin = uniform_choice(key, "origin", codes.NEWBORN_POINTS_OF_ORIGIN)
     emergency_route = uniform_choice(key, "route", codes.EMERGENCY_ROUTES)
-    return rows.withColumn("admtype_ns", uniform_choice(key, "admission", codes.ADMISSION_TYPES)).withColumns(
+    admission = uniform_choice(key, "admission", codes.ADMISSION_TYPES)
+    if is_newborn is not None:
+        others = [code for code in codes.ADMISSION_TYPES if code != codes.NEWBORN_ADMISSION]
+        admission = F.when(is_newborn, codes.NEWBORN_ADMISSION).otherwise(uniform_choice(key, "admission", others))
+    return rows.withColumn("admtype_ns", admission).withColumns(
         {
             "typcare": F.lit(codes.ACUTE_CARE),
             "srcpo_ns": F.when(kind == codes.NEWBORN_ADMISSION, newborn_origin).otherwise(origin),

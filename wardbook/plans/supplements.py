@@ -5,7 +5,7 @@ Nothing is drawn here. A field stays empty where the records hold no evidence fo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.codes import RACE_CODES, recode
@@ -37,11 +37,17 @@ PATIENT_SUPPLEMENTS = (*FURTHER_RACES, *RACE_FLAGS, "race_grp", "homeless")
 NO_HOME, HOMELESS_ZIP = r"(?i)\b(homeless|no fixed (abode|address)|transient|unhoused)\b", "ZZZZZ"
 
 
+def homeless_indicator(zip_code: Column) -> Column:
+    """Y or N by a patient's address, city, county and zip code; U if there is no address to tell from."""
+    has_no_home = F.concat_ws(" ", "address", "city", "county").rlike(NO_HOME) | (zip_code == HOMELESS_ZIP)
+    return F.when(has_no_home, "Y").when(F.col("address").isNull(), "U").otherwise("N")
+
+
 def patient_supplements(patients: DataFrame) -> DataFrame:
     """The ``PATIENT_SUPPLEMENTS`` of each patient.
 
     A person's races are all that any of their registrations names, in any letter case, alone or in
-    a list. ``homeless`` is Y, N, or U if there is no address to tell from.
+    a list.
     """
     people = patients.join(link_registrations(patients), PATIENT)
     named = people.select("person_id", F.explode(F.split(F.lower("race"), "[,;/]")).alias("name"))
@@ -55,13 +61,12 @@ def patient_supplements(patients: DataFrame) -> DataFrame:
         .when(F.size("races") > 1, MULTIRACIAL_GROUP)
         .otherwise(recode(F.get("races", 0), RACE_GROUPS, UNKNOWN_RACE_GROUP))
     )
-    has_no_home = F.concat_ws(" ", "address", "city", "county").rlike(NO_HOME) | (F.col("zip") == HOMELESS_ZIP)
     return people.select(
         PATIENT,
         *(F.get(further, at).alias(name) for at, name in enumerate(FURTHER_RACES)),
         *(F.array_contains(known, code).cast("int").cast("string").alias(name) for name, code in RACE_FLAGS.items()),
         group.alias("race_grp"),
-        F.when(has_no_home, "Y").when(F.col("address").isNull(), "U").otherwise("N").alias("homeless"),
+        homeless_indicator(F.col("zip")).alias("homeless"),
     )
 
 
