@@ -91,8 +91,8 @@ def plan_of(frame: DataFrame) -> str:
 def run_sql(statement: str, folder: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The column names with their Spark types, and the rows, of a statement over the tables in ``folder``."""
     with duckdb.connect(config={"temp_directory": ""}) as database:
-        for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        for table in filter(Path.is_file, Path(folder).glob("*.parquet")):
+            database.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         result = database.sql(statement)
         types = [_SQL_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, types)), result.fetchall()
