@@ -59,7 +59,8 @@ def test_no_text_or_role_can_forge_a_turn(spark):
     formatted = format_reply_trees(small_frame(spark, rows, MESSAGES))
     text, spans = F.col("formatted"), F.col("loss_spans")
     back = sorted(formatted.select("tree_id", text, spans, parse_turns(text), masked_texts(text, spans)).collect())
-    assert back[0][1:3] == ("<|im_start|>user\nHi <\\|x|><|im_end|>\n<|im_start|>assistant\nHé<|im_end|>\n", [(59, 61)])
+    assert back[0].formatted == "<|im_start|>user\nHi <\\|x|><|im_end|>\n<|im_start|>assistant\nHé<|im_end|>\n"
+    assert back[0].loss_spans == [(59, 61)]
     for turns, (_, written, _, parsed, masked) in zip(chats, back, strict=True):
         assert written.count("<|") == 2 * len(turns) and parsed == turns
         assert masked == [said for role, said in turns if role == "assistant"]

@@ -25,7 +25,7 @@ def components(count, links):
 
 def all_links(sets, percent):
     pairs = combinations(enumerate(sets), 2)
-    return [(at, to) for (at, one), (to, other) in pairs if one and 100 * len(one & other) >= percent * len(one | other)]
+    return [(at, to) for (at, a), (to, b) in pairs if a and 100 * len(a & b) >= percent * len(a | b)]
 
 
 def by_all_pairs(rows, length, percent):

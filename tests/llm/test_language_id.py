@@ -45,7 +45,8 @@ def test_whole_texts_decide_and_narrow_margins_are_rejected(spark, labelled):
 
 def test_a_tie_goes_to_the_first_name_and_is_rejected(spark):
     twins = dict.fromkeys("ba", prose(1, 200).encode())
-    assert bag(with_language(corpus(spark, [(1, prose(1, 50))]), twins), "best_language", "language") == {("a", "und"): 1}
+    found = with_language(corpus(spark, [(1, prose(1, 50))]), twins)
+    assert bag(found, "best_language", "language") == {("a", "und"): 1}
 
 
 def test_empty_tables_and_too_many_labels(spark):

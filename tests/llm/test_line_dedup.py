@@ -38,7 +38,8 @@ def test_matches_a_dictionary_of_lines_on_random_and_odd_rows(spark):
     rows += [(110 + at % 4, "f" * 40) for at in range(8)]
     rows += [*ODD_ROWS, rows[0], (None, "\n".join(pool)), (7, "\n".join(pool * 500))]
     cleaned = drop_repeated_lines(corpus(spark, rows, "finding", "text_hash", "n_lines", "a.b"))
-    assert bag(cleaned, *COLUMNS, "finding", "`a.b`") == Counter((*row, "finding", "a.b") for row in by_dictionary(rows))
+    expected = Counter((*row, "finding", "a.b") for row in by_dictionary(rows))
+    assert bag(cleaned, *COLUMNS, "finding", "`a.b`") == expected
     assert not runs_python(cleaned)
 
 

@@ -42,7 +42,8 @@ def found_in(spark, texts):
 
 def test_self_evident_kinds_match_plain_patterns_on_random_and_odd_rows(spark):
     draw = random.Random(3)
-    parts = [*"a@.-_+ (0😀\n", "b@c.de", "1.2.3.4", "256", "00255.", "4111 1111 1111 1111", "+1 555", "0123456", " order "]
+    parts = [*"a@.-_+ (0😀\n", "b@c.de", "1.2.3.4", "256", "00255.", "4111 1111 1111 1111"]
+    parts += ["+1 555", "0123456", " order "]
     rows = [(at, "".join(draw.choices(parts, k=draw.randint(1, 30)))) for at in range(1000, 2500)] + ODD_ROWS[:-1]
     found = with_personal_data(corpus(spark, rows, "personal_data", "start"), SELF_EVIDENT)
     spans = Counter((row.doc_id, tuple(find[:4] for find in row.personal_data)) for row in found.collect())

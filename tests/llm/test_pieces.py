@@ -1,5 +1,7 @@
 """Streaming Viterbi search against exhaustive search, and its ids against the SentencePiece library."""
 
+import random
+import struct
 from collections import Counter
 from functools import cache
 from itertools import cycle, islice
@@ -60,6 +62,28 @@ def test_ids_and_decoded_texts_equal_those_of_the_library(model, library, texts)
     assert model.decode(ids).to_pylist() == [text.replace("▁", " ") for text in texts]
 
 
+def unigram_model(scores):
+    """The protocol buffer of a made-up unigram model."""
+
+    def field(number, content):
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(text, score, kind):
+        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+
+    return b"".join([piece("<unk>", 0, 2), *(piece(text, score, 1) for text, score in scores.items())])
+
+
+def test_a_unigram_model_gives_the_ids_of_the_library():
+    draw, text = random.Random(7), prose(7, 300)
+    marked = "▁" + text.replace(" ", "▁")
+    pieces = {marked[at : at + size] for at in range(len(marked)) for size in (1, draw.randint(2, 6))}
+    content = unigram_model({piece: -draw.uniform(1, 9) for piece in sorted(pieces)})
+    texts = [text, prose(8, 40), "  ba   de?", ""]
+    expected = [SentencePieceProcessor(model_proto=content).encode(text) for text in texts]
+    assert PieceModel(content).encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_forgetting_segments_changes_no_ids(model, library, monkeypatch):
     monkeypatch.setattr(segments, "REMEMBERED_SEGMENTS", 20)
     for text in (prose(seed % 2, 100) for seed in range(4)):

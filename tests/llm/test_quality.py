@@ -46,9 +46,10 @@ def test_measures_match_counting_on_random_and_odd_rows(spark):
     draw = random.Random(2)
     parts = ["a ", "b ", "A\t", "é#\n", "\n", " \n", "<|> ", prose(1, 12) + "\n"]
     rows = [(at, "".join(draw.choices(parts, k=draw.randint(0, 50)))) for at in range(200)] + ODD_ROWS
-    measures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_covered_words", "longest_repeat"
+    measures = "n_words word_chars n_symbols n_dup_lines n_repeat_words n_covered_words longest_repeat".split()
     measured = with_quality(corpus(spark, rows, "result", "n_words", "kept"))
-    assert bag(measured, "doc_id", "result", *measures) == Counter((at, "result", *by_counting(text)) for at, text in rows)
+    expected = Counter((doc_id, "result", *by_counting(text)) for doc_id, text in rows)
+    assert bag(measured, "doc_id", "result", *measures) == expected
 
 
 def test_each_limit_is_inclusive(spark):
