@@ -106,7 +106,9 @@ class LineIndex:
             path=run.path,
         )
         try:
-            return self.spark.table(name)
+            # Spark 4.1 plans a union of bucketed scans bucket by bucket, but runs it so only if its inputs
+            # are rows and not column batches. This condition, which always holds, makes them rows.
+            return self.spark.table(name).where(F.col("n_documents") > 0)
         finally:
             self.spark.sql(f"DROP TABLE {name}")
 
