@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -26,6 +27,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the duration of a block, apply those of ``settings`` that the session doesn't set itself."""
+    added = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in added:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
+
+
 def run_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Run an independent Spark action per item side by side, so no job's last tasks idle the cluster."""
     items = list(items)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardbook.plans.options import require_one_of
+from wardbook.session import default_settings
 from wardbook.sources.delimited import READ_OPTIONS, with_declared_types
 from wardbook.sources.schemas import EXTRACTS, all_text
 from wardbook.sources.stored_table import StoredTable
@@ -65,7 +66,8 @@ def start(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
-    with _state_settings(stream.sparkSession):
+    # A query copies the session's settings when it starts, so they needn't outlast that moment.
+    with default_settings(stream.sparkSession, STATE_SETTINGS):
         return writer.option("checkpointLocation", f"{folder}/_checkpoint").start()
 
 
@@ -81,16 +83,3 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         yield batch.persist()
     finally:
         batch.unpersist()
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    # A query copies the session's settings when it starts, so they needn't outlast that moment.
-    added = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    try:
-        for name in added:
-            spark.conf.set(name, STATE_SETTINGS[name])
-        yield
-    finally:
-        for name in added:
-            spark.conf.unset(name)
