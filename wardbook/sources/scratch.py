@@ -1,11 +1,13 @@
 """Intermediate results, kept on shared storage so that they outlive any executor.
 
-The library never clears this space: a returned DataFrame may still read from it. Give the folder
-named in ``spark.checkpoint.dir`` an expiry rule instead.
+The library never clears the folder named in ``spark.checkpoint.dir``: a returned DataFrame may still
+read from it. Give it an expiry rule instead.
 """
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -15,14 +17,19 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named in ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset. It gets a temporary folder, which goes when Python exits.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wardbook-"))
+    own_folder = tempfile.mkdtemp(prefix="wardbook-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
