@@ -52,9 +52,11 @@ def with_findings(
 
     ``results`` gets a row's finding as a struct, null if it has none. The key includes the id, so
     copies of one text spread over all tasks, and the findings are hashed, so no text is sorted.
+    Texts aren't even shuffled unless the caller goes on to read them.
     """
-    name = unused_name(docs, "finding")
+    name, text_hash = unused_name(docs, "finding"), unused_name(docs, "text_hash")
     found = F.col(name)
     packed = findings.select(F.struct("*").alias(name)).hint("shuffle_hash")
-    same_row = F.col("doc_id").eqNullSafe(found["doc_id"]) & (F.xxhash64("text") == found["text_hash"])
-    return docs.join(packed, same_row, how).withColumns(dict(results(found))).drop(name)
+    same_row = F.col("doc_id").eqNullSafe(found["doc_id"]) & (F.col(text_hash) == found["text_hash"])
+    joined = docs.withColumn(text_hash, F.xxhash64("text")).join(packed, same_row, how)
+    return joined.withColumns(dict(results(found))).drop(name, text_hash)

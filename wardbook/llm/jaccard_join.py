@@ -24,6 +24,8 @@ from wardbook.llm.divide_skip import spanning_links
 from wardbook.llm.shingles import shingle_sets
 from wardbook.llm.workers import lists_of, offsets_of, text_function
 from wardbook.operators.components import connected_components
+from wardbook.operators.joins import KeyFilter
+from wardbook.session import default_settings
 from wardbook.sources.scratch import materialize
 
 BLOCK_SHINGLES = 200_000
@@ -31,6 +33,9 @@ BLOCK_SHINGLES = 200_000
 # Step 1 looks at this many times the share of shingles that a linked text may have to itself.
 _SCREENING_FACTOR = 1.5
 
+# Every step is stored, so its shuffle files needn't wait for the next garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def with_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, block_shingles: int = BLOCK_SHINGLES
@@ -44,7 +49,8 @@ def with_duplicate_groups(
     Rows under one id are grouped by their own texts, and repeated rows are copies. A row with a null
     id carries links but names no group. An empty corpus gives no rows.
     """
-    groups = _groups(docs, shingle_words, percent, block_shingles)
+    with default_settings(docs.sparkSession, _FREE_SHUFFLE_FILES):
+        groups = _groups(docs, shingle_words, percent, block_shingles)
     return with_findings(docs, groups, lambda found: {name: found[name] for name in ("n_shingles", "component_id")})
 
 
@@ -52,7 +58,8 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
     """Of each group of ``with_duplicate_groups``, one row with the smallest id, unchanged."""
-    groups = _groups(docs, shingle_words, percent, block_shingles)
+    with default_settings(docs.sparkSession, _FREE_SHUFFLE_FILES):
+        groups = _groups(docs, shingle_words, percent, block_shingles)
     copies = unused_name(docs, "copies")
     kept = with_findings(docs, groups.where("is_first"), lambda found: {copies: found["n_rows"]}, "inner")
     if groups.where(F.col("n_rows") > 1).isEmpty():
@@ -116,7 +123,8 @@ def _node_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFra
         return _as_lists(shingle_sets(texts, shingle_words))
 
     firsts = nodes.select("first.*", "node")
-    texts = with_findings(docs.select("doc_id", "text"), firsts, lambda found: {"node": found["node"]}, "inner")
+    likely = KeyFilter(firsts, "doc_id")(docs.select("doc_id", "text"))
+    texts = with_findings(likely, firsts, lambda found: {"node": found["node"]}, "inner")
     shingles = text_function(docs.sparkSession, whole_sets, "array<long>")
     return materialize(texts.dropDuplicates(["node"]).select("node", shingles("text").alias("shingles")))
 
