@@ -6,10 +6,6 @@ to audit and compare.
 
 from __future__ import annotations
 
-import zlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,18 +93,13 @@ def token_store_report(
     spark: SparkSession, folder: str, output: str | None = None, tokenizers: str | None = None
 ) -> DataFrame:
     """Write all documents to a token store, and read back each one's place, length and checksum."""
-
-    def checksums(ids: pa.Array) -> pa.Array:
-        flat = ids.values.to_numpy().astype("<u4")
-        return pa.array([zlib.crc32(flat[start:stop]) for start, stop in pairwise(ids.offsets.to_pylist())], pa.int64())
-
     store, tokenizer = output_folder(spark, output), tokenizer_file(WORD_TOKENIZER, tokenizers)
     write_token_store(read_table(spark, folder, "documents"), store, tokenizer, end_id=1, by_word=True)
-    return read_token_store(spark, store).select(
+    return read_token_store(spark, store, as_bytes=True).select(
         "doc_id",
         "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(checksums, "long")("ids").alias("ids_crc32"),
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from wardbook.llm.workers import lists_of, offsets_of
+from wardbook.llm.workers import offsets_of
 
-# About 150 MB in each Python worker.
+# About 35 MB in each Python worker.
 REMEMBERED_SEGMENTS = 1_000_000
 _LONGEST_REMEMBERED = 40
 _SEGMENTS_PER_CALL = 1024
+_IDS = pa.list_(pa.int32())
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -32,15 +33,13 @@ class SegmentEncoder:
 
     def __init__(self, cuts: np.ndarray, encode: Callable[[list[str]], Iterable[Iterable[int]]]):
         self._cuts, self._encode = cuts.ravel(), encode
-        self._known: dict[bytes, bytes] = {}
+        self._known, self._known_ids = pa.array([], pa.binary()), pa.array([], _IDS)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and each text's offsets into them."""
         segments, first_segments = self._segments(texts)
         numbered = segments.dictionary_encode()
-        packed = self._packed_ids(numbered.dictionary.to_numpy(zero_copy_only=False).tolist())
-        offsets = offsets_of(np.fromiter(map(len, packed), np.int64) // 4)
-        ids = lists_of(np.frombuffer(b"".join(packed), np.int32), offsets).take(numbered.indices)
+        ids = self._ids_of(numbered.dictionary).take(numbered.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[first_segments].astype(np.int64)
 
     def _segments(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -54,17 +53,26 @@ class SegmentEncoder:
         buffers = [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(content)]
         return pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers), np.searchsorted(edges, offsets)
 
-    def _packed_ids(self, segments: list[bytes]) -> list[bytes]:
-        if len(self._known) > REMEMBERED_SEGMENTS:
-            # The later a segment was first seen, the rarer it tends to be.
-            for _ in range(len(self._known) - REMEMBERED_SEGMENTS * 9 // 10):
-                self._known.popitem()
-        packed = list(map(self._known.get, segments))
-        unknown = [at for at, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(unknown), _SEGMENTS_PER_CALL):
-            places = unknown[first : first + _SEGMENTS_PER_CALL]
-            for at, ids in zip(places, self._encode([segments[at].decode(errors="replace") for at in places])):
-                packed[at] = array("i", ids).tobytes()
-                if len(segments[at]) <= _LONGEST_REMEMBERED:
-                    self._known[segments[at]] = packed[at]
-        return packed
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        # The remembered segments probe the batch's, since a hash table of those is the smaller to build.
+        found, places = pc.index_in(self._known, distinct), np.full(len(distinct), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        new = distinct.filter(pa.array(places < 0))
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        calls = (new[at : at + _SEGMENTS_PER_CALL] for at in range(0, len(new), _SEGMENTS_PER_CALL))
+        known = pa.concat_arrays([self._known, new])
+        ids = pa.concat_arrays([self._known_ids, *map(self._encode_new, calls)])
+        self._remember(known, ids)
+        return ids.take(places)
+
+    def _encode_new(self, segments: pa.Array) -> pa.ListArray:
+        texts = [segment.decode(errors="replace") for segment in segments.to_pylist()]
+        return pa.array([list(ids) for ids in self._encode(texts)], _IDS)
+
+    def _remember(self, segments: pa.Array, ids: pa.ListArray) -> None:
+        # The later a segment was first seen, the rarer it tends to be. The last tenth is room for change.
+        count = len(segments) if len(segments) <= REMEMBERED_SEGMENTS else REMEMBERED_SEGMENTS * 9 // 10
+        self._known, self._known_ids = segments[:count], ids[:count]
+        is_short = pc.less_equal(pc.binary_length(self._known), _LONGEST_REMEMBERED)
+        if is_short.false_count:
+            self._known, self._known_ids = self._known.filter(is_short), self._known_ids.filter(is_short)

@@ -80,18 +80,21 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/manifest")
 
 
-def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Each stored document's ``doc_id``, the ``start`` of its tokens in the whole sequence, and its ``ids``."""
+def read_token_store(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
+    """Each stored document's ``doc_id``, the ``start`` of its tokens in the whole sequence, and its ``ids``.
+
+    With ``as_bytes`` those aren't an array but unsigned little-endian 32-bit integers, as data loaders take them.
+    """
     prepare_workers(spark)
     folder = qualified(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with _open(folder, entry["file"]) as source:
-                yield from _documents(TokenFile(source), entry["start"])
+                yield from _documents(TokenFile(source), entry["start"], as_bytes)
 
     files = read_manifest(spark, folder).select("file", "start").repartition(shuffle_partitions(spark), "start")
-    return files.mapInArrow(read, "doc_id long, start long, ids array<int>")
+    return files.mapInArrow(read, f"doc_id long, start long, ids {'binary' if as_bytes else 'array<int>'}")
 
 
 def read_tokens(spark: SparkSession, folder: str, start: int, stop: int) -> np.ndarray:
@@ -169,10 +172,14 @@ def _open(folder: str, name: str) -> pa.NativeFile:
     return file_system.open_input_file(f"{root}/{name}")
 
 
-def _documents(file: TokenFile, start: int) -> Iterator[pa.RecordBatch]:
+def _documents(file: TokenFile, start: int, as_bytes: bool) -> Iterator[pa.RecordBatch]:
     doc_ids, offsets = file.doc_ids(), file.offsets()
     cuts = np.flatnonzero(np.diff(offsets[:-1] // _TOKENS_PER_READ)) + 1
     for first, last in pairwise([0, *cuts.tolist(), file.n_documents]):
         edges = offsets[first : last + 1]
-        ids = lists_of(file.tokens(int(edges[0]), int(edges[-1])).view(np.int32), edges - edges[0])
+        tokens, places = file.tokens(int(edges[0]), int(edges[-1])), edges - edges[0]
+        if as_bytes:
+            ids = pa.array([tokens[begin:end].tobytes() for begin, end in pairwise(places)], pa.binary())
+        else:
+            ids = lists_of(tokens.view(np.int32), places)
         yield pa.record_batch({"doc_id": doc_ids[first:last], "start": start + edges[:-1], "ids": ids})
