@@ -34,10 +34,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
     )
     hubs = find_hot_keys(links, ["node"])
 
-    def step(scores: DataFrame, jump: float) -> DataFrame:
+    def step(scores: DataFrame) -> DataFrame:
         flows = salted_join(links, scores, ["node"], "inner", "target", hubs) if hubs else links.join(scores, "node")
         inflow = F.sum(F.col("score") * F.col("share"))
-        return flows.groupBy(F.col("target").alias("node")).agg((damping * inflow + jump).alias("score"))
+        return flows.groupBy(F.col("target").alias("node")).agg((damping * inflow + 1).alias("score"))
 
     current = nodes.withColumns({"score": F.lit(1.0), "previous": F.lit(0.0)})
     while True:
@@ -46,7 +46,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
         scores = stored.withColumn("score", F.col("score") / (sums["whole"] or 1))
         if (scores.agg(F.sum(F.abs(F.col("score") - F.col("previous")))).first()[0] or 0) < tolerance:
             return scores.select("node", "score")
-        stepped = scores
+        # In units of what one node gains from jumps, every step is the same code, which is compiled once.
+        jump = (1 - damping * sums["moving"] / sums["whole"]) / sums["nodes"]
+        stepped = scores.withColumn("score", F.col("score") / jump)
         for _ in range(STEPS_PER_TABLE):
-            stepped = step(stepped, jump=(1 - damping * sums["moving"] / sums["whole"]) / sums["nodes"])
+            stepped = step(stepped)
         current = stepped.join(scores.selectExpr("node", "leads_on", "score AS previous"), "node")
