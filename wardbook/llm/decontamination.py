@@ -41,13 +41,10 @@ def with_contamination(
     """
 
     def results(found: Column) -> dict[str, Column]:
-        return {
-            "n_words": F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long"),
-            "hit_words": F.coalesce(found["hit_words"], F.array()),
-            "items": F.coalesce(found["items"], F.array()),
-        }
+        return {name: F.coalesce(found[name], F.array()) for name in ("hit_words", "items")}
 
-    return with_findings(docs, _findings(docs, benchmark, window, broadcast_bytes), results)
+    counted = docs.withColumn("n_words", F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long"))
+    return with_findings(counted, _findings(docs, benchmark, window, broadcast_bytes), results)
 
 
 def drop_contaminated_documents(
