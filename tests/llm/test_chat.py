@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import bag
@@ -31,7 +32,8 @@ def by_walking(rows, per_tree):
     }
 
 
-def test_branches_match_walking_on_random_and_odd_trees(spark):
+@pytest.mark.parametrize("per_tree", [3, None])
+def test_branches_match_walking_on_random_and_odd_trees(spark, at_scale, per_tree):
     draw = random.Random(5)
     rows = [
         (tree, at, draw.randrange(max(at - reach, 0), at) if at else None, "user", str(at), draw.choice([None, 1, 2]))
@@ -42,8 +44,8 @@ def test_branches_match_walking_on_random_and_odd_trees(spark):
     orphan, cycles = [(7, 1, 99), (7, 2, 1)], [(7, 3, 4), (7, 4, 3), (7, 5, 4), (8, 1, 1)]
     rows += [(*link, "user", "odd", 0.0) for link in orphan + cycles]
     messages = small_frame(spark, [*rows, *rows[:30], (1, 0, None, "user", "restated", -5.0)], MESSAGES)
-    found = best_branches(messages.withColumns({name: F.lit(1) for name in ("node", "rank", "turns")}), per_tree=3)
-    assert bag(found, "*") == by_walking(rows, 3)
+    found = best_branches(messages.withColumns({name: F.lit(1) for name in ("node", "rank", "turns")}), per_tree)
+    assert bag(found, "*") == by_walking(rows, per_tree)
 
 
 def test_no_text_or_role_can_forge_a_turn(spark):

@@ -11,7 +11,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardbook.sources.scratch import materialize_with
+from wardbook.operators.slots import first_slots
+from wardbook.operators.windows import total, with_running_measures
+from wardbook.sources.scratch import materialize, materialize_with
 
 
 def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
@@ -36,13 +38,9 @@ def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
     paths, jumps = _paths_from_roots(links)
     if jumps:
         paths = paths.join(jumps[0].select(F.col("above").alias("node")).distinct(), "node", "left_anti")
-    best_first = Window.partitionBy("tree_id").orderBy(F.desc("score"), F.desc("length"), "leaf_id")
-    ranked = paths.withColumns(
-        {"tree_id": F.col("node.tree_id"), "leaf_id": F.col("node.id"), "score": F.col("total") / F.col("length")}
-    ).withColumn("rank", F.row_number().over(best_first))
-    chosen = ranked if per_tree is None else ranked.where(F.col("rank") <= per_tree)
+    leaves = paths.selectExpr("node", "length", "node.tree_id", "node.id AS leaf_id", "total / length AS score")
     return (
-        _messages_of(chosen, jumps)
+        materialize(_messages_of(materialize(_best(leaves, per_tree)), jumps))
         .join(texts, "node")
         .groupBy("branch")
         .agg(F.sort_array(F.collect_list(F.struct("length", "said")))["said"].alias("turns"))
@@ -86,6 +84,14 @@ def _paths_from_roots(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         )
 
 
+def _best(leaves: DataFrame, per_tree: int | None) -> DataFrame:
+    """The chosen leaves with their ``rank``. No task has to sort all those of a huge tree."""
+    best_first = [F.desc("score"), F.desc("length"), "leaf_id"]
+    if per_tree is None:
+        return with_running_measures(leaves, ["tree_id"], best_first, {"rank": total(F.lit(1))}, include_current=True)
+    return first_slots(leaves, ["tree_id"], best_first, per_tree).withColumn("rank", F.col("slot").cast("long") + 1)
+
+
 def _messages_of(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     """Each ``node`` of each ``branch``, with the ``length`` of the path to it. Every jump halves the gaps."""
     members = leaves.select(F.struct("tree_id", "rank", "leaf_id", "score").alias("branch"), "node", "length")
