@@ -98,6 +98,12 @@ def test_a_key_filter_keeps_all_wanted_rows_and_few_others_where_they_are(spark,
     assert largest_task_share(passed) < 0.25
 
 
+def test_a_key_filter_passes_or_drops_every_row(spark):
+    rows = small_frame(spark, [(None,), (1,), (1,), (2,), (3,)], "key long")
+    wanted = KeyFilter(rows.where("key IS NULL OR key = 1"), "key")
+    assert wanted(rows).count() == 3 and rows_of(wanted.dropped(rows)) == [(2,), (3,)]
+
+
 def test_group_measures(spark, either_plan):
     rows = skewed_rows(2)
     measures = {"first": windows.smallest("id"), "rows": windows.total(F.lit(1))}

@@ -29,8 +29,14 @@ class KeyFilter:
         self._words = F.broadcast(materialize_if_large(words))
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        is_set = (F.col("_word") == self._word) & (self._bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
-        return rows.join(self._words, is_set, "left_semi")
+        return rows.join(self._words, self._is_set(), "left_semi")
+
+    def dropped(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that calling the filter drops. None of them has a wanted key."""
+        return rows.join(self._words, self._is_set(), "left_anti")
+
+    def _is_set(self) -> Column:
+        return (F.col("_word") == self._word) & (self._bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
 
 
 def lookup(
