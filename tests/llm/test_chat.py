@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import bag
 from wardbook.llm.chat import format_reply_trees, masked_texts, parse_turns
 from wardbook.llm.queries import chat_digests
-from wardbook.llm.reply_trees import best_branches
+from wardbook.llm.reply_trees import as_reply_chains, best_branches
 from wardbook.operators.sizing import small_frame
 
 MESSAGES = "tree_id long, message_id long, parent_id long, role string, text string, score double"
 FLAT = "conv_id long, turn long, role string, text string"
 
 
+def digest(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def by_walking(rows, per_tree):
     messages, branches = {row[:2]: row for row in rows}, defaultdict(list)
     for tree, leaf in set(messages) - {(row[0], row[2]) for row in rows}:
@@ -45,7 +49,7 @@ def test_branches_match_walking_on_random_and_odd_trees(spark, at_scale, per_tre
     rows += [(*link, "user", "odd", 0.0) for link in orphan + cycles]
     messages = small_frame(spark, [*rows, *rows[:30], (1, 0, None, "user", "restated", -5.0)], MESSAGES)
     found = best_branches(messages.withColumns({name: F.lit(1) for name in ("node", "rank", "turns")}), per_tree)
-    assert bag(found, "*") == by_walking(rows, per_tree)
+    assert bag(found.drop("part", "n_parts"), "*") == by_walking(rows, per_tree)
 
 
 def test_no_text_or_role_can_forge_a_turn(spark):
@@ -69,9 +73,6 @@ def test_no_text_or_role_can_forge_a_turn(spark):
 
 
 def test_flat_conversations_keep_every_row_in_order(spark):
-    def digest(text):
-        return hashlib.sha256(text.encode()).hexdigest()
-
     rows = [(1, None, None, "z"), (1, 7, "assistant", "é"), (1, 7, "assistant", "é"), (1, 2, "user", None)]
     digests = chat_digests(small_frame(spark, [*rows, (None, 0, "user", "a")], FLAT).withColumn("score", F.lit("x")))
     assert set(bag(digests, "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256")) == {
@@ -80,5 +81,29 @@ def test_flat_conversations_keep_every_row_in_order(spark):
     }
 
 
+def test_long_conversations_come_in_parts_that_add_up_to_the_whole(spark, at_scale):
+    turns = {1: range(-3, 27), None: [at // 3 * 2 for at in range(29)], 2: range(4), 3: range(5), 4: [0, 0, 2]}
+    turns |= {5: [-(2**63), 2**63 - 1], 6: [-(2**63)]}
+    chats = {
+        chat: sorted((turn, ("user", "assistant")[at % 2], f"<|é{at % 4}") for at, turn in enumerate(numbers))
+        for chat, numbers in turns.items()
+    }
+    flat = small_frame(spark, [(chat, *row) for chat, rows in chats.items() for row in reversed(rows)], FLAT)
+    expected = {}
+    for chat, rows in chats.items():
+        whole = "".join(f"{role}\n{text}\n" for _, role, text in rows)
+        loss = "".join(text for _, role, text in rows if role == "assistant")
+        marks = len("<|im_start|>\\<|im_end|>") * len(rows)
+        expected[chat, len(rows), digest(whole), len(loss), digest(loss), len(whole) + marks] = 1
+    assert bag(chat_digests(flat, turns_per_part=4), "*") == expected
+
+
+def test_a_dominant_conversation_is_formatted_by_all_tasks(spark, at_scale):
+    flat = spark.range(120).selectExpr("0L AS conv_id", "id AS turn", "'user' AS role", "string(id) AS text")
+    parts = format_reply_trees(as_reply_chains(flat), turns_per_part=2)
+    per_task = bag(parts.withColumn("task", F.spark_partition_id()), "task")
+    assert per_task.total() == 60 and max(per_task.values()) < 30
+
+
 def test_no_messages_give_no_conversations(spark):
     assert not bag(chat_digests(small_frame(spark, [], FLAT)), "*")

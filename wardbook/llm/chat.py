@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.llm.arrays import running_sums
-from wardbook.llm.reply_trees import best_branches
+from wardbook.llm.reply_trees import TURNS_PER_PART, best_branches
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
@@ -23,13 +23,17 @@ _ESCAPED_LINE_BREAK = _ESCAPE + "n"
 
 
 def format_reply_trees(
-    messages: DataFrame, per_tree: int | None = 1, learned_roles: Sequence[str] = ("assistant",)
+    messages: DataFrame,
+    per_tree: int | None = 1,
+    learned_roles: Sequence[str] = ("assistant",),
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
     """Each branch that ``best_branches`` chooses, with its ``formatted`` text and its ``loss_spans``.
 
     The spans are the ``start`` and exclusive ``end``, in code points, of the text of every turn in one
     of the ``learned_roles``; an empty text has an empty span. Odd rows are treated as ``best_branches``
-    says. One conversation is one value, so it must fit a task's memory; a tree may have any size.
+    says. Trees and conversations may have any size: one of over ``turns_per_part`` is the texts of
+    its parts in a row, and each part's spans count from its own start.
     """
 
     def escaped(turn: Column) -> Column:
@@ -47,7 +51,7 @@ def format_reply_trees(
     written = F.transform("turns", lambda turn: F.concat(turn["head"], turn["text"], F.lit(TURN_END)))
     turn_ends = running_sums(F.transform(written, lambda turn: F.length(turn)))
     return (
-        best_branches(messages, per_tree)
+        best_branches(messages, per_tree, turns_per_part)
         .withColumn("turns", F.transform("turns", escaped))
         .withColumn("formatted", F.array_join(written, ""))
         .withColumn("loss_spans", F.array_compact(F.zip_with("turns", turn_ends, span)))

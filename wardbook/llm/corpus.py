@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
+# For operators that store every step, whose shuffle files needn't wait for the next garbage collection.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``NAME.parquet`` of a folder."""

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.llm.corpus import row_key, text_or_empty, unused_name, with_findings
+from wardbook.llm.corpus import FREE_SHUFFLE_FILES, row_key, text_or_empty, unused_name, with_findings
 from wardbook.llm.divide_skip import spanning_links
 from wardbook.llm.shingles import shingle_sets
 from wardbook.llm.workers import lists_of, offsets_of, text_function
@@ -33,9 +33,6 @@ BLOCK_SHINGLES = 200_000
 # Step 1 looks at this many times the share of shingles that a linked text may have to itself.
 _SCREENING_FACTOR = 1.5
 
-# Every step is stored, so its shuffle files needn't wait for the next garbage collection.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 def with_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, block_shingles: int = BLOCK_SHINGLES
@@ -49,7 +46,7 @@ def with_duplicate_groups(
     Rows under one id are grouped by their own texts, and repeated rows are copies. A row with a null
     id carries links but names no group. An empty corpus gives no rows.
     """
-    with default_settings(docs.sparkSession, _FREE_SHUFFLE_FILES):
+    with default_settings(docs.sparkSession, FREE_SHUFFLE_FILES):
         groups = _groups(docs, shingle_words, percent, block_shingles)
     return with_findings(docs, groups, lambda found: {name: found[name] for name in ("n_shingles", "component_id")})
 
@@ -58,7 +55,7 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
     """Of each group of ``with_duplicate_groups``, one row with the smallest id, unchanged."""
-    with default_settings(docs.sparkSession, _FREE_SHUFFLE_FILES):
+    with default_settings(docs.sparkSession, FREE_SHUFFLE_FILES):
         groups = _groups(docs, shingle_words, percent, block_shingles)
     copies = unused_name(docs, "copies")
     kept = with_findings(docs, groups.where("is_first"), lambda found: {copies: found["n_rows"]}, "inner")

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from wardbook.llm.chat import format_reply_trees, masked_texts, parse_turns
 from wardbook.llm.corpus import read_table, text_or_empty
 from wardbook.llm.decontamination import with_contamination
+from wardbook.llm.digests import digest_parts
 from wardbook.llm.jaccard_join import with_duplicate_groups
 from wardbook.llm.language_id import learn_dictionaries, with_language
 from wardbook.llm.line_dedup import drop_repeated_lines
 from wardbook.llm.personal_data import SELF_EVIDENT, with_personal_data
 from wardbook.llm.pieces import with_decoded_text, with_piece_ids
 from wardbook.llm.quality import with_quality
-from wardbook.llm.reply_trees import as_reply_chains
+from wardbook.llm.reply_trees import TURNS_PER_PART, as_reply_chains
 from wardbook.llm.segments import tokenizer_file
 from wardbook.llm.sharding import read_shards, row_size, write_shards
 from wardbook.llm.token_store import read_token_store, write_token_store
@@ -145,20 +146,24 @@ def shard_report(spark: SparkSession, folder: str, output: str | None = None) ->
     )
 
 
-def chat_digests(conversations: DataFrame) -> DataFrame:
+def chat_digests(conversations: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Format flat conversations, and digest the turns and the masked text that the result gives back."""
-    chats = format_reply_trees(as_reply_chains(conversations)).withColumns(
+    chats = format_reply_trees(as_reply_chains(conversations), turns_per_part=turns_per_part).withColumns(
         {
             "turns": parse_turns(F.col("formatted")),
             "loss": F.array_join(masked_texts(F.col("formatted"), F.col("loss_spans")), ""),
         }
     )
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return chats.select(
+    parts = chats.select(
         F.col("tree_id").alias("conv_id"),
+        "part",
+        "n_parts",
         F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.array_join(lines, "").alias("turns"),
         F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
+        "loss",
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+    texts = ["turns", "loss"]
+    return digest_parts(parts, "conv_id", texts).withColumnsRenamed({name: f"{name}_sha256" for name in texts})

@@ -1,7 +1,8 @@
 """The best root-to-leaf branches of trees of replies.
 
 Paths are found by self-joins that double their reach each time, so a branch of n messages takes
-log n joins. They carry only ids and scores; texts are joined once, to the chosen branches.
+log n joins. They carry only ids and scores. Texts meet the chosen branches at the end, in one shuffle
+by tree; only those of a very large tree take two, by message and then by part of a branch.
 """
 
 from __future__ import annotations
@@ -11,52 +12,96 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardbook.llm.corpus import FREE_SHUFFLE_FILES
+from wardbook.operators.joins import KeyFilter
+from wardbook.operators.sizing import find_hot_keys
 from wardbook.operators.slots import first_slots
 from wardbook.operators.windows import total, with_running_measures
+from wardbook.session import default_settings
 from wardbook.sources.scratch import materialize, materialize_with
 
+TURNS_PER_PART = 1024
 
-def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
-    """One row per chosen branch: ``tree_id``, its ``rank`` from 1, ``leaf_id``, ``score`` and ``turns``.
+
+def best_branches(messages: DataFrame, per_tree: int | None = 1, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """The chosen branches: ``tree_id``, ``rank`` from 1, ``leaf_id``, ``score``, ``n_parts``, ``part`` and ``turns``.
 
     ``messages`` has ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. A branch
     scores the mean of its messages; ties go to the longer branch, then to the smaller leaf id. The best
-    ``per_tree`` are chosen, or all if that is None. ``turns`` lists role and text from the root down.
+    ``per_tree`` are chosen, or all if that is None. ``turns`` lists role and text from the root down. A
+    branch is one row unless it exceeds ``turns_per_part``; then it goes on in parts, numbered from 0.
 
     A message whose parent is null or missing is a root, and one that reaches no root, on or below a
     cycle, is in no branch. A null score is 0, a null role or text is empty, and null is an id like any
     other. Rows with one tree and message id are one message: the greatest by parent, score, role and
     text. Other columns are ignored, and no messages give no branches.
     """
+    if turns_per_part < 1:
+        raise ValueError("a part must hold at least one turn")
     parent = F.when(F.col("parent_id").isNotNull(), _node("parent_id")).alias("above")
     score = F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("total")
     said = F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))).alias("said")
-    by_node = messages.groupBy(_node("message_id").alias("node"))
-    links = by_node.agg(F.max(F.struct(parent, score)).alias("link")).select("node", "link.*", F.lit(1).alias("length"))
-    texts = by_node.agg(F.max(F.struct(parent, score, said))["said"].alias("said"))
+    rows = messages.select("tree_id", _node("message_id").alias("node"), F.struct(parent, score).alias("link"), said)
+    with default_settings(messages.sparkSession, FREE_SHUFFLE_FILES):
+        members = _chosen_messages(rows, per_tree).selectExpr(
+            "branch.*",
+            "node",
+            "length",
+            f"(branch.n_turns - 1) div {turns_per_part} + 1 AS n_parts",
+            f"(length - 1) div {turns_per_part} AS part",
+        )
+    large = find_hot_keys(rows, ["tree_id"])
+    if large is None:
+        return _parts(_texts_by_tree(members, rows))
+    of_small_trees = _texts_by_tree(members.where(~large.test()), rows.where(~large.test()))
+    of_large_trees = _texts_by_message(members.where(large.test()), rows.where(large.test()))
+    return _parts(of_small_trees).union(_parts(of_large_trees))
+
 
+def as_reply_chains(conversations: DataFrame) -> DataFrame:
+    """Flat rows of ``conv_id``, whole-number ``turn``, ``role`` and ``text`` as messages that each answer the last.
+
+    Every row is a message, repeated ones too. Null turns come last, and ties go by role and text.
+    Turns without a gap or tie serve as ids, so only other conversations are sorted, a huge one in ranges.
+    """
+    rows = conversations.select(F.col("conv_id").alias("tree_id"), F.col("turn").cast("long"), "role", "text")
+    count, reach = F.count("*"), F.try_subtract(F.max("turn"), F.min("turn"))
+    is_regular = (F.count_distinct("turn") == count) & reach.eqNullSafe(count - 1)
+    irregular = materialize(rows.groupBy("tree_id").agg(is_regular.alias("is_regular")).where("NOT is_regular"))
+    if not irregular.isEmpty():
+        to_sort, order = KeyFilter(irregular, "tree_id"), [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
+        place = {"place": total(F.lit(1))}
+        placed = with_running_measures(to_sort(rows), ["tree_id"], order, place, include_current=True)
+        rows = to_sort.dropped(rows).union(materialize(placed.select("tree_id", "place", "role", "text")))
+    ids = "turn AS message_id", "try_subtract(turn, 1) AS parent_id"
+    return rows.selectExpr("tree_id", *ids, "role", "text", "0D AS score")
+
+
+def _chosen_messages(rows: DataFrame, per_tree: int | None) -> DataFrame:
+    """What ``_messages_of`` gives for the best branches of each tree, stored."""
+    links = rows.groupBy("node").agg(F.max("link").alias("link")).select("node", "link.*", F.lit(1).alias("length"))
     paths, jumps = _paths_from_roots(links)
     if jumps:
         paths = paths.join(jumps[0].select(F.col("above").alias("node")).distinct(), "node", "left_anti")
     leaves = paths.selectExpr("node", "length", "node.tree_id", "node.id AS leaf_id", "total / length AS score")
-    return (
-        materialize(_messages_of(materialize(_best(leaves, per_tree)), jumps))
-        .join(texts, "node")
-        .groupBy("branch")
-        .agg(F.sort_array(F.collect_list(F.struct("length", "said")))["said"].alias("turns"))
-        .select("branch.*", "turns")
-    )
+    return materialize(_messages_of(materialize(_best(leaves, per_tree)), jumps))
 
 
-def as_reply_chains(conversations: DataFrame) -> DataFrame:
-    """Flat rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages that each reply to the one before.
+def _texts_by_tree(members: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add what was ``said``, leaving each tree in one partition, where its parts then form without a shuffle."""
+    together = members.unionByName(rows, allowMissingColumns=True).repartition("tree_id")
+    latest = F.max(F.struct("link", "said")).over(Window.partitionBy("tree_id", "node"))
+    return together.withColumn("said", latest["said"]).where(F.col("part").isNotNull())
 
-    Every row is a message, repeated ones too. Null turns come last, and ties go by role and text.
-    """
-    in_order = Window.partitionBy("conv_id").orderBy(*(F.asc_nulls_last(name) for name in ("turn", "role", "text")))
-    place = F.row_number().over(in_order).alias("message_id")
-    numbered = conversations.select(F.col("conv_id").alias("tree_id"), place, "role", "text", F.lit(0.0).alias("score"))
-    return numbered.withColumn("parent_id", F.nullif(F.col("message_id") - 1, F.lit(0)))
+
+def _texts_by_message(members: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add what was ``said``, spreading a tree over all tasks."""
+    return members.join(rows.groupBy("node").agg(F.max(F.struct("link", "said"))["said"].alias("said")), "node")
+
+
+def _parts(members: DataFrame) -> DataFrame:
+    turns = F.sort_array(F.collect_list(F.struct("length", "said")))["said"].alias("turns")
+    return members.groupBy("tree_id", "rank", "leaf_id", "score", "n_parts", "part").agg(turns)
 
 
 def _node(id_column: str) -> Column:
@@ -94,7 +139,8 @@ def _best(leaves: DataFrame, per_tree: int | None) -> DataFrame:
 
 def _messages_of(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     """Each ``node`` of each ``branch``, with the ``length`` of the path to it. Every jump halves the gaps."""
-    members = leaves.select(F.struct("tree_id", "rank", "leaf_id", "score").alias("branch"), "node", "length")
+    branch = F.struct("tree_id", "rank", "leaf_id", "score", F.col("length").alias("n_turns"))
+    members = leaves.select(branch.alias("branch"), "node", "length")
     for power, jump in reversed(list(enumerate(jumps))):
         ancestor = F.struct(F.col("above").alias("node"), (F.col("length") - 2**power).alias("length"))
         members = (
