@@ -61,3 +61,14 @@ def test_odd_rows_and_empty_tables_come_back(spark, tmp_path, rows):
     stored = read_shards(spark, str(tmp_path))
     assert bag(stored, "doc_id", "text", "_metadata") == Counter((*row, "_metadata") for row in rows)
     assert len(bag(stored, "shard", "slot")) == len(rows)
+
+
+def test_counts_stay_equal_when_one_repeated_row_is_half_of_all(spark, either_plan, tmp_path):
+    rows = [(at // 3, "copied") for at in range(100)] + [(None, None)] * 103
+    docs = corpus(spark, rows, "shard", "row", "key", "each", "part").withColumn("year", F.col("doc_id") % 5)
+    write_shards(docs, str(tmp_path), ["year"], shards=10)
+    stored = read_shards(spark, str(tmp_path))
+    sizes = bag(stored, "shard")
+    assert sorted(sizes.values()) == [20] * 7 + [21] * 3
+    assert set(bag(stored, "shard", "slot")) == {(*shard, slot) for shard in sizes for slot in range(sizes[shard])}
+    assert bag(stored, "doc_id", "text", "row", "part") == Counter((*row, "row", "part") for row in rows)

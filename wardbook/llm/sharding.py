@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wardbook.llm.corpus import text_or_empty, unused_name, with_results
 from wardbook.llm.hilbert import hilbert_index
 from wardbook.operators.numbering import with_running_totals
+from wardbook.operators.windows import total, with_running_measures
 from wardbook.session import run_concurrently
 from wardbook.sources.scratch import materialize_with
 
@@ -35,19 +36,20 @@ def with_shards(docs: DataFrame, dimensions: Sequence[str], shards: int, law: st
     the law ``rows`` the shards' counts differ by at most one; under ``bytes`` each shard is within one
     document of an equal share. A dominant value just spans several shards.
 
-    Null is a column's lowest value, and a null text weighs like an empty one. Rows that agree in curve
-    index, id and text count as one heavier document and stay together. Shards may be empty.
+    Null is a column's lowest value, and a null text weighs like an empty one. Repeated rows each
+    count, and are cut apart where the law asks for it. Shards may be empty.
     """
     weights = {"rows": F.lit(1), "bytes": row_size()}
     if law not in weights:
         raise ValueError(f"unknown law {law!r}; expected rows or bytes")
     if not dimensions:
         raise ValueError("name at least one dimension")
-    cell = run_concurrently(docs.sparkSession, lambda name: _part(docs, [F.col(name)], F.lit(1), 2**bits), dimensions)
+    axes = run_concurrently(docs.sparkSession, lambda name: _Runs(docs, [F.col(name)], F.lit(1), 2**bits), dimensions)
+    cell = [axis.part() for axis in axes]
     placed = with_results(
         docs, F.array(*cell), lambda at: {"curve_index": hilbert_index([at[axis] for axis in range(len(cell))], bits)}
     )
-    return placed.withColumn("shard", _part(placed, _curve_order(), weights[law], shards))
+    return _Runs(placed, _curve_order(), weights[law], shards).with_exact_part("shard")
 
 
 def write_shards(
@@ -61,7 +63,7 @@ def write_shards(
     spark = docs.sparkSession
     placed = with_shards(docs, dimensions, shards, law, bits)
     placed.limit(0).write.parquet(f"{folder}/schema")
-    ordered = placed.repartitionByRange(*_curve_order()).sortWithinPartitions("shard", *_curve_order())
+    ordered = placed.repartitionByRange("shard", *_curve_order()).sortWithinPartitions("shard", *_curve_order())
     ordered.write.partitionBy("shard").parquet(f"{folder}/data")
 
     written = spark.read.schema(placed.schema).parquet(f"{folder}/data")
@@ -108,22 +110,47 @@ def _curve_order() -> list[Column]:
     return [F.col("curve_index"), F.col("doc_id"), F.xxhash64("text")]
 
 
-def _part(rows: DataFrame, order: Sequence[Column], weight: Column, parts: int) -> Column:
-    """Which of ``parts`` runs of equal weight a row begins in. Only the first key of each run is collected."""
-    if not 1 <= parts <= MAX_PARTS:
-        raise ValueError(f"rows can be cut into 1 to {MAX_PARTS} parts, not {parts}")
-    key = F.struct(*(column.alias(f"by{at}") for at, column in enumerate(order)))
-    weighed = rows.groupBy(key.alias("key")).agg(F.sum(weight).alias("weight"))
-    keys, sums = materialize_with(weighed, all=F.sum("weight"))
-    part = F.expr(f"int((so_far - weight) * {parts} div {sums['all'] or 1})").alias("part")
-    ranked = with_running_totals(keys, ["key"], {"so_far": F.col("weight")})
-    firsts = sorted(ranked.groupBy(part).agg(F.min("key").alias("key")).collect(), key=lambda row: row.part)
-
-    def search(runs: list) -> Column:
-        if len(runs) < 2:
-            return F.lit(runs[0].part if runs else 0)
-        middle = len(runs) // 2
-        edge = F.struct(*map(F.lit, runs[middle].key)).cast(keys.schema["key"].dataType)
-        return F.when(key < edge, search(runs[:middle])).otherwise(search(runs[middle:]))
-
-    return search(firsts)
+class _Runs:
+    """The ``order`` of some rows, cut into ``parts`` runs of equal weight. Only each run's first key is collected.
+
+    Rows with equal keys must weigh the same.
+    """
+
+    def __init__(self, rows: DataFrame, order: Sequence[Column], weight: Column, parts: int):
+        if not 1 <= parts <= MAX_PARTS:
+            raise ValueError(f"rows can be cut into 1 to {MAX_PARTS} parts, not {parts}")
+        self._rows, self._weight = rows, weight
+        self._key = F.struct(*(column.alias(f"by{at}") for at, column in enumerate(order)))
+        weighed = rows.groupBy(self._key.alias("key")).agg(F.sum(weight).alias("weight"), F.max(weight).alias("each"))
+        keys, sums = materialize_with(weighed, all=F.sum("weight"))
+        self._part_at = lambda offset: F.expr(f"int(({offset}) * {parts} div {sums['all'] or 1})")
+        first, last = self._part_at("so_far - weight"), self._part_at("so_far - each")
+        ranked = with_running_totals(keys, ["key"], {"so_far": F.col("weight")})
+        self._keys = ranked.withColumns({"part": first, "is_cut": first != last})
+        runs = self._keys.groupBy("part").agg(F.min("key").alias("key"), F.bool_or("is_cut").alias("ends_in_key"))
+        self._runs = sorted(runs.collect(), key=lambda run: run.part)
+
+    def part(self) -> Column:
+        """The run in which a row's key begins, so that equal keys stay together."""
+
+        def search(runs: list) -> Column:
+            if len(runs) < 2:
+                return F.lit(runs[0].part if runs else 0)
+            middle = len(runs) // 2
+            edge = F.struct(*map(F.lit, runs[middle].key)).cast(self._keys.schema["key"].dataType)
+            return F.when(self._key < edge, search(runs[:middle])).otherwise(search(runs[middle:]))
+
+        return search(self._runs)
+
+    def with_exact_part(self, name: str) -> DataFrame:
+        """The rows with the run in which each begins. Only those of a key that a cut goes through are counted."""
+        if not any(run.ends_in_key for run in self._runs):
+            return self._rows.withColumn(name, self.part())
+        # There are fewer such keys than parts.
+        cut = F.broadcast(self._keys.where("is_cut").selectExpr("key", "so_far - weight AS before"))
+        facts = self._key.alias("key"), self._weight.alias("each"), self.part().alias("part")
+        rows = self._rows.select(F.struct("*").alias("row"), *facts)
+        copies = with_running_measures(rows.join(cut, "key"), ["before"], ["each"], {"earlier": total("each")})
+        copies = copies.withColumn("part", self._part_at("before + coalesce(earlier, 0)")).select(rows.columns)
+        placed = rows.join(cut, "key", "left_anti").unionByName(copies)
+        return placed.select(F.col("row").withField(name, F.col("part")).alias("row")).select("row.*")
