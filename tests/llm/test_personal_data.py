@@ -5,7 +5,7 @@ import re
 from collections import Counter
 
 from tests.llm.corpora import ODD_ROWS, bag, corpus, runs_python
-from wardbook.llm.personal_data import SELF_EVIDENT, with_personal_data
+from wardbook.llm.personal_data import SELF_EVIDENT, redact_personal_data, with_personal_data
 
 
 def digits(match):
@@ -40,11 +40,15 @@ def found_in(spark, texts):
     return [[(find.kind, find.value, find.score) for find in row.personal_data] for row in rows]
 
 
-def test_self_evident_kinds_match_plain_patterns_on_random_and_odd_rows(spark):
+def random_and_odd_rows():
     draw = random.Random(3)
     parts = [*"a@.-_+ (0😀\n", "b@c.de", "1.2.3.4", "256", "00255.", "4111 1111 1111 1111"]
     parts += ["+1 555", "0123456", " order "]
-    rows = [(at, "".join(draw.choices(parts, k=draw.randint(1, 30)))) for at in range(1000, 2500)] + ODD_ROWS[:-1]
+    return [(at, "".join(draw.choices(parts, k=draw.randint(1, 30)))) for at in range(1000, 2500)] + ODD_ROWS[:-1]
+
+
+def test_self_evident_kinds_match_plain_patterns_on_random_and_odd_rows(spark):
+    rows = random_and_odd_rows()
     found = with_personal_data(corpus(spark, rows, "personal_data", "start"), SELF_EVIDENT)
     spans = Counter((row.doc_id, tuple(find[:4] for find in row.personal_data)) for row in found.collect())
     assert spans == Counter((doc_id, by_plain_rules(text)) for doc_id, text in rows)
@@ -52,6 +56,21 @@ def test_self_evident_kinds_match_plain_patterns_on_random_and_odd_rows(spark):
     assert not runs_python(found)
 
 
+def test_redaction_replaces_every_find_and_nothing_else(spark):
+    def redacted(text):
+        finds, written, done = by_plain_rules(text), [], 0
+        for start, end, kind, _ in finds:
+            if start >= done:
+                written.append(f"{text[done:start]}[{kind.upper()}]")
+            done = max(done, end)
+        return text and "".join(written) + text[done:], len(finds)
+
+    rows = [*random_and_odd_rows(), (1, "\ufeff😀 a@b.c\ufeff+4111 1111 1111 1111."), (2, "é a@b.c " * 20_000)]
+    cleaned = redact_personal_data(corpus(spark, rows, "n_finds", "result"), SELF_EVIDENT)
+    assert bag(cleaned, "*") == Counter((doc_id, *redacted(text), "result") for doc_id, text in rows)
+    assert not runs_python(cleaned) and not bag(redact_personal_data(corpus(spark, [])), "text")
+
+
 def test_checksums_confirm_and_context_moves_the_score(spark):
     cases = {
         "pay GB82 WEST 1234 5698 7654 32 now": [("iban", "GB82 WEST 1234 5698 7654 32", 0.75)],

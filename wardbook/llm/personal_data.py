@@ -1,4 +1,4 @@
-"""Finding personal data in text: a pattern proposes, a checksum confirms, and nearby words set the score.
+"""Finding and redacting personal data: a pattern proposes, a checksum confirms, and nearby words set the score.
 
 It is all one projection of built-in functions, without a shuffle. The patterns use possessive
 quantifiers and start only where a run of their characters starts, so that a very long run neither
@@ -7,6 +7,7 @@ takes quadratic time nor overflows the matcher's stack.
 
 from __future__ import annotations
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wardbook.llm import checksums
 from wardbook.llm.arrays import bind, running_sums
-from wardbook.llm.corpus import text_or_empty
+from wardbook.llm.corpus import text_or_empty, with_results
 
 CONTEXT_CHARACTERS = 40
 SUPPORT_POINTS, DOUBT_POINTS = 35, 10
@@ -122,6 +123,45 @@ def with_personal_data(
 
     A null or empty text gives an empty list. Only ``text`` is read, so ids and repeats don't matter.
     """
+    return docs.withColumn("personal_data", _personal_data(recognizers, min_score))
+
+
+def redact_personal_data(
+    docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.5
+) -> DataFrame:
+    """Replace in ``text`` what ``with_personal_data`` finds by marks such as ``[EMAIL]``, and add ``n_finds``.
+
+    Finds that overlap become one mark, that of the first. A text without finds, null too, stays as it is.
+    """
+
+    def results(finds: Column) -> dict[str, Column]:
+        text = F.when(F.size(finds) > 0, _redacted(F.col("text"), finds)).otherwise(F.col("text"))
+        return {"text": text, "n_finds": F.size(finds).cast("long")}
+
+    return with_results(docs, _personal_data(recognizers, min_score), results)
+
+
+def _redacted(text: Column, finds: Column) -> Column:
+    """With starts and ends sorted apart, what no find covers lies between an end and the next start."""
+
+    # Spark's substring walks a text from its start, but goes straight to a place in fixed-width bytes.
+    def between(wide: Column, start: Column, end: Column) -> Column:
+        part = F.substring(wide, 4 * start + 1, 4 * (end - start))
+        return F.decode(F.concat(F.lit(BOM_UTF32_BE), part), "UTF-32")
+
+    def rewrite(wide: Column, ends: Column) -> Column:
+        def up_to_mark(find: Column, at: Column) -> Column:
+            mark = F.format_string("[%s]", F.upper(find["kind"]))
+            return F.when(find["start"] >= ends[at], F.concat(between(wide, ends[at], find["start"]), mark))
+
+        rest = between(wide, F.element_at(ends, -1), F.length(text))
+        return F.concat(F.array_join(F.transform(finds, up_to_mark), ""), rest)
+
+    sorted_ends = F.sort_array(F.array_append(finds["end"], 0))
+    return bind(F.encode(text, "UTF-32"), lambda wide: bind(sorted_ends, lambda ends: rewrite(wide, ends)))
+
+
+def _personal_data(recognizers: Sequence[Recognizer], min_score: float) -> Column:
     text = text_or_empty()
     clues = list(dict.fromkeys(recognizer.needs for recognizer in recognizers))
 
@@ -135,7 +175,7 @@ def with_personal_data(
 
     finds = bind(F.array(*(text.rlike(clue) for clue in clues)), search)
     ordered = F.sort_array(F.filter(finds, lambda find: find["score"] >= min_score))
-    return docs.withColumn("personal_data", F.transform(ordered, lambda find: find.dropFields("rank")))
+    return F.transform(ordered, lambda find: find.dropFields("rank"))
 
 
 def _finds(text: Column, recognizer: Recognizer, rank: int) -> Column:
