@@ -79,7 +79,7 @@ def test_a_unigram_model_gives_the_ids_of_the_library():
     marked = "▁" + text.replace(" ", "▁")
     pieces = {marked[at : at + size] for at in range(len(marked)) for size in (1, draw.randint(2, 6))}
     content = unigram_model({piece: -draw.uniform(1, 9) for piece in sorted(pieces)})
-    texts = [text, prose(8, 40), "  ba   de?", ""]
+    texts = [text, prose(8, 40), "  ba   de?", "", "日本語 ba??de 😀😀", "!!"]
     expected = [SentencePieceProcessor(model_proto=content).encode(text) for text in texts]
     assert PieceModel(content).encode(pa.array(texts)).to_pylist() == expected
 

@@ -57,10 +57,16 @@ class PieceModel:
                 yield self._file.unk_id()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each non-null text."""
+        """The ids of each non-null text. Unknown characters in a row share one unknown id."""
         mark = SPACE_MARK.encode()
         normalised = [self._file.normalize(text).replace(mark, b" ") for text in texts.cast(pa.binary()).to_pylist()]
-        return lists_of(*self._encoder(pa.array(normalised, pa.binary())))
+        ids, offsets = self._encoder(pa.array(normalised, pa.binary()))
+        if self._byte_ids:
+            return lists_of(ids, offsets)
+        is_unknown = np.append(ids == self._file.unk_id(), False)
+        is_kept = ~(is_unknown & np.roll(is_unknown, 1))
+        is_kept[offsets] = True
+        return lists_of(ids[is_kept[:-1]], offsets_of(is_kept)[offsets])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Bytes that form no character become U+FFFD."""
