@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import ODD_ROWS, ascii_lower, bag, corpus, prose, words_of
 from wardbook.llm import divide_skip
 from wardbook.llm.divide_skip import merge_skip, spanning_links
-from wardbook.llm.jaccard_join import BLOCK_SHINGLES, drop_near_duplicates, with_duplicate_groups
+from wardbook.llm.jaccard_join import BLOCK_SHINGLES, drop_near_duplicates, with_duplicate_groups, with_link_counts
 
 
 def components(count, links):
@@ -28,9 +28,13 @@ def all_links(sets, percent):
     return [(at, to) for (at, a), (to, b) in pairs if a and 100 * len(a & b) >= percent * len(a | b)]
 
 
-def by_all_pairs(rows, length, percent):
+def sets_of(rows, length):
     texts = [tuple(words_of(ascii_lower(text))) for _, text in rows]
-    sets = [{words[at : at + length] for at in range(max(len(words) - length + 1, 1))} - {()} for words in texts]
+    return [{words[at : at + length] for at in range(max(len(words) - length + 1, 1))} - {()} for words in texts]
+
+
+def by_all_pairs(rows, length, percent):
+    sets = sets_of(rows, length)
     labels = components(len(rows), all_links(sets, percent))
     for (doc_id, _), shingles, label in zip(rows, sets, labels):
         named = [row[0] for row, other in zip(rows, labels) if other == label and row[0] is not None]
@@ -93,6 +97,14 @@ def test_groups_match_all_pairs_whether_or_not_cells_are_split(spark, length, pe
     assert (811, percent, 810, "node") in expected and (812, 126, 812, "node") in expected
 
 
+@pytest.mark.parametrize("length, percent, block_shingles", [(4, 85, BLOCK_SHINGLES), (5, 80, 1000)])
+def test_link_counts_match_all_pairs_whether_or_not_cells_are_split(spark, length, percent, block_shingles):
+    rows = [*families(length), *ODD_ROWS, (820, "ONE\n"), (821, ""), (822, prose(907, 60))]
+    links = Counter(end for link in all_links(sets_of(rows, length), percent) for end in link)
+    counted = with_link_counts(corpus(spark, rows, "copies", "n_links"), length, percent, block_shingles)
+    assert bag(counted, "*") == Counter((*row, "copies", links[at]) for at, row in enumerate(rows))
+
+
 def test_one_row_of_each_group_stays(spark):
     staying = [(1, prose(1, 100)), (3, prose(3, 100)), (3, prose(4, 100)), (5, None), (6, None), (None, prose(5, 9))]
     going = [(1, prose(1, 100)), (2, prose(1, 99)), (None, prose(1, 98)), (4, prose(4, 100)), (None, prose(5, 9))]
@@ -102,3 +114,4 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_an_empty_corpus_gives_no_rows(spark):
     assert not bag(with_duplicate_groups(corpus(spark, [])), "component_id")
+    assert not bag(with_link_counts(corpus(spark, [])), "n_links")

@@ -121,8 +121,27 @@ def spanning_links(
         among = range(next_stranger(first_large_enough), np.searchsorted(indexed, asking))
         if not among:
             continue
-        required = -(-percent * (size + sizes) // (100 + percent))
-        for number in index.search(sets[asking], among, required, next_stranger):
+        for number in index.search(sets[asking], among, _required_overlaps(size, sizes, percent), next_stranger):
             if groups[match := int(indexed[number])] != groups[asking]:
                 groups[groups == groups[asking]] = groups[match]
                 yield asking, match
+
+
+def all_links(
+    sets: Sequence[np.ndarray], asks: np.ndarray, is_indexed: np.ndarray, percent: int
+) -> Iterator[tuple[int, int]]:
+    """Every pair that ``spanning_links`` chooses from: a set that ``asks``, and a similar indexed one before it."""
+    indexed = np.flatnonzero(is_indexed).tolist()
+    if not indexed:
+        return
+    sizes, index = np.array([len(sets[at]) for at in indexed]), InvertedIndex([sets[at] for at in indexed])
+    for asking in np.flatnonzero(asks).tolist():
+        size = len(sets[asking])
+        if among := range(np.searchsorted(100 * sizes, percent * size), bisect_left(indexed, asking)):
+            required = _required_overlaps(size, sizes, percent)
+            for number in index.search(sets[asking], among, required, next_wanted=lambda at: at):
+                yield asking, indexed[number]
+
+
+def _required_overlaps(size: int, other_sizes: np.ndarray, percent: int) -> np.ndarray:
+    return -(-percent * (size + other_sizes) // (100 + percent))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.llm.corpus import FREE_SHUFFLE_FILES, row_key, text_or_empty, unused_name, with_findings
-from wardbook.llm.divide_skip import spanning_links
+from wardbook.llm.divide_skip import all_links, spanning_links
 from wardbook.llm.shingles import shingle_sets
 from wardbook.llm.workers import lists_of, offsets_of, text_function
 from wardbook.operators.components import connected_components
@@ -65,15 +65,28 @@ def drop_near_duplicates(
     return kept.where(F.col(copies) == 1).union(repeated).drop(copies)
 
 
+def with_link_counts(
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
+    """Add ``n_links``: with how many other rows each links directly. Odd rows link as in ``with_duplicate_groups``.
+
+    Copies are counted without being compared, and no pairs leave a task. But every link between different
+    texts has to be found, so a group of near copies costs quadratic time, spread over tiles of bounded size.
+    """
+    with default_settings(docs.sparkSession, FREE_SHUFFLE_FILES):
+        rows = _screened(docs, shingle_words, percent)
+        nodes = _nodes(rows)
+        partners = _partners(_node_sets(docs, nodes, shingle_words), nodes, percent, block_shingles)
+        links = F.coalesce("partners", F.lit(0)) + F.col("copies") - 1
+        per_text = materialize(nodes.join(partners, "node", "left").select("digest", links.alias("n_links")))
+        counts = materialize(rows.join(per_text, "digest").select("doc_id", "text_hash", "n_links").distinct())
+    return with_findings(docs, counts, lambda found: {"n_links": F.coalesce(found["n_links"], F.lit(0))})
+
+
 def _groups(docs: DataFrame, shingle_words: int, percent: int, block_shingles: int) -> DataFrame:
     """Per row key: ``n_rows``, ``n_shingles``, ``component_id`` and whether it ``is_first`` in its group."""
-    if not 0 < percent <= 100 or shingle_words < 1:
-        raise ValueError("percent must be from 1 to 100, and a shingle must have a word")
     rows = _screened(docs, shingle_words, percent)
-    key = F.struct(F.col("doc_id").isNull().alias("is_unnamed"), "doc_id", "text_hash")
-    nodes = materialize(
-        rows.where("may_link").groupBy("digest").agg(F.min("row").alias("node"), F.min(key).alias("first"))
-    )
+    nodes, key = _nodes(rows), _row_order()
     roots = _components(_node_sets(docs, nodes, shingle_words), percent, block_shingles)
     rooted = materialize(nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     firsts = materialize(rooted.groupBy("root").agg(F.min("first").alias("first")))
@@ -92,6 +105,8 @@ def _screened(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     Shingles in one range of hashes are counted over the whole corpus. Those found in one row alone
     are a lower bound on what it shares with no other, which is all that ruling it out takes.
     """
+    if not 0 < percent <= 100 or shingle_words < 1:
+        raise ValueError("percent must be from 1 to 100, and a shingle must have a word")
     share = min(_SCREENING_FACTOR * (100 - percent) / 100, 1)
     sizes = partial(_size_and_lowest, length=shingle_words, limit=math.ceil(share * (2**64 - 2**12)) - 2**63)
     measure = text_function(docs.sparkSession, sizes, "n_shingles long, lowest array<long>")
@@ -113,6 +128,16 @@ def _screened(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     return materialize(rows.drop("lowest").join(own, "row", "left").withColumn("may_link", may_link))
 
 
+def _row_order() -> Column:
+    return F.struct(F.col("doc_id").isNull().alias("is_unnamed"), "doc_id", "text_hash")
+
+
+def _nodes(rows: DataFrame) -> DataFrame:
+    """One ``node`` per text that may link, with its ``first`` row and its number of ``copies``."""
+    facts = F.min("row").alias("node"), F.min(_row_order()).alias("first"), F.count("*").alias("copies")
+    return materialize(rows.where("may_link").groupBy("digest").agg(*facts))
+
+
 def _node_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
     """Each ``node`` with all its ``shingles``."""
 
@@ -193,6 +218,11 @@ def _tiles_across_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
         .withColumn("side", F.explode(F.lit([0, 1])))
         .withColumns({"asks": is_outside == (side == 0), "indexed": F.col("indexed") & (is_outside | (side == 0))})
     )
+    return _grid_tiles(roles, block_shingles)
+
+
+def _grid_tiles(roles: DataFrame, block_shingles: int) -> DataFrame:
+    """For each ``side`` of a cell, tiles in which each node that ``asks`` meets each ``indexed`` one exactly once."""
     grids = roles.groupBy("cell", "side").agg(
         _blocks(F.col("asks"), block_shingles).alias("rows"), _blocks(F.col("indexed"), block_shingles).alias("columns")
     )
@@ -200,7 +230,7 @@ def _tiles_across_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
 
     def tiles(asks: bool, row: Column, column: Column) -> DataFrame:
         spread = placed.where("asks" if asks else "indexed").withColumn("row", row).withColumn("column", column)
-        tile = (F.col("row") * F.col("columns") + F.col("column")) * 2 + side
+        tile = (F.col("row") * F.col("columns") + F.col("column")) * 2 + F.col("side")
         parts = F.lit(asks).alias("asks"), F.lit(not asks).alias("indexed")
         return spread.select("cell", tile.alias("tile"), "node", "group", *parts)
 
@@ -214,17 +244,47 @@ def _links(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between the groups that meet in each tile, fewer than it has nodes."""
 
     def search(tile: pa.Table) -> pa.Table:
-        lists = tile["shingles"].combine_chunks()
-        shingles, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
-        order = np.lexsort((tile["node"].to_numpy(), np.diff(offsets)))
+        order, by_size = _sets_by_size(tile)
         groups, asks, indexed = (tile[name].to_numpy()[order] for name in ("group", "asks", "indexed"))
-        by_size = [shingles[offsets[at] : offsets[at + 1]] for at in order]
         ends = np.array(list(spanning_links(by_size, groups, asks, indexed, percent)), np.int64).reshape(-1, 2)
         return pa.table({"node": groups[ends[:, 0]], "root": groups[ends[:, 1]]})
 
     return tiles.join(sets, "node").groupBy("cell", "tile").applyInArrow(search, "node long, root long")
 
 
+def _partners(sets: DataFrame, nodes: DataFrame, percent: int, block_shingles: int) -> DataFrame:
+    """With how many rows of other texts each ``node`` links. A link counts in the lowest cell that finds it."""
+
+    def count(tile: pa.Table) -> pa.Table:
+        order, by_size = _sets_by_size(tile)
+        members, partners = tile.drop_columns("shingles").take(order).to_pydict(), [0] * len(order)
+        node, copies, cells = members["node"], members["copies"], list(map(set, members["cells"]))
+        for asking, match in all_links(by_size, members["asks"], members["indexed"], percent):
+            lowest_cell = min(cells[asking].intersection(members["indexed_in"][match]))
+            if node[asking] != node[match] and lowest_cell == members["cell"][0]:
+                partners[asking] += copies[match]
+                partners[match] += copies[asking]
+        return pa.table({"node": node, "partners": partners})
+
+    in_cells = materialize(_cell_members(sets, percent, block_shingles))
+    cell_lists = in_cells.groupBy("node").agg(
+        F.collect_list("cell").alias("cells"), F.expr("collect_list(cell) FILTER (WHERE indexed) AS indexed_in")
+    )
+    roles = in_cells.withColumns({"side": F.lit(0), "asks": F.lit(True), "group": F.col("node")})
+    described = sets.join(cell_lists, "node").join(nodes.select("node", "copies"), "node")
+    tiles = _grid_tiles(roles, block_shingles).join(described, "node").groupBy("cell", "tile")
+    counts = tiles.applyInArrow(count, "node long, partners long")
+    return counts.groupBy("node").agg(F.sum("partners").alias("partners"))
+
+
+def _sets_by_size(tile: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The order of a tile's rows by size and node, and their sets in that order."""
+    lists = tile["shingles"].combine_chunks()
+    shingles, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+    order = np.lexsort((tile["node"].to_numpy(), np.diff(offsets)))
+    return order, [shingles[offsets[at] : offsets[at + 1]] for at in order]
+
+
 def _size_and_lowest(texts: pa.Array, length: int, limit: int) -> pa.StructArray:
     sets = shingle_sets(texts, length)
     lowest = _as_lists([each[: each.searchsorted(limit)] for each in sets])
