@@ -71,6 +71,15 @@ def test_a_store_holds_the_ids_of_the_library_in_order_of_documents(spark, tmp_p
     assert read_tokens(spark, folder, 100, 10**9).tolist() == sequence[100:]
 
 
+def test_a_dominant_id_is_written_by_several_tasks_in_order_of_texts(spark, at_scale, tmp_path):
+    texts, file = [prose(at, 30) for at in range(90)], tokenizer_file(WORD_TOKENIZER)
+    folder, library = str(tmp_path / "store"), Tokenizer.from_file(str(file))
+    manifest = write_token_store(corpus(spark, [(None, text) for text in texts]), folder, file, 1)
+    assert max(entry.n_documents for entry in manifest.collect()) < 45
+    stored = [row.ids[:-1] for row in read_token_store(spark, folder).orderBy("start").collect()]
+    assert stored == [library.encode(text, add_special_tokens=False).ids for text in sorted(texts)]
+
+
 def test_an_empty_corpus_gives_an_empty_store_which_is_never_written_over(spark, tmp_path):
     arguments = corpus(spark, []), str(tmp_path / "store"), tokenizer_file(WORD_TOKENIZER), 1
     assert write_token_store(*arguments).isEmpty() and not bag(read_token_store(spark, arguments[1]), "ids")

@@ -68,7 +68,8 @@ def write_token_store(
             yield _write_file(folder, number, documents)
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # The beginnings of the texts let ranges split a dominant id, such as null, and keep their sample small.
+    ordered = rows.repartitionByRange("doc_id", F.substring("text", 1, 64)).sortWithinPartitions("doc_id", "text")
     written = materialize(ordered.mapInArrow(write, _WRITTEN).withColumn("task", F.spark_partition_id()))
     placed = with_running_totals(written, ["task", "number"], {"start": F.col("n_tokens")}).drop("task", "number")
     placed.withColumn("start", F.col("start") - F.col("n_tokens")).write.parquet(f"{folder}/manifest")
