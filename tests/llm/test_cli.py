@@ -1,5 +1,7 @@
 """The commands, from Parquet to Parquet. The address and the chat turns are made up for the tests."""
 
+import os
+
 import pytest
 
 from tests.llm.corpora import bag, corpus, prose
@@ -25,7 +27,7 @@ def test_commands_chain_from_raw_documents_to_tokens_and_shards(spark, tmp_path)
     small_frame(spark, [(1, prose(3, 12))], "item_id long, text string").write.parquet(str(benchmark))
 
     docs = run("filter-quality", raw, "--min-words", 20)
-    docs = run("dedup-lines", docs, "--min-documents", 2, "--index", tmp_path / "index")
+    docs = run("dedup-lines", docs, "--min-documents", 2, "--index", os.path.relpath(tmp_path / "line index"))
     docs = run("decontaminate", run("dedup-documents", docs), "--benchmark", benchmark)
     docs = run("label-languages", run("redact", docs), "--labelled", raw)
     docs = run("encode-pieces", docs, "--model", tokenizer_file(PIECE_MODEL))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.operators.sizing import shuffle_partitions, small_frame
-from wardbook.sources.files import children, exists
+from wardbook.sources.files import children, exists, qualified
 
 HASH = ["hash_high", "hash_low"]
 
@@ -45,7 +45,8 @@ class LineIndex:
     def __init__(self, spark: SparkSession, folder: str, fanout: int = 4):
         if fanout < 2:
             raise ValueError("fanout must be at least 2")
-        self.spark, self.folder, self.fanout = spark, folder.rstrip("/"), fanout
+        # The catalog would look for a relative path in the warehouse.
+        self.spark, self.folder, self.fanout = spark, qualified(spark, folder), fanout
 
     def runs(self) -> list[Run]:
         """The live runs, from the oldest and largest to the newest."""
