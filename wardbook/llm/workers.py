@@ -38,7 +38,7 @@ def prepare_workers(spark: SparkSession) -> None:
     stream = file_system.create(location)
     stream.write(content.getvalue())
     stream.close()
-    spark.sparkContext.addPyFile(file_system.makeQualified(location).toString())
+    spark.sparkContext.addPyFile(file_system.makeQualified(location).toUri().toString())
 
 
 def text_function(
