@@ -15,14 +15,20 @@ from pyspark.sql import functions as F
 from wardbook.llm.corpus import text_or_empty, unused_name, with_results
 from wardbook.llm.hilbert import hilbert_index
 from wardbook.operators.numbering import with_running_totals
+from wardbook.operators.sizing import shuffle_partitions
 from wardbook.operators.windows import total, with_running_measures
-from wardbook.session import run_concurrently
+from wardbook.session import default_settings, run_concurrently
 from wardbook.sources.scratch import materialize_with
 
 ROW_BYTES = 16
 MAX_PARTS = 4096
 BROADCAST_FILES = 1_000_000
 
+# Ranges are even in rows, and long texts may lie together on the curve. So there are several ranges
+# per task, which adaptive execution joins by their bytes.
+_RANGES_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_RANGES_PER_TASK = 4
+
 
 def row_size() -> Column:
     """What a document weighs: the UTF-8 bytes of its text, and ``ROW_BYTES`` for its id and length."""
@@ -64,7 +70,8 @@ def write_shards(
     placed = with_shards(docs, dimensions, shards, law, bits)
     placed.limit(0).write.parquet(f"{folder}/schema")
     ordered = placed.repartitionByRange("shard", *_curve_order()).sortWithinPartitions("shard", *_curve_order())
-    ordered.write.partitionBy("shard").parquet(f"{folder}/data")
+    with default_settings(spark, {_RANGES_SETTING: str(_RANGES_PER_TASK * shuffle_partitions(spark))}):
+        ordered.write.partitionBy("shard").parquet(f"{folder}/data")
 
     written = spark.read.schema(placed.schema).parquet(f"{folder}/data")
     files = written.groupBy("shard", written.metadataColumn("_metadata")["file_name"].alias("file")).agg(
