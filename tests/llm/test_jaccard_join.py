@@ -105,6 +105,11 @@ def test_link_counts_match_all_pairs_whether_or_not_cells_are_split(spark, lengt
     assert bag(counted, "*") == Counter((*row, "copies", links[at]) for at, row in enumerate(rows))
 
 
+def test_very_many_short_near_copies_are_one_group(spark):
+    rows = [(at, f"{prose(1, 20)} word{at}") for at in range(1000)]
+    assert bag(with_duplicate_groups(corpus(spark, rows)), "component_id") == {(0,): 1000}
+
+
 def test_one_row_of_each_group_stays(spark):
     staying = [(1, prose(1, 100)), (3, prose(3, 100)), (3, prose(4, 100)), (5, None), (6, None), (None, prose(5, 9))]
     going = [(1, prose(1, 100)), (2, prose(1, 99)), (None, prose(1, 98)), (4, prose(4, 100)), (None, prose(5, 9))]

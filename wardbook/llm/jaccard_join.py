@@ -30,6 +30,9 @@ from wardbook.sources.scratch import materialize
 
 BLOCK_SHINGLES = 200_000
 
+# A search costs more the more nodes its tile has, so step 4 also splits a cell of very many short texts.
+_BLOCK_NODES = 128
+
 # Step 1 looks at this many times the share of shingles that a linked text may have to itself.
 _SCREENING_FACTOR = 1.5
 
@@ -185,7 +188,7 @@ def _cell_members(sets: DataFrame, percent: int, block_shingles: int) -> DataFra
     )
     cells = members.groupBy("cell").agg(
         ((F.count("*") > 1) & F.bool_or("indexed")).alias("may_link"),
-        _blocks(F.lit(True), block_shingles).alias("blocks"),
+        F.greatest(_blocks(F.lit(True), block_shingles), F.ceil(F.count("*") / _BLOCK_NODES)).alias("blocks"),
     )
     return members.join(materialize(cells.where("may_link").drop("may_link")), "cell")
 
