@@ -45,8 +45,7 @@ class LineIndex:
     def __init__(self, spark: SparkSession, folder: str, fanout: int = 4):
         if fanout < 2:
             raise ValueError("fanout must be at least 2")
-        # The catalog would look for a relative path in the warehouse.
-        self.spark, self.folder, self.fanout = spark, qualified(spark, folder), fanout
+        self.spark, self.folder, self.fanout = spark, folder.rstrip("/"), fanout
 
     def runs(self) -> list[Run]:
         """The live runs, from the oldest and largest to the newest."""
@@ -95,7 +94,8 @@ class LineIndex:
     def _write(self, entries: DataFrame, start: int, stop: int, buckets: int) -> None:
         name = f"batches_{start}_to_{stop}_in_{buckets}_buckets_{uuid.uuid4().hex}"
         writer = entries.repartition(buckets, *HASH).write.bucketBy(buckets, *HASH).sortBy(*HASH)
-        writer.saveAsTable(name, "parquet", path=f"{self.folder}/{name}")
+        # The catalog would look for a relative path in the warehouse.
+        writer.saveAsTable(name, "parquet", path=qualified(self.spark, f"{self.folder}/{name}"))
         self.spark.sql(f"DROP TABLE {name}")
 
     def _read(self, run: Run) -> DataFrame:
@@ -104,7 +104,7 @@ class LineIndex:
         self.spark.sql(
             f"CREATE TABLE {name} ({_SCHEMA}) USING parquet "
             f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {run.buckets} BUCKETS LOCATION {{path}}",
-            path=run.path,
+            path=qualified(self.spark, run.path),
         )
         try:
             # Spark 4.1 plans a union of bucketed scans bucket by bucket, but runs it so only if its inputs
