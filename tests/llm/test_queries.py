@@ -26,7 +26,8 @@ def texts(spark, small):
 
 
 @pytest.mark.parametrize(
-    "report", [queries.line_dedup_report, queries.contamination_report, queries.near_duplicate_report]
+    "report",
+    [queries.line_dedup_report, queries.contamination_report, queries.near_duplicate_report, queries.search_report],
 )
 def test_report_matches_its_statement(spark, data_dir, report):
     folder = str(data_dir / "sf0.01")

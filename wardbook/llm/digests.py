@@ -16,11 +16,12 @@ from wardbook.llm.workers import prepare_workers
 from wardbook.sources.scratch import materialize
 
 
-def digest_parts(parts: DataFrame, key: str, texts: Sequence[str]) -> DataFrame:
+def digest_parts(parts: DataFrame, key: str, texts: Sequence[str], separator: str = "") -> DataFrame:
     """One row per ``key``: each of the non-null ``texts`` becomes the digest of its parts, and other columns add up.
 
-    ``parts`` has a row for each ``part`` of a key's ``n_parts``. A digest can't be put together from
-    pieces, so the parts of one key stream through one task, which holds only a batch at a time.
+    ``parts`` has a row for each ``part`` of a key's ``n_parts``, and ``separator`` goes between those that aren't
+    empty. A digest can't be put together from pieces, so the parts of one key stream through one task, which
+    holds only a batch at a time.
     """
     prepare_workers(parts.sparkSession)
     is_whole = F.col("n_parts") == 1
@@ -32,10 +33,12 @@ def digest_parts(parts: DataFrame, key: str, texts: Sequence[str]) -> DataFrame:
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for value, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(key)):
             states, sums = {name: hashlib.sha256() for name in texts}, dict.fromkeys(counts, 0)
+            leads = dict.fromkeys(texts, "")
             for row in rows:
                 sums = {name: sums[name] + row[name] for name in counts}
-                for name, state in states.items():
-                    state.update(row[name].encode())
+                for name in filter(row.get, texts):
+                    states[name].update((leads[name] + row[name]).encode())
+                    leads[name] = separator
             finished = {name: state.hexdigest() for name, state in states.items()}
             yield pa.RecordBatch.from_pylist([{key: value, **sums, **finished}], schema)
 

@@ -10,20 +10,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.llm.chat import format_reply_trees, masked_texts, parse_turns
+from wardbook.llm.conversation_repair import ROWS_PER_PART, repair_conversations, repair_summary, surviving
 from wardbook.llm.corpus import read_table, text_or_empty
 from wardbook.llm.decontamination import with_contamination
 from wardbook.llm.digests import digest_parts
 from wardbook.llm.jaccard_join import with_duplicate_groups
 from wardbook.llm.language_id import learn_dictionaries, with_language
+from wardbook.llm.lexical_search import rank_documents
 from wardbook.llm.line_dedup import drop_repeated_lines
 from wardbook.llm.personal_data import SELF_EVIDENT, with_personal_data
 from wardbook.llm.pieces import with_decoded_text, with_piece_ids
 from wardbook.llm.quality import with_quality
+from wardbook.llm.quality_classifier import train_quality_model, with_quality_score
 from wardbook.llm.reply_trees import TURNS_PER_PART, as_reply_chains
 from wardbook.llm.segments import tokenizer_file
 from wardbook.llm.sharding import read_shards, row_size, write_shards
 from wardbook.llm.token_store import read_token_store, write_token_store
-from wardbook.sources.scratch import output_folder
+from wardbook.sources.scratch import materialize, output_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -167,3 +170,30 @@ def chat_digests(conversations: DataFrame, turns_per_part: int = TURNS_PER_PART)
     )
     texts = ["turns", "loss"]
     return digest_parts(parts, "conv_id", texts).withColumnsRenamed({name: f"{name}_sha256" for name in texts})
+
+
+def repair_digests(conversations: DataFrame, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
+    """Repair conversations, and give the ``repair_summary`` of each with a digest of its ``role:text`` lines."""
+    parts = repair_conversations(conversations, rows_per_part=rows_per_part)
+    lines = F.transform(surviving(F.col("edits")), lambda turn: F.concat_ws(":", turn["role"], turn["text"]))
+    texts = {
+        "repaired_sha256": F.array_join(lines, "\n"),
+        "edits": F.transform("edits", lambda edit: edit.dropFields("text")),
+    }
+    stored = materialize(parts.withColumns(texts))
+    digests = digest_parts(stored.drop("edits"), "conv_id", ["repaired_sha256"], separator="\n")
+    digests = digests.withColumnRenamed("conv_id", "digested")
+    return repair_summary(stored).join(digests, F.col("conv_id").eqNullSafe(F.col("digested"))).drop("digested")
+
+
+def quality_score_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's learned quality, from the labels of all but the fifth of them that is ``held_out``."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    model = train_quality_model(docs, labels.where(~held_out), metadata=["n_chars"])
+    return with_quality_score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def search_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match each benchmark item."""
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -87,3 +87,11 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     parts = pc.ascii_split_whitespace(texts)
     is_word = pc.binary_length(parts.values).to_numpy() > 0
     return parts.values.filter(pa.array(is_word)), offsets_of(is_word)[parts.offsets.to_numpy()]
+
+
+def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all non-null texts in a row, and each text's offsets into them."""
+    encoded = texts.cast(pa.large_binary())
+    _, offsets, data = encoded.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(encoded) + 1, 8 * encoded.offset)
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
