@@ -1,8 +1,11 @@
-"""Questions about paths, answered by the same file systems that Spark reads and writes."""
+"""Questions about paths, and small files, through the same file systems that Spark reads and writes."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from contextlib import closing
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,13 +36,52 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def sizes(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """Every file in ``folder`` and its subfolders, as its path from there and its number of bytes."""
+    file_system, location = _resolve(spark, folder)
+    for status in file_system.listStatus(location):
+        name = status.getPath().getName()
+        if status.isDirectory():
+            yield from ((f"{name}/{inner}", size) for inner, size in sizes(spark, f"{folder}/{name}"))
+        else:
+            yield name, status.getLen()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, draft)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+    reveal(spark, draft, path)
+
+
+def reveal(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder the name under which readers look for it. That name must be free."""
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location) or not file_system.rename(_resolve(spark, draft)[1], location):
+        raise FileExistsError(f"{path} is already taken")
+
+
+def is_own_output(spark: SparkSession, path: str) -> bool:
+    """Whether there is something at ``path`` that an earlier run has claimed."""
+    return exists(spark, _mark_of(path)) and exists(spark, path)
+
+
 def claim_output(spark: SparkSession, path: str) -> str:
     """Mark ``path`` as a job's output, which a rerun may write over. Refuse it if anything else is there.
 
     The mark is a hidden file beside the path, so it also covers output that a stop left unfinished.
     """
-    folder, _, name = path.rpartition("/")
-    file_system, mark = _resolve(spark, f"{folder or '.'}/.{name}.wardbook")
+    file_system, mark = _resolve(spark, _mark_of(path))
     if not file_system.exists(mark):
         if exists(spark, path):
             raise FileExistsError(f"{path} wasn't written by this library; choose another output folder")
@@ -61,6 +103,16 @@ def reads_csv(table: DataFrame) -> bool:
     return any(relation.toString() == "csv" for relation in _file_relations(table))
 
 
+def reads_buckets(table: DataFrame) -> bool:
+    """Whether the rows of ``table`` come from files in hash buckets."""
+    return any(relation.bucketSpec().isDefined() for relation in islice(_file_relations(table), 1))
+
+
+def _mark_of(path: str) -> str:
+    folder, _, name = path.rpartition("/")
+    return f"{folder or '.'}/.{name}.wardbook"
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
