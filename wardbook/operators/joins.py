@@ -36,7 +36,8 @@ class KeyFilter:
         return rows.join(self._words, self._is_set(), "left_anti")
 
     def _is_set(self) -> Column:
-        return (F.col("_word") == self._word) & (self._bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+        unset = self._bits.bitwiseAND(F.bitwise_not(self._words["_bits"]))
+        return (self._words["_word"] == self._word) & (unset == 0)
 
 
 def lookup(
