@@ -1,9 +1,13 @@
 """Language identification on held-out documents and on odd rows."""
 
+import re
+
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, bag, corpus, prose
+from wardbook.llm import language_id
 from wardbook.llm.corpus import read_table
 from wardbook.llm.language_id import MAX_LANGUAGES, learn_dictionaries, with_language
 from wardbook.llm.queries import language_report
@@ -43,6 +47,27 @@ def test_whole_texts_decide_and_narrow_margins_are_rejected(spark, labelled):
     assert {verdicts[at] for at in (3, 900, 901, 902)} == {("und", "und")}
 
 
+def test_choices_and_margins_match_compressing_each_text_with_each_dictionary(spark, labelled):
+    dictionaries, expected = learn_dictionaries(labelled), {}
+    parameters = zstandard.ZstdCompressionParameters(**language_id._PARAMETERS)
+
+    def size(text, content):
+        primed = content and zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        if primed:
+            primed.precompute_compress(compression_params=parameters)
+        compress = zstandard.ZstdCompressor(dict_data=primed, compression_params=parameters).compress
+        plain = re.sub(r"[\t-\r]", " ", re.sub(r"[!-@\[-`{-~]", "", f" {text.lower()} ")).encode()
+        return sum(len(compress(plain[at : at + 2048] + bytes(64))) for at in range(0, len(plain), 2048))
+
+    rows = [(at, f"{prose(100 + at, 20 * at).title()}, 7\n{prose(200 + at, 400)[::-1]}") for at in range(40)]
+    for doc_id, text in rows:
+        (least, best), (second, _) = sorted((size(text, content), name) for name, content in dictionaries.items())
+        expected[doc_id, best, max(min(second, size(text, None)) - least, 0)] = 1
+    found = with_language(corpus(spark, rows), dictionaries)
+    assert bag(found, "doc_id", "best_language", "margin_bytes") == expected
+    assert {best for _, best, _ in expected} == set(dictionaries)
+
+
 def test_a_tie_goes_to_the_first_name_and_is_rejected(spark):
     twins = dict.fromkeys("ba", prose(1, 200).encode())
     found = with_language(corpus(spark, [(1, prose(1, 50))]), twins)
@@ -53,5 +78,7 @@ def test_empty_tables_and_too_many_labels(spark):
     assert learn_dictionaries(small_frame(spark, [], LABELLED)) == {}
     assert bag(with_language(corpus(spark, [(1, "text")]), {}), "best_language", "score") == {("und", 0.0): 1}
     assert not bag(with_language(corpus(spark, []), {"a": b"some words"}), "language")
+    many = small_frame(spark, [(str(at), "a") for at in range(MAX_LANGUAGES + 1)], LABELLED)
     with pytest.raises(ValueError, match="more than"):
-        learn_dictionaries(small_frame(spark, [(str(at), "a") for at in range(MAX_LANGUAGES + 1)], LABELLED))
+        learn_dictionaries(many)
+    assert len(learn_dictionaries(many, max_languages=2 * MAX_LANGUAGES)) == MAX_LANGUAGES + 1

@@ -38,20 +38,22 @@ _PARAMETERS = {
 }
 
 
-def learn_dictionaries(labelled: DataFrame, excerpts: int = 512, excerpt_length: int = 256) -> dict[str, bytes]:
+def learn_dictionaries(
+    labelled: DataFrame, excerpts: int = 512, excerpt_length: int = 256, max_languages: int = MAX_LANGUAGES
+) -> dict[str, bytes]:
     """A raw-content dictionary for each value of the column ``lang``.
 
     It is fitted on a bounded sample: of each language, the ``excerpts`` distinct texts with the lowest
     hash, and of each of those ``excerpt_length`` characters from a place that the hash picks. Rows
     with a null ``lang`` or without a letter teach nothing, and copies count once. More than
-    ``MAX_LANGUAGES`` languages are refused, which bounds the model.
+    ``max_languages`` languages are refused, which bounds the model.
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         F.col("lang").cast("string"), "text", F.shiftrightunsigned(F.xxhash64("text"), 1).alias("draw")
     )
-    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1)
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"the column lang has more than {MAX_LANGUAGES} values")
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("draw")).take(max_languages + 1)
+    if len(sizes) > max_languages:
+        raise ValueError(f"the column lang has more than {max_languages} values")
     if not sizes:
         return {}
 
@@ -81,7 +83,8 @@ def with_language(
     best language unless either is below its minimum; then it is ``und``. Ties go to the first name.
 
     Both languages are ``und``, with margin and score 0, for a text that is null or has no letter, and
-    if there are no dictionaries. Only the whole ``text`` is read, and nothing is shuffled.
+    if there are no dictionaries. Only the ``text`` is read, whole however long, and nothing is shuffled.
+    An empty corpus gives no rows, and columns that have the name of a result are replaced.
     """
     spark, names = docs.sparkSession, sorted(dictionaries)
     contents = spark.sparkContext.broadcast(tuple(dictionaries[name] for name in names))

@@ -121,7 +121,8 @@ def with_personal_data(
     ``recognizers`` lists their kinds. Those of one kind never overlap, those of different kinds may,
     and a match that fails its check isn't tried again in a shorter form.
 
-    A null or empty text gives an empty list. Only ``text`` is read, so ids and repeats don't matter.
+    A null or empty text gives an empty list. Only ``text`` is read, whole however long, so ids and
+    repeats don't matter. An empty corpus gives no rows, and a column ``personal_data`` is replaced.
     """
     return docs.withColumn("personal_data", _personal_data(recognizers, min_score))
 

@@ -17,7 +17,8 @@ def with_piece_ids(docs: DataFrame, model: Path | str) -> DataFrame:
     """Add ``token_ids``: the whole ``text`` encoded by streaming Viterbi search with a unigram or BPE ``model``.
 
     No start or end id is added, and control strings such as ``</s>`` are ordinary text. A null or
-    empty text has no ids. Only ``text`` is read, so ids and repeated rows don't matter.
+    empty text has no ids. Only ``text`` is read, so ids and repeated rows don't matter. An empty corpus
+    gives no rows, and a column ``token_ids`` is replaced.
     """
     content = docs.sparkSession.sparkContext.broadcast(Path(model).read_bytes())
     encode = text_function(docs.sparkSession, lambda texts: _model(content.value).encode(texts), "array<int>")

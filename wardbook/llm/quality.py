@@ -59,7 +59,8 @@ def with_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataF
     of a repeat count, the first and overlapping ones too.
 
     A null or empty text measures 0 throughout and isn't kept. Each row is judged by its whole text
-    alone, so ids and repeated rows don't matter. A value exactly at a limit passes.
+    alone, so ids and repeated rows don't matter. A value exactly at a limit passes. An empty corpus
+    gives no rows, and columns that have the name of a result are replaced.
     """
 
     def results(measures: Column) -> dict[str, Column]:
