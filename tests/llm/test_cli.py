@@ -51,3 +51,20 @@ def test_chats_are_formatted_and_no_output_is_written_over(spark, tmp_path, caps
         run("format-chats", tmp_path / "turns", "--flat")
     assert "choose another output folder" in capsys.readouterr().err
     assert spark.read.parquet(str(chats)).first().formatted == "<|im_start|>user\nHi<|im_end|>\n"
+
+
+def test_a_classifier_is_trained_and_applied_and_what_it_keeps_is_searched(spark, tmp_path):
+    raw, labels, items = (tmp_path / name for name in ("raw", "labels", "items"))
+    corpus(spark, [(at, prose(at, 30) + " $$$" * 30 * (at % 2)) for at in range(40)]).write.parquet(str(raw))
+    spark.range(30).selectExpr("id AS doc_id", "1 - id % 2 AS good").write.parquet(str(labels))
+    small_frame(spark, [(1, f"{prose(36, 5)} {prose(37, 9)}")], "item_id long, text string").write.parquet(str(items))
+    model = run("train-quality", raw, "--labels", labels, "--label", "good")
+    found = run("search", run("score-quality", raw, "--model", model, "--drop"), "--items", items, "--top", 1)
+    assert bag(spark.read.parquet(str(found)), "doc_id") == {(36,): 1}
+
+
+def test_chats_are_repaired(spark, tmp_path):
+    turns = small_frame(spark, [(1, 4, "assistant", "Hi.")], "conv_id long, turn int, role string, text string")
+    turns.write.parquet(str(tmp_path / "turns"))
+    repaired = spark.read.parquet(str(run("repair-chats", tmp_path / "turns")))
+    assert set(bag(repaired, "*")) == {(1, 0, "user", "", "I"), (1, 1, "assistant", "Hi.", "K")}

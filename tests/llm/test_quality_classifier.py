@@ -105,7 +105,8 @@ def test_odd_rows_get_a_score_and_other_columns_pass_through(spark, model):
         (text, "score"): count for (text,), count in bag(scored.where("predicted = 1"), "text").items()
     }
     assert with_quality_score(docs.limit(0), model).count() == 0
-    assert "Exchange" not in plan_of(with_quality_score(small_frame(spark, ODD_ROWS, "doc_id long, text string"), model))
+    unshuffled = small_frame(spark, ODD_ROWS, "doc_id long, text string")
+    assert "Exchange" not in plan_of(with_quality_score(unshuffled, model))
 
 
 def test_shards_are_mixed_into_one_model_whatever_the_order_of_rows(spark, examples, monkeypatch):

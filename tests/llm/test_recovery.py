@@ -5,10 +5,12 @@ import time
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import bag
 from tests.support import settings
 from wardbook.llm import queries
+from wardbook.llm.conversation_repair import repair_conversations
 from wardbook.llm.corpus import read_table
 
 # Spark gives a stage up at its fourth failure in a row.
@@ -37,6 +39,20 @@ def chat_report(spark, folder):
     return queries.chat_digests(read_table(spark, folder, "conversations"))
 
 
+def repair_report(spark, folder):
+    return queries.repair_digests(read_table(spark, folder, "conversations"))
+
+
+def test_lost_output_is_really_computed_again(spark, data_dir):
+    reads = spark.sparkContext.accumulator(0)
+    turns = read_table(spark, str(data_dir / "sf0.001"), "conversations")
+    repaired = repair_conversations(turns.withColumn("text", F.udf(lambda text: reads.add(1) or text)("text")))
+    undisturbed, environment = repaired.collect(), spark._jvm.org.apache.spark.SparkEnv.get()
+    assert repaired.collect() == undisturbed and reads.value == turns.count()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert repaired.collect() == undisturbed and reads.value == 2 * turns.count()
+
+
 @pytest.mark.parametrize(
     "report",
     [
@@ -45,7 +61,9 @@ def chat_report(spark, folder):
         queries.contamination_report,
         queries.near_duplicate_report,
         queries.shard_report,
+        queries.search_report,
         chat_report,
+        repair_report,
     ],
 )
 def test_a_report_survives_lost_shuffle_output(spark, data_dir, report):

@@ -8,23 +8,23 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.llm.chat import format_reply_trees
+from wardbook.llm.conversation_repair import repair_conversations, repair_summary, repaired_turns
 from wardbook.llm.decontamination import cut_contaminated_spans, drop_contaminated_documents
 from wardbook.llm.jaccard_join import drop_near_duplicates
 from wardbook.llm.language_id import learn_dictionaries, with_language
+from wardbook.llm.lexical_search import rank_documents
 from wardbook.llm.line_dedup import drop_repeated_lines
 from wardbook.llm.line_index import LineIndex
 from wardbook.llm.personal_data import redact_personal_data
 from wardbook.llm.pieces import with_piece_ids
 from wardbook.llm.quality import QualityRules, drop_low_quality
+from wardbook.llm.quality_classifier import QualityModel, drop_low_scores, train_quality_model, with_quality_score
 from wardbook.llm.reply_trees import as_reply_chains
 from wardbook.llm.sharding import write_shards
 from wardbook.llm.token_store import write_token_store
 from wardbook.session import build_session
 from wardbook.sources.files import exists
 
-# These write their own files. Every other operator returns a table.
-_WRITERS = (write_shards, write_token_store)
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Options that aren't given keep the operator's defaults."""
@@ -35,7 +35,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if exists(spark, output):
         parser.error(f"{output} exists; choose another output folder")
     try:
-        if operator in _WRITERS:
+        # These write their own files. Every other operator returns a table.
+        if operator in (write_shards, write_token_store, _train_quality):
             operator(spark.read.parquet(source), output, **options)
         else:
             operator(spark.read.parquet(source), **options).write.parquet(output)
@@ -64,6 +65,23 @@ def _format_chats(messages: DataFrame, flat: bool, **options: int) -> DataFrame:
     return format_reply_trees(as_reply_chains(messages) if flat else messages, **options)
 
 
+def _repair_chats(turns: DataFrame, summary: bool) -> DataFrame:
+    return (repair_summary if summary else repaired_turns)(repair_conversations(turns))
+
+
+def _train_quality(docs: DataFrame, output: str, labels: str, **options: object) -> None:
+    train_quality_model(docs, docs.sparkSession.read.parquet(labels), **options).save(docs.sparkSession, output)
+
+
+def _score_quality(docs: DataFrame, model: str, drop: bool, **limits: float) -> DataFrame:
+    judge = drop_low_scores if drop else with_quality_score
+    return judge(docs, QualityModel.load(docs.sparkSession, model), **limits)
+
+
+def _search(docs: DataFrame, items: str, **options: int) -> DataFrame:
+    return rank_documents(docs, docs.sparkSession.read.parquet(items), **options)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="python -m wardbook.llm", description="Prepare text for language models.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -83,7 +101,7 @@ def _parser() -> ArgumentParser:
     option = command("dedup-lines", _dedup_lines, "take out lines that many documents share")
     option("--min-length", type=int, help="shorter lines always stay")
     option("--min-documents", type=int, help="lines in fewer documents always stay")
-    option("--index", help="a folder that remembers the lines of earlier deliveries; add each delivery only once")
+    option("--index", help="a folder that remembers the lines of earlier deliveries")
 
     option = command("dedup-documents", drop_near_duplicates, "keep one document of each group of near duplicates")
     option("--shingle-words", type=int, help="the words in a shingle")
@@ -116,4 +134,22 @@ def _parser() -> ArgumentParser:
     option = command("format-chats", _format_chats, "format the best branches of reply trees, with loss masks")
     option("--per-tree", type=int, help="how many branches of each tree")
     option("--flat", action="store_true", help="the input has conv_id, turn, role and text")
+
+    option = command("repair-chats", _repair_chats, "make the turns of conversations alternate, by the cheapest edits")
+    option("--summary", action="store_true", help="write each conversation's faults and edits instead of its turns")
+
+    option = command("train-quality", _train_quality, "fit a quality classifier to labelled documents")
+    option("--labels", required=True, help="a Parquet table with doc_id and a label of 0 or 1")
+    option("--label", help="the label's column (default: quality)")
+    option("--metadata", nargs="+", help="further columns of the documents to learn from")
+    option("--max-examples", type=int, help="the size of the sample to learn from")
+
+    option = command("score-quality", _score_quality, "add each document's learned quality")
+    option("--model", required=True, help="the output of train-quality")
+    option("--threshold", type=float, help="the score, 0 to 1, from which a document is good")
+    option("--drop", action="store_true", help="keep only the good documents, unchanged")
+
+    option = command("search", _search, "rank the documents for each of many queries")
+    option("--items", required=True, help="a Parquet table with item_id and text")
+    option("--top", type=int, help="how many documents per item")
     return parser

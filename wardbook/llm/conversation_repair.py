@@ -77,12 +77,12 @@ def repair_conversations(
     ordinary = lookup(named, giants, "conversation", "left_anti", spread_by="text").select(uncut.columns)
     cut = _in_parts(lookup(named, giants, "conversation", "inner", spread_by="text"), rows_per_part)
     spilled = materialize(_searched(ordinary.unionByName(cut.select(uncut.columns)), costs))
-    is_whole = F.col("n_parts") == 1
-    return _with_edits(spilled.where(is_whole), costs).union(_with_edits(_traced(spilled.where(~is_whole), costs), costs))
+    whole, traced = spilled.where("n_parts = 1"), _traced(spilled.where("n_parts > 1"), costs)
+    return _with_edits(whole, costs).union(_with_edits(traced, costs))
 
 
 def repaired_turns(parts: DataFrame) -> DataFrame:
-    """The result of ``repair_conversations`` as rows of ``conv_id``, ``turn`` (from 0), ``role``, ``text`` and ``edit``."""
+    """What ``repair_conversations`` leaves: ``conv_id``, ``turn`` (from 0), ``role``, ``text`` and ``edit``."""
     kept = parts.select(*_PART, "n_parts", surviving(F.col("edits")).alias("edits"))
     stored, earlier = materialize(kept), Window.partitionBy("conv_id").orderBy("part")
     first = (F.sum(F.size("edits")).over(earlier) - F.size("edits")).alias("first")

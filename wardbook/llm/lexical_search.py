@@ -37,8 +37,8 @@ _SPARK_HASH_SEED = 42
 _ACCUMULATORS_AT_ONCE = 1 << 22
 
 # Terms are separated by every ASCII character but letters and digits, and A to Z count as lower case.
-_ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
-_FOLDED = np.array([bytes([at]).lower()[0] if at > 0x7F or at in _ALPHANUMERIC else 0x20 for at in range(256)], np.uint8)
+_IN_TERMS = (string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100))
+_FOLDED = np.frombuffer(bytes(byte if byte in _IN_TERMS else ord(" ") for byte in range(256)).lower(), np.uint8)
 
 
 @dataclass(frozen=True)
@@ -96,8 +96,8 @@ def rank_documents(
 def split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The terms of all non-null texts in a row, and each text's offsets into them."""
     data, offsets = utf8_of(texts)
-    spaced = pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(_FOLDED[data]))
-    return split_words(spaced)
+    buffers = map(pa.py_buffer, (offsets.astype(np.int32), _FOLDED[data]))
+    return split_words(pa.StringArray.from_buffers(len(texts), *buffers))
 
 
 def _term_counts(docs: DataFrame, asked: DataFrame) -> DataFrame:
@@ -130,8 +130,8 @@ def _term_counts(docs: DataFrame, asked: DataFrame) -> DataFrame:
 def _weighted(asked: DataFrame, index: DataFrame, documents: int) -> DataFrame:
     """The terms of items that can add to a score, with their ``weight``."""
     weight = F.floor(1000 * F.log(F.lit(2 * documents + 2) / (2 * F.count("*") + 1))).alias("weight")
-    weights = materialize(index.select(F.explode("terms").alias("term")).groupBy("term").agg(weight).where("weight > 0"))
-    return lookup(asked, weights, "term", "inner", spread_by="item_id")
+    weights = index.select(F.explode("terms").alias("term")).groupBy("term").agg(weight)
+    return lookup(asked, materialize(weights.where("weight > 0")), "term", "inner", spread_by="item_id")
 
 
 def _blocks(weighted: DataFrame, block_terms: int) -> Iterator[_Block]:

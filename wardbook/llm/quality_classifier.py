@@ -148,7 +148,7 @@ def _metadata_hashes(docs: DataFrame, names: Sequence[str]) -> Column:
 def _row_function(
     spark: SparkSession, buckets: int, compute: Callable[[SparseRows], pa.Array], result_type: str
 ) -> Callable[..., Column]:
-    """A column function of text and metadata hashes that gives ``compute`` their features, a few megabytes at a time."""
+    """A column function of text and metadata hashes that gives ``compute`` their features, a portion at a time."""
     prepare_workers(spark)
 
     def over_rows(texts: pa.Array, metadata: pa.Array) -> pa.Array:

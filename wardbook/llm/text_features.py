@@ -18,8 +18,8 @@ _BYTE_KINDS = [
     bytes(set(string.punctuation.encode()) - set(b".!?,;:")),
     bytes(range(0x80, 0x100)),
 ]
-_KIND_OF_BYTE = np.array(
-    [next((at for at, kind in enumerate(_BYTE_KINDS) if byte in kind), len(_BYTE_KINDS)) for byte in range(256)], np.uint8
+_KIND_OF_BYTE = np.uint8(
+    [next((at for at, kind in enumerate(_BYTE_KINDS) if byte in kind), len(_BYTE_KINDS)) for byte in range(256)]
 )
 
 # A statistic from 0 to 1 is shared out between the two nearest of these many features, so that a model
@@ -44,7 +44,8 @@ def sparse_rows(texts: pa.Array, metadata: np.ndarray, buckets: int) -> SparseRo
     ids = numbered.indices.to_numpy().astype(np.int64)
     holders, hashed, times = _tally(owners, bucket_of[ids])
 
-    statistics = [*_byte_shares(texts), *_word_statistics(words, ids, owners, n_words), *_line_statistics(texts, n_words)]
+    of_words = _word_statistics(words, ids, owners, n_words)
+    statistics = [*_byte_shares(texts), *of_words, *_line_statistics(texts, n_words)]
     position = np.clip(np.stack(statistics, axis=1), 0, 1) * (_KNOTS - 1)
     knot = np.minimum(position.astype(np.int64), _KNOTS - 2)
     lower, upper_share = 1 + np.arange(_STATISTICS) * _KNOTS + knot, position - knot
