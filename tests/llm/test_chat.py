@@ -107,3 +107,8 @@ def test_a_dominant_conversation_is_formatted_by_all_tasks(spark, at_scale):
 
 def test_no_messages_give_no_conversations(spark):
     assert not bag(chat_digests(small_frame(spark, [], FLAT)), "*")
+
+
+def test_a_null_text_sorts_like_an_empty_one_within_a_tied_turn(spark):
+    rows = [(conv_id, 0, "user", text) for conv_id, empty in ((1, None), (2, "")) for text in (empty, "a")]
+    assert len(bag(chat_digests(small_frame(spark, rows, FLAT)), "turns_sha256")) == 1

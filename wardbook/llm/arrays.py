@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,3 +35,15 @@ def without_positions(items: Column, positions: Column) -> Column:
         return F.transform(F.array_except(F.sequence(F.lit(0), F.size(whole) - 1), positions), lambda at: whole[at])
 
     return bind(items, remaining)
+
+
+def with_slicer(text: Column, use: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
+    """``use`` of a function that cuts ``text`` from a zero-based code point up to, but without, another.
+
+    Spark's substring walks a text from its start, but goes straight to a place in fixed-width bytes.
+    """
+
+    def between(wide: Column, start: Column, end: Column) -> Column:
+        return F.decode(F.concat(F.lit(BOM_UTF32_BE), F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
+
+    return bind(F.encode(text, "UTF-32"), lambda wide: use(partial(between, wide)))

@@ -9,11 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.llm.arrays import running_sums
+from wardbook.llm.arrays import running_sums, with_slicer
 from wardbook.llm.reply_trees import TURNS_PER_PART, best_branches
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
@@ -72,14 +71,8 @@ def parse_turns(formatted: Column) -> Column:
 
 def masked_texts(formatted: Column, spans: Column) -> Column:
     """The text under each span of a formatted conversation, as it was before escaping."""
-
-    # Spark's substring walks from the start of the text, which is quadratic in a very long conversation.
-    def cut(texts: pa.Array, places: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), places.to_pylist())
-        parts = [None if None in row else [row[0][span["start"] : span["end"]] for span in row[1]] for row in rows]
-        return pa.array(parts, pa.list_(pa.string()))
-
-    return F.transform(F.arrow_udf(cut, "array<string>")(formatted, spans), _unescape)
+    cut = with_slicer(formatted, lambda between: F.transform(spans, lambda span: between(span["start"], span["end"])))
+    return F.when(formatted.isNotNull(), F.transform(cut, _unescape))
 
 
 def _escape(text: Column) -> Column:

@@ -61,10 +61,12 @@ def best_branches(messages: DataFrame, per_tree: int | None = 1, turns_per_part:
 def as_reply_chains(conversations: DataFrame) -> DataFrame:
     """Flat rows of ``conv_id``, whole-number ``turn``, ``role`` and ``text`` as messages that each answer the last.
 
-    Every row is a message, repeated ones too. Null turns come last, and ties go by role and text.
-    Turns without a gap or tie serve as ids, so only other conversations are sorted, a huge one in ranges.
+    Every row is a message, repeated ones too. Null turns come last, and ties go by role and text, of
+    which a null one is empty. Turns without a gap or tie serve as ids, so only other conversations are
+    sorted, a huge one in ranges.
     """
-    rows = conversations.select(F.col("conv_id").alias("tree_id"), F.col("turn").cast("long"), "role", "text")
+    said = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    rows = conversations.select(F.col("conv_id").alias("tree_id"), F.col("turn").cast("long"), *said)
     count, reach = F.count("*"), F.try_subtract(F.max("turn"), F.min("turn"))
     is_regular = (F.count_distinct("turn") == count) & reach.eqNullSafe(count - 1)
     irregular = materialize(rows.groupBy("tree_id").agg(is_regular.alias("is_regular")).where("NOT is_regular"))

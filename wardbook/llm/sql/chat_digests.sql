@@ -1,6 +1,6 @@
 WITH turns AS (
     SELECT conv_id, coalesce(role, '') AS speaker, coalesce(text, '') AS said,
-        row_number() OVER (PARTITION BY conv_id ORDER BY turn, role, text) AS place
+        row_number() OVER (PARTITION BY conv_id ORDER BY turn, speaker, said) AS place
     FROM conversations
 )
 SELECT conv_id, count(*) AS n_turns,
