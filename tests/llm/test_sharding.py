@@ -1,6 +1,7 @@
 """The Hilbert curve by its defining properties, and shards by reading them back."""
 
 import random
+from bisect import bisect_left
 from collections import Counter
 from itertools import pairwise
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, bag, corpus
 from tests.support import settings
+from wardbook.llm import sharding
 from wardbook.llm.hilbert import hilbert_index
 from wardbook.llm.sharding import read_shards, row_size, with_shards, write_shards
 from wardbook.operators.sizing import small_frame
@@ -32,7 +34,7 @@ def test_the_curve_visits_every_cell_by_single_steps(spark, dimensions, bits):
 
 def test_shards_are_equal_runs_of_the_curve_and_filters_skip_files(spark, tmp_path):
     docs, folder = catalogue(spark, 1003), str(tmp_path)
-    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "20"}):
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "20", "spark.sql.parquet.compression.codec": "gzip"}):
         files = write_shards(docs, folder, ["source", "year"], shards=16, bits=4).count()
     stored = read_shards(spark, folder).orderBy("shard", "slot").collect()
     assert sorted(row[:4] for row in stored) == docs.collect()
@@ -48,6 +50,29 @@ def test_shards_are_equal_runs_of_the_curve_and_filters_skip_files(spark, tmp_pa
     assert read_shards(spark, folder, {"year": (2000, 3000)}).isEmpty()
 
 
+def test_ten_thousand_shards_match_quantising_sorting_and_cutting_by_hand(spark):
+    docs, shards = catalogue(spark, 25_003), 10_000
+    rows, cell = docs.collect(), [F.shiftright("id", 4), F.col("id") % 16]
+    curve = {(x, y): index for x, y, index in spark.range(256).select(*cell, hilbert_index(cell, 4)).collect()}
+
+    def quantised(values):
+        in_order = sorted(values)
+        return [bisect_left(in_order, value) * 16 // len(values) for value in values]
+
+    cells = zip(quantised([row.source or "" for row in rows]), quantised([row.year for row in rows]))
+    in_order = sorted((curve[own], row.doc_id) for own, row in zip(cells, rows))
+    expected = Counter((*place, at * shards // len(rows)) for at, place in enumerate(in_order))
+    assert bag(with_shards(docs, ["source", "year"], shards, bits=4), "curve_index", "doc_id", "shard") == expected
+
+
+def test_no_task_writes_much_more_than_its_range_of_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharding, "MAX_RANGE_BYTES", 5_000)
+    docs = catalogue(spark, 600).withColumn("text", F.expr("repeat('x', if(year > 900, 984, 4))"))
+    write_shards(docs, str(tmp_path), ["year"], shards=2)
+    files = spark.read.parquet(str(tmp_path / "data")).groupBy("_metadata.file_name").agg(F.sum(row_size()))
+    assert max(size for _, size in files.collect()) <= 6_000
+
+
 def test_equal_bytes_even_if_all_rows_share_their_metadata(spark):
     placed = with_shards(catalogue(spark, 500).withColumn("year", F.lit(1)), ["year"], 7, law="bytes")
     sizes = [size for _, size in placed.groupBy("shard").agg(F.sum(row_size())).collect()]

@@ -1,33 +1,35 @@
 """Shards cut along a Hilbert curve through several metadata columns, so that a filter on any skips most files.
 
 Grid and cuts are worked out from narrow aggregates. The texts are shuffled once, into ranges of the
-curve, so a shard of any size is written by as many tasks as it needs.
+curve with a bounded number of bytes, so a shard of any size is written by as many tasks as it needs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Mapping, Sequence, Set
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from wardbook.llm.arrays import bind
 from wardbook.llm.corpus import text_or_empty, unused_name, with_results
 from wardbook.llm.hilbert import hilbert_index
 from wardbook.operators.numbering import with_running_totals
 from wardbook.operators.sizing import shuffle_partitions
 from wardbook.operators.windows import total, with_running_measures
-from wardbook.session import default_settings, run_concurrently
-from wardbook.sources.scratch import materialize_with
+from wardbook.session import run_concurrently
+from wardbook.sources.scratch import materialize, materialize_with
 
 ROW_BYTES = 16
-MAX_PARTS = 4096
 BROADCAST_FILES = 1_000_000
 
-# Ranges are even in rows, and long texts may lie together on the curve. So there are several ranges
-# per task, which adaptive execution joins by their bytes.
-_RANGES_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-_RANGES_PER_TASK = 4
+# What one task writes. Between these bounds, there are as many tasks as the session uses for a shuffle.
+MIN_RANGE_BYTES, MAX_RANGE_BYTES = 4 << 20, 128 << 20
+
+_CURVE_ORDER = ["curve_index", "doc_id"]
 
 
 def row_size() -> Column:
@@ -42,20 +44,11 @@ def with_shards(docs: DataFrame, dimensions: Sequence[str], shards: int, law: st
     the law ``rows`` the shards' counts differ by at most one; under ``bytes`` each shard is within one
     document of an equal share. A dominant value just spans several shards.
 
-    Null is a column's lowest value, and a null text weighs like an empty one. Repeated rows each
-    count, and are cut apart where the law asks for it. Shards may be empty.
+    Null is a column's lowest value, a null text weighs like an empty one, and a very long one is never cut.
+    Repeated rows each count, and are parted where the law asks for it. Shards may be empty, and an empty
+    corpus gives no rows. Columns that have the name of a result are replaced.
     """
-    weights = {"rows": F.lit(1), "bytes": row_size()}
-    if law not in weights:
-        raise ValueError(f"unknown law {law!r}; expected rows or bytes")
-    if not dimensions:
-        raise ValueError("name at least one dimension")
-    axes = run_concurrently(docs.sparkSession, lambda name: _Runs(docs, [F.col(name)], F.lit(1), 2**bits), dimensions)
-    cell = [axis.part() for axis in axes]
-    placed = with_results(
-        docs, F.array(*cell), lambda at: {"curve_index": hilbert_index([at[axis] for axis in range(len(cell))], bits)}
-    )
-    return _Runs(placed, _curve_order(), weights[law], shards).with_exact_part("shard")
+    return _along_curve(docs, dimensions, bits, {law}).with_parts(shard=(law, shards))
 
 
 def write_shards(
@@ -64,24 +57,25 @@ def write_shards(
     """Write the result of ``with_shards`` as Parquet to a new ``folder``, and return its manifest.
 
     The manifest has each file's ``shard``, ``first_slot``, ``n_rows`` and, as structs of the dimensions,
-    its ``lowest`` and ``highest`` values.
+    its ``lowest`` and ``highest`` values, and where on the curve it ``begins`` and ``ends``.
     """
     spark = docs.sparkSession
-    placed = with_shards(docs, dimensions, shards, law, bits)
+    runs, task = _along_curve(docs, dimensions, bits, {law, "bytes"}), unused_name(docs, "task")
+    fewest, most = (math.ceil(runs.totals["bytes"] / size) for size in (MAX_RANGE_BYTES, MIN_RANGE_BYTES))
+    tasks = max(fewest, min(most, shuffle_partitions(spark)))
+    placed = runs.with_parts(shard=(law, shards), **{task: ("bytes", tasks)}).repartitionById(tasks, task).drop(task)
     placed.limit(0).write.parquet(f"{folder}/schema")
-    ordered = placed.repartitionByRange("shard", *_curve_order()).sortWithinPartitions("shard", *_curve_order())
-    with default_settings(spark, {_RANGES_SETTING: str(_RANGES_PER_TASK * shuffle_partitions(spark))}):
-        ordered.write.partitionBy("shard").parquet(f"{folder}/data")
+    placed.sortWithinPartitions("shard", *_CURVE_ORDER).write.partitionBy("shard").parquet(f"{folder}/data")
 
-    written = spark.read.schema(placed.schema).parquet(f"{folder}/data")
+    written, place = spark.read.schema(placed.schema).parquet(f"{folder}/data"), F.struct(*_CURVE_ORDER)
     files = written.groupBy("shard", written.metadataColumn("_metadata")["file_name"].alias("file")).agg(
         F.count("*").alias("n_rows"),
         F.struct(*(F.min(name).alias(name) for name in dimensions)).alias("lowest"),
         F.struct(*(F.max(name).alias(name) for name in dimensions)).alias("highest"),
+        F.min(place).alias("begins"),
+        F.max(place).alias("ends"),
     )
-    # A file's name has the number of the task that wrote it, and its number within the task.
-    in_order = (F.regexp_extract("file", pattern, 1).cast("int") for pattern in (r"^part-(\d+)", r"c(\d+)\.[a-z]{4}"))
-    so_far = F.sum("n_rows").over(Window.partitionBy("shard").orderBy(*in_order))
+    so_far = F.sum("n_rows").over(Window.partitionBy("shard").orderBy("begins", "ends", "file"))
     files.withColumn("first_slot", so_far - F.col("n_rows")).write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
 
@@ -113,51 +107,72 @@ def read_shards(spark: SparkSession, folder: str, within: Mapping[str, tuple] |
     )
 
 
-def _curve_order() -> list[Column]:
-    return [F.col("curve_index"), F.col("doc_id"), F.xxhash64("text")]
+def _along_curve(docs: DataFrame, dimensions: Sequence[str], bits: int, laws: Set[str]) -> _Runs:
+    if not laws <= {"rows", "bytes"}:
+        raise ValueError("unknown law; expected rows or bytes")
+    if not dimensions:
+        raise ValueError("name at least one dimension")
+    # On rows that Spark's driver holds, the list of cuts would be decoded anew for every row.
+    docs = docs if docs.inputFiles() else materialize(docs)
+    cell = run_concurrently(docs.sparkSession, lambda name: _Runs(docs, [name]).part("rows", 2**bits), dimensions)
+    placed = with_results(
+        docs, F.array(*cell), lambda at: {"curve_index": hilbert_index([at[axis] for axis in range(len(cell))], bits)}
+    )
+    return _Runs(placed, _CURVE_ORDER, weigh_bytes="bytes" in laws)
 
 
 class _Runs:
-    """The ``order`` of some rows, cut into ``parts`` runs of equal weight. Only each run's first key is collected.
-
-    Rows with equal keys must weigh the same.
-    """
-
-    def __init__(self, rows: DataFrame, order: Sequence[Column], weight: Column, parts: int):
-        if not 1 <= parts <= MAX_PARTS:
-            raise ValueError(f"rows can be cut into 1 to {MAX_PARTS} parts, not {parts}")
-        self._rows, self._weight = rows, weight
-        self._key = F.struct(*(column.alias(f"by{at}") for at, column in enumerate(order)))
-        weighed = rows.groupBy(self._key.alias("key")).agg(F.sum(weight).alias("weight"), F.max(weight).alias("each"))
-        keys, sums = materialize_with(weighed, all=F.sum("weight"))
-        self._part_at = lambda offset: F.expr(f"int(({offset}) * {parts} div {sums['all'] or 1})")
-        first, last = self._part_at("so_far - weight"), self._part_at("so_far - each")
-        ranked = with_running_totals(keys, ["key"], {"so_far": F.col("weight")})
-        self._keys = ranked.withColumns({"part": first, "is_cut": first != last})
-        runs = self._keys.groupBy("part").agg(F.min("key").alias("key"), F.bool_or("is_cut").alias("ends_in_key"))
-        self._runs = sorted(runs.collect(), key=lambda run: run.part)
-
-    def part(self) -> Column:
+    """The ``order`` of some rows, to be cut into runs of equal ``rows`` or ``bytes``. Only first keys are collected."""
+
+    def __init__(self, rows: DataFrame, order: Sequence[str], weigh_bytes: bool = False):
+        self._rows, self._weights = rows, {"rows": F.lit(1)} | ({"bytes": row_size()} if weigh_bytes else {})
+        self._key = F.struct(*(F.col(name).alias(f"by{at}") for at, name in enumerate(order)))
+        sums = (F.sum(weight).alias(law) for law, weight in self._weights.items())
+        weighed = rows.groupBy(self._key.alias("key")).agg(*sums)
+        keys, totals = materialize_with(weighed, **{law: F.sum(law) for law in self._weights})
+        self.totals = {law: amount or 1 for law, amount in totals.items()}
+        ranked = with_running_totals(keys, ["key"], {f"{law}_so_far": F.col(law) for law in totals})
+        self._keys = ranked.withColumns({f"{law}_before": F.col(f"{law}_so_far") - F.col(law) for law in totals})
+
+    def part(self, law: str, parts: int) -> Column:
         """The run in which a row's key begins, so that equal keys stay together."""
-
-        def search(runs: list) -> Column:
-            if len(runs) < 2:
-                return F.lit(runs[0].part if runs else 0)
-            middle = len(runs) // 2
-            edge = F.struct(*map(F.lit, runs[middle].key)).cast(self._keys.schema["key"].dataType)
-            return F.when(self._key < edge, search(runs[:middle])).otherwise(search(runs[middle:]))
-
-        return search(self._runs)
-
-    def with_exact_part(self, name: str) -> DataFrame:
-        """The rows with the run in which each begins. Only those of a key that a cut goes through are counted."""
-        if not any(run.ends_in_key for run in self._runs):
-            return self._rows.withColumn(name, self.part())
-        # There are fewer such keys than parts.
-        cut = F.broadcast(self._keys.where("is_cut").selectExpr("key", "so_far - weight AS before"))
-        facts = self._key.alias("key"), self._weight.alias("each"), self.part().alias("part")
-        rows = self._rows.select(F.struct("*").alias("row"), *facts)
-        copies = with_running_measures(rows.join(cut, "key"), ["before"], ["each"], {"earlier": total("each")})
-        copies = copies.withColumn("part", self._part_at("before + coalesce(earlier, 0)")).select(rows.columns)
-        placed = rows.join(cut, "key", "left_anti").unionByName(copies)
-        return placed.select(F.col("row").withField(name, F.col("part")).alias("row")).select("row.*")
+        if parts < 1:
+            raise ValueError(f"rows can't be cut into {parts} parts")
+        number = self._part_at(f"{law}_before", law, parts).alias("part")
+        firsts = self._keys.groupBy(number).agg(F.min("key").alias("key"))
+        listed = firsts.agg(F.to_json(F.sort_array(F.collect_list(F.struct("*"))))).first()[0]
+        runs = F.from_json(F.lit(listed), ArrayType(firsts.schema))
+
+        def search(key: Column) -> Column:
+            steps = F.lit([2**power for power in reversed(range(parts.bit_length()))])
+            return F.aggregate(
+                steps, F.lit(0), lambda at, step: F.when(F.get(runs, at + step)["key"] <= key, at + step).otherwise(at)
+            )
+
+        return F.get(runs, bind(self._key, search))["part"]
+
+    def with_parts(self, **cuts: tuple[str, int]) -> DataFrame:
+        """The rows with a column for each pair of law and number of parts: the run in which the row begins.
+
+        Only the rows of a repeated key that a cut goes through are counted one by one.
+        """
+        spans = (
+            self._part_at(f"{law}_before", law, count) != self._part_at(f"{law}_so_far - 1", law, count)
+            for law, count in cuts.values()
+        )
+        split = self._keys.where((F.col("rows") > 1) & reduce(Column.__or__, spans)).drop(*self._weights)
+        parts = {name: self.part(*cut) for name, cut in cuts.items()}
+        if split.count() == 0:
+            return self._rows.withColumns(parts)
+        facts = (value.alias(name) for name, value in {"key": self._key, **self._weights}.items())
+        # There are fewer split keys than parts.
+        rows, split = self._rows.withColumns(parts).select(F.struct("*").alias("row"), *facts), F.broadcast(split)
+        earlier = {f"{law}_earlier": total(law) for law in self._weights}
+        copies = with_running_measures(rows.join(split, "key"), ["rows_before"], [*self._weights], earlier)
+        row = F.col("row")
+        for name, (law, count) in cuts.items():
+            row = row.withField(name, self._part_at(f"{law}_before + coalesce({law}_earlier, 0)", law, count))
+        return rows.join(split, "key", "left_anti").select("row").union(copies.select(row)).select("row.*")
+
+    def _part_at(self, offset: str, law: str, parts: int) -> Column:
+        return F.expr(f"int(CAST({offset} AS decimal(20)) * {parts} div {self.totals[law]})")
