@@ -18,13 +18,13 @@ FILTER_WORDS = 1 << 21
 class KeyFilter:
     """A Bloom filter over column ``key`` of ``wanted``. Calling it drops most rows with other keys, unshuffled.
 
-    A key sets three bits in one of ``FILTER_WORDS`` 64-bit words, which bounds what is broadcast. Up
-    to ten million keys, it lets about one stranger in a hundred pass; with many more it passes more.
+    A key sets three bits in one of ``size`` 64-bit words, which bounds what is broadcast. Up to five keys
+    a word, by default ten million, it lets about one stranger in a hundred pass; with many more it passes more.
     """
 
-    def __init__(self, wanted: DataFrame, key: str):
+    def __init__(self, wanted: DataFrame, key: str, size: int = FILTER_WORDS):
         bits = (F.expr(f"shiftleft(1L, int(shiftright(xxhash64(`{key}`), {by}) & 63))") for by in (40, 46, 52))
-        self._word, self._bits = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS)), reduce(Column.bitwiseOR, bits)
+        self._word, self._bits = F.pmod(F.xxhash64(key), F.lit(size)), reduce(Column.bitwiseOR, bits)
         words = wanted.groupBy(self._word.alias("_word")).agg(F.bit_or(self._bits).alias("_bits"))
         self._words = F.broadcast(materialize_if_large(words))
 
