@@ -12,7 +12,7 @@ from wardbook.plans.patients import PATIENT, cohort_members
 from wardbook.session import run_concurrently
 from wardbook.sources.extracts import Extracts, Source, open_extracts
 from wardbook.sources.files import reads_csv
-from wardbook.sources.schemas import REPORTED_COLUMNS
+from wardbook.sources.schemas import REPORTED_COLUMNS, TABLES_OF_LINES
 from wardbook.sources.scratch import materialize
 
 # Beside the reported columns: those that order rows, select a cohort or complete an abstract.
@@ -25,7 +25,6 @@ _WORKING_COLUMNS = {
     "hospitals": ["line_no", "hospital_name", "facility_id"],
     "diagnosis_map": ["line_no", "source_code", "icd_code"],
 }
-_TABLES_OF_LINES = ("claim_lines", "procedure_lines", "observations")
 
 
 def open_for_abstract(spark: SparkSession, source: Source, *also: str) -> Extracts:
@@ -54,6 +53,6 @@ def preselected(tables: Extracts, options: AbstractOptions) -> Extracts:
     of_selected = KeyFilter(encounters, ENCOUNTER)
 
     def load(name: str) -> DataFrame:
-        return of_selected(tables.table(name)) if name in _TABLES_OF_LINES else tables.table(name)
+        return of_selected(tables.table(name)) if name in TABLES_OF_LINES else tables.table(name)
 
     return Extracts(load).replacing(encounters=encounters)

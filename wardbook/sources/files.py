@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import closing
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,6 +63,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     reveal(spark, draft, path)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder and those above it, unless they exist."""
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+
+
 def reveal(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file or folder the name under which readers look for it. That name must be free."""
     file_system, location = _resolve(spark, path)
@@ -99,13 +104,9 @@ def refuse_as_output(table: DataFrame, path: str) -> None:
 
 
 def reads_csv(table: DataFrame) -> bool:
-    """Whether computing ``table`` parses CSV files."""
-    return any(relation.toString() == "csv" for relation in _file_relations(table))
-
-
-def reads_buckets(table: DataFrame) -> bool:
-    """Whether the rows of ``table`` come from files in hash buckets."""
-    return any(relation.bucketSpec().isDefined() for relation in islice(_file_relations(table), 1))
+    """Whether computing ``table`` parses CSV, from files or from stored records."""
+    parses_records = "from_csv(" in table._jdf.queryExecution().analyzed().toString()
+    return parses_records or any(relation.toString() == "csv" for relation in _file_relations(table))
 
 
 def _mark_of(path: str) -> str:

@@ -1,4 +1,4 @@
-"""The declared columns of every input table. Nothing is ever inferred from the data."""
+"""The declared columns of every input table. No reader infers anything from the data."""
 
 from __future__ import annotations
 
@@ -42,6 +42,10 @@ EXTRACTS = {
     "payers": _schema("payer_id payer_name ownership address phone"),
 }
 
+# The extracts with any number of rows per encounter, and those together with the encounters themselves.
+TABLES_OF_LINES = ("procedure_lines", "claim_lines", "observations")
+ENCOUNTER_TABLES = ("encounters", *TABLES_OF_LINES)
+
 # The columns of the extracts from which the fields of a plain abstract come.
 REPORTED_COLUMNS = {
     "patients": "patient_id birth_date ssn race ethnicity gender address city state_name county zip".split(),
