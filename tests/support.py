@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wardbook.operators.sizing import HOT_ROWS_SETTING
+from wardbook.sources.records import read_lines
 from wardbook.sources.schemas import SCHEMAS
+from wardbook.sources.scratch import checkpoint
 
 # Settings under which small tables take the plans meant for very large ones: nothing is broadcast
 # for its size, keys are hot from a dozen rows, and partitions aren't merged. The time zone and the
@@ -48,6 +50,17 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def read_lines_split_at(size: int, spark: SparkSession, path: str) -> DataFrame:
+    """``read_lines`` with a task for every ``size`` bytes, which no later step is made to follow."""
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(size), "spark.sql.files.openCostInBytes": "1"}):
+        return checkpoint(read_lines(spark, path))
+
+
+def stop_on_purpose(*_: object, **__: object) -> None:
+    """Stands in for the step at which a job is to be stopped."""
+    raise RuntimeError("stopped on purpose")
+
+
 def write_tables(folder: Path, **rows: Sequence[dict]) -> str:
     """Write every input table as Parquet. Missing tables are empty and missing values null.
 

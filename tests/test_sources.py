@@ -51,8 +51,6 @@ def test_quoted_line_breaks_give_the_same_rows_however_files_are_laid_out(spark,
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "1"}):
         for path in ("one.csv", "many", "many/run=*"):
             assert_same_rows(rows_of(read_csv(spark, f"{tmp_path}/{path}", PLACES)), expected)
-    with pytest.raises(ValueError, match="ends within quotes"):
-        read_csv(spark, str(tmp_path / "one.csv"), PLACES, split_lines=True)
 
 
 def test_an_output_that_overlaps_the_input_is_refused(spark, tmp_path):
@@ -64,16 +62,15 @@ def test_an_output_that_overlaps_the_input_is_refused(spark, tmp_path):
     refuse_as_output(payers, f"{tmp_path}/in/payers.parquet")
 
 
-def test_a_csv_file_is_split_between_tasks_on_request(spark, tmp_path):
+def test_a_csv_file_is_split_between_tasks(spark, tmp_path):
     places = [{"city": f'"City", {number}', "county_code": "01"} for number in range(2_000)]
     write_csv_file(tmp_path / "gazetteer.csv", "gazetteer", places)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
-        table = open_folders(spark, [str(tmp_path)], split_lines=True).gazetteer
+        table = open_folders(spark, [str(tmp_path)]).gazetteer
         assert table.select(F.spark_partition_id()).distinct().count() > 3
         assert_same_rows(rows_of(table), [(place["city"], None, "01") for place in places])
 
 
-@pytest.mark.parametrize("split_lines", [False, True])
 @pytest.mark.parametrize(
     "content",
     [
@@ -84,17 +81,16 @@ def test_a_csv_file_is_split_between_tasks_on_request(spark, tmp_path):
     ],
     ids=["swapped columns", "missing column", "other letter case", "short record"],
 )
-def test_a_file_that_differs_from_its_schema_is_refused(spark, tmp_path, content, split_lines):
+def test_a_file_that_differs_from_its_schema_is_refused(spark, tmp_path, content):
     (tmp_path / "right.csv").write_text("city,county,county_code\n" + "a,b,c\n" * 9)
     (tmp_path / "wrong.csv").write_text(content)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_csv(spark, str(tmp_path), PLACES, split_lines).select("city").collect()
+        read_csv(spark, str(tmp_path), PLACES).select("city").collect()
 
 
-@pytest.mark.parametrize("split_lines", [False, True])
-def test_a_spreadsheet_export_with_byte_order_mark_and_crlf_is_read(spark, tmp_path, split_lines):
+def test_a_spreadsheet_export_with_byte_order_mark_and_crlf_is_read(spark, tmp_path):
     (tmp_path / "places.csv").write_bytes("city,county,county_code\r\nCañón,Kern,15\r\n".encode("utf-8-sig"))
-    assert rows_of(read_csv(spark, str(tmp_path / "places.csv"), PLACES, split_lines)) == [("Cañón", "Kern", "15")]
+    assert rows_of(read_csv(spark, str(tmp_path / "places.csv"), PLACES)) == [("Cañón", "Kern", "15")]
 
 
 def test_tables_of_several_folders_are_read_together(spark, tmp_path):
@@ -119,12 +115,11 @@ def test_class_and_years_reach_the_scan_and_unused_columns_do_not(spark, awkward
     assert "ReadSchema: struct<encounter_id:string,stop_time:string,encounter_class:string>" in plan
 
 
-@pytest.mark.parametrize("split_lines", [False, True])
-def test_an_export_is_numbered_in_the_order_of_its_files_and_lines(spark, tmp_path, split_lines):
+def test_an_export_is_numbered_in_the_order_of_its_files_and_lines(spark, tmp_path):
     for name, codes in (("a", range(10)), ("b", range(10, 3_000)), ("c", range(3_000, 3_020))):
         (tmp_path / f"{name}.csv").write_text("FROM,TO,NOTE\n" + "".join(f"{code}, X{code},extra\n" for code in codes))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "1"}):
-        table = read_by_position(spark, str(tmp_path), "diagnosis_map", {"source_code": 0, "icd_code": 1}, split_lines)
+        table = read_by_position(spark, str(tmp_path), "diagnosis_map", {"source_code": 0, "icd_code": 1})
         assert rows_of(table) == [(code + 1, str(code), f" X{code}") for code in range(3_020)]
 
 

@@ -2,50 +2,69 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardbook.sources import files
+from wardbook.sources.records import field_count, file_path, find_records, is_one_record, read_lines
 from wardbook.sources.schemas import all_text
 
-_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-WRITE_OPTIONS = {**_DIALECT, "emptyValue": ""}
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+WRITE_OPTIONS = {**_DIALECT, "header": "true", "emptyValue": ""}
 
 # A file with another header, or a record with another number of fields, stops the job. Spark makes
 # both checks in full only if its tokenizer sees every column.
-READ_OPTIONS = {**_DIALECT, "enforceSchema": "false", "mode": "FAILFAST", "columnPruning": "false"}
+READ_OPTIONS = {**_DIALECT, "header": "true", "enforceSchema": "false", "mode": "FAILFAST", "columnPruning": "false"}
 
-# Whole fields, then one that opens a quote and doesn't close it.
-_UNCLOSED_QUOTE = r'\A(?:(?:"(?:[^"]|"")*+"[^,]*+|[^",][^,]*+|),)*+"(?:[^"]|"")*+\z'
+# What a record is, compared with its header: as wide, narrower, wider, or with a quote that never closes.
+WHOLE, PADDED, LONG, CUT = "whole", "padded", "long", "cut"
 
 # Spark compares headers in the letter case of the session, and a task with several files would stop at its first.
 _HEADER_CHECK_SETTINGS = {"spark.sql.caseSensitive": "true", "spark.sql.files.maxPartitionBytes": "1"}
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, split_lines: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
     """Read CSV as text, then convert the columns that ``schema`` gives other types.
 
-    ``path`` is a file, a folder with its subfolders, or a pattern. The header of every file is checked
-    at once. A quoted value may hold line breaks, so each file is parsed from its start by one task,
-    whatever its size. With ``split_lines`` tasks share a file at its line ends instead, after one scan
-    has made sure that no line ends within quotes.
+    ``path`` is a file, a folder with its subfolders, a pattern, or a list of those. The header of every file
+    is checked at once. Lines may end with LF or CRLF, line breaks within quotes stay as they are, and tasks
+    share a large file. If a first scan finds every line to be a record, the files are parsed where they lie.
     """
-    _check_headers(spark, path, schema)
-    return with_declared_types(_reader(spark, path, split_lines).csv(path, schema=all_text(schema)), schema)
+    _check_headers(spark, [path] if isinstance(path, str) else path, schema)
+    lines = read_lines(spark, path)
+    if lines.where(~is_one_record(F.col("line"))).limit(1).count():
+        records = with_outcomes(find_records(lines).rows().where(F.col("record_no") > 0), F.lit(len(schema)))
+        text = records.select(fields_of(text_if(WHOLE), schema.names))
+    else:
+        text = spark.read.options(**READ_OPTIONS, recursiveFileLookup=True).csv(path, schema=all_text(schema))
+    return with_declared_types(text, schema)
 
 
-def read_csv_by_position(spark: SparkSession, path: str, split_lines: bool = False) -> DataFrame:
-    """Read as ``read_csv`` does, but into the text columns ``column0``, ``column1`` and so on of any header."""
-    text = _reader(spark, path, split_lines).csv(path, enforceSchema=True)
-    return text.toDF(*(f"column{position}" for position in range(len(text.columns))))
+def with_outcomes(records: DataFrame, width: Column) -> DataFrame:
+    """Add the ``outcome`` of each record under a header of ``width`` fields."""
+    comparison = F.sign(field_count(F.col("text")) - width).cast("int")
+    by_width = F.lit([PADDED, WHOLE, LONG])[comparison + 1]
+    return records.withColumn("outcome", F.when(F.col("is_cut"), CUT).otherwise(by_width))
+
+
+def text_if(*outcomes: str) -> Column:
+    """A record's text. Any other outcome stops the job, with a message that names the place but shows no value."""
+    fault = (
+        F.when(F.col("outcome") == PADDED, "fewer fields than its header")
+        .when(F.col("outcome") == LONG, "more fields than its header")
+        .otherwise("a quote that is never closed")
+    )
+    complaint = F.format_string("the record at line %s of %s has %s", "first_line", file_path(), fault)
+    return F.when(F.col("outcome").isin(*outcomes), F.col("text")).otherwise(F.raise_error(complaint))
+
+
+def fields_of(text: Column, names: Sequence[str]) -> Column:
+    """The leading fields of a record as the text columns ``names``. Those that it lacks are null."""
+    # As a generator the parser runs once per record; a filter on a plain struct field would get a copy of it.
+    return F.inline(F.array(F.from_csv(text, ", ".join(f"`{name}` string" for name in names), _DIALECT)))
 
 
 def with_declared_types(text: DataFrame, schema: StructType) -> DataFrame:
@@ -70,19 +89,12 @@ def write_csv_by_year(frame: DataFrame, year: Column, years: Iterable[int], path
         frame.limit(0).write.options(**WRITE_OPTIONS).csv(f"{path}/{folder}")
 
 
-def _reader(spark: SparkSession, path: str, split_lines: bool) -> DataFrameReader:
-    if split_lines:
-        lines = spark.read.text(path, recursiveFileLookup=True)
-        if unclosed := lines.where(F.col("value").rlike(_UNCLOSED_QUOTE)).select("_metadata.file_path").first():
-            raise ValueError(f"{unclosed.file_path} has a line that ends within quotes; read it without splitting")
-    return spark.read.options(**READ_OPTIONS, multiLine=not split_lines, recursiveFileLookup=True)
-
-
-def _check_headers(spark: SparkSession, path: str, schema: StructType) -> None:
+def _check_headers(spark: SparkSession, paths: list[str], schema: StructType) -> None:
     """Read each file up to its first record, in a copy of the session that nothing else sees."""
     strict = spark._jsparkSession.cloneSession()
     for name, value in _HEADER_CHECK_SETTINGS.items():
         strict.conf().set(name, value)
     reader = strict.read().schema(all_text(schema).toDDL())
-    records = reader.options({**READ_OPTIONS, "multiLine": "true", "recursiveFileLookup": "true"}).csv(path)
+    reader = reader.options({**READ_OPTIONS, "multiLine": "true", "recursiveFileLookup": "true"})
+    records = reader.csv(spark._jvm.PythonUtils.toSeq(paths))
     records.limit(1).write().format("noop").mode("append").save()

@@ -7,21 +7,30 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wardbook.sources import files
+from wardbook.sources.buckets import read_buckets
 from wardbook.sources.delimited import read_csv
-from wardbook.sources.schemas import OPTIONAL_LOOKUPS, SCHEMAS
+from wardbook.sources.editions import current_edition
+from wardbook.sources.schemas import ENCOUNTER_TABLES, OPTIONAL_LOOKUPS, SCHEMAS
 from wardbook.sources.times import typed_schema
 
 TYPED_SUFFIX = ".typed.parquet"
 _SUFFIXES = (TYPED_SUFFIX, ".parquet", ".csv", "")
 
+# The folder of a store by encounter, and its two parts.
+BY_ENCOUNTER, BUCKETS, APART = "by_encounter", "buckets", "apart"
+
 
 class Extracts:
-    """The tables of ``SCHEMAS`` as attributes. Each is opened when a job first asks for it."""
+    """The tables of ``SCHEMAS`` as attributes. Each is opened when a job first asks for it.
+
+    If they are stored by encounter, ``parts`` has those in buckets and those kept apart as sources of their own.
+    """
 
-    def __init__(self, load: Callable[[str], DataFrame]):
-        self.table = cache(load)
+    def __init__(self, load: Callable[[str], DataFrame], parts: Mapping[str, Extracts] | None = None):
+        self.table, self.parts = cache(load), parts or {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
@@ -37,7 +46,10 @@ class Extracts:
 
     def replacing(self, **tables: DataFrame) -> Extracts:
         """The same source with other rows for some tables."""
-        return Extracts(lambda name: tables[name] if name in tables else self.table(name))
+        others = {name: rows for name, rows in tables.items() if name not in ENCOUNTER_TABLES}
+        keeps_parts = self.parts and all(tables[name] is self.table(name) for name in tables.keys() - others)
+        parts = {label: part.replacing(**others) for label, part in self.parts.items() if keeps_parts}
+        return Extracts(lambda name: tables[name] if name in tables else self.table(name), parts)
 
 
 Source = str | os.PathLike | Mapping[str, DataFrame] | Extracts
@@ -52,12 +64,13 @@ def open_extracts(spark: SparkSession, source: Source) -> Extracts:
     return open_folders(spark, [os.fspath(source)])
 
 
-def open_folders(spark: SparkSession, folders: Sequence[str], split_lines: bool = False) -> Extracts:
+def open_folders(spark: SparkSession, folders: Sequence[str]) -> Extracts:
     """Open tables that are spread over several folders, such as successive export runs.
 
     In each folder a table is the first of ``NAME.typed.parquet`` (as the ingest job writes it),
     ``NAME.parquet``, ``NAME.csv`` and a CSV folder ``NAME``. Its rows are those of all folders that
-    have it. A folder may be a pattern, such as ``runs/2023-*``. ``split_lines`` is passed on to ``read_csv``.
+    have it. A folder may be a pattern, such as ``runs/2023-*``. If a folder has a store by encounter,
+    the tables of encounters come from there alone.
     """
     expanded = [folder for pattern in folders for folder in files.matching(spark, pattern)]
 
@@ -65,9 +78,31 @@ def open_folders(spark: SparkSession, folders: Sequence[str], split_lines: bool
         paths = [path for folder in expanded if (path := _locate(spark, folder, name))]
         if not paths:
             raise FileNotFoundError(f"no table {name!r} in {', '.join(folders)}")
-        return reduce(DataFrame.unionByName, (_read(spark, path, name, split_lines) for path in paths))
+        return reduce(DataFrame.unionByName, (_read(spark, path, name) for path in paths))
+
+    stores = [path for folder in expanded if files.exists(spark, path := f"{folder}/{BY_ENCOUNTER}")]
+    if len(stores) > 1:
+        raise ValueError(f"only one store by encounter can be read, not {' and '.join(stores)}")
+    return with_encounter_store(spark, Extracts(load), stores[0]) if stores else Extracts(load)
+
+
+def with_encounter_store(spark: SparkSession, others: Extracts, path: str) -> Extracts:
+    """The tables of encounters from the store at ``path``, and all the rest from ``others``."""
+    folder, manifest = current_edition(spark, path)
+
+    def source(read: Callable[[str, StructType], DataFrame], parts: Mapping[str, Extracts] | None = None) -> Extracts:
+        def load(name: str) -> DataFrame:
+            return read(name, typed_schema(SCHEMAS[name])) if name in ENCOUNTER_TABLES else others.table(name)
+
+        return Extracts(load, parts)
+
+    def plain(*parts: str) -> Callable[[str, StructType], DataFrame]:
+        return lambda name, schema: spark.read.schema(schema).parquet(*(f"{folder}/{part}/{name}" for part in parts))
+
+    def bucketed(name: str, schema: StructType) -> DataFrame:
+        return read_buckets(spark, f"{folder}/{BUCKETS}/{name}", schema, "encounter_id", manifest[BUCKETS])
 
-    return Extracts(load)
+    return source(plain(BUCKETS, APART), {BUCKETS: source(bucketed), APART: source(plain(APART))})
 
 
 def write_table(frame: DataFrame, path: str, *split_by: str) -> DataFrame:
@@ -82,8 +117,9 @@ def _locate(spark: SparkSession, folder: str, name: str) -> str | None:
     return next((path for path in candidates if files.exists(spark, path)), None)
 
 
-def _read(spark: SparkSession, path: str, name: str, split_lines: bool) -> DataFrame:
+def _read(spark: SparkSession, path: str, name: str) -> DataFrame:
     schema = (SCHEMAS | OPTIONAL_LOOKUPS)[name]
     if path.endswith(".parquet"):
-        return spark.read.schema(typed_schema(schema) if path.endswith(TYPED_SUFFIX) else schema).parquet(path)
-    return read_csv(spark, path, schema, split_lines)
+        stored = typed_schema(schema) if path.endswith(TYPED_SUFFIX) else schema
+        return spark.read.schema(stored).parquet(path).selectExpr(*stored.names)
+    return read_csv(spark, path, schema)
