@@ -1,17 +1,21 @@
 """Streams reach the same tables however rows are batched, and a stop loses and doubles nothing."""
 
-import glob
 import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import rows_of, settings, write_csv_file
+from tests.support import rows_of, settings, stop_on_purpose, write_csv_file
 from wardbook.operators.sizing import small_frame
 from wardbook.sources.stored_table import StoredTable
 from wardbook.streaming import feeds, intake, registers, utilization
 
 
+def landed(spark, folder, table):
+    feeds.start_landing(spark, str(folder), table, f"{folder}_landing", files_per_batch=1).awaitTermination()
+    return feeds.read_landed(spark, f"{folder}_landing", table, files_per_batch=1)
+
+
 @pytest.fixture
 def replay(spark, tmp_path, monkeypatch):
     """Deliver one file per batch, fail after the second batch is stored but not yet logged, and resume."""
@@ -26,15 +30,14 @@ def replay(spark, tmp_path, monkeypatch):
 
         return start(stream, store_then_fail, *arguments)
 
-    for module in (feeds, intake, registers, utilization):
-        monkeypatch.setattr(module, "start", start_with_one_failure)
-
     def run(job, *at_rest, **batches):
         for table, files in batches.items():
             for number, rows in enumerate(files):
                 write_csv_file(tmp_path / table / f"{number}.csv", table, rows)
                 os.utime(tmp_path / table / f"{number}.csv", (number + 1, number + 1))
-        streams = [feeds.read_feed(spark, str(tmp_path / table), table, files_per_batch=1) for table in batches]
+        streams = [landed(spark, tmp_path / table, table) for table in batches]
+        for module in (feeds, intake, utilization):
+            monkeypatch.setattr(module, "start", start_with_one_failure)
         path = str(tmp_path / "stored")
         with pytest.raises(StreamingQueryException, match="stopped on purpose"):
             job(*streams, *at_rest, path).awaitTermination()
@@ -66,16 +69,14 @@ def as_text(frame):
     return [tuple(None if value is None else str(value) for value in row) for row in rows_of(frame)]
 
 
-def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path, capsys):
-    write_csv_file(tmp_path / "feed" / "1.csv", "encounters", [encounter("again")] * 5_000 + [encounter("once")])
-    arrivals = feeds.first_arrivals(feeds.read_feed(spark, str(tmp_path / "feed"), "encounters"), "encounter_id")
-    seen = []
+def test_a_flood_of_copies_is_thinned_before_it_reaches_a_state_of_keys(spark, tmp_path):
+    write_csv_file(tmp_path / "feed" / "1.csv", "encounters", [encounter("again")] * 25_000 + [encounter("once")])
+    arrivals, seen = feeds.first_arrivals(landed(spark, tmp_path / "feed", "encounters"), "encounter_id"), []
     query = feeds.start(arrivals, lambda batch, _: seen.extend(batch.collect()), str(tmp_path), interval=None)
     query.awaitTermination()
     assert sorted(row.encounter_id for row in seen) == ["again", "once"]
-    query.explain()
-    plan = capsys.readouterr().out
-    assert plan.index("StateStoreSave") < plan.index("Exchange") < plan.index("partial_first") and "Arrow" not in plan
+    (state,) = query.lastProgress.stateOperators
+    assert (state.operatorName, state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == ("dedupe", 2, 0)
 
 
 def test_intake_routes_each_encounter_once(spark, replay, patients):
@@ -130,18 +131,24 @@ def test_a_late_emergency_visit_joins_two_runs(spark, replay):
     ]
 
 
-def test_a_batch_of_one_patient_reads_only_that_partition(spark, replay, monkeypatch):
-    opened, rows = [], StoredTable._rows
-
-    def watched(table, paths):
-        opened.extend(paths := list(paths))
-        return rows(table, paths)
-
-    monkeypatch.setattr(StoredTable, "_rows", watched)
-    visits = [encounter(str(at), patient_id=str(at % 20), encounter_class="emergency") for at in range(21)]
-    path = replay(utilization.start_emergency_returns, encounters=[visits[:20], visits[20:]])
-    assert len(set(opened)) == 1 and len(glob.glob(f"{path}/0000000000-*/piece=*")) == 2
-    assert rows_of(utilization.emergency_returns(spark, path).select("patient_id", "visits")) == [("0", 2)]
+def test_keyed_state_needs_no_stored_row_and_copes_with_a_dominant_patient(spark, tmp_path, monkeypatch):
+    for number in range(2):
+        days = {f"{number}-{at}": f"2020-01-{1 + at % 2 * 10 + number:02d}T00:00:00Z" for at in range(12_000)}
+        visits = [encounter(name, day, encounter_class="emergency") for name, day in days.items()]
+        write_csv_file(tmp_path / "visits" / f"{number}.csv", "encounters", visits)
+        question = {"patient_id": "a", "description": "Preferred language"}
+        answers = [{**question, "obs_time": day, "obs_value": day[:10]} for day in days.values()]
+        write_csv_file(tmp_path / "answers" / f"{number}.csv", "observations", answers)
+    runs, languages = str(tmp_path / "runs"), str(tmp_path / "languages")
+    with monkeypatch.context() as unreadable, settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        unreadable.setattr(StoredTable, "_rows", stop_on_purpose)
+        visits = landed(spark, tmp_path / "visits", "encounters")
+        answers = landed(spark, tmp_path / "answers", "observations")
+        utilization.start_emergency_returns(visits, runs).awaitTermination()
+        registers.start_patient_language(answers, languages).awaitTermination()
+    assert rows_of(utilization.emergency_returns(spark, runs).select("visits")) == [(12_000,), (12_000,)]
+    stored = registers.patient_language_table(spark, languages).read()
+    assert rows_of(stored.drop("latest_time")) == [("a", "2020-01-12", 4)]
 
 
 def test_a_lower_claim_line_takes_over_as_principal_diagnosis(spark, replay):

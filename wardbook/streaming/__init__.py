@@ -1,7 +1,7 @@
 """Tables that stay current while extract files arrive.
 
 Claims come more than a year late and copies of a row at any time, so no job sets a watermark: no
-row is ever too late. State per key is of fixed size and lives in RocksDB. Every job keeps its
+row is ever too late. State per key is small and lives in RocksDB. Every job keeps its
 checkpoint beside its table and writes each batch idempotently, so after a stop it is simply started
 again on the same folder.
 """

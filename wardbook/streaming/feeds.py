@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from wardbook.plans.options import require_one_of
 from wardbook.session import default_settings
-from wardbook.sources.delimited import READ_OPTIONS, with_declared_types
-from wardbook.sources.schemas import EXTRACTS, all_text
+from wardbook.sources import files
+from wardbook.sources.delimited import read_csv
+from wardbook.sources.schemas import EXTRACTS
 from wardbook.sources.stored_table import StoredTable
 
+_ROWS_HELD_BY_A_TASK = 20_000
+
 # State grows with the number of keys, so it belongs on disk. A session's own choices take precedence.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,36 +29,71 @@ STATE_SETTINGS = {
 }
 
 
-def read_feed(
-    spark: SparkSession, folder: str, table: str, file_format: str = "csv", files_per_batch: int | None = None
-) -> DataFrame:
-    """The rows of extract ``table`` from the ``csv`` or ``parquet`` files that arrive in ``folder``."""
+def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """The rows of extract ``table`` from the Parquet files that arrive in ``folder`` or its subfolders."""
     require_one_of(table, EXTRACTS, "extract")
-    require_one_of(file_format, ("csv", "parquet"), "file format")
-    schema, reader = EXTRACTS[table], spark.readStream
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if file_format == "parquet":
-        return reader.schema(schema).parquet(folder)
-    text = reader.schema(all_text(schema)).options(**READ_OPTIONS, multiLine="true").csv(folder)
-    return with_declared_types(text, schema)
+    return _arrivals(spark, files_per_batch).schema(EXTRACTS[table]).parquet(folder)
 
 
-def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """The first row of each ``key``, however much later its copies come.
+def start_landing(
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    landing: str,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Turn the CSV files of ``table`` that arrive in ``folder`` into Parquet files in ``landing``.
 
-    Streaming deduplication sends every row to the task that holds its key, which one row that is sent
-    again and again would swamp. An aggregation combines copies within each task first, at the price
-    of keeping the row in its state. A key is new if its first batch is also its latest.
+    Spark's own CSV stream would give each file to one task, and change quoted line breaks in CRLF files.
+    Here each batch of new files goes through ``read_csv`` instead, and appears in ``landing`` whole and once.
     """
-    batch_time = F.col("batch_time")
-    return (
-        stream.select(key, F.struct("*").alias("row"), F.current_timestamp().alias("batch_time"))
-        .groupBy(key)
-        .agg(F.first("row").alias("row"), (F.min(batch_time) == F.max(batch_time)).alias("is_new"))
-        .where("is_new")
-        .select("row.*")
-    )
+    require_one_of(table, EXTRACTS, "extract")
+
+    def land(arrived: DataFrame, number: int) -> None:
+        draft, landed = f"{landing}/_drafts/{number}", f"{landing}/rows/{number}"
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in arrived.collect()]
+        if paths and not files.exists(spark, landed):
+            read_csv(spark, paths, EXTRACTS[table]).write.parquet(draft, mode="overwrite")
+            files.reveal(spark, draft, landed)
+
+    files.make_folder(spark, f"{landing}/rows")
+    listing = _arrivals(spark, files_per_batch).schema("path string").format("binaryFile").load(folder)
+    return start(listing, land, landing, interval)
+
+
+def read_landed(spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """The rows that ``start_landing`` puts into ``landing``, as a stream."""
+    return read_feed(spark, f"{landing}/rows", table, files_per_batch)
+
+
+def combined_in_tasks(stream: DataFrame, combine: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Reduce each task's rows by ``combine``, which must accept its own result among its input.
+
+    Deduplication and custom state send every row to the task that holds its key, and Spark allows no
+    aggregation before them. This takes the place of a partial one, so a dominant key swamps no task.
+    """
+
+    def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held = combine(pa.Table.from_batches([*held, batch])).cast(batch.schema).to_batches()
+            if sum(map(len, held)) >= _ROWS_HELD_BY_A_TASK:
+                yield from held
+                held = []
+        yield from held
+
+    return stream.mapInArrow(reduce_batches, stream.schema)
+
+
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of each ``key``, however much later its copies come. The state holds the keys alone."""
+
+    def without_copies(rows: pa.Table) -> pa.Table:
+        places = pa.table({"key": rows[key], "place": np.arange(len(rows))})
+        return rows.take(places.group_by("key", use_threads=False).aggregate([("place", "min")])["place_min"])
+
+    return combined_in_tasks(stream, without_copies).dropDuplicates([key])
 
 
 def start(
@@ -83,3 +123,8 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         yield batch.persist()
     finally:
         batch.unpersist()
+
+
+def _arrivals(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.options(recursiveFileLookup=True, **limit)

@@ -17,7 +17,7 @@ from wardbook.plans.facilities import ORGANIZATION
 from wardbook.plans.languages import language_answers
 from wardbook.plans.patients import PATIENT
 from wardbook.sources.stored_table import StoredTable
-from wardbook.streaming.feeds import cached, start, start_upserts
+from wardbook.streaming.feeds import start_upserts
 
 
 def principal_diagnosis_table(spark: SparkSession, path: str) -> StoredTable:
@@ -79,21 +79,11 @@ def patient_language_table(spark: SparkSession, path: str) -> StoredTable:
 def start_patient_language(observations: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
     """Maintain the ``patient_language_table`` at ``path``. An older answer never replaces a newer one.
 
-    The stream keeps the latest time of each different answer, in a table of its own under
-    ``path/answers``, so no patient's answers are ever held as one list.
+    A patient's state is their latest answer and the set of their different ones, so a batch needs no stored row.
     """
-    spark, keys = observations.sparkSession, [PATIENT, "answer"]
-    answers = StoredTable(spark, f"{path}/answers", "patient_id string, answer string, answered timestamp_ltz", keys)
-
-    def store(batch: DataFrame, number: int) -> None:
-        with cached(batch) as changed:
-            answers.upsert(changed, version=number)
-            patients = answers.read_matching(changed).groupBy(PATIENT).agg(
-                F.min_by("answer", F.struct(-F.unix_seconds("answered"), "answer")).alias("latest_answer"),
-                F.max("answered").alias("latest_time"),
-                F.count("*").alias("distinct_answers"),
-            )
-            patient_language_table(spark, path).upsert(patients, version=number)
-
-    given = language_answers(observations).select(*keys, "answered").dropna()
-    return start(given.groupBy(*keys).agg(F.max("answered").alias("answered")), store, path, interval)
+    latest = language_answers(observations).dropna(subset=[PATIENT, "answered"]).groupBy(PATIENT).agg(
+        F.min_by("answer", F.struct(-F.unix_seconds("answered"), "answer")).alias("latest_answer"),
+        F.max("answered").alias("latest_time"),
+        F.size(F.collect_set("answer")).alias("distinct_answers"),
+    )
+    return start_upserts(latest, patient_language_table(observations.sparkSession, path), interval)

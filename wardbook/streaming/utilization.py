@@ -8,14 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardbook.functions.codes import sex_code
 from wardbook.functions.parsing import MONEY, SECONDS_PER_HOUR, total_amount
-from wardbook.operators.intervals import with_spells
 from wardbook.operators.joins import lookup
 from wardbook.plans.encounters import ENCOUNTER, typed_encounters, with_days
 from wardbook.plans.facilities import ORGANIZATION
 from wardbook.plans.options import EMERGENCY, INPATIENT
 from wardbook.plans.patients import PATIENT
-from wardbook.sources.stored_table import DELETED, StoredTable
-from wardbook.streaming.feeds import cached, first_arrivals, start
+from wardbook.sources.stored_table import StoredTable
+from wardbook.streaming.feeds import cached, first_arrivals, start, start_upserts
+from wardbook.streaming.runs import run_changes
 
 RETURN_SECONDS = 72 * SECONDS_PER_HOUR
 
@@ -69,40 +69,9 @@ def emergency_returns(spark: SparkSession, path: str) -> DataFrame:
     return emergency_runs_table(spark, path).read().where(F.col("visits") > 1)
 
 
-def run_changes(runs: DataFrame, visits: DataFrame) -> DataFrame:
-    """The upserts and deletes that fold new ``visits`` into their patients' stored ``runs``.
-
-    A late visit may move a run's start or join two runs, and the runs it replaces are deleted. A
-    day's visits always share a run, so a patient brings at most two rows per day into the window.
-    """
-    new = visits.groupBy(PATIENT, "start_day").agg(
-        F.min("start").alias("first_start"), F.max("start").alias("last_start"), F.count("*").alias("visits")
-    )
-    pieces = runs.withColumn("stored_as", F.col("first_start")).unionByName(new, allowMissingColumns=True)
-    first, last = F.unix_seconds("first_start"), F.unix_seconds("last_start")
-    merged = (
-        with_spells(pieces, PATIENT, first, last, max_gap=RETURN_SECONDS - 1)
-        .groupBy(PATIENT, "spell")
-        .agg(
-            F.min("first_start").alias("begins"),
-            F.max("last_start").alias("last_start"),
-            F.sum("visits").alias("visits"),
-            F.collect_list("stored_as").alias("replaces"),
-            F.bool_or(F.col("stored_as").isNull()).alias("is_changed"),
-        )
-    )
-    new_and_replaced = F.explode(F.array_union(F.array("begins"), "replaces"))
-    keyed = merged.where("is_changed").withColumn("first_start", new_and_replaced)
-    return keyed.withColumn(DELETED, F.col("first_start") != F.col("begins"))
-
-
 def start_emergency_returns(encounters: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
     """Fold each new emergency visit of the stream into the ``emergency_runs_table`` at ``path``."""
-    table = emergency_runs_table(encounters.sparkSession, path)
-
-    def store(batch: DataFrame, number: int) -> None:
-        with cached(batch) as new:
-            table.upsert(run_changes(table.read_matching(new, before=number), new), version=number)
-
-    visits = with_days(typed_encounters(encounters, EMERGENCY)).select(ENCOUNTER, PATIENT, "start", "start_day")
-    return start(first_arrivals(visits.dropna(), ENCOUNTER), store, path, interval)
+    visits = typed_encounters(encounters, EMERGENCY).select(ENCOUNTER, PATIENT, "start").dropna()
+    changes = run_changes(first_arrivals(visits, ENCOUNTER), PATIENT, "start", RETURN_SECONDS)
+    named = changes.withColumnsRenamed({"first": "first_start", "last": "last_start", "events": "visits"})
+    return start_upserts(named, emergency_runs_table(encounters.sparkSession, path), interval)
