@@ -4,10 +4,15 @@ The lines of unselected encounters are dropped as they are read. Procedures and
 reduced to one bounded row per encounter, so their joins share one partitioning and can't be skewed.
 Only then does an encounter fan out to its coverages. Rows stay compact (typed values, slots as arrays)
 through every shuffle; text fields and random draws are derived after the last one.
+
+From extracts that are stored by encounter, the lines are reduced and joined in their buckets first, so none
+of them is shuffled at all.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +56,7 @@ from wardbook.plans.procedures import (
 from wardbook.plans.selection import open_for_abstract, preselected
 from wardbook.plans.supplements import PATIENT_SUPPLEMENTS, patient_supplements, with_external_causes
 from wardbook.plans.translation import procedure_crosswalk, with_translated_codes
-from wardbook.sources.extracts import Extracts, Source, open_extracts
+from wardbook.sources.extracts import APART, BUCKETS, Extracts, Source, open_extracts
 from wardbook.sources.scratch import materialize
 
 # What the discharge file is made from. Spark can't prune columns through the checkpoints of numbering.
@@ -64,21 +69,22 @@ _DISCHARGE_INPUTS = {
 }
 
 
-def discharge_rows(spark: SparkSession, source: Source, options: AbstractOptions, numbered: bool = True) -> DataFrame:
+def discharge_rows(
+    spark: SparkSession, source: Source, options: AbstractOptions, numbered: bool = True, keep: Collection[str] = ()
+) -> DataFrame:
     """The rows of the discharge file, in record order, with a column for each field that is filled.
 
-    Without ``numbered`` the rows aren't sorted and lack ``counter``, ``data_id`` and ``pat_id``.
+    Without ``numbered`` the rows aren't sorted and lack ``counter``, ``data_id`` and ``pat_id``. With it,
+    they have only the columns that the file needs, and those to ``keep``.
     """
     tables = open_for_abstract(spark, source, "gazetteer")
     patients = with_county_code(selected_patients(tables, options), tables.gazetteer)
     if numbered:
         visits = _selected_encounters(tables, options)
-        patients = numbered_patients(_discharge_inputs(patients), visits, options.stable_patient_numbers)
-    selected = preselected(tables, options)
-    visits = with_location(abstract_visits(selected, options, patients), selected)
-    rows = _joined_rows(visits, _procedures(selected, tables, options), selected, options)
+        patients = numbered_patients(_discharge_inputs(patients, keep), visits, options.stable_patient_numbers)
+    rows = _joined_rows(tables, options, patients, located=True)
     if numbered:
-        rows = with_record_numbers(_discharge_inputs(rows))
+        rows = with_record_numbers(_discharge_inputs(rows, keep))
     return with_ages(_with_derived_fields(rows, options))
 
 
@@ -90,9 +96,7 @@ def submission_rows(
     ``with_lists`` adds all their diagnoses and procedures, beyond the 25 slots.
     """
     tables = open_for_abstract(spark, source)
-    selected = preselected(tables, options)
-    visits = abstract_visits(selected, options, selected_patients(tables, options))
-    rows = _joined_rows(visits, _procedures(selected, tables, options), selected, options, with_lists)
+    rows = _joined_rows(tables, options, selected_patients(tables, options), with_lists=with_lists)
     return _with_derived_fields(rows, options)
 
 
@@ -104,15 +108,21 @@ def diagnosed_rows(visits: DataFrame, tables: Extracts, options: AbstractOptions
 
 def billed_rows(visits: DataFrame, tables: Extracts, options: AbstractOptions, slots: int = SLOTS) -> DataFrame:
     """``diagnosed_rows`` with the payer category, type of coverage and plan."""
-    types = current_coverages(tables.coverages).select(COVERAGE, coverage_type("plan_type").alias("billed_type"))
     billed = _billed_coverages(tables, options, slots)
+    typed = lookup(billed, _coverage_types(tables), COVERAGE, spread_by=ENCOUNTER)
     visits = with_payer(with_reason_diagnosis(visits, tables), tables, options.plan_codes)
-    return (
-        by_coverage(visits, lookup(billed, types, COVERAGE, spread_by=ENCOUNTER), key_source=billed)
-        .transform(with_principal_diagnosis)
-        .withColumn("pay_type", reported_coverage_type(F.col("pay_cat"), F.col("billed_type")))
-        .withColumn("pay_plan", reported_plan(F.col("pay_type"), F.col("plan_code")))
-    )
+    return _with_billing_fields(by_coverage(visits, typed, key_source=billed))
+
+
+def encounter_rows(tables: Extracts, options: AbstractOptions, crosswalk: DataFrame | None = None) -> DataFrame:
+    """Each selected encounter once per billed coverage, with what its own lines and observations tell.
+
+    Every step goes by encounter alone, so on the buckets of a store this is one stage without a shuffle. It
+    takes no precaution against a dominant encounter, which a store keeps out of its buckets.
+    """
+    visits = distinct_encounters(tables.encounters, options.encounter_class, options.years)
+    billed = _coverage_diagnoses(tables, options, SLOTS)
+    return _with_care(visits, _procedures(tables, crosswalk), tables, options).join(billed, ENCOUNTER, "left")
 
 
 def selected_patients(tables: Extracts, options: AbstractOptions) -> DataFrame:
@@ -184,44 +194,81 @@ def _selected_encounters(tables: Extracts, options: AbstractOptions) -> DataFram
     return typed_encounters(tables.encounters, options.encounter_class, options.years)
 
 
-def _discharge_inputs(rows: DataFrame) -> DataFrame:
-    return rows.select([name for name in rows.columns if name in _DISCHARGE_INPUTS])
+def _discharge_inputs(rows: DataFrame, keep: Collection[str]) -> DataFrame:
+    return rows.select([name for name in rows.columns if name in _DISCHARGE_INPUTS or name in keep])
+
+
+def _coverage_types(tables: Extracts) -> DataFrame:
+    return current_coverages(tables.coverages).select(COVERAGE, coverage_type("plan_type").alias("billed_type"))
+
+
+def _with_billing_fields(rows: DataFrame) -> DataFrame:
+    return (
+        with_principal_diagnosis(rows)
+        .withColumn("pay_type", reported_coverage_type(F.col("pay_cat"), F.col("billed_type")))
+        .withColumn("pay_plan", reported_plan(F.col("pay_type"), F.col("plan_code")))
+    )
+
+
+def _coverage_diagnoses(tables: Extracts, options: AbstractOptions, slots: int) -> DataFrame:
+    billed = diagnosis_arrays(tables, slots)
+    return first_slots(billed, [ENCOUNTER], [COVERAGE], 1).drop("slot") if options.first_coverage_only else billed
 
 
 def _billed_coverages(tables: Extracts, options: AbstractOptions, slots: int) -> DataFrame:
     # Stored, so that the search for hot encounters and coverages doesn't read the claims again.
-    billed = diagnosis_arrays(tables, slots)
-    if options.first_coverage_only:
-        billed = first_slots(billed, [ENCOUNTER], [COVERAGE], 1).drop("slot")
+    billed = _coverage_diagnoses(tables, options, slots)
     if is_small(billed):
         return billed
     return materialize(billed.join(_selected_encounters(tables, options).select(ENCOUNTER), ENCOUNTER, "left_semi"))
 
 
-def _procedures(selected: Extracts, whole: Extracts, options: AbstractOptions) -> DataFrame:
-    # The crosswalk comes from all lines, so that a code is translated alike in every abstract.
-    procedures = reported_procedures(selected.procedure_lines)
-    if options.complete or options.translate_procedures:
-        return with_translated_codes(procedures, materialize(procedure_crosswalk(whole)))
-    return procedures
+def _procedures(tables: Extracts, crosswalk: DataFrame | None) -> DataFrame:
+    procedures = reported_procedures(tables.procedure_lines)
+    return procedures if crosswalk is None else with_translated_codes(procedures, crosswalk)
 
 
-def _joined_rows(
-    visits: DataFrame, procedures: DataFrame, tables: Extracts, options: AbstractOptions, with_lists: bool = False
-) -> DataFrame:
+def _with_care(visits: DataFrame, procedures: DataFrame, tables: Extracts, options: AbstractOptions) -> DataFrame:
     if options.complete:
         visits = with_surgery(visits, tables.procedure_lines)
-    visits = (
-        with_facility(visits, tables)
-        .transform(with_procedures, procedures)
+    return (
+        with_procedures(visits, procedures)
         .transform(with_delivery_group, tables.procedure_lines)
         .transform(with_observed_language, tables.observations)
     )
-    if with_lists:
-        rows = _billed_rows_with_lists(visits, tables, options, procedures)
-    else:
-        rows = billed_rows(visits, tables, options)
-    return with_external_causes(with_full_grouping(rows, tables), tables) if options.complete else rows
+
+
+def _joined_rows(
+    whole: Extracts, options: AbstractOptions, patients: DataFrame, located: bool = False, with_lists: bool = False
+) -> DataFrame:
+    # The crosswalk comes from all lines, so that a code is translated alike in every abstract.
+    crosswalk = materialize(procedure_crosswalk(whole)) if options.complete or options.translate_procedures else None
+
+    def with_sites(visits: DataFrame, tables: Extracts) -> DataFrame:
+        return with_facility(with_location(visits, tables) if located else visits, tables)
+
+    def completed(rows: DataFrame, tables: Extracts) -> DataFrame:
+        return with_external_causes(with_full_grouping(rows, tables), tables) if options.complete else rows
+
+    def from_any_files(tables: Extracts) -> DataFrame:
+        procedures = _procedures(tables, crosswalk)
+        visits = _with_care(with_sites(abstract_visits(tables, options, patients), tables), procedures, tables, options)
+        if with_lists:
+            return completed(_billed_rows_with_lists(visits, tables, options, procedures), tables)
+        return completed(billed_rows(visits, tables, options), tables)
+
+    def from_buckets(tables: Extracts) -> DataFrame:
+        rows = attach(encounter_rows(tables, options, crosswalk), tables, patients, PATIENT, "inner")
+        rows = with_payer(with_reason_diagnosis(with_sites(rows, tables), tables), tables, options.plan_codes)
+        # Any encounter may be unbilled, so the null coverage may be as hot as the encounters are many.
+        coverages = tables.claim_lines.select(COVERAGE).union(tables.encounters.select(F.lit(None)))
+        rows = lookup(rows, _coverage_types(tables), COVERAGE, spread_by=ENCOUNTER, key_source=coverages)
+        return completed(_with_billing_fields(rows), tables)
+
+    if with_lists or not whole.parts:
+        return from_any_files(preselected(whole, options))
+    bucketed, apart = (preselected(whole.parts[part], options) for part in (BUCKETS, APART))
+    return from_buckets(bucketed).unionByName(from_any_files(apart))
 
 
 def _billed_rows_with_lists(
