@@ -267,3 +267,6 @@ SUBMISSION = Layout(tuple(field for field in VERBOSE_SUBMISSION if not field.ver
 
 # The code and present-on-admission field of each diagnosis slot, in both layouts.
 DIAGNOSIS_FIELDS = (("diag_p", "poa_p"), *((f"odiag{n}", f"opoa{n}") for n in range(1, SLOTS)))
+
+# The code of each procedure slot, in both layouts.
+PROCEDURE_CODE_FIELDS = tuple(field.name for field in _procedures() if field.slot.part == "code")
