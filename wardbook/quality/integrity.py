@@ -15,6 +15,8 @@ from wardbook.plans.patients import PATIENT, UNKNOWN_COUNTY, coded_patients, wit
 from wardbook.sources.extracts import Extracts, Source, open_extracts
 from wardbook.sources.schemas import EXTRACTS
 
+NULL_VALUE = "(null)"
+
 # The extract that defines each id, and the ids by which each extract points at others.
 DEFINED_IN = {
     "patient_id": "patients",
@@ -67,13 +69,25 @@ def lookup_misses(spark: SparkSession, source: Source) -> DataFrame:
         "ethnicity": ("ethnicity", F.col("ethncty") == UNKNOWN_GROUP),
         "county": ("county", F.col("patcnty") == UNKNOWN_COUNTY),
     }
+    return _counted(_misses(patients, PATIENT, of_patients).union(_site_misses(tables)), tables, PATIENT, ORGANIZATION)
+
+
+def organization_misses(tables: Extracts) -> DataFrame:
+    """The ``facility`` and ``city`` rows of ``lookup_misses``."""
+    return _counted(_site_misses(tables), tables, ORGANIZATION)
+
+
+def _site_misses(tables: Extracts) -> DataFrame:
     organizations = facilities(tables).join(locations(tables), ORGANIZATION)
     of_organizations = {
         "facility": ("facility_name", F.col("oshpd_id9") == ""),
         "city": ("hospital_city", ~F.col("city_is_listed")),
     }
-    misses = _misses(patients, PATIENT, of_patients).union(_misses(organizations, ORGANIZATION, of_organizations))
-    uses = distinct_encounters(tables.encounters).unpivot([], [PATIENT, ORGANIZATION], "column_name", "id")
+    return _misses(organizations, ORGANIZATION, of_organizations)
+
+
+def _counted(misses: DataFrame, tables: Extracts, *keys: str) -> DataFrame:
+    uses = distinct_encounters(tables.encounters).unpivot([], list(keys), "column_name", "id")
     return (
         misses.join(uses.groupBy("column_name", "id").count(), ["column_name", "id"])
         .groupBy("lookup", "raw_value")
@@ -89,7 +103,7 @@ def _mentions(tables: Extracts, name: str) -> DataFrame:
 
 def _misses(records: DataFrame, key: str, lookups: Mapping[str, tuple[str, Column]]) -> DataFrame:
     misses = (
-        F.when(missed, F.struct(F.lit(name).alias("lookup"), F.coalesce(raw, F.lit("(null)")).alias("raw_value")))
+        F.when(missed, F.struct(F.lit(name).alias("lookup"), F.coalesce(raw, F.lit(NULL_VALUE)).alias("raw_value")))
         for name, (raw, missed) in lookups.items()
     )
     owner = F.lit(key).alias("column_name"), F.col(key).alias("id")
