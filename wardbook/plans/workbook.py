@@ -15,10 +15,10 @@ from wardbook.plans.options import INPATIENT, AbstractOptions
 from wardbook.plans.patients import PATIENT, with_ages, with_patient
 from wardbook.plans.procedures import with_delivery_group
 from wardbook.sources.delimited import write_csv
-from wardbook.sources.extracts import Source, open_extracts
+from wardbook.sources.extracts import Extracts, Source, open_extracts
 from wardbook.sources.scratch import materialize, output_folder
 
-ALL, UNKNOWN = "ALL", "UNKNOWN"
+ALL, UNKNOWN, TOTAL = "ALL", "UNKNOWN", "total"
 
 
 def data_dictionary(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -65,7 +65,7 @@ def demographic_summary(discharges: DataFrame) -> DataFrame:
         "race": F.col("race1"),
         "ethnicity": F.col("ethncty"),
         "age": F.coalesce("agecatdsch10", F.lit(UNKNOWN)),
-        "total": F.lit(ALL),
+        TOTAL: F.lit(ALL),
     }
     return (
         discharges.withColumns(categories)
@@ -89,6 +89,12 @@ def demographic_summary(discharges: DataFrame) -> DataFrame:
     )
 
 
+def demographic_cells(tables: Extracts) -> DataFrame:
+    """The ``demographic_summary`` of all inpatient stays of known patients."""
+    discharges = with_patient(distinct_encounters(tables.encounters, INPATIENT), tables)
+    return demographic_summary(with_dates_and_charges(with_ages(discharges)))
+
+
 def workbook_fill_rates(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write and return the sheet that shows how often each of the 213 discharge fields is filled.
 
@@ -104,9 +110,7 @@ def workbook_fill_rates(spark: SparkSession, source: Source, output: str | None
 
 def workbook_demographics(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write and return the sheet of inpatient discharges by hospital and sex, race, ethnicity or age."""
-    tables = open_extracts(spark, source)
-    discharges = with_patient(distinct_encounters(tables.encounters, INPATIENT), tables)
-    return _write_sheet(demographic_summary(with_dates_and_charges(with_ages(discharges))), output, "demographics")
+    return _write_sheet(demographic_cells(open_extracts(spark, source)), output, "demographics")
 
 
 def workbook_deliveries(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
