@@ -60,6 +60,8 @@ def test_exports_are_imported_and_coverage_runs_merged(spark, tmp_path, capsys):
     main([*command, "--plan-codes", '{"Oak": "0123"}'])
     assert capsys.readouterr().out.splitlines() == [
         "imported payers",
+        "extracts still needed: patients, encounters, procedure_lines, claim_lines, coverages, observations, "
+        "organizations",
         "lookups still needed: hospitals, diagnosis_map, gazetteer",
         "insurers without a plan code: Elm",
     ]

@@ -10,10 +10,12 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from fractions import Fraction
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.functions.codes import PLAN_CODES
 from wardbook.jobs import JOBS
+from wardbook.plans.bucketing import MAX_ROWS_PER_ENCOUNTER, store_by_encounter
+from wardbook.plans.bundle import verify_release
 from wardbook.plans.coverages import merge_export_runs
 from wardbook.plans.options import (
     END_OF_RECORDS,
@@ -27,12 +29,14 @@ from wardbook.plans.options import (
 )
 from wardbook.plans.publishing import DISCHARGE_CSV, LAYOUT_NAMES, publish_abstract
 from wardbook.plans.releases import index_diagnoses, load_submission
+from wardbook.plans.subsets import export_cohort
 from wardbook.quality.specification import RULE_NAMES, check_submission
 from wardbook.session import build_session
 from wardbook.sources.extracts import open_extracts, open_folders, write_table
-from wardbook.sources.positional import import_export
-from wardbook.streaming import intake, registers, utilization
-from wardbook.streaming.feeds import read_feed
+from wardbook.sources.positional import EXPORTS, import_export
+from wardbook.sources.salvage import salvage_export
+from wardbook.streaming import following, intake, registers, utilization
+from wardbook.streaming.feeds import read_feed, read_landed, start_landing
 
 # For each stream: the function that starts it, the feeds it reads and the tables it needs at rest.
 STREAMS = {
@@ -62,11 +66,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _publish(spark: SparkSession, given: argparse.Namespace) -> None:
     """Build an abstract and write it in one of the state's layouts."""
-    criteria = (given.gender, given.ages, given.place, given.mothers_only)
     options = AbstractOptions(
         encounter_class=given.encounter_class,
         years=Span.parse(given.years),
-        cohort=Cohort.parse(*criteria, as_of=given.ages_on) if any(criteria) else None,
+        cohort=_cohort(given),
         first_coverage_only=given.first_coverage_only,
         stable_patient_numbers=given.stable_patient_numbers,
         translate_procedures=given.translate_procedures,
@@ -75,33 +78,80 @@ def _publish(spark: SparkSession, given: argparse.Namespace) -> None:
         plan_codes=given.plan_codes,
     )
     choices = {"verbose": given.verbose, "yearly": given.yearly, "study": given.study}
-    tables = open_folders(spark, given.input, given.split_lines)
+    tables = open_folders(spark, given.input)
     publish_abstract(spark, tables, given.output, given.layout, options, **choices)
 
 
+def _subset(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Write the extracts of a study's or a cohort's patients as an export of their own."""
+    cohort = STUDIES[given.study].cohort if given.study else _cohort(given)
+    if cohort is None:
+        raise ValueError("name a study or at least one criterion")
+    export_cohort(spark, open_folders(spark, given.input), given.output, cohort)
+
+
+def _store_by_encounter(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Store encounters and their lines in buckets, from which abstracts are built without shuffling them."""
+    store_by_encounter(spark, open_folders(spark, given.input), given.output, given.buckets, given.max_rows)
+
+
+def _verify_release(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Check a release against its manifest, and name every file that is missing, extra, cut or altered."""
+    print(verification := verify_release(spark, given.release))
+    if verification.faults:
+        raise SystemExit(1)
+
+
 def _run(spark: SparkSession, given: argparse.Namespace) -> None:
     """Run a job and write its result to OUTPUT/JOB.parquet."""
     job = JOBS[given.job]
-    result = job(spark, open_folders(spark, given.input, given.split_lines), **_job_arguments(job, given))
+    result = job(spark, open_folders(spark, given.input), **_job_arguments(job, given))
     write_table(result, f"{given.output}/{given.job}.parquet")
 
 
 def _stream(spark: SparkSession, given: argparse.Namespace) -> None:
     """Keep the table OUTPUT/NAME current from the files that arrive in INPUT/<extract>."""
     start, feeds, at_rest = STREAMS[given.name]
-    tables = open_extracts(spark, given.tables or given.input)
-    streams = [read_feed(spark, f"{given.input}/{name}", name, given.format, given.files_per_batch) for name in feeds]
-    start(*streams, *map(tables.table, at_rest), f"{given.output}/{given.name}", given.interval).awaitTermination()
+    tables, path = open_extracts(spark, given.tables or given.input), f"{given.output}/{given.name}"
+
+    def feed(name: str) -> DataFrame:
+        folder, landing = f"{given.input}/{name}", f"{path}/_landing/{name}"
+        if given.format == "parquet":
+            return read_feed(spark, folder, name, given.files_per_batch)
+        query = start_landing(spark, folder, name, landing, given.files_per_batch, given.interval)
+        if not given.interval:
+            query.awaitTermination()
+        return read_landed(spark, landing, name, given.files_per_batch)
+
+    query = start(*map(feed, feeds), *map(tables.table, at_rest), path, given.interval)
+    if given.interval:
+        spark.streams.awaitAnyTermination()
+    else:
+        query.awaitTermination()
 
 
 def _import_export(spark: SparkSession, given: argparse.Namespace) -> None:
     """Turn an export whose columns are known by position into named tables."""
-    print(import_export(spark, given.input, given.output, split_lines=given.split_lines, plan_codes=given.plan_codes))
+    print(import_export(spark, given.input, given.output, EXPORTS[given.export], given.plan_codes))
+
+
+def _salvage_export(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Import what can be saved of a damaged export, and quarantine the other records."""
+    print(salvage_export(spark, given.input, given.output, EXPORTS[given.export], given.plan_codes))
+
+
+def _follow_export(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Add the rows that were appended to the files of an export to the tables in OUTPUT."""
+    arguments = spark, given.input, given.output, EXPORTS[given.export]
+    if given.interval:
+        following.start_following(*arguments, given.interval).awaitTermination()
+    else:
+        following.catch_up(*arguments)
 
 
 def _merge_coverages(spark: SparkSession, given: argparse.Namespace) -> None:
     """Fold export runs of the coverage file into the table OUTPUT/current_coverages."""
-    merge_export_runs(spark, given.input, f"{given.output}/current_coverages", given.split_lines)
+    merge_export_runs(spark, given.input, f"{given.output}/current_coverages")
 
 
 def _load_submission(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -117,7 +167,12 @@ def _check_submission(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _index_diagnoses(spark: SparkSession, given: argparse.Namespace) -> None:
     """Turn the diagnosis slots of a published discharge file into a long table."""
-    index_diagnoses(spark, given.input, given.output, given.split_lines)
+    index_diagnoses(spark, given.input, given.output)
+
+
+def _cohort(given: argparse.Namespace) -> Cohort | None:
+    criteria = (given.gender, given.ages, given.place, given.mothers_only)
+    return Cohort.parse(*criteria, as_of=given.ages_on) if any(criteria) else None
 
 
 def _job_arguments(job: Callable, given: argparse.Namespace) -> dict[str, object]:
@@ -142,24 +197,33 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     publish, run = command("publish", _publish, several_inputs=True), command("run", _run, several_inputs=True)
-    export, merge = command("import-export", _import_export), command("merge-coverages", _merge_coverages, True)
-    for reads_csv in (publish, run, export, merge, command("index-diagnoses", _index_diagnoses)):
-        reads_csv.add_argument(
-            "--split-lines", action="store_true", help="share large CSV files between tasks; refuses quoted line breaks"
-        )
-    for needs_plans in (publish, export):
+    export, salvage = command("import-export", _import_export), command("salvage-export", _salvage_export)
+    stream, follow = command("stream", _stream), command("follow-export", _follow_export)
+    for reads_export in (export, salvage, follow):
+        reads_export.add_argument("--export", choices=EXPORTS, default="standard", help="its files and their columns")
+    for needs_plans in (publish, export, salvage):
         needs_plans.add_argument(
             "--plan-codes", type=json.loads, default=PLAN_CODES, metavar="JSON", help="plan numbers by insurer name"
         )
     _add_publish_options(publish)
+    for selects_patients in (publish, command("subset", _subset, several_inputs=True)):
+        _add_cohort_options(selects_patients)
+    store = command("store-by-encounter", _store_by_encounter, several_inputs=True)
+    store.add_argument("--buckets", type=int, help="default: the number of shuffle partitions")
+    store.add_argument("--max-rows", type=int, default=MAX_ROWS_PER_ENCOUNTER, help="keep larger encounters apart")
+    verify = commands.add_parser("verify-release", help=_verify_release.__doc__, description=_verify_release.__doc__)
+    verify.set_defaults(command=_verify_release)
+    verify.add_argument("release", metavar="FOLDER")
     run.add_argument("job", choices=JOBS, metavar="JOB", help=", ".join(JOBS))
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
-    stream = command("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--tables", metavar="FOLDER", help="the tables at rest (default: INPUT)")
     stream.add_argument("--format", choices=("csv", "parquet"), default="csv")
     stream.add_argument("--files-per-batch", type=int)
-    stream.add_argument("--interval", help="keep running, e.g. '5 minutes' (default: stop when caught up)")
+    for runs_on in (stream, follow):
+        runs_on.add_argument("--interval", help="keep running, e.g. '5 minutes' (default: stop when caught up)")
+    command("merge-coverages", _merge_coverages, several_inputs=True)
+    command("index-diagnoses", _index_diagnoses)
     command("load-submission", _load_submission)
     command("check-submission", _check_submission)
     return parser
@@ -172,14 +236,18 @@ def _add_publish_options(publish: argparse.ArgumentParser) -> None:
     add("--years", metavar="FIRST-LAST", help="keep only these discharge years")
     add("--yearly", action="store_true", help="also write one output per year of --years")
     add("--verbose", action="store_true", help="full titles in the discharge file; extra fields in the submission")
+    add("--first-coverage-only", action="store_true", help="one row per encounter instead of one per coverage")
+    add("--stable-patient-numbers", action="store_true", help="one patient number per SSN")
+    add("--translate-procedures", action="store_true", help="report procedures under seven-character codes")
+    add("--complete", action="store_true", help="also fill the fields that a plain abstract leaves empty")
+    add("--country", default="US")
+
+
+def _add_cohort_options(command: argparse.ArgumentParser) -> None:
+    add = command.add_argument
     add("--study", choices=STUDIES, help="a preset that overrides the cohort, encounter class and layout")
     add("--gender", choices=("F", "M"))
     add("--ages", metavar="FIRST-LAST")
     add("--ages-on", type=date.fromisoformat, default=END_OF_RECORDS, metavar="YYYY-MM-DD")
     add("--place", metavar="[CITY,]STATE")
     add("--mothers-only", action="store_true")
-    add("--first-coverage-only", action="store_true", help="one row per encounter instead of one per coverage")
-    add("--stable-patient-numbers", action="store_true", help="one patient number per SSN")
-    add("--translate-procedures", action="store_true", help="report procedures under seven-character codes")
-    add("--complete", action="store_true", help="also fill the fields that a plain abstract leaves empty")
-    add("--country", default="US")

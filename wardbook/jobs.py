@@ -12,15 +12,18 @@ from wardbook.analytics import (
     state_totals,
     utilization,
 )
-from wardbook.models import charges, language, segments, stays
+from wardbook.models import charges, language, segments, stays, synthesis
 from wardbook.plans import (
     abstracts,
     admissions,
+    bucketing,
+    bundle,
     conforming,
     diagnoses,
     encounters,
     facilities,
     identifiers,
+    inference,
     ingest,
     languages,
     late_claims,
@@ -30,10 +33,12 @@ from wardbook.plans import (
     procedures,
     public_use,
     publishing,
+    subsets,
+    suppression,
     translation,
     workbook,
 )
-from wardbook.quality import claims, code_map, edits, integrity, losses, overlaps, specification
+from wardbook.quality import claims, code_map, edits, integrity, losses, near_matches, overlaps, specification
 
 JOBS = {
     job.__name__: job
@@ -50,10 +55,15 @@ JOBS = {
         publishing.inpatient_submission_fixed_width,
         conforming.conforming_submission,
         public_use.public_use_release,
+        bundle.release_bundle,
+        bucketing.bucketed_discharge_abstract,
+        subsets.study_export_subset,
         workbook.workbook_fill_rates,
         workbook.workbook_demographics,
         workbook.workbook_deliveries,
+        suppression.workbook_cell_suppression,
         late_claims.abstract_late_claims_merge,
+        inference.extract_type_inference,
         patients.patient_demographics,
         patients.patient_cohort,
         patients.encounter_ages,
@@ -79,6 +89,7 @@ JOBS = {
         losses.slot_overflow_audit,
         integrity.referential_integrity,
         integrity.lookup_misses,
+        near_matches.lookup_near_matches,
         claims.resent_claim_lines,
         claims.claim_receipt_lag,
         claims.charge_reconciliation,
@@ -118,5 +129,6 @@ JOBS = {
         charges.charge_regression,
         language.language_imputation_model,
         segments.patient_segments,
+        synthesis.synthetic_discharges,
     )
 }
