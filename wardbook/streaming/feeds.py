@@ -19,6 +19,7 @@ from wardbook.sources.schemas import EXTRACTS
 from wardbook.sources.stored_table import StoredTable
 
 _ROWS_HELD_BY_A_TASK = 20_000
+_BINARY_FILES = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 
 # State grows with the number of keys, so it belongs on disk. A session's own choices take precedence.
 STATE_SETTINGS = {
@@ -58,8 +59,8 @@ def start_landing(
             files.reveal(spark, draft, landed)
 
     files.make_folder(spark, f"{landing}/rows")
-    listing = _arrivals(spark, files_per_batch).schema("path string").format("binaryFile").load(folder)
-    return start(listing, land, landing, interval)
+    listing = _arrivals(spark, files_per_batch).schema(_BINARY_FILES).format("binaryFile").load(folder)
+    return start(listing.select("path"), land, landing, interval)
 
 
 def read_landed(spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None) -> DataFrame:

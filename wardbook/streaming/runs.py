@@ -49,7 +49,8 @@ def run_changes(events: DataFrame, key: str, time: str, gap_seconds: int) -> Dat
         state.update(tuple(map(list, zip(*runs))))
         firsts = {first for first, _, _ in runs}
         changed = [(*keys, *run, False) for run in set(runs).difference(before)]
-        yield pd.DataFrame(changed + [(*keys, *run, True) for run in before if run[0] not in firsts])
+        replaced = [(*keys, *run, True) for run in before if run[0] not in firsts]
+        yield pd.DataFrame(changed + replaced, columns=[key, *_COMBINED, DELETED])
 
     # Events within one period of the gap's length always share a run, so tasks combine them beforehand.
     second = F.unix_seconds(time)
