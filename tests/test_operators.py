@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, plan_of, rows_of, settings
-from wardbook.operators import numbering, windows
+from wardbook.operators import components, numbering, windows
 from wardbook.operators.components import connected_components
 from wardbook.operators.intervals import with_spells
 from wardbook.operators.itemsets import frequent_pairs, frequent_sets
@@ -21,6 +21,7 @@ from wardbook.operators.raking import rake
 from wardbook.operators.similarity import similar_sets
 from wardbook.operators.sizing import HOT_ROWS_SETTING, find_hot_keys, is_small, small_frame
 from wardbook.operators.slots import first_slots, joined_lists, slot_arrays
+from wardbook.sources.scratch import materialize
 
 FIRST_DAY = date(2020, 1, 1)
 SCHEMA = "id bigint, key string, day date, value int"
@@ -199,6 +200,13 @@ def test_components_follow_long_chains_and_large_stars(spark, at_scale):
     assert_same_rows(rows_of(connected_components(small_frame(spark, edges, "a string, b string"), "a", "b")), expected)
 
 
+def test_the_edges_of_a_hub_stay_spread_over_tasks_at_default_settings(spark):
+    star = materialize(spark.range(1, 200_001, numPartitions=8).selectExpr("id AS node", "0L AS root"))
+    rewired = components._small_star(components._large_star(star), star)
+    per_task = [count for _, count in rewired.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 200_000 and max(per_task) <= 100_000
+
+
 def test_pagerank_solves_the_walk(spark):
     edges = [("a", "b", 3), ("a", "c", 1), ("b", "a", 2), ("c", "d", 5), ("e", "a", 1)]
     steps = np.array([[0, 0.75, 0.25, 0, 0], [1, 0, 0, 0, 0], [0, 0, 0, 1, 0], [0.2] * 5, [1, 0, 0, 0, 0]])

@@ -1,7 +1,8 @@
 """Connected components by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes grows
-with the logarithm of the longest chain, and the number of edges never grows.
+with the logarithm of the longest chain, and the number of edges never grows. A node's smallest neighbour
+is found by partial aggregation and joined back, so the edges of a hub never meet in one task.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.operators.windows import smallest, with_group_measures
+from wardbook.operators.joins import lookup
 from wardbook.sources.scratch import materialize, materialize_with
 
 
@@ -27,18 +28,21 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every node's larger neighbours at the smallest node that it knows, itself included."""
-    both_ways = edges.selectExpr("stack(2, node, root, root, node) AS (center, neighbour)")
-    linked = with_group_measures(both_ways, ["center"], {"root": smallest(F.least("center", "neighbour"))})
-    larger = linked.where(F.col("neighbour") > F.col("center"))
-    return larger.select(F.col("neighbour").alias("node"), "root", (F.col("root") != F.col("center")).alias("moved"))
+    linked = lookup(edges, _lowest(edges).withColumnRenamed("node", "root"), "root", spread_by="node")
+    return linked.select("node", F.coalesce("lowest", "root").alias("root"), F.col("lowest").isNotNull().alias("moved"))
 
 
 def _small_star(edges: DataFrame, key_source: DataFrame) -> DataFrame:
     """Point every node and its smaller neighbours at the smallest of them."""
-    linked = with_group_measures(edges, ["node"], {"lowest": smallest("root")}, key_source)
+    linked = lookup(edges, _lowest(edges), "node", spread_by="root", key_source=key_source)
     moves = F.col("root") != F.col("lowest")
     return linked.select(
         F.when(moves, F.col("root")).otherwise(F.col("node")).alias("node"),
         F.col("lowest").alias("root"),
         (F.col("moved") | moves).alias("moved"),
     )
+
+
+def _lowest(edges: DataFrame) -> DataFrame:
+    """The smallest neighbour of each node that has a smaller one. Every edge leads from the larger end."""
+    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
