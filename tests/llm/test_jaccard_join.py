@@ -5,12 +5,13 @@ from collections import Counter
 from itertools import accumulate, combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_ROWS, ascii_lower, bag, corpus, prose, words_of
-from wardbook.llm import divide_skip
+from wardbook.llm import divide_skip, jaccard_join
 from wardbook.llm.divide_skip import merge_skip, spanning_links
 from wardbook.llm.jaccard_join import BLOCK_SHINGLES, drop_near_duplicates, with_duplicate_groups, with_link_counts
 
@@ -85,6 +86,21 @@ def test_near_copies_take_one_comparison_each(monkeypatch):
     assert len(list(spanning_links(sets, np.arange(500), everyone, everyone, 85))) == len(candidates) == 499
 
 
+def test_a_pair_is_searched_only_in_the_lowest_cell_that_it_shares():
+    draw, searched = random.Random(3), Counter()
+    cells = [draw.sample(range(12), 5) for _ in range(40)]
+    nodes = [{"node": at, "cells": own, "indexed_in": own[:3], "shingles": [1, 2]} for at, own in enumerate(cells)]
+    for cell in range(12):
+        tile = pa.Table.from_pylist([{**node, "cell": cell} for node in nodes[::-1] if cell in node["cells"]])
+        order, sets = jaccard_join._sets_by_size(tile)
+        ids = tile["node"].to_numpy()[order]
+        indexed, met = [cell in cells[node][:3] for node in ids], jaccard_join._met_in_lower_cells(tile, order)
+        links = divide_skip.all_links(sets, np.ones(len(ids), bool), indexed, 85, met)
+        searched.update((ids[asking], ids[match], cell) for asking, match in links)
+    shared = {(b, a): set(cells[b]) & set(cells[a][:3]) for a, b in combinations(range(40), 2)}
+    assert searched == Counter((*pair, min(both)) for pair, both in shared.items() if both)
+
+
 @pytest.mark.parametrize("length, percent, block_shingles", [(4, 85, BLOCK_SHINGLES), (5, 80, 250)])
 def test_groups_match_all_pairs_whether_or_not_cells_are_split(spark, length, percent, block_shingles):
     at_threshold = [(810 + at, prose(70, size + length - 1)) for at, size in enumerate((100, percent, 126))]

@@ -8,6 +8,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook.operators.joins import KeyFilter
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 # For operators that store every step, whose shuffle files needn't wait for the next garbage collection.
@@ -57,9 +59,26 @@ def with_findings(
     copies of one text spread over all tasks, and the findings are hashed, so no text is sorted.
     Texts aren't even shuffled unless the caller goes on to read them.
     """
+    return _joined(docs, findings.hint("shuffle_hash"), results, how)
+
+
+def with_rare_findings(
+    docs: DataFrame, findings: DataFrame, results: Callable[[Column], Mapping[str, Column]], how: str = "left"
+) -> DataFrame:
+    """As ``with_findings`` with a left or left-anti join, for stored findings that most rows don't have.
+
+    A Bloom filter of bounded size tells which rows may have one. All others pass without a shuffle.
+    """
+    may_have_one = KeyFilter(findings, "doc_id")
+    untouched = may_have_one.dropped(docs).withColumns(dict(results(F.lit(None).cast(findings.schema))))
+    return untouched.union(_joined(may_have_one(docs), findings, results, how))
+
+
+def _joined(
+    docs: DataFrame, findings: DataFrame, results: Callable[[Column], Mapping[str, Column]], how: str
+) -> DataFrame:
     name, text_hash = unused_name(docs, "finding"), unused_name(docs, "text_hash")
-    found = F.col(name)
-    packed = findings.select(F.struct("*").alias(name)).hint("shuffle_hash")
+    found, packed = F.col(name), findings.select(F.struct("*").alias(name))
     same_row = F.col("doc_id").eqNullSafe(found["doc_id"]) & (F.col(text_hash) == found["text_hash"])
     joined = docs.withColumn(text_hash, F.xxhash64("text")).join(packed, same_row, how)
     return joined.withColumns(dict(results(found))).drop(name, text_hash)

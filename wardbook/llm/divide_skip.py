@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
 from heapq import heapify, heappop, heappush
 from itertools import islice
 
@@ -18,6 +19,9 @@ _PROBE_COST = 0.001
 _PROBES_AT_ONCE = 1 << 14
 _MOST_CANDIDATES_AT_ONCE = 1024
 
+# For the set at a place, whether to leave each of all sets out of its search.
+Exclusions = Callable[[int], np.ndarray] | None
+
 
 def merge_skip(
     postings: Sequence[int], lists: Iterable[tuple[int, int]], needed: int, next_wanted: Callable[[int], int]
@@ -97,50 +101,58 @@ class InvertedIndex:
 
 
 def spanning_links(
-    sets: Sequence[np.ndarray], groups: np.ndarray, asks: np.ndarray, is_indexed: np.ndarray, percent: int
+    sets: Sequence[np.ndarray],
+    groups: np.ndarray,
+    asks: np.ndarray,
+    is_indexed: np.ndarray,
+    percent: int,
+    excluded: Exclusions = None,
 ) -> Iterator[tuple[int, int]]:
     """Just enough pairs of sets, with a Jaccard similarity of ``percent`` or more, to join all groups that have one.
 
     The sets come by ascending size. Each that ``asks`` is searched among the indexed ones before it,
     skipping those already in its group, so n near copies cost about n comparisons and not n squared.
     """
-    indexed = np.flatnonzero(is_indexed)
-    if not len(indexed):
-        return
-    groups, sizes = groups.copy(), np.array([len(sets[at]) for at in indexed])
-    index = InvertedIndex([sets[at] for at in indexed])
+    groups = groups.copy()
 
-    def next_stranger(number: int) -> int:
-        if number >= len(indexed) or groups[indexed[number]] != groups[asking]:
-            return number
-        return number + int(np.append(groups[indexed[number:]] != groups[asking], True).argmax())
+    def is_stranger(asking: int, others: np.ndarray) -> np.ndarray:
+        return groups[others] != groups[asking]
 
-    for asking in np.flatnonzero(asks).tolist():
-        size = len(sets[asking])
-        first_large_enough = int(np.searchsorted(100 * sizes, percent * size))
-        among = range(next_stranger(first_large_enough), np.searchsorted(indexed, asking))
-        if not among:
-            continue
-        for number in index.search(sets[asking], among, _required_overlaps(size, sizes, percent), next_stranger):
-            if groups[match := int(indexed[number])] != groups[asking]:
-                groups[groups == groups[asking]] = groups[match]
-                yield asking, match
+    for asking, match in all_links(sets, asks, is_indexed, percent, excluded, is_stranger):
+        if groups[match] != groups[asking]:
+            groups[groups == groups[asking]] = groups[match]
+            yield asking, match
 
 
 def all_links(
-    sets: Sequence[np.ndarray], asks: np.ndarray, is_indexed: np.ndarray, percent: int
+    sets: Sequence[np.ndarray],
+    asks: np.ndarray,
+    is_indexed: np.ndarray,
+    percent: int,
+    excluded: Exclusions = None,
+    is_wanted: Callable[[int, np.ndarray], np.ndarray] = np.not_equal,
 ) -> Iterator[tuple[int, int]]:
-    """Every pair that ``spanning_links`` chooses from: a set that ``asks``, and a similar indexed one before it."""
-    indexed = np.flatnonzero(is_indexed).tolist()
-    if not indexed:
-        return
-    sizes, index = np.array([len(sets[at]) for at in indexed]), InvertedIndex([sets[at] for at in indexed])
+    """Each set that ``asks`` with each similar, indexed one before it that isn't ``excluded``.
+
+    ``is_wanted`` is asked again as a search goes on, so the links found so far may spare it the rest.
+    """
+    indexed = np.flatnonzero(is_indexed)
+    sizes = np.array([len(sets[at]) for at in indexed], np.int64)
+    index, allowed = cache(lambda: InvertedIndex([sets[at] for at in indexed])), np.ones(len(indexed), bool)
+
+    def next_wanted(number: int) -> int:
+        if number >= len(indexed) or (allowed[number] and is_wanted(asking, indexed[number])):
+            return number
+        return number + int(np.append(allowed[number:] & is_wanted(asking, indexed[number:]), True).argmax())
+
     for asking in np.flatnonzero(asks).tolist():
         size = len(sets[asking])
-        if among := range(np.searchsorted(100 * sizes, percent * size), bisect_left(indexed, asking)):
-            required = _required_overlaps(size, sizes, percent)
-            for number in index.search(sets[asking], among, required, next_wanted=lambda at: at):
-                yield asking, indexed[number]
+        if excluded:
+            allowed = ~excluded(asking)[indexed]
+        first_large_enough = int(np.searchsorted(100 * sizes, percent * size))
+        if among := range(next_wanted(first_large_enough), np.searchsorted(indexed, asking)):
+            for number in index().search(sets[asking], among, _required_overlaps(size, sizes, percent), next_wanted):
+                yield asking, int(indexed[number])
 
 
 def _required_overlaps(size: int, other_sizes: np.ndarray, percent: int) -> np.ndarray:

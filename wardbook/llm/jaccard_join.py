@@ -5,6 +5,7 @@
 3. Nodes meet in cells. Two similar sets share one of their rarest shingles, and each shingle leads
    to the cell of the first node that has it, so every link lies within some cell.
 4. Cells are cut into tiles of bounded size, and a task finds a tile's links by T-occurrence search.
+   Two nodes that share several cells are searched against each other only in the lowest.
 5. Where a cell took several tiles, the nodes that aren't yet in its largest component are searched
    against all its other nodes. A huge group of near copies is thus joined without comparing all pairs.
 """
@@ -16,15 +17,23 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from wardbook.llm.corpus import FREE_SHUFFLE_FILES, row_key, text_or_empty, unused_name, with_findings
-from wardbook.llm.divide_skip import all_links, spanning_links
+from wardbook.llm.corpus import (
+    FREE_SHUFFLE_FILES,
+    row_key,
+    text_or_empty,
+    unused_name,
+    with_findings,
+    with_rare_findings,
+)
+from wardbook.llm.divide_skip import Exclusions, all_links, spanning_links
 from wardbook.llm.shingles import shingle_sets
-from wardbook.llm.workers import lists_of, offsets_of, text_function
+from wardbook.llm.workers import lists_of, offsets_of, owners_of, text_function
 from wardbook.operators.components import connected_components
 from wardbook.operators.joins import KeyFilter
+from wardbook.operators.sizing import shuffle_partitions
 from wardbook.session import default_settings
 from wardbook.sources.scratch import materialize
 
@@ -47,7 +56,8 @@ def with_duplicate_groups(
 
     A text that is null or without words has no shingles and links with nothing, not even its copies.
     Rows under one id are grouped by their own texts, and repeated rows are copies. A row with a null
-    id carries links but names no group. An empty corpus gives no rows.
+    id carries links but names no group. Texts of any length are compared whole. Input columns named like
+    a result are replaced, and an empty corpus gives no rows.
     """
     with default_settings(docs.sparkSession, FREE_SHUFFLE_FILES):
         groups = _groups(docs, shingle_words, percent, block_shingles)
@@ -60,12 +70,12 @@ def drop_near_duplicates(
     """Of each group of ``with_duplicate_groups``, one row with the smallest id, unchanged."""
     with default_settings(docs.sparkSession, FREE_SHUFFLE_FILES):
         groups = _groups(docs, shingle_words, percent, block_shingles)
-    copies = unused_name(docs, "copies")
-    kept = with_findings(docs, groups.where("is_first"), lambda found: {copies: found["n_rows"]}, "inner")
-    if groups.where(F.col("n_rows") > 1).isEmpty():
-        return kept.drop(copies)
-    repeated = kept.where(F.col(copies) > 1).dropDuplicates(["doc_id", "text"])
-    return kept.where(F.col(copies) == 1).union(repeated).drop(copies)
+    is_repeated = F.col("is_first") & (F.col("n_rows") > 1)
+    single = with_rare_findings(docs, groups.where(~F.col("is_first") | is_repeated), lambda _: {}, "left_anti")
+    if (repeated := groups.where(is_repeated)).isEmpty():
+        return single
+    copies = with_findings(KeyFilter(repeated, "doc_id")(docs), repeated, lambda _: {}, "left_semi")
+    return single.union(copies.dropDuplicates(["doc_id", "text"]))
 
 
 def with_link_counts(
@@ -156,7 +166,8 @@ def _node_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFra
 
 def _components(sets: DataFrame, percent: int, block_shingles: int) -> DataFrame:
     """The ``root`` of each ``node`` that isn't one itself."""
-    members = _cell_members(sets, percent, block_shingles)
+    members = materialize(_cell_members(sets, percent, block_shingles))
+    sets = _with_cell_lists(sets, members)
     roots = connected_components(_links(_tiles_within_blocks(members), sets, percent), "node", "root")
     split = members.where(F.col("blocks") > 1)
     if split.isEmpty():
@@ -249,37 +260,61 @@ def _links(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def search(tile: pa.Table) -> pa.Table:
         order, by_size = _sets_by_size(tile)
         groups, asks, indexed = (tile[name].to_numpy()[order] for name in ("group", "asks", "indexed"))
-        ends = np.array(list(spanning_links(by_size, groups, asks, indexed, percent)), np.int64).reshape(-1, 2)
+        links = spanning_links(by_size, groups, asks, indexed, percent, _met_in_lower_cells(tile, order))
+        ends = np.array(list(links), np.int64).reshape(-1, 2)
         return pa.table({"node": groups[ends[:, 0]], "root": groups[ends[:, 1]]})
 
-    return tiles.join(sets, "node").groupBy("cell", "tile").applyInArrow(search, "node long, root long")
+    return _by_tile(tiles.join(sets, "node")).applyInArrow(search, "node long, root long")
 
 
 def _partners(sets: DataFrame, nodes: DataFrame, percent: int, block_shingles: int) -> DataFrame:
-    """With how many rows of other texts each ``node`` links. A link counts in the lowest cell that finds it."""
+    """With how many rows of other texts each ``node`` links."""
 
     def count(tile: pa.Table) -> pa.Table:
         order, by_size = _sets_by_size(tile)
-        members, partners = tile.drop_columns("shingles").take(order).to_pydict(), [0] * len(order)
-        node, copies, cells = members["node"], members["copies"], list(map(set, members["cells"]))
-        for asking, match in all_links(by_size, members["asks"], members["indexed"], percent):
-            lowest_cell = min(cells[asking].intersection(members["indexed_in"][match]))
-            if node[asking] != node[match] and lowest_cell == members["cell"][0]:
+        node, copies, asks, indexed = (tile[name].to_numpy()[order] for name in ("node", "copies", "asks", "indexed"))
+        partners = np.zeros(len(order), np.int64)
+        for asking, match in all_links(by_size, asks, indexed, percent, _met_in_lower_cells(tile, order)):
+            if node[asking] != node[match]:
                 partners[asking] += copies[match]
                 partners[match] += copies[asking]
         return pa.table({"node": node, "partners": partners})
 
-    in_cells = materialize(_cell_members(sets, percent, block_shingles))
-    cell_lists = in_cells.groupBy("node").agg(
-        F.collect_list("cell").alias("cells"), F.expr("collect_list(cell) FILTER (WHERE indexed) AS indexed_in")
-    )
-    roles = in_cells.withColumns({"side": F.lit(0), "asks": F.lit(True), "group": F.col("node")})
-    described = sets.join(cell_lists, "node").join(nodes.select("node", "copies"), "node")
-    tiles = _grid_tiles(roles, block_shingles).join(described, "node").groupBy("cell", "tile")
+    members = materialize(_cell_members(sets, percent, block_shingles))
+    roles = members.withColumns({"side": F.lit(0), "asks": F.lit(True), "group": F.col("node")})
+    described = _with_cell_lists(sets, members).join(nodes.select("node", "copies"), "node")
+    tiles = _by_tile(_grid_tiles(roles, block_shingles).join(described, "node"))
     counts = tiles.applyInArrow(count, "node long, partners long")
     return counts.groupBy("node").agg(F.sum("partners").alias("partners"))
 
 
+def _with_cell_lists(sets: DataFrame, members: DataFrame) -> DataFrame:
+    """The sets that are in any cell, with all their ``cells`` and those that they are ``indexed_in``."""
+    lists = F.collect_list("cell").alias("cells"), F.expr("collect_list(cell) FILTER (WHERE indexed) AS indexed_in")
+    return sets.join(members.groupBy("node").agg(*lists), "node")
+
+
+def _by_tile(tiles: DataFrame) -> GroupedData:
+    # The count is pinned since adaptive execution goes by bytes, and a few small tiles can be much work.
+    return tiles.repartition(shuffle_partitions(tiles.sparkSession), "cell", "tile").groupBy("cell", "tile")
+
+
+def _met_in_lower_cells(tile: pa.Table, order: np.ndarray) -> Exclusions:
+    """For the node at a place of ``order``, which of the tile's nodes it is searched against in a lower cell."""
+    asks_in, indexed_in = (tile[name].combine_chunks().take(order) for name in ("cells", "indexed_in"))
+    cells, holders = indexed_in.values.to_numpy(), owners_of(indexed_in.offsets.to_numpy())
+    is_lower = cells < tile["cell"][0].as_py()
+    (lower, rows), holders = np.unique(cells[is_lower], return_inverse=True), holders[is_lower]
+    bitmaps = np.zeros((len(lower), -(-len(order) // 8)), np.uint8)
+    np.bitwise_or.at(bitmaps, (rows, holders // 8), (128 >> holders % 8).astype(np.uint8))
+
+    def met(asking: int) -> np.ndarray:
+        _, shared, _ = np.intersect1d(lower, asks_in[asking].values, assume_unique=True, return_indices=True)
+        return np.unpackbits(np.bitwise_or.reduce(bitmaps[shared]), count=len(order)).view(bool)
+
+    return met if len(lower) else None
+
+
 def _sets_by_size(tile: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
     """The order of a tile's rows by size and node, and their sets in that order."""
     lists = tile["shingles"].combine_chunks()
