@@ -56,8 +56,8 @@ def by_search(text):
     return len(words), tuple(sorted(hit)), tuple(sorted(map(str, items - {None})))
 
 
-@pytest.mark.parametrize("broadcast_bytes", [decontamination.BROADCAST_BYTES, 60_000])
-def test_hits_match_a_plain_search_however_the_benchmark_is_split(spark, broadcast_bytes):
+@pytest.mark.parametrize("broadcast_bytes", [decontamination.BROADCAST_BYTES, 1_000])
+def test_hits_match_a_plain_search_whether_or_not_the_hashes_fit_the_broadcast(spark, broadcast_bytes):
     docs = corpus(spark, ROWS, "items", "hash", "words", "finding")
     marked = with_contamination(docs, benchmark(spark).withColumn("words", F.lit(1)), broadcast_bytes=broadcast_bytes)
     expected = Counter((doc_id, "finding", *by_search(text)) for doc_id, text in ROWS)
@@ -65,6 +65,14 @@ def test_hits_match_a_plain_search_however_the_benchmark_is_split(spark, broadca
     assert not runs_python(marked)
 
 
+def test_a_benchmark_far_beyond_the_broadcast_costs_one_probing_scan(spark, monkeypatch):
+    reads, words = spark.sparkContext.accumulator(0), decontamination._words
+    watched = F.udf(lambda text: reads.add(int(text == "watched")) or True, "boolean")
+    monkeypatch.setattr(decontamination, "_words", lambda: F.when(watched("text"), words()))
+    marked = with_contamination(corpus(spark, [(1, "watched")]), benchmark(spark), broadcast_bytes=100)
+    assert bag(marked, "n_words", "hit_words") == {(1, ()): 1} and reads.value == 1
+
+
 def test_equal_hashes_alone_are_no_hit(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "_word_hashes", lambda words: F.transform(words, lambda _: F.lit(0)))
     kept = drop_contaminated_documents(corpus(spark, ROWS, "items"), benchmark(spark))

@@ -1,20 +1,21 @@
 """Finding and removing passages of evaluation benchmarks in training text.
 
-The benchmark's n-grams are broadcast as a hash set, and every window of the corpus probes it inside
-the scan, so only hits are shuffled. A hit counts once its words are found equal to the n-gram's.
+The 64-bit hashes of the benchmark's n-grams are broadcast as a set, and every window of the corpus probes
+it inside a single scan. Only the few windows that pass leave that scan, and each counts as a hit once a
+join has found its words equal to an n-gram's.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.llm.arrays import bind, without_positions
-from wardbook.llm.corpus import ascii_lower, row_key, text_or_empty, with_findings
+from wardbook.llm.corpus import ascii_lower, row_key, text_or_empty, with_findings, with_rare_findings
+from wardbook.operators.joins import KeyFilter, lookup
+from wardbook.operators.sizing import small_frame
 from wardbook.sources.scratch import materialize, materialize_with
 
 # Words are separated by every ASCII character but letters and digits.
@@ -22,7 +23,8 @@ _WORD, _GAP = r"[\p{Alnum}\P{ASCII}]+", r"[\p{ASCII}&&\P{Alnum}]*"
 
 BROADCAST_BYTES = 64 << 20
 
-_ENTRY_BYTES, _ITEM_BYTES = 128, 32
+# What a hash, or a word of a Bloom filter, takes in a broadcast.
+_ENTRY_BYTES = 32
 _WINDOWS_PER_ROW = 256
 
 
@@ -33,25 +35,27 @@ def with_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. Its n-grams are all runs of ``window`` words; a shorter
     item is one n-gram, and one without words has none. Words are compared with A to Z in lower case,
-    and a word is hit if it lies in any occurrence of an n-gram. A benchmark whose n-grams exceed
-    ``broadcast_bytes`` is broadcast in parts, at one scan of the corpus for each.
+    and a word is hit if it lies in any occurrence of an n-gram. Hashes that exceed ``broadcast_bytes``
+    are folded into a Bloom filter of that size, which lets more windows pass but finds the same hits.
 
     A null text has no words. An item with a null id hits words but isn't listed, and repeated items
-    count once. Every row is judged by its own text, whatever its id. An empty benchmark hits nothing.
+    count once. Every row is judged by its own text, whatever its id, and whole, whatever its length. Input
+    columns named like a result are replaced. An empty benchmark hits nothing, and no documents give no rows.
     """
 
     def results(found: Column) -> dict[str, Column]:
-        return {name: F.coalesce(found[name], F.array()) for name in ("hit_words", "items")}
+        lists = {name: F.coalesce(found[name], F.array()) for name in ("hit_words", "items")}
+        return {"n_words": found["n_words"].cast("long"), **lists}
 
-    counted = docs.withColumn("n_words", F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long"))
-    return with_findings(counted, _findings(docs, benchmark, window, broadcast_bytes), results)
+    lengths, hits = _probe(docs, benchmark, window, broadcast_bytes)
+    return with_findings(docs, _per_text(lengths.unionByName(hits, allowMissingColumns=True)), results)
 
 
 def drop_contaminated_documents(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """The rows in which ``with_contamination`` finds no hit, unchanged."""
-    return with_findings(docs, _findings(docs, benchmark, window, broadcast_bytes), lambda _: {}, "left_anti")
+    return with_rare_findings(docs, _findings(docs, benchmark, window, broadcast_bytes), lambda _: {}, "left_anti")
 
 
 def cut_contaminated_spans(
@@ -68,17 +72,31 @@ def cut_contaminated_spans(
         cut = F.concat(lead, F.array_join(without_positions(words, found["hit_words"]), ""))
         return {"text": F.when(found.isNull(), F.col("text")).otherwise(cut)}
 
-    return with_findings(docs, _findings(docs, benchmark, window, broadcast_bytes), results)
+    return with_rare_findings(docs, _findings(docs, benchmark, window, broadcast_bytes), results)
 
 
 def _findings(docs: DataFrame, benchmark: DataFrame, window: int, broadcast_bytes: int) -> DataFrame:
-    """One row per contaminated text. The shuffles carry hits, never the windows of the corpus."""
-    size = F.octet_length("ngram") + _ENTRY_BYTES + _ITEM_BYTES * F.size("items")
-    ngrams, totals = materialize_with(_ngrams(benchmark, window), size=F.sum(size), lengths=F.collect_set("length"))
-    parts = math.ceil((totals["size"] or 1) / broadcast_bytes)
-    windows = _windows(docs.select(*row_key(), _words().alias("words")), sorted(totals["lengths"]) or [window])
-    found = [materialize(_hits(windows, ngrams.where(F.pmod("hash", F.lit(parts)) == part))) for part in range(parts)]
-    return _per_text(reduce(DataFrame.unionByName, found))
+    """One row per contaminated text."""
+    _, hits = _probe(docs, benchmark, window, broadcast_bytes)
+    return materialize(_per_text(hits))
+
+
+def _probe(docs: DataFrame, benchmark: DataFrame, window: int, broadcast_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """From one scan of the corpus: each row's ``n_words``, and each hit's ``hit_words`` and ``items``."""
+    ngrams, totals = materialize_with(_ngrams(benchmark, window), count=F.count("*"), lengths=F.collect_set("length"))
+
+    # Every text also has one window of no words. That always passes, and brings the text's length along.
+    no_words = small_frame(docs.sparkSession, [([],)], "words array<string>").select(_hash())
+    hashes, room = ngrams.select("hash").union(no_words), max(broadcast_bytes // _ENTRY_BYTES, 1)
+    windows = _windows(docs.select(*row_key(), _words().alias("words")), [0, *sorted(totals["lengths"])])
+    fits = totals["count"] < room
+    passed = windows.join(F.broadcast(hashes), "hash", "left_semi") if fits else KeyFilter(hashes, "hash", room)(windows)
+    ngram = F.array_join(_window_words(), " ").alias("ngram")
+    candidates = materialize(passed.select("doc_id", "text_hash", "n_words", "start", "length", ngram))
+
+    has_words, last = F.col("length") > 0, F.col("start") + F.col("length") - 1
+    hits = lookup(candidates.where(has_words), ngrams.select("ngram", "items"), "ngram", "inner", spread_by="doc_id")
+    return candidates.where(~has_words), hits.withColumn("hit_words", F.sequence("start", last))
 
 
 def _words() -> Column:
@@ -94,13 +112,17 @@ def _ngrams(benchmark: DataFrame, window: int) -> DataFrame:
         .unionByName(short)
         .groupBy(
             F.array_join("words", " ").alias("ngram"),
-            F.xxhash64(_word_hashes("words")).alias("hash"),
+            _hash().alias("hash"),
             F.size("words").alias("length"),
         )
         .agg(F.collect_set("item_id").alias("items"))
     )
 
 
+def _hash() -> Column:
+    return F.xxhash64(_word_hashes("words"))
+
+
 def _word_hashes(words: str) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
@@ -110,35 +132,32 @@ def _window_words() -> Column:
 
 
 def _windows(texts: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    """A row for each run of ``words`` that has one of the lengths, with its ``start``, ``length`` and ``hash``."""
+    """A row for each run of ``words`` that has one of the lengths, with its ``start``, ``length`` and ``hash``.
+
+    Each carries the ``n_words`` of its text. A text has a single run of length 0.
+    """
 
     def overlapping_stretches(words: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(words), F.lit(_WINDOWS_PER_ROW))
-        return F.transform(starts, lambda start: F.slice(words, start + 1, _WINDOWS_PER_ROW + max(lengths) - 1))
+        def stretch(offset: Column) -> Column:
+            own = F.slice(words, offset + 1, _WINDOWS_PER_ROW + max(lengths) - 1)
+            return F.struct(F.size(words).alias("n_words"), offset.alias("offset"), own.alias("stretch"))
+
+        return F.transform(F.sequence(F.lit(0), F.size(words), F.lit(_WINDOWS_PER_ROW)), stretch)
 
     # Going by stretches keeps the array that each window is cut from small, however long the text is.
-    keys = texts.drop("words").columns
-    count = F.least(F.size("stretch") - F.col("length") + 1, F.lit(_WINDOWS_PER_ROW))
+    keys, length = texts.drop("words").columns, F.col("length")
+    count = F.least(F.size("stretch") - length + 1, F.lit(_WINDOWS_PER_ROW))
+    count = F.when(length == 0, (F.col("offset") == 0).cast("int")).otherwise(count)
     return (
-        texts.select(*keys, F.posexplode(bind(F.col("words"), overlapping_stretches)).alias("number", "stretch"))
+        texts.select(*keys, F.inline(bind(F.col("words"), overlapping_stretches)))
         .withColumn("word_hashes", _word_hashes("stretch"))
         .withColumn("length", F.explode(F.lit(list(lengths))))
         .withColumn("at", F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1))))
-        .withColumn("start", F.col("number") * _WINDOWS_PER_ROW + F.col("at"))
-        .withColumn("hash", F.xxhash64(F.slice("word_hashes", F.col("at") + 1, F.col("length"))))
-    )
-
-
-def _hits(windows: DataFrame, ngrams: DataFrame) -> DataFrame:
-    hash_set = ngrams.groupBy("hash").agg(F.map_from_entries(F.collect_list(F.struct("ngram", "items"))).alias("known"))
-    verified = (
-        windows.join(F.broadcast(hash_set), "hash")
-        .withColumn("items", F.try_element_at("known", F.array_join(_window_words(), " ")))
-        .where(F.col("items").isNotNull())
+        .withColumn("start", F.col("offset") + F.col("at"))
+        .withColumn("hash", F.xxhash64(F.slice("word_hashes", F.col("at") + 1, length)))
     )
-    return _per_text(verified.withColumn("hit_words", F.sequence("start", F.col("start") + F.col("length") - 1)))
 
 
 def _per_text(hits: DataFrame) -> DataFrame:
     unions = (F.sort_array(F.array_distinct(F.flatten(F.collect_set(n)))).alias(n) for n in ("hit_words", "items"))
-    return hits.groupBy("doc_id", "text_hash").agg(*unions)
+    return hits.groupBy("doc_id", "text_hash").agg(F.max("n_words").alias("n_words"), *unions)
