@@ -89,8 +89,10 @@ def _probe(docs: DataFrame, benchmark: DataFrame, window: int, broadcast_bytes:
     no_words = small_frame(docs.sparkSession, [([],)], "words array<string>").select(_hash())
     hashes, room = ngrams.select("hash").union(no_words), max(broadcast_bytes // _ENTRY_BYTES, 1)
     windows = _windows(docs.select(*row_key(), _words().alias("words")), [0, *sorted(totals["lengths"])])
-    fits = totals["count"] < room
-    passed = windows.join(F.broadcast(hashes), "hash", "left_semi") if fits else KeyFilter(hashes, "hash", room)(windows)
+    if totals["count"] < room:
+        passed = windows.join(F.broadcast(hashes), "hash", "left_semi")
+    else:
+        passed = KeyFilter(hashes, "hash", room)(windows)
     ngram = F.array_join(_window_words(), " ").alias("ngram")
     candidates = materialize(passed.select("doc_id", "text_hash", "n_words", "start", "length", ngram))
 

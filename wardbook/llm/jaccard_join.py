@@ -20,14 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from wardbook.llm.corpus import (
-    FREE_SHUFFLE_FILES,
-    row_key,
-    text_or_empty,
-    unused_name,
-    with_findings,
-    with_rare_findings,
-)
+from wardbook.llm.corpus import FREE_SHUFFLE_FILES, row_key, text_or_empty, with_findings, with_rare_findings
 from wardbook.llm.divide_skip import Exclusions, all_links, spanning_links
 from wardbook.llm.shingles import shingle_sets
 from wardbook.llm.workers import lists_of, offsets_of, owners_of, text_function
