@@ -1,7 +1,9 @@
 """The conforming submission and the public-use file, against the same steps taken record by record."""
 
+import unicodedata
 from collections import defaultdict
 from datetime import datetime
+from itertools import zip_longest
 
 import pytest
 
@@ -17,6 +19,11 @@ def fields_of(record):
     return {field.name: record[at - 1 : at - 1 + field.width].strip() for field, at in SUBMISSION.positions()}
 
 
+def in_ascii(text, width):
+    bare = unicodedata.normalize("NFD", text).encode("ascii", "ignore").decode()
+    return bare[:width].replace("\r", " ").replace("\n", " ").strip()
+
+
 def fault_of(fields):
     born = fields["bthdate"] and f"{datetime.strptime(fields['bthdate'], '%m%d%Y'):%Y%m%d}"
     faults = {
@@ -31,16 +38,20 @@ def fault_of(fields):
 
 def test_mending_changes_only_what_it_should(spark, awkward, at_scale):
     plain = {row[:2]: fields_of(row[3]) for row in run_sql(definition("inpatient_submission_fixed_width"), awkward)[1]}
+    names = [field.name for field in SUBMISSION]
+    uncut = {row[:2]: row[2].split("|") for row in run_sql(definition("inpatient_submission_csv"), awkward)[1]}
     records = conforming_submission(spark, awkward).collect()
     assert len(records) == len(plain)
     for row in records:
-        expected, written = plain[row[:2]], fields_of(row.record)
-        for code, flag in DIAGNOSIS_FIELDS:
-            whole = {"S72.001": "S72.001A", "W19.XXX": "W19.XXXA"}.get(expected[code], expected[code])
-            expected[code] = whole.replace(".", "")
-            allowed = {"n": "N", "N": "N", "Y": "YU"}.get(expected[flag], "U") if whole else [""]
-            assert written[flag] in list(allowed)
-            expected[flag] = written[flag]
+        expected, written, whole = plain[row[:2]], fields_of(row.record), dict(zip(names, uncut[row[:2]], strict=True))
+        flags = {}
+        for code, flag in ((whole[code], whole[flag].upper()) for code, flag in DIAGNOSIS_FIELDS if whole[code]):
+            flags.setdefault(code.replace(".", ""), flag if flag in ("Y", "N", "W") else "U")
+        for slot, diagnosis in zip_longest(DIAGNOSIS_FIELDS, flags.items(), fillvalue=("", "")):
+            expected |= zip(slot, diagnosis)
+        expected |= {"address": in_ascii(whole["address"], 40), "city": in_ascii(whole["city"], 30)}
+        expected |= {"pay_type": "3", "pay_plan": "0000"} if whole["pay_type"] in ("", "-") else {}
+        assert written["pls_wrtin"] == in_ascii(whole["pls_wrtin"], 24)
         assert written["sex"] in {"F": "F", "M": "MU"}.get(expected["sex"], "U") and written["homeless"] in list("YNU")
         expected |= {"sex": written["sex"], "state_name": expected["state_name"].replace("Ca", "CA")}
         assert fields_of(row.undrawn) == expected and row.fault == fault_of(expected)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,3 +47,18 @@ def county_name(county: Column | str) -> Column:
 def capped_charge(amount: Column) -> Column:
     """Whole dollars, cut toward zero and at most ``MAX_CHARGE``. Null stays null."""
     return F.when(amount > MAX_CHARGE, MAX_CHARGE).otherwise(amount.cast("bigint"))
+
+
+def as_ascii(text: Column | str) -> Column:
+    """The ASCII characters of a text's canonical decomposition: accents go, and so do other scripts."""
+    accented, bare = _ascii_bases()
+    return F.regexp_replace(F.translate(text, accented, bare), r"\P{ASCII}", "")
+
+
+@cache
+def _ascii_bases() -> tuple[str, str]:
+    """The characters that decompose into an ASCII one and marks, and those ASCII ones."""
+    # All of them lie in the Basic Multilingual Plane.
+    decomposed = {letter: unicodedata.normalize("NFD", letter) for letter in map(chr, range(0x80, 0x10000))}
+    bases = {letter: parts[0] for letter, parts in decomposed.items() if parts[0].isascii()}
+    return "".join(bases), "".join(bases.values())

@@ -8,8 +8,9 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.functions.codes import STATE_CODES, recode, sex_code
+from wardbook.functions.codes import NO_PLAN, STATE_CODES, recode, sex_code
 from wardbook.functions.parsing import matches
+from wardbook.functions.text import as_ascii
 from wardbook.layouts import SUBMISSION, Layout
 from wardbook.plans.abstracts import submission_rows
 from wardbook.plans.admissions import with_admission_draws
@@ -23,6 +24,8 @@ from wardbook.sources.scratch import materialize, materialize_with, output_folde
 
 log = logging.getLogger(__name__)
 
+TRADITIONAL_COVERAGE = "3"
+
 # The homeless indicator is inferred, so like a draw it is left out when releases are compared.
 _LAYOUT = Layout(tuple(replace(field, drawn=True) if field.name == "homeless" else field for field in SUBMISSION))
 
@@ -30,8 +33,9 @@ _LAYOUT = Layout(tuple(replace(field, drawn=True) if field.name == "homeless" el
 def mended(rows: DataFrame) -> DataFrame:
     """Bring ``submission_rows`` into the forms that the specification asks for.
 
-    Diagnoses lose their dots, an unclear sex or admission flag becomes U, a state's name becomes its
-    postal code and the homeless indicator is filled. Exactly those born on the day are newborn admissions.
+    Diagnoses lose their dots and then their later repeats, and an unclear sex or admission flag becomes U.
+    A state's name becomes its postal code, free text becomes ASCII, an unknown type of coverage becomes
+    traditional, and the homeless indicator is filled. Exactly those born on the day are newborn admissions.
     """
 
     def undotted(code: Column) -> Column:
@@ -43,15 +47,23 @@ def mended(rows: DataFrame) -> DataFrame:
     def diagnosis(entry: Column) -> Column:
         return F.struct(undotted(entry["icd_code"]).alias("icd_code"), flag(entry["poa"]).alias("poa"))
 
+    def is_first(entry: Column, at: Column) -> Column:
+        return F.array_position(F.col("diagnoses")["icd_code"], entry["icd_code"]) == at + 1
+
+    has_coverage_type = F.col("pay_type") != "-"
     forms = {
         "diagnoses": F.transform("diagnoses", diagnosis),
         "diag_p": undotted(F.col("diag_p")),
         "poa_p": F.when(F.col("diag_p") != "", flag(F.col("poa_p"))),
         "sex": sex_code("sex"),
         "state_name": F.coalesce(recode("state_name", STATE_CODES), "state_name"),
+        "pay_type": F.when(has_coverage_type, F.col("pay_type")).otherwise(TRADITIONAL_COVERAGE),
+        "pay_plan": F.when(has_coverage_type, F.col("pay_plan")).otherwise(NO_PLAN),
         "homeless": homeless_indicator(F.col("patzip")),
+        **{name: as_ascii(name) for name in ("address", "city", "pls_wrtin")},
     }
-    return with_admission_draws(rows.withColumns(forms), ABSTRACT_KEY, is_newborn=F.col("born") == F.col("start_day"))
+    rows = rows.withColumns(forms).withColumn("diagnoses", F.filter("diagnoses", is_first))
+    return with_admission_draws(rows, ABSTRACT_KEY, is_newborn=F.col("born") == F.col("start_day"))
 
 
 def first_fault() -> Column:
