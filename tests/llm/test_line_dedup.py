@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.llm.corpora import ODD_ROWS, ascii_lower, bag, corpus, prose, runs_python
 from wardbook.llm.line_dedup import drop_repeated_lines
@@ -56,6 +57,28 @@ def test_a_later_delivery_counts_and_yields_to_the_earlier_one(spark, tmp_path):
     assert set(deliver([3])) == {(3, "own 3")}
 
 
+def test_a_delivery_that_is_stopped_or_repeated_gives_the_rows_of_one_clean_run(spark, tmp_path, monkeypatch):
+    rows = [(at, f"own {at}\nin all" + "\nin three" * (at % 3 == 0)) for at in range(9)]
+    index, write = LineIndex(spark, str(tmp_path), fanout=2), LineIndex._write
+
+    def deliver(documents, batches=2):
+        return bag(drop_repeated_lines(corpus(spark, documents), 1, 5, batches, index), "doc_id", "text")
+
+    def write_then_stop(*arguments):
+        write(*arguments)
+        raise RuntimeError("stopped on purpose")
+
+    with monkeypatch.context() as stopping:
+        stopping.setattr(LineIndex, "_write", write_then_stop)
+        for _ in range(2):
+            with pytest.raises(RuntimeError, match="stopped on purpose"):
+                deliver(rows)
+    clean = Counter((at, text if at == 8 else text.replace("\nin all", "")) for at, text in rows)
+    assert deliver(rows) == clean
+    assert set(deliver([(10, "in three"), (11, "in three")], batches=1)) == {(10, ""), (11, "")}
+    assert deliver(rows[::-1], batches=3) == clean and index.runs()[-1].stop == 3
+
+
 def test_runs_are_sorted_compacted_by_level_and_never_read_unfinished(spark, tmp_path):
     (tmp_path / "batches_0_to_9_in_3_buckets_unfinished").mkdir()
     index, spans = LineIndex(spark, str(tmp_path), fanout=2), []

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.llm.arrays import without_positions
-from wardbook.llm.corpus import WHITE_SPACE, ascii_lower, row_key, text_or_empty, with_findings
+from wardbook.llm.corpus import WHITE_SPACE, ascii_lower, row_key, text_or_empty, with_rare_findings
 from wardbook.llm.line_index import HASH, LineIndex
 from wardbook.sources.scratch import materialize, new_folder
 
@@ -20,25 +23,28 @@ def drop_repeated_lines(
     least ``min_length`` code points that ``min_documents`` documents hold stays only in the one with
     the largest id: the documents enter the index in ``batches``, from the largest ids down, and the
     first batch to bring a line claims it. To clean a later delivery, pass the ``index`` used for the
-    earlier ones; their documents then count too, and their claims stand.
+    earlier ones; their documents then count too, and their claims stand. The index knows a delivery by
+    its content, so repeating one, also after a stop, counts nothing twice and gives the rows of one clean run.
 
     A null or empty text is one empty line and stays as it is. Rows with one id count as one
-    document and each comes back; the null id ranks lowest. An empty corpus gives no rows.
+    document and each comes back; the null id ranks lowest. Texts of any length are cleaned whole. Input
+    columns named like a result are replaced, and an empty corpus gives no rows.
     """
     index = index or LineIndex(docs.sparkSession, new_folder(docs.sparkSession))
     lines = materialize(_hashed_lines(docs, min_length))
-    for in_batch in _batches_from_largest_id(lines, batches):
-        index.add(lines.where(in_batch))
+    delivery, edges = _describe(lines, batches)
+    for number, in_batch in enumerate(_batches_from_largest_id(index.pinned(delivery, edges))):
+        indexed = index.add(lines.where(in_batch), label=f"{delivery}n{number}")
 
     # Both sides are stored tables, which lets adaptive execution split the partition of a very common line.
-    shared = materialize(index.entries().where(F.col("n_documents") >= min_documents).drop("n_documents"))
+    shared = materialize(index.entries(indexed).where(F.col("n_documents") >= min_documents).drop("n_documents"))
     drops = (
         lines.join(shared, HASH)
         .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
         .groupBy("doc_id", "text_hash")
         .agg(F.collect_set("position").alias("positions"))
     )
-    return with_findings(docs, drops, lambda found: _without_lines(found["positions"]))
+    return with_rare_findings(docs, materialize(drops), lambda found: _without_lines(found["positions"]))
 
 
 def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
@@ -54,12 +60,17 @@ def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
     )
 
 
-def _batches_from_largest_id(lines: DataFrame, batches: int) -> list[Column]:
-    """Conditions on ``doc_id`` that cut the lines into batches of about one size."""
-    doc_id = F.col("doc_id")
-    quantiles = lines.agg(F.percentile_approx(doc_id, [at / batches for at in range(batches)], 100)).first()[0]
-    conditions, below = [], F.lit(True)
-    for edge in sorted(set((quantiles or [])[1:]), reverse=True):
+def _describe(lines: DataFrame, batches: int) -> tuple[str, list[int]]:
+    """A name for the content of the lines, in any order, and the ids that cut them into batches of about one size."""
+    checksum = F.sum(F.xxhash64(*lines.columns).cast("decimal(38)"))
+    quantiles = F.percentile_approx(F.col("doc_id").cast("long"), [at / batches for at in range(batches)], 100)
+    *content, edges = lines.agg(F.count("*"), checksum, quantiles).first()
+    return hashlib.sha256(repr(content).encode()).hexdigest()[:24], (edges or [])[1:]
+
+
+def _batches_from_largest_id(edges: Sequence[int]) -> list[Column]:
+    doc_id, conditions, below = F.col("doc_id"), [], F.lit(True)
+    for edge in sorted(set(edges), reverse=True):
         conditions.append(below & (doc_id >= edge))
         below = doc_id < edge
     return [*conditions, below | doc_id.isNull()]

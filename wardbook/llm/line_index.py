@@ -7,6 +7,8 @@ into one of the next. After n batches there are O(log n) runs, and no hash was r
 
 from __future__ import annotations
 
+import json
+import math
 import re
 import uuid
 from collections.abc import Sequence
@@ -17,21 +19,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.operators.sizing import shuffle_partitions, small_frame
-from wardbook.sources.files import children, exists, qualified
+from wardbook.sources.files import children, exists, qualified, read_text, write_text
 
 HASH = ["hash_high", "hash_low"]
 
 _SCHEMA = "hash_high bigint, hash_low bigint, n_documents bigint, keeper bigint"
-_RUN_NAME = re.compile(r"batches_(\d+)_to_(\d+)_in_(\d+)_buckets_\w+")
+_RUN_NAME = re.compile(r"batches_(\d+)_to_(\d+)_in_(\d+)_buckets_(?:([^_]+)_)?[^_]+")
 
 
 @dataclass(frozen=True)
 class Run:
-    """The folder that holds the hashes of the batches from ``start`` up to, but without, ``stop``."""
+    """The folder that holds the hashes of the batches from ``start`` up to, but without, ``stop``.
+
+    The run of a single batch carries that batch's ``label``, if it has one.
+    """
 
     start: int
     stop: int
     buckets: int
+    label: str | None
     path: str
 
 
@@ -47,25 +53,23 @@ class LineIndex:
             raise ValueError("fanout must be at least 2")
         self.spark, self.folder, self.fanout = spark, folder.rstrip("/"), fanout
 
-    def runs(self) -> list[Run]:
-        """The live runs, from the oldest and largest to the newest."""
-        finished = [
-            Run(*map(int, match.groups()), f"{self.folder}/{name}")
-            for name in children(self.spark, self.folder)
-            if (match := _RUN_NAME.fullmatch(name)) and exists(self.spark, f"{self.folder}/{name}/_SUCCESS")
-        ]
+    def runs(self, batches: float = math.inf) -> list[Run]:
+        """The live runs, from the oldest and largest to the newest, as of the first so many ``batches``."""
         live: list[Run] = []
-        for run in sorted(finished, key=lambda run: (run.start, -run.stop)):
-            if not live or run.start >= live[-1].stop:
+        for run in sorted(self._finished(), key=lambda run: (run.start, -run.stop)):
+            if run.stop <= batches and (not live or run.start >= live[-1].stop):
                 live.append(run)
         return live
 
-    def add(self, lines: DataFrame) -> None:
-        """Add a batch of ``doc_id`` and hash rows, of documents that no earlier batch had.
+    def add(self, lines: DataFrame, label: str | None = None) -> int:
+        """Add a batch of ``doc_id`` and hash rows, of documents that no earlier batch had. Return its place, from 1.
 
         The batch claims the hashes that no run has, each for the largest id that holds it. To all
-        other hashes it only adds its count.
+        other hashes it only adds its count. Nothing is added if an earlier batch had the same ``label``,
+        which is letters and digits.
         """
+        if label and (earlier := [run for run in self._finished() if run.label == label]):
+            return earlier[0].stop
         runs = self.runs()
         number, buckets = (runs[-1].stop, runs[-1].buckets) if runs else (0, shuffle_partitions(self.spark))
         holders = lines.select(*HASH, F.col("doc_id").cast("long").alias("keeper")).distinct()
@@ -74,12 +78,27 @@ class LineIndex:
         for run in runs:
             unseen = unseen.join(self._read(run).hint("merge"), HASH, "left_anti")
         entries = _merged([batch.drop("keeper"), unseen.drop("n_documents")]) if runs else batch
-        self._write(entries, number, number + 1, buckets)
+        self._write(entries, number, number + 1, buckets, label)
         self._compact()
-
-    def entries(self) -> DataFrame:
-        """One row per hash, with its ``n_documents`` and its ``keeper``."""
-        return _merged([self._read(run) for run in self.runs()] or [small_frame(self.spark, [], _SCHEMA)])
+        return number + 1
+
+    def entries(self, batches: float = math.inf) -> DataFrame:
+        """One row per hash, with its ``n_documents`` and its ``keeper``, as of the first so many ``batches``."""
+        return _merged([self._read(run) for run in self.runs(batches)] or [small_frame(self.spark, [], _SCHEMA)])
+
+    def pinned(self, delivery: str, edges: list[int]) -> list[int]:
+        """The ids at which the first attempt cut a delivery into batches. If this is that attempt, ``edges``."""
+        path = f"{self.folder}/delivery_{delivery}.json"
+        if not exists(self.spark, path):
+            write_text(self.spark, path, json.dumps(edges))
+        return json.loads(read_text(self.spark, path))
+
+    def _finished(self) -> list[Run]:
+        return [
+            Run(*map(int, match.groups()[:3]), match[4], f"{self.folder}/{name}")
+            for name in children(self.spark, self.folder)
+            if (match := _RUN_NAME.fullmatch(name)) and exists(self.spark, f"{self.folder}/{name}/_SUCCESS")
+        ]
 
     def _compact(self) -> None:
         """Merge every level that is full. Levels that fill each other in turn are merged in one pass."""
@@ -91,8 +110,8 @@ class LineIndex:
         if len(due) > 1:
             self._write(_merged([self._read(run) for run in due]), due[0].start, stop, due[0].buckets)
 
-    def _write(self, entries: DataFrame, start: int, stop: int, buckets: int) -> None:
-        name = f"batches_{start}_to_{stop}_in_{buckets}_buckets_{uuid.uuid4().hex}"
+    def _write(self, entries: DataFrame, start: int, stop: int, buckets: int, label: str | None = None) -> None:
+        name = "_".join(filter(None, (f"batches_{start}_to_{stop}_in_{buckets}_buckets", label, uuid.uuid4().hex)))
         writer = entries.repartition(buckets, *HASH).write.bucketBy(buckets, *HASH).sortBy(*HASH)
         # The catalog would look for a relative path in the warehouse.
         writer.saveAsTable(name, "parquet", path=qualified(self.spark, f"{self.folder}/{name}"))
