@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, ascii_lower, bag, corpus, prose
 from tests.support import settings
+from wardbook.llm import lexical_search
 from wardbook.llm.lexical_search import rank_documents
 from wardbook.llm.shared_sums import mine_sharing_graph
 from wardbook.operators.sizing import small_frame
@@ -84,11 +85,20 @@ def test_ranks_match_scoring_all_pairs(spark):
     assert bag(ranked, "*") == by_scoring_all(DOCS, ITEMS)
 
 
-def test_blocks_and_batches_change_nothing(spark):
+def test_blocks_share_scans_and_neither_they_nor_batches_change_anything(spark, monkeypatch):
     items = [(f"item {item_id}", text) for item_id, text in ITEMS[:-1]]
+    scans, by_scan = [], lexical_search._blocks_by_scan
+
+    def watched(*arguments):
+        scans.extend(by_scan(*arguments))
+        return scans
+
+    monkeypatch.setattr(lexical_search, "BLOCKS_PER_SCAN", 3)
+    monkeypatch.setattr(lexical_search, "_blocks_by_scan", watched)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "9"}):
         ranked = rank_documents(corpus(spark, DOCS), items_of(spark, items, "string"), 3, 12, 100, block_terms=100)
         assert bag(ranked, "*") == by_scoring_all(DOCS, items, top=3, k1=12, b=100)
+    assert list(map(len, scans)) == [3, 1]
 
 
 @pytest.mark.parametrize(("docs", "items"), [([], ITEMS), (DOCS, []), ([(1, None), (2, "...")], ITEMS)])

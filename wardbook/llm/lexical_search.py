@@ -31,6 +31,9 @@ from wardbook.sources.scratch import materialize, materialize_with
 
 BLOCK_TERMS = 100_000
 
+# A block is at most a few megabytes, so this many are broadcast together and share one scan of the term counts.
+BLOCKS_PER_SCAN = 32
+
 # The queries' terms are marked in this many bits. With very many terms more others slip through, to no harm.
 _FILTER_BITS = 1 << 24
 _SPARK_HASH_SEED = 42
@@ -71,7 +74,7 @@ def rank_documents(
     Equal scores go by ascending ``doc_id``, the null id last. Texts of any length count whole, and a null text
     has no terms. Every row of ``docs`` is a document, even a repeated one. Rows of ``items`` with one id, null
     included, are one item with the terms of their different texts. Other columns are ignored, and if either
-    table is empty so is the result. ``block_terms`` only sets how many terms of items are searched at once.
+    table is empty so is the result. ``block_terms`` only sets how many terms of items share one graph.
     """
     if min(top, k1_tenths, block_terms) < 1 or not 0 <= b_percent <= 100:
         raise ValueError("top, k1_tenths and block_terms must be positive, and b_percent from 0 to 100")
@@ -85,8 +88,8 @@ def rank_documents(
 
     schema = f"item_id {id_type}, doc_id long, score long"
     found = [small_frame(spark, [], schema)]
-    for block in _blocks(_weighted(asked, index, totals["n"]), block_terms):
-        shared = spark.sparkContext.broadcast(block)
+    for blocks in _blocks_by_scan(_weighted(asked, index, totals["n"]), block_terms):
+        shared = spark.sparkContext.broadcast(blocks)
         found.append(materialize(damped.mapInArrow(partial(_search, shared=shared, top=top), schema)))
         shared.unpersist()
     best = first_slots(reduce(DataFrame.union, found), ["item_id"], [F.desc("score"), F.asc_nulls_last("doc_id")], top)
@@ -134,8 +137,8 @@ def _weighted(asked: DataFrame, index: DataFrame, documents: int) -> DataFrame:
     return lookup(asked, materialize(weights.where("weight > 0")), "term", "inner", spread_by="item_id")
 
 
-def _blocks(weighted: DataFrame, block_terms: int) -> Iterator[_Block]:
-    """Deal whole items into blocks and mine those side by side. They reach Spark's driver one at a time."""
+def _blocks_by_scan(weighted: DataFrame, block_terms: int) -> Iterator[list[_Block]]:
+    """Deal whole items into blocks and mine those side by side. They reach Spark's driver a scan's worth at a time."""
     weighted, totals = materialize_with(weighted, terms=F.count("*"))
     blocks = max(math.ceil(totals["terms"] / block_terms), 1)
     schema = (
@@ -144,11 +147,17 @@ def _blocks(weighted: DataFrame, block_terms: int) -> Iterator[_Block]:
     )
     dealt = weighted.withColumn("block", F.pmod(F.xxhash64("item_id"), F.lit(blocks)))
     plans = materialize(dealt.repartition(blocks, "block").groupBy("block").applyInArrow(_plan, schema))
-    for number in range(blocks):
-        for plan in plans.where(F.col("block") == number).toArrow().to_struct_array():
-            edges = (plan[name].values.to_numpy().reshape(-1, 2) for name in ("term_edges", "node_edges"))
-            graph = SharingGraph(plan["nodes"].as_py(), len(plan["items"]), *edges)
-            yield _Block(plan["items"].values, plan["terms"].values, plan["weights"].values.to_numpy(), graph)
+    for first in range(0, blocks, BLOCKS_PER_SCAN):
+        if some := plans.where(F.col("block").between(first, first + BLOCKS_PER_SCAN - 1)).toArrow():
+            yield [_block_of(plan) for plan in some.to_struct_array()]
+
+
+def _block_of(plan: pa.StructScalar) -> _Block:
+    # Copied, since a slice of an Arrow array would be broadcast with all that it was cut from.
+    items, terms = (pa.concat_arrays([plan[name].values]) for name in ("items", "terms"))
+    edges = (plan[name].values.to_numpy().reshape(-1, 2) for name in ("term_edges", "node_edges"))
+    graph = SharingGraph(plan["nodes"].as_py(), len(items), *edges)
+    return _Block(items, terms, plan["weights"].values.to_numpy(), graph)
 
 
 def _plan(block: pa.Table) -> pa.Table:
@@ -174,21 +183,39 @@ def _plan(block: pa.Table) -> pa.Table:
 
 
 def _search(batches: Iterator[pa.RecordBatch], shared: Broadcast, top: int) -> Iterator[pa.RecordBatch]:
-    """The ``top`` documents of one task for each query of a block."""
-    block: _Block = shared.value
-    best = pa.table({name: pa.array([], pa.int64()) for name in ("item", "doc_id", "score")})
-    needed, step = np.ones(len(block.items), np.int64), max(_ACCUMULATORS_AT_ONCE // block.graph.nodes, 1)
-    for some in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
-        scores = _scores(some, block)
-        if len(some) > top:
-            needed = np.maximum(needed, np.partition(scores, -top, axis=1)[:, -top])
-        item, holder = np.nonzero(scores >= needed[:, None])
-        rivals = pa.table({"item": item, "doc_id": some["doc_id"].take(holder), "score": scores[item, holder]})
-        best = pa.concat_tables([best, rivals])
-        best = best.sort_by([("item", "ascending"), ("score", "descending"), ("doc_id", "ascending")])
-        item = best["item"].to_numpy()
-        best = best.filter(np.arange(len(item)) - np.searchsorted(item, item) < top)
-    yield from best.set_column(0, "item_id", block.items.take(best["item"])).to_batches()
+    """The ``top`` documents of one task for each query of some blocks."""
+    rankings = [_Ranking(block, top) for block in shared.value]
+    for batch in batches:
+        for ranking in rankings:
+            ranking.add(batch)
+    for ranking in rankings:
+        yield from ranking.result().to_batches()
+
+
+class _Ranking:
+    """The best documents so far for each query of a block, and the score that it takes to rival them."""
+
+    def __init__(self, block: _Block, top: int):
+        self.block, self.top, self.needed = block, top, np.ones(len(block.items), np.int64)
+        self.best = pa.table({name: pa.array([], pa.int64()) for name in ("item", "doc_id", "score")})
+
+    def add(self, documents: pa.RecordBatch) -> None:
+        step = max(_ACCUMULATORS_AT_ONCE // self.block.graph.nodes, 1)
+        for some in (documents.slice(start, step) for start in range(0, len(documents), step)):
+            scores = _scores(some, self.block)
+            if len(some) > self.top:
+                self.needed = np.maximum(self.needed, np.partition(scores, -self.top, axis=1)[:, -self.top])
+            item, holder = np.nonzero(scores >= self.needed[:, None])
+            self._keep(pa.table({"item": item, "doc_id": some["doc_id"].take(holder), "score": scores[item, holder]}))
+
+    def result(self) -> pa.Table:
+        return self.best.set_column(0, "item_id", self.block.items.take(self.best["item"]))
+
+    def _keep(self, rivals: pa.Table) -> None:
+        order = [("item", "ascending"), ("score", "descending"), ("doc_id", "ascending")]
+        ranked = pa.concat_tables([self.best, rivals]).sort_by(order)
+        item = ranked["item"].to_numpy()
+        self.best = ranked.filter(np.arange(len(item)) - np.searchsorted(item, item) < self.top)
 
 
 def _scores(documents: pa.RecordBatch, block: _Block) -> np.ndarray:
