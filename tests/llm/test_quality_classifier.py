@@ -12,7 +12,13 @@ from tests.support import plan_of, settings
 from wardbook.llm import quality_classifier
 from wardbook.llm.corpus import read_table
 from wardbook.llm.factorization import SparseRows, gradient, logits, probabilities
-from wardbook.llm.quality_classifier import QualityModel, drop_low_scores, train_quality_model, with_quality_score
+from wardbook.llm.quality_classifier import (
+    QualityModel,
+    drop_low_scores,
+    threshold_table,
+    train_quality_model,
+    with_quality_score,
+)
 from wardbook.llm.queries import quality_score_report
 from wardbook.llm.text_features import sparse_rows
 from wardbook.operators.sizing import small_frame
@@ -131,3 +137,11 @@ def test_a_saved_model_comes_back_unchanged(spark, model, tmp_path):
     QualityModel(model.parameters, ("site",)).save(spark, str(tmp_path / "model"))
     loaded = QualityModel.load(spark, str(tmp_path / "model"))
     assert np.array_equal(loaded.parameters, model.parameters) and loaded.metadata == ("site",)
+
+
+def test_each_threshold_is_judged_by_the_labelled_rows_that_it_keeps(spark):
+    scored = small_frame(spark, [(1, 0.1), (2, 0.25), (3, 0.3), (4, 0.6), (None, 0.6)], "doc_id long, score double")
+    labels = labelled(spark, [(1, 0), (2, 1), (3, 0), (4, 1), (4, 1), (5, 1), (None, 0)])
+    expected = {(0.0, 5, 0.5, 1.0), (0.25, 4, 2 / 3, 1.0), (0.5, 2, 1.0, 0.5), (0.75, 0, None, 0.0)}
+    assert set(bag(threshold_table(scored, labels, steps=4), "*")) == expected
+    assert set(bag(threshold_table(scored.limit(0), labels, steps=1), "*")) == {(0.0, 0, None, None)}

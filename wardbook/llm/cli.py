@@ -18,7 +18,13 @@ from wardbook.llm.line_index import LineIndex
 from wardbook.llm.personal_data import redact_personal_data
 from wardbook.llm.pieces import with_piece_ids
 from wardbook.llm.quality import QualityRules, drop_low_quality
-from wardbook.llm.quality_classifier import QualityModel, drop_low_scores, train_quality_model, with_quality_score
+from wardbook.llm.quality_classifier import (
+    QualityModel,
+    drop_low_scores,
+    threshold_table,
+    train_quality_model,
+    with_quality_score,
+)
 from wardbook.llm.reply_trees import as_reply_chains
 from wardbook.llm.sharding import write_shards
 from wardbook.llm.token_store import write_token_store
@@ -78,6 +84,10 @@ def _score_quality(docs: DataFrame, model: str, drop: bool, **limits: float) ->
     return judge(docs, QualityModel.load(docs.sparkSession, model), **limits)
 
 
+def _tune_quality(scored: DataFrame, labels: str, **options: object) -> DataFrame:
+    return threshold_table(scored, scored.sparkSession.read.parquet(labels), **options)
+
+
 def _search(docs: DataFrame, items: str, **options: int) -> DataFrame:
     return rank_documents(docs, docs.sparkSession.read.parquet(items), **options)
 
@@ -149,6 +159,10 @@ def _parser() -> ArgumentParser:
     option("--threshold", type=float, help="the score, 0 to 1, from which a document is good")
     option("--drop", action="store_true", help="keep only the good documents, unchanged")
 
+    option = command("tune-quality", _tune_quality, "show what each threshold would keep of scored documents")
+    option("--labels", required=True, help="a Parquet table with doc_id and held-out labels")
+    option("--label", help="the label's column (default: quality)")
+
     option = command("search", _search, "rank the documents for each of many queries")
     option("--items", required=True, help="a Parquet table with item_id and text")
     option("--top", type=int, help="how many documents per item")

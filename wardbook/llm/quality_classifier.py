@@ -22,6 +22,7 @@ from wardbook.llm.corpus import FREE_SHUFFLE_FILES, unused_name, with_results
 from wardbook.llm.factorization import SparseRows, descend, initial_parameters, probabilities
 from wardbook.llm.text_features import FIRST_HASHED, sparse_rows
 from wardbook.llm.workers import lists_of, portions, prepare_workers
+from wardbook.operators.joins import lookup
 from wardbook.session import default_settings
 from wardbook.sources.scratch import materialize, materialize_with
 
@@ -115,6 +116,24 @@ def drop_low_scores(docs: DataFrame, model: QualityModel, threshold: float = THR
     return docs.withColumn(name, _score(docs, model)).where(F.col(name) >= threshold).drop(name)
 
 
+def threshold_table(scored: DataFrame, labels: DataFrame, label: str = "quality", steps: int = 20) -> DataFrame:
+    """What each ``threshold`` from 0 on, in ``steps`` equal steps, would keep of the rows of ``with_quality_score``.
+
+    ``kept`` counts all rows that reach it. ``precision`` and ``recall`` go by those that have ``labels``, which
+    should be held-out ones, and are null where nothing can be judged. Labels count as in training.
+    """
+    judged = lookup(scored.select("doc_id", "score"), _mean_labels(labels, label), "doc_id", spread_by="score")
+
+    def outcome(threshold: float) -> Column:
+        is_kept = F.col("score") >= threshold
+        kept_label = F.when(is_kept, F.col("label"))
+        recall = F.try_divide(F.coalesce(F.sum(kept_label), F.lit(0)), F.sum("label"))
+        return F.struct(F.lit(threshold), F.count_if(is_kept), F.avg(kept_label), recall)
+
+    outcomes = judged.agg(F.array(*(outcome(step / steps) for step in range(steps))).alias("outcomes"))
+    return outcomes.select(F.inline("outcomes")).toDF("threshold", "kept", "precision", "recall")
+
+
 def _score(docs: DataFrame, model: QualityModel) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(model.parameters)
 
@@ -125,10 +144,14 @@ def _score(docs: DataFrame, model: QualityModel) -> Column:
     return over_rows("text", _metadata_hashes(docs, model.metadata))
 
 
+def _mean_labels(labels: DataFrame, label: str) -> DataFrame:
+    known = labels.select("doc_id", F.col(label).cast("double").alias("label")).dropna()
+    return known.groupBy("doc_id").agg(F.avg("label").alias("label"))
+
+
 def _sample(labels: DataFrame, label: str, size: int) -> DataFrame:
     """The ``size`` labelled ids with the lowest hashes."""
-    known = labels.select("doc_id", F.col(label).cast("double").alias("label")).dropna()
-    per_id, totals = materialize_with(known.groupBy("doc_id").agg(F.avg("label").alias("label")), ids=F.count("*"))
+    per_id, totals = materialize_with(_mean_labels(labels, label), ids=F.count("*"))
     # Little more than the sample is sent to the one task that cuts it to size.
     ticket = F.pmod(F.xxhash64("doc_id"), F.lit(2**53))
     likely = per_id.where(ticket / 2**53 < (2 * size + 100) / max(totals["ids"], 1))
