@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.llm.corpus import read_table
+from wardbook.llm.corpus import WHITE_SPACE, read_table
 from wardbook.llm.decontamination import drop_contaminated_documents
 from wardbook.llm.jaccard_join import drop_near_duplicates
 from wardbook.llm.line_dedup import drop_repeated_lines
-from wardbook.llm.quality import drop_low_quality
+from wardbook.llm.quality import QualityRules, drop_low_quality
 from wardbook.llm.queries import verified_pieces
 from wardbook.sources.scratch import materialize
 
@@ -25,12 +25,17 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take boilerplate lines out of the texts, and correct ``n_chars`` where one changed. Every row stays."""
+    """Take boilerplate lines out of the texts, and correct ``n_chars`` where one changed.
+
+    A document that this leaves shorter than the quality rules allow goes. An unchanged one always stays.
+    """
     cleaned = drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row")))
     values = {name: F.col("text") if name == "text" else F.col("row")[name] for name in docs.columns}
     if "n_chars" in values:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         values["n_chars"] = F.when(F.col("n_dropped") > 0, length).otherwise(values["n_chars"])
+    is_long_enough = F.col("text").rlike(rf"\A(?:[{WHITE_SPACE}]*+[^{WHITE_SPACE}]++){{{QualityRules().min_words}}}")
+    cleaned = cleaned.where((F.col("n_dropped") == 0) | is_long_enough)
     return cleaned.select([value.alias(name) for name, value in values.items()])
 
 
