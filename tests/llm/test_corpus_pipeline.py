@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpora import ODD_ROWS, bag, corpus, prose
+from tests.llm.test_jaccard_join import all_links, sets_of
+from wardbook.llm.corpus import read_table
 from wardbook.operators.sizing import small_frame
 from wardbook.sources.scratch import materialize
 
@@ -21,6 +23,8 @@ def write_inputs(spark, folder, docs):
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     rows = [(at, f"{prose(at, 80)}\n{FOOTER}") for at in range(6)]
     rows += [(10, prose(10, 30) * 4), (11, prose(11, 100)), (12, prose(11, 97)), (13, f"{prose(13, 90)} {QUESTION}")]
+    rows += [(-1, f"{prose(21, 49)}\n{FOOTER}"), (-2, f"{prose(22, 50)}\n{FOOTER}")]
+    rows += [(at, prose(20, 60)) for at in range(20, 25)]
     docs = corpus(spark, rows + ODD_ROWS, "kept", "n_dropped", "row", "component_id", "items", "token_ids", "a.b")
     docs = docs.withColumn("n_chars", F.length("text"))
     folder, columns, ids, removed = write_inputs(spark, tmp_path, docs), docs.dtypes, bag(docs, "doc_id"), {}
@@ -33,7 +37,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         removed[name] = Counter(doc_id for (doc_id,) in (earlier - ids).elements())
     assert removed == {
         "quality_rules": Counter([10, 900, 901, 902, 903, 904, None, 2**63 - 1]),
-        "line_dedup": {},
+        "line_dedup": Counter([-1, 20, 21, 22, 23]),
         "jaccard_join": {12: 1, 905: 1},
         "decontamination": {13: 1},
         "sentencepiece": {},
@@ -45,3 +49,14 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 def test_no_documents_give_no_rows(spark, tmp_path):
     encoded = corpus_pipeline.run(spark, write_inputs(spark, tmp_path, corpus(spark, [])))
     assert encoded.columns == ["doc_id", "n_tokens", "token_ids", "round_trip"] and encoded.isEmpty()
+
+
+def test_of_two_documents_that_were_near_copies_as_given_hardly_ever_both_stay(spark, data_dir):
+    folder, stages = str(data_dir / "sf0.01"), dict(corpus_pipeline.STAGES)
+    docs = materialize(stages["quality_rules"](spark, read_table(spark, folder, "documents"), folder))
+    given = [tuple(row) for row in docs.select("doc_id", "text").collect()]
+    for name in ("line_dedup", "jaccard_join"):
+        docs = materialize(stages[name](spark, docs, folder))
+    staying, links = {doc_id for (doc_id,) in bag(docs, "doc_id")}, all_links(sets_of(given, 5), 80)
+    missed = [link for link in links if all(given[end][0] in staying for end in link)]
+    assert links and len(missed) <= 0.1 * len(links)
