@@ -3,7 +3,8 @@
 Tasks share a file at its line ends, so none knows whether its first line lies within quotes. Each cuts
 its lines into stretches, a new one wherever a line might leave a quote open, and sums every stretch up
 for both cases. A running parity over those summaries settles which case holds, and numbers the records.
-Only the lines of a record that has several are then brought together.
+The result is joined back to the lines, by broadcast while its size allows, and only the lines of a record
+that has several are then grouped.
 
 A line ends with LF or CRLF. A quote opens a value only at the start of a field, so a stray one, as in
 ``5" pipe``, is text. Blank lines between records don't count.
