@@ -67,11 +67,12 @@ def with_rare_findings(
 ) -> DataFrame:
     """As ``with_findings`` with a left or left-anti join, for stored findings that most rows don't have.
 
-    A Bloom filter of bounded size tells which rows may have one. All others pass without a shuffle.
+    A Bloom filter of bounded size tells which rows may have one. All others pass without a shuffle. The
+    findings themselves grow with the corpus, so they are never broadcast, and their join can spill.
     """
     may_have_one = KeyFilter(findings, "doc_id")
     untouched = may_have_one.dropped(docs).withColumns(dict(results(F.lit(None).cast(findings.schema))))
-    return untouched.union(_joined(may_have_one(docs), findings, results, how))
+    return untouched.union(_joined(may_have_one(docs), findings.hint("merge"), results, how))
 
 
 def _joined(

@@ -27,6 +27,7 @@ from wardbook.llm.workers import lists_of, offsets_of, owners_of, text_function
 from wardbook.operators.components import connected_components
 from wardbook.operators.joins import KeyFilter
 from wardbook.operators.sizing import shuffle_partitions
+from wardbook.operators.windows import smallest, total, with_group_measures
 from wardbook.session import default_settings
 from wardbook.sources.scratch import materialize
 
@@ -179,10 +180,10 @@ def _cell_members(sets: DataFrame, percent: int, block_shingles: int) -> DataFra
     """
     postings = sets.select("node", F.size("shingles").cast("long").alias("size"), "shingles")
     postings = postings.select("node", "size", F.explode("shingles").alias("shingle"))
-    lists = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("cell"))
+    counted = with_group_measures(postings, ["shingle"], {"holders": total(F.lit(1)), "cell": smallest("node")})
     to_the_end = "OVER (PARTITION BY node ORDER BY holders DESC, cell DESC ROWS UNBOUNDED PRECEDING)"
     members = materialize(
-        postings.join(materialize(lists.where(F.col("holders") > 1)), "shingle")
+        counted.where(F.col("holders") > 1)
         .groupBy("node", "size", "holders", "cell")
         .agg(F.count("*").alias("shingles"))
         .withColumn("rest", F.expr(f"sum(shingles) {to_the_end}"))
