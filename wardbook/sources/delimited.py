@@ -31,15 +31,17 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) ->
 
     ``path`` is a file, a folder with its subfolders, a pattern, or a list of those. The header of every file
     is checked at once. Lines may end with LF or CRLF, line breaks within quotes stay as they are, and tasks
-    share a large file. If a first scan finds every line to be a record, the files are parsed where they lie.
+    share a large file. A first scan finds the files that have such breaks. Only those are stored as lines,
+    and all others are parsed where they lie.
     """
     _check_headers(spark, [path] if isinstance(path, str) else path, schema)
     lines = read_lines(spark, path)
-    if lines.where(~is_one_record(F.col("line"))).limit(1).count():
-        records = with_outcomes(find_records(lines).rows().where(F.col("record_no") > 0), F.lit(len(schema)))
-        text = records.select(fields_of(text_if(WHOLE), schema.names))
-    else:
-        text = spark.read.options(**READ_OPTIONS, recursiveFileLookup=True).csv(path, schema=all_text(schema))
+    text = spark.read.options(**READ_OPTIONS, recursiveFileLookup=True).csv(path, schema=all_text(schema))
+    # No more names than Spark's own listing holds. A filter on them prunes whole files from either scan.
+    if broken := [file for (file,) in lines.where(~is_one_record(F.col("line"))).select("file").distinct().collect()]:
+        records = find_records(lines.where(F.col("file").isin(broken))).rows().where(F.col("record_no") > 0)
+        regrouped = with_outcomes(records, F.lit(len(schema))).select(fields_of(text_if(WHOLE), schema.names))
+        text = regrouped.union(text.where(~F.col("_metadata.file_path").isin(broken)))
     return with_declared_types(text, schema)
 
 
