@@ -74,6 +74,23 @@ def test_loaded_and_quarantined_records_make_up_the_export(spark, tmp_path, monk
     assert (salvage.loaded, salvage.quarantined) == (5, 2)
 
 
+def test_recovery_loads_the_records_that_a_torn_one_would_swallow(spark, tmp_path, capsys):
+    put(tmp_path / "payers.csv", b'A,B,C\n1,"to\nrn\n2,Oak,PRIVATE\n3,"torn\n4,"torn\n')
+    put(tmp_path / "payers.csv", b'5,"E\nlm",\n6,"torn\n7,Ash,\n8,Fir\n')
+    output = str(tmp_path / "out")
+    main(["salvage-export", "--input", str(tmp_path), "--output", output, "--export", "plain", "--recover"])
+    assert "loaded 4 records and quarantined 4" in capsys.readouterr().out
+    payers = open_extracts(spark, output).payers.select("payer_id", "payer_name")
+    assert rows_of(payers) == [("2", "Oak"), ("5", "E\nlm"), ("7", "Ash"), ("8", "Fir")]
+    quarantine = spark.read.parquet(f"{output}/quarantine.parquet").select("record_no", "first_line", "outcome", "text")
+    assert rows_of(quarantine) == [
+        (1, 2, "cut", '1,"to\nrn'),
+        (3, 5, "cut", '3,"torn'),
+        (4, 6, "cut", '4,"torn'),
+        (6, 9, "cut", '6,"torn'),
+    ]
+
+
 def test_an_import_stops_at_what_the_salvage_command_sets_aside(spark, tmp_path, capsys):
     put(tmp_path / "payers.csv", b"A,B,C\n1,Aid,GOVERNMENT\n2,Oak, Inc.,PRIVATE\n")
     with pytest.raises(Exception, match="line 3 of .*payers.csv has more fields"):
@@ -96,6 +113,28 @@ def test_appended_lines_are_read_once_wherever_appends_and_pieces_end(tmp_path,
         assert lines == ["head\r", "", "", "é😀", "longer line"] and offset == {"file": len(content)}
 
 
+@pytest.mark.parametrize("batch_bytes, ends", [(1, [3, 6, 18, 20]), (3, [3, 6, 18, 20]), (4, [6, 18, 20]), (21, [20])])
+def test_a_backlog_comes_in_batches_of_whole_lines(tmp_path, batch_bytes, ends):
+    put(tmp_path / "a.csv", b"ab\ncd\nlonger line\ne\nunfinished")
+    reader = AppendedLines({"file": f"file:{tmp_path}/a.csv"}, {}, 100, batch_bytes)
+    assert [reader.latestOffset()["file"] for _ in range(len(ends) + 1)] == [*ends, ends[-1]]
+
+
+def test_a_torn_run_is_quarantined_and_smaller_batches_resume_a_larger_one(spark, tmp_path, monkeypatch):
+    path, output = tmp_path / "coverages.csv", str(tmp_path / "out")
+    put(path, b'ID,TYPE\na,"torn\nb,HMO\nc,"torn\n')
+    with monkeypatch.context() as stopping:
+        stopping.setattr("wardbook.streaming.following.find_records", stop_on_purpose)
+        with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+            catch_up(spark, str(tmp_path), output, COVERAGES)
+    put(path, b'd,PPO\ne,"E\nPO"\nf,"waiting\n')
+    catch_up(spark, str(tmp_path), output, COVERAGES, batch_bytes=8, recover=True)
+    assert coverages_in(spark, output) == [(2, "b", "HMO"), (4, "d", "PPO"), (5, "e", "E\nPO")]
+    assert files.children(spark, f"{output}/coverages.parquet") == ["batch=0", "batch=1", "batch=2"]
+    quarantine = spark.read.parquet(f"{output}/quarantine.parquet").select("record_no", "first_line", "text")
+    assert rows_of(quarantine) == [(1, 2, 'a,"torn'), (3, 4, 'c,"torn')]
+
+
 def test_every_appended_row_arrives_once_and_old_bytes_are_not_read_again(spark, tmp_path, monkeypatch):
     path, output = tmp_path / "coverages.csv", str(tmp_path / "out")
 

@@ -3,12 +3,13 @@
 import csv
 import io
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, plan_of, read_lines_split_at, rows_of
-from wardbook.sources import positional
+from wardbook.sources import delimited, positional
 from wardbook.sources.delimited import read_csv
 from wardbook.sources.positional import read_by_position
 from wardbook.sources.records import field_count, find_records, read_lines
@@ -37,6 +38,27 @@ def records_by_python(text):
     return found
 
 
+def recovered_line_by_line(text, width):
+    """The first line of each record, whether it is left open, and its text."""
+
+    def is_open(lines):
+        return list(csv.reader(io.StringIO("\n".join([*lines, "end"]), newline="\n")))[-1] != ["end"]
+
+    def is_anchor(line):
+        unquoted = re.sub(r'(?<![^,])"([^"]|"")*"(?![^,])', "", line)
+        is_whole = '"' not in unquoted and unquoted.count(",") == width - 1
+        return is_whole or line.replace('""', "").partition('"')[2][:1] not in ("", ",")
+
+    records = []
+    for number, line in enumerate(text.split("\n")[:-1], start=1):
+        if records and is_open(records[-1][1]) and not is_anchor(line.removesuffix("\r")):
+            records[-1][1].append(line)
+        elif line.strip():
+            records.append((number, [line]))
+    joined = ((first, is_open(lines), "\n".join(lines)) for first, lines in records)
+    return [(first, left_open, text if left_open else text.removesuffix("\r")) for first, left_open, text in joined]
+
+
 def test_quoted_line_breaks_survive_in_files_of_either_line_end(spark, tmp_path):
     (tmp_path / "lf.csv").write_bytes(b'city,county,county_code\n1,"A\r\nB","C\nD"\n2,,"E\r"\n')
     (tmp_path / "crlf.csv").write_bytes(b'city,county,county_code\r\n3,"A\r\nB","C\nD"\r\n4,,"E\r"\r\n5,x,y\r\n')
@@ -93,6 +115,34 @@ def test_any_bytes_are_cut_into_the_records_that_python_finds(spark, tmp_path, e
     assert [row[2] for row in numbers] == list(range(1, len(expected) - len(texts) + 1))
 
 
+def test_recovery_in_many_tasks_cuts_any_bytes_as_going_line_by_line_does(spark, tmp_path, either_plan):
+    # Made-up noise with many lines of the header's two fields.
+    draw, texts = random.Random(11), {}
+    for number in range(4):
+        tokens = draw.choices(['"', ",", "a", "\n", "\r\n"], [1 + number, 3, 2, 3, 1], k=500)
+        texts[f"{number}.csv"] = "A,B\n" + "".join(tokens) + "\n"
+        (tmp_path / f"{number}.csv").write_bytes(texts[f"{number}.csv"].encode())
+    found = find_records(read_lines_split_at(60, spark, str(tmp_path)))
+    records = found.recovered(positional.header_widths(found, "diagnosis_map", CODES)).rows()
+    expected = [(name, *record) for name in sorted(texts) for record in recovered_line_by_line(texts[name], 2)]
+    assert rows_of(records.select(F.substring_index("file", "/", -1), "first_line", "is_open", "text")) == expected
+    assert sum(left_open for _, _, left_open, _ in expected) > 5 * len(texts)
+
+
+def test_only_the_files_with_quoted_line_breaks_are_stored_as_lines(spark, tmp_path, monkeypatch):
+    stored = []
+
+    def noting(lines):
+        stored.extend(rows_of(lines.select("line")))
+        return find_records(lines)
+
+    (tmp_path / "plain 1.csv").write_bytes(b'city,county,county_code\r\n"a, b",c,d\r\n')
+    (tmp_path / "broken +%2.csv").write_bytes(b'city,county,county_code\n"two\r\nlines",e,f\n')
+    monkeypatch.setattr(delimited, "find_records", noting)
+    assert rows_of(read_csv(spark, str(tmp_path), PLACES)) == [("a, b", "c", "d"), ("two\r\nlines", "e", "f")]
+    assert stored == [('"two\r',), ("city,county,county_code",), ('lines",e,f',)]
+
+
 def test_a_stray_quote_is_text_and_swallows_nothing(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'city,county,county_code\n5" pipe,a,b\n6\'1",c,d\n"two\nlines",e,f\ng,h,i\n')
     cities = rows_of(read_csv(spark, str(tmp_path), PLACES).select("city"))

@@ -2,7 +2,8 @@
 
 Spark's own file streams read each file once and never see it grow. This source's offset is, for each file,
 the number of bytes up to its last line end. The bytes between two offsets are cut into pieces, and a task
-reads the lines that begin in its piece. Files are opened through Arrow: a shared mount, HDFS, S3 or GCS.
+reads the lines that begin in its piece. A backlog comes in batches of bounded size, so a stop loses little.
+Files are opened through Arrow: a shared mount, HDFS, S3 or GCS.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 PIECE_BYTES = 64 << 20
+BATCH_BYTES = 4_096 * PIECE_BYTES
 
 _BLOCK_BYTES = 4 << 20
 _TAIL_BYTES = 64 << 10
@@ -31,16 +33,24 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def read_appended_lines(
-    spark: SparkSession, paths: Mapping[str, str], taken: Mapping[str, int], piece_bytes: int = PIECE_BYTES
+    spark: SparkSession,
+    paths: Mapping[str, str],
+    taken: Mapping[str, int],
+    piece_bytes: int = PIECE_BYTES,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """A stream of every ``line`` of the files at ``paths``, each once, as soon as its line end has arrived.
 
     ``file`` is the key of its path, ``piece`` where its task's bytes begin, and ``taken`` where the batch ends
     in that file. A file that doesn't exist yet is empty. One that becomes shorter than it was, or is shorter
     than the bytes that earlier runs have ``taken``, stops the query before any offset is logged.
+    A batch has, of each file, the lines that begin within its next ``batch_bytes``.
     """
+    if min(piece_bytes, batch_bytes) < 1:
+        raise ValueError("a piece and a batch need at least one byte")
     spark.dataSource.register(GrowingFiles)
-    options = {"uris": json.dumps(dict(paths)), "taken": json.dumps(dict(taken)), "piece_bytes": piece_bytes}
+    sizes = {"piece_bytes": piece_bytes, "batch_bytes": batch_bytes}
+    options = {"uris": json.dumps(dict(paths)), "taken": json.dumps(dict(taken)), **sizes}
     lines = spark.readStream.format(GrowingFiles.name()).options(**options).load()
     return lines.withColumn("line", lines["line"].cast("string"))
 
@@ -57,7 +67,7 @@ class GrowingFiles(DataSource):
 
     def streamReader(self, schema) -> DataSourceStreamReader:
         uris, taken = json.loads(self.options["uris"]), json.loads(self.options["taken"])
-        return AppendedLines(uris, taken, int(self.options["piece_bytes"]))
+        return AppendedLines(uris, taken, int(self.options["piece_bytes"]), int(self.options["batch_bytes"]))
 
 
 @dataclass
@@ -74,18 +84,22 @@ class Piece(InputPartition):
 class AppendedLines(DataSourceStreamReader):
     """Plans batches from the sizes and last bytes of the files, and reads their pieces in tasks."""
 
-    def __init__(self, uris: Mapping[str, str], taken: Mapping[str, int], piece_bytes: int):
-        self.uris, self.piece_bytes = uris, piece_bytes
+    def __init__(
+        self, uris: Mapping[str, str], taken: Mapping[str, int], piece_bytes: int, batch_bytes: int = BATCH_BYTES
+    ):
+        self.uris, self.piece_bytes, self.batch_bytes = uris, piece_bytes, batch_bytes
         self.offsets = {name: taken.get(name, 0) for name in uris}
 
     def initialOffset(self) -> dict:
         return dict.fromkeys(self.uris, 0)
 
     def latestOffset(self) -> dict:
-        self.offsets = {name: _last_line_end(uri, self.offsets[name]) for name, uri in self.uris.items()}
+        self.offsets = {name: _batch_end(uri, self.offsets[name], self.batch_bytes) for name, uri in self.uris.items()}
         return self.offsets
 
     def partitions(self, start: dict, end: dict) -> list[Piece]:
+        # After a restart Spark repeats the batch that it logged last, and the next one must go on from there.
+        self.offsets = {name: max(known, end.get(name, 0)) for name, known in self.offsets.items()}
         return [
             Piece(name, at, min(at + self.piece_bytes, taken), start.get(name, 0), taken)
             for name, taken in end.items()
@@ -109,14 +123,17 @@ class AppendedLines(DataSourceStreamReader):
                 yield pa.record_batch({**columns, "line": lines})
 
 
-def _last_line_end(uri: str, known: int) -> int:
-    """The number of bytes up to a file's last LF, of which ``known`` were there before."""
+def _batch_end(uri: str, known: int, batch_bytes: int) -> int:
+    """The number of bytes up to the end of the last whole line that begins within ``batch_bytes`` after ``known``."""
     file_system, path = _locate(uri)
     size = file_system.get_file_info(path).size or 0
     if size < known:
         raise _shortened(path, known)
     if size > known:
         with file_system.open_input_file(path) as file:
+            for start in range(known + batch_bytes - 1, size, _TAIL_BYTES):
+                if (found := file.read_at(min(_TAIL_BYTES, size - start), start).find(b"\n")) >= 0:
+                    return start + found + 1
             for stop in range(size, known, -_TAIL_BYTES):
                 start = max(stop - _TAIL_BYTES, known)
                 if (found := file.read_at(stop - start, start).rfind(b"\n")) >= 0:

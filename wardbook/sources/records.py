@@ -8,6 +8,9 @@ that has several are then grouped.
 
 A line ends with LF or CRLF. A quote opens a value only at the start of a field, so a stray one, as in
 ``5" pipe``, is text. Blank lines between records don't count.
+
+A record that was torn off within quotes swallows the lines after it. Recovery ends it before the next anchor:
+a line that evidently begins a record. Anchors enter the same summaries, so they too are found in every task.
 """
 
 from __future__ import annotations
@@ -29,6 +32,9 @@ MAX_RECORD_LINES = 100_000
 _OPEN_VALUE = r'"(?:[^"]++|"")*+'
 _ENDS_WITHIN_QUOTES = rf'\A(?:(?:{_OPEN_VALUE}"[^,]*+|[^",][^,]*+|),)*+{_OPEN_VALUE}\z'
 _QUOTED_VALUE = r'"(?<![^,]")(?:[^"]++|"")*+"'
+_STRICT_FIELD = rf'(?:{_OPEN_VALUE}"|[^",]*+)'
+_WELL_FORMED = rf"\A(?:{_STRICT_FIELD},)*+{_STRICT_FIELD}\r?\z"
+_CLOSES_WITHIN_A_FIELD = r'\A(?:[^"]++|"")*+"(?!,|\r?\z)'
 _BLANKS = "".join(map(chr, range(ord(" ") + 1)))
 
 _STRETCH = ["file", "piece", "stretch"]
@@ -54,7 +60,7 @@ class Records:
         ``record_no`` is its place in the file, the header being 0, and ``first_line`` the line, from 1, where
         it begins. ``line_no`` counts all records but headers from 1, through the files in name order.
 
-        A record ``is_open`` if its file ends within its quotes. It ``is_cut`` if it is open or has more than
+        A record ``is_open`` if it ends within its quotes. It ``is_cut`` if it is open or has more than
         ``max_lines`` lines; it then comes as one row per ``part`` of that many. Otherwise ``part`` is 0.
         """
         return self._rows_of(self.lines)
@@ -66,11 +72,25 @@ class Records:
 
     def counts(self) -> DataFrame:
         """For each ``file``: its ``records`` with the header, its ``lines``, and the ``open_lines`` at its end."""
-        open_lines = F.sum(F.when(F.col("is_open"), F.col("head_lines")).otherwise(0))
+        left_open = F.expr("if(is_open AND head_lines = lines, lines_before + lines - lines_before_record, 0)")
         return self.stretches.groupBy("file").agg(
-            F.sum("records").alias("records"), F.sum("lines").alias("lines"), open_lines.alias("open_lines")
+            F.sum("records").alias("records"),
+            F.sum("lines").alias("lines"),
+            F.max_by(left_open, "lines_before").alias("open_lines"),
         )
 
+    def recovered(self, widths: DataFrame) -> Records:
+        """The records of the same lines, if one that is still within quotes ends before the next anchor.
+
+        ``widths`` has each ``file`` with the ``width`` of its header. An anchor is a line that is a well-formed
+        record of that width, or that can't go on with a quoted value since text follows its first lone quote.
+        A value that really holds a whole record on a line of its own is thus taken for torn. No file is read again.
+        """
+        if not self.any_joined:
+            return self
+        lines = lookup(self.lines, widths, "file", spread_by="place")
+        return _records_of(self.lines, _summaries(lines, _is_anchor(F.col("line"), F.col("width"))), self.max_lines)
+
     def _rows_of(self, lines: DataFrame) -> DataFrame:
         after_head = "greatest(place - first + 1 - head_lines, 0)"
         placed = lookup(lines, self.stretches, _STRETCH, "inner", spread_by="place").selectExpr(
@@ -105,12 +125,7 @@ def find_records(lines: DataFrame, max_lines: int = MAX_RECORD_LINES) -> Records
     The lines are read once, and stored, so the result holds even if the files go on to grow.
     """
     stored = materialize(_in_stretches(lines))
-    stretches, found = materialize_with(
-        _placed(materialize_if_large(_summaries(stored)), max_lines),
-        header_reach=F.expr("max(piece) FILTER (WHERE head_record <= 0)"),
-        any_joined=F.bool_or("head_is_joined"),
-    )
-    return Records(stored, stretches, max_lines, **found)
+    return _records_of(stored, _summaries(stored, is_anchor=F.lit(False)), max_lines)
 
 
 def is_one_record(line: Column) -> Column:
@@ -129,10 +144,25 @@ def file_path() -> Column:
     return F.coalesce(F.try_url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))), "file")
 
 
+def _records_of(lines: DataFrame, summaries: DataFrame, max_lines: int) -> Records:
+    stretches, found = materialize_with(
+        _placed(materialize_if_large(summaries), max_lines),
+        header_reach=F.expr("max(piece) FILTER (WHERE head_record <= 0)"),
+        any_joined=F.bool_or("head_is_joined"),
+    )
+    return Records(lines, stretches, max_lines, **found)
+
+
 def _ends_within_quotes(line: Column) -> Column:
     return line.contains('"') & line.rlike(_ENDS_WITHIN_QUOTES)
 
 
+def _is_anchor(line: Column, width: Column) -> Column:
+    fits = ~F.col("is_blank") & field_count(line).eqNullSafe(width)
+    despite_quotes = line.rlike(_CLOSES_WITHIN_A_FIELD) | (line.rlike(_WELL_FORMED) & fits)
+    return F.when(line.contains('"'), despite_quotes).otherwise(fits)
+
+
 def _in_stretches(lines: DataFrame) -> DataFrame:
     """Add whether a line ``opens`` a quote if none is open, whether it ``closes`` one that is, and its ``stretch``."""
     line = F.col("line")
@@ -155,16 +185,18 @@ def _in_stretches(lines: DataFrame) -> DataFrame:
     )
 
 
-def _summaries(lines: DataFrame) -> DataFrame:
-    """For each stretch, where a quote closes that is open before it, and one that its first line opens."""
-    place, closes = F.col("place"), F.col("closes")
-    return lines.groupBy(*_STRETCH).agg(
+def _summaries(lines: DataFrame, is_anchor: Column) -> DataFrame:
+    """For each stretch: where a quote closes that is open before it, and one that its first line opens; its anchors."""
+    place, closes, anchors = F.col("place"), F.col("closes"), F.col("is_anchor")
+    return lines.withColumn("is_anchor", is_anchor).groupBy(*_STRETCH).agg(
         F.min(place).alias("first"),
         F.count("*").alias("lines"),
         F.bool_or("opens").alias("head_opens"),
         F.bool_or("is_blank").alias("head_is_blank"),
         F.min(F.when(closes, place)).alias("earlier_closes_at"),
         F.min(F.when(closes & ~F.col("opens"), place)).alias("own_closes_at"),
+        F.min(F.when(anchors, place)).eqNullSafe(F.min(place)).alias("head_is_anchor"),
+        F.min(F.when(anchors & ~F.col("opens"), place - 1)).alias("torn_at"),
     )
 
 
@@ -175,20 +207,22 @@ def _placed(summaries: DataFrame, max_lines: int) -> DataFrame:
         return _with_earlier(rows, "file", ["piece", "stretch"], summaries, measures)
 
     # A stretch either ends the same way however it begins, or keeps the state, or turns it over.
-    leaves_own_open = F.col("head_opens") & F.col("own_closes_at").isNull()
-    leaves_earlier_open = F.col("earlier_closes_at").isNull()
+    own_ends_at, earlier_ends_at = F.least("own_closes_at", "torn_at"), F.least("earlier_closes_at", "torn_at")
+    leaves_own_open = F.col("head_opens") & own_ends_at.isNull()
+    leaves_earlier_open = F.when(F.col("head_is_anchor"), leaves_own_open).otherwise(earlier_ends_at.isNull())
     stretches = with_earlier(summaries, turns=total((leaves_own_open & ~leaves_earlier_open).cast("long")))
     certain = F.struct("piece", "stretch", (leaves_own_open.cast("long") + F.col("turns")).alias("parity"))
     stretches = with_earlier(stretches, certain=largest(F.when(leaves_own_open == leaves_earlier_open, certain)))
-    is_within = (F.coalesce("certain.parity", F.lit(0)) + F.col("turns")) % 2 == 1
+    is_within = ((F.coalesce("certain.parity", F.lit(0)) + F.col("turns")) % 2 == 1) & ~F.col("head_is_anchor")
 
     closes_at = F.when(is_within, F.col("earlier_closes_at")).when(F.col("head_opens"), F.col("own_closes_at"))
-    head_lines = F.coalesce(closes_at.otherwise(F.col("first")) - F.col("first") + 1, "lines")
+    ends_at = F.when(is_within, earlier_ends_at).when(F.col("head_opens"), own_ends_at).otherwise(F.col("first"))
+    head_lines = F.coalesce(ends_at - F.col("first") + 1, "lines")
     begins_record = (~is_within & ~F.col("head_is_blank")).cast("long")
     stretches = stretches.withColumns(
         {
             "head_is_joined": is_within | F.col("head_opens"),
-            "head_closes": closes_at.isNotNull(),
+            "head_closes": closes_at.isNotNull() & (closes_at == ends_at),
             "head_lines": head_lines,
             "records": begins_record + F.col("lines") - head_lines,
         }

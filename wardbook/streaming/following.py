@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardbook.functions.literals import text_map
+from wardbook.operators.sizing import small_frame
 from wardbook.session import run_concurrently
 from wardbook.sources import files
 from wardbook.sources.delimited import with_outcomes
-from wardbook.sources.growing import PIECE_BYTES, read_appended_lines
+from wardbook.sources.growing import BATCH_BYTES, PIECE_BYTES, read_appended_lines
 from wardbook.sources.positional import PLAIN_EXPORT, Export, as_table, header_width, require_width, stored_records
 from wardbook.sources.records import Records, find_records
 from wardbook.sources.salvage import LOADED, QUARANTINE_COLUMNS
@@ -47,26 +48,38 @@ def start_following(
     export: Export = PLAIN_EXPORT,
     interval: str = "1 minute",
     piece_bytes: int = PIECE_BYTES,
+    batch_bytes: int = BATCH_BYTES,
+    recover: bool = False,
 ) -> StreamingQuery:
     """At every ``interval``, add the rows that were appended to the export in ``folder`` to ``output/NAME.parquet``.
 
     Each place of ``export`` must be one file. An append may end anywhere; a record counts once its line end has
     arrived. ``line_no`` is a row's place in its file. Short records are padded, and long ones go to
     ``output/quarantine.parquet``. A file that is too narrow, or has become shorter, stops the query.
+    A batch takes in about ``batch_bytes`` of each file at most.
+
+    A run that dies within a quoted value leaves a quote that would swallow the next run's rows. With
+    ``recover``, the torn record goes to the quarantine as soon as another evidently begins.
     """
-    follower = _Follower(spark, folder.rstrip("/"), output.rstrip("/"), export)
+    follower = _Follower(spark, folder.rstrip("/"), output.rstrip("/"), export, recover)
     follower.refuse_other_tables()
     taken = {name: progress.taken for name, progress in follower.latest_progress().items()}
-    lines = read_appended_lines(spark, follower.paths(), taken, piece_bytes)
+    lines = read_appended_lines(spark, follower.paths(), taken, piece_bytes, batch_bytes)
     writer = lines.writeStream.foreachBatch(follower.take_in).trigger(processingTime=interval)
     return writer.option("checkpointLocation", f"{follower.state}/checkpoint").start()
 
 
 def catch_up(
-    spark: SparkSession, folder: str, output: str, export: Export = PLAIN_EXPORT, piece_bytes: int = PIECE_BYTES
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    export: Export = PLAIN_EXPORT,
+    piece_bytes: int = PIECE_BYTES,
+    batch_bytes: int = BATCH_BYTES,
+    recover: bool = False,
 ) -> None:
     """Follow the export until everything that has arrived is taken in."""
-    query = start_following(spark, folder, output, export, "0 seconds", piece_bytes)
+    query = start_following(spark, folder, output, export, "0 seconds", piece_bytes, batch_bytes, recover)
     try:
         query.processAllAvailable()
     finally:
@@ -87,6 +100,7 @@ class _Follower:
     folder: str
     output: str
     export: Export
+    recover: bool
 
     @property
     def state(self) -> str:
@@ -111,17 +125,17 @@ class _Follower:
         before = self._progress_after(number - 1)
         if any(progress.held_lines for progress in before.values()):
             lines = lines.unionByName(self._held_lines(lines.sparkSession, number - 1))
-        found = find_records(lines)
-        after = self._advanced(before, found)
+        found, after = self._examined(before, lines)
 
         record_no = F.col("record_no") + _by_file(before, "records")
         first_line = F.col("first_line") + _by_file(before, "lines")
         records = found.rows().withColumns({"record_no": record_no, "line_no": record_no, "first_line": first_line})
-        finished = with_outcomes(records.where(~F.col("is_open") & (F.col("record_no") > 0)), _by_file(after, "width"))
+        is_held = F.col("record_no") >= _by_file(after, "records")
+        finished = with_outcomes(records.where(~is_held & (F.col("record_no") > 0)), _by_file(after, "width"))
         grown = [name for name in after if after[name].records > before[name].records]
         outputs = self._routed(finished, grown)
         if any(progress.held_lines for progress in after.values()):
-            outputs[f"{self.state}/held"] = records.where("is_open").select("file", "text")
+            outputs[f"{self.state}/held"] = records.where(is_held).select("file", "text")
 
         def write(path: str) -> None:
             outputs[path].write.parquet(f"{path}/batch={number}", mode="overwrite")
@@ -138,12 +152,23 @@ class _Follower:
         rows["quarantine"] = damaged.select(*QUARANTINE_COLUMNS)
         return {f"{self.output}/{name}.parquet": new for name, new in rows.items()}
 
+    def _examined(self, before: Mapping[str, Progress], lines: DataFrame) -> tuple[Records, dict[str, Progress]]:
+        """The records of a batch's lines, and the progress after them."""
+        found = find_records(lines)
+        after = self._advanced(before, found)
+        if self.recover and found.any_joined:
+            widths = [(name, progress.width) for name, progress in after.items()]
+            found = found.recovered(small_frame(lines.sparkSession, widths, "file string, width int"))
+            after = self._advanced(before, found)
+        for name, progress in after.items():
+            if progress.held_lines > found.max_lines:
+                raise ValueError(f"{self.paths()[name]} has a quote that is open after {found.max_lines} lines")
+        return found, after
+
     def _advanced(self, before: Mapping[str, Progress], found: Records) -> dict[str, Progress]:
         ends = found.lines.groupBy("file").agg(F.max("taken").alias("taken"))
         after = dict(before)
         for read in found.counts().join(ends, "file").collect():
-            if read.open_lines > found.max_lines:
-                raise ValueError(f"{self.paths()[read.file]} has a quote that is open after {found.max_lines} lines")
             earlier = before[read.file]
             after[read.file] = Progress(
                 taken=max(earlier.taken, read.taken),
