@@ -5,7 +5,8 @@ from itertools import product
 
 import pytest
 
-from tests.support import plan_of, rows_of, write_tables
+from tests.support import plan_of, read_csv_folder, rows_of, write_tables
+from wardbook.cli import main
 from wardbook.operators.edit_distance import texts_within
 from wardbook.operators.sizing import small_frame
 from wardbook.quality.near_matches import lookup_near_matches
@@ -47,3 +48,29 @@ def test_misspelt_and_extended_names_get_their_matches_in_order(spark, tmp_path)
         ("facility", sites[0][0], 2, "St. Mary", "2", 0, 1),
         ("facility", sites[0][0], 2, "St. Mary Hospital", "1", 1, 2),
     ]
+
+
+def test_an_abstract_goes_by_sure_matches_and_leaves_doubtful_ones(spark, tmp_path):
+    hospitals = {"St. Mary Hospital": "1", "St. Mary": "2", "Elm Clinic A": "3", "Elm Clinic B": "4", "Oak House": "5"}
+    sites = {
+        "sure": ("OAK  hause east", "FRESMO"),
+        "tied": ("Elm Clinic C", "Ava"),
+        "short": ("St. Mary Hospitl", None),
+        "exact": ("St. Mary", "ADA"),
+    }
+    stay = {"patient_id": "p", "encounter_class": "inpatient"}
+    folder = write_tables(
+        tmp_path,
+        patients=[{"patient_id": "p"}],
+        encounters=[{"encounter_id": site, "organization_id": site, **stay} for site in sites],
+        organizations=[
+            {"organization_id": site, "organization_name": name, "city": city, "zip": site}
+            for site, (name, city) in sites.items()
+        ],
+        hospitals=[{"hospital_name": name, "facility_id": facility} for name, facility in hospitals.items()],
+        gazetteer=[{"city": "Fresno", "county_code": "10"}, {"city": "Ada", "county_code": "11"}],
+    )
+    main(["publish", "--input", folder, "--output", str(tmp_path / "out"), "--mend-names", "2"])
+    header, records = read_csv_folder(tmp_path / "out/discharge")
+    found = {tuple(record[header.index(name)] for name in ("hplzip", "oshpd_id", "hplcnty")) for record in records}
+    assert found == {("sure", "5", "10"), ("tied", "", "19"), ("short", "", "19"), ("exact", "2", "11")}

@@ -30,9 +30,11 @@ from wardbook.plans.options import (
 from wardbook.plans.publishing import DISCHARGE_CSV, LAYOUT_NAMES, publish_abstract
 from wardbook.plans.releases import index_diagnoses, load_submission
 from wardbook.plans.subsets import export_cohort
+from wardbook.quality.near_matches import with_mended_sites
 from wardbook.quality.specification import RULE_NAMES, check_submission
 from wardbook.session import build_session
 from wardbook.sources.extracts import open_extracts, open_folders, write_table
+from wardbook.sources.growing import BATCH_BYTES
 from wardbook.sources.positional import EXPORTS, import_export
 from wardbook.sources.salvage import salvage_export
 from wardbook.streaming import following, intake, registers, utilization
@@ -79,6 +81,8 @@ def _publish(spark: SparkSession, given: argparse.Namespace) -> None:
     )
     choices = {"verbose": given.verbose, "yearly": given.yearly, "study": given.study}
     tables = open_folders(spark, given.input)
+    if given.mend_names is not None:
+        tables = with_mended_sites(tables, given.mend_names)
     publish_abstract(spark, tables, given.output, given.layout, options, **choices)
 
 
@@ -137,16 +141,17 @@ def _import_export(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _salvage_export(spark: SparkSession, given: argparse.Namespace) -> None:
     """Import what can be saved of a damaged export, and quarantine the other records."""
-    print(salvage_export(spark, given.input, given.output, EXPORTS[given.export], given.plan_codes))
+    print(salvage_export(spark, given.input, given.output, EXPORTS[given.export], given.plan_codes, given.recover))
 
 
 def _follow_export(spark: SparkSession, given: argparse.Namespace) -> None:
     """Add the rows that were appended to the files of an export to the tables in OUTPUT."""
     arguments = spark, given.input, given.output, EXPORTS[given.export]
+    choices = {"batch_bytes": given.batch_bytes, "recover": given.recover}
     if given.interval:
-        following.start_following(*arguments, given.interval).awaitTermination()
+        following.start_following(*arguments, given.interval, **choices).awaitTermination()
     else:
-        following.catch_up(*arguments)
+        following.catch_up(*arguments, **choices)
 
 
 def _merge_coverages(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -201,6 +206,9 @@ def _parser() -> argparse.ArgumentParser:
     stream, follow = command("stream", _stream), command("follow-export", _follow_export)
     for reads_export in (export, salvage, follow):
         reads_export.add_argument("--export", choices=EXPORTS, default="standard", help="its files and their columns")
+    for quarantines in (salvage, follow):
+        quarantines.add_argument("--recover", action="store_true", help="load the records that an open quote swallows")
+    follow.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="how much of each file a batch takes in")
     for needs_plans in (publish, export, salvage):
         needs_plans.add_argument(
             "--plan-codes", type=json.loads, default=PLAN_CODES, metavar="JSON", help="plan numbers by insurer name"
@@ -240,6 +248,7 @@ def _add_publish_options(publish: argparse.ArgumentParser) -> None:
     add("--stable-patient-numbers", action="store_true", help="one patient number per SSN")
     add("--translate-procedures", action="store_true", help="report procedures under seven-character codes")
     add("--complete", action="store_true", help="also fill the fields that a plain abstract leaves empty")
+    add("--mend-names", type=int, metavar="EDITS", help="take a misspelt hospital or city for its one sure match")
     add("--country", default="US")
 
 

@@ -38,7 +38,17 @@ from wardbook.plans import (
     translation,
     workbook,
 )
-from wardbook.quality import claims, code_map, edits, integrity, losses, near_matches, overlaps, specification
+from wardbook.quality import (
+    claims,
+    code_map,
+    disclosure,
+    edits,
+    integrity,
+    losses,
+    near_matches,
+    overlaps,
+    specification,
+)
 
 JOBS = {
     job.__name__: job
@@ -62,6 +72,7 @@ JOBS = {
         workbook.workbook_demographics,
         workbook.workbook_deliveries,
         suppression.workbook_cell_suppression,
+        disclosure.hidden_cell_ranges,
         late_claims.abstract_late_claims_merge,
         inference.extract_type_inference,
         patients.patient_demographics,
@@ -90,6 +101,7 @@ JOBS = {
         integrity.referential_integrity,
         integrity.lookup_misses,
         near_matches.lookup_near_matches,
+        near_matches.encounter_facility_mended,
         claims.resent_claim_lines,
         claims.claim_receipt_lag,
         claims.charge_reconciliation,

@@ -69,15 +69,16 @@ def lookup_misses(spark: SparkSession, source: Source) -> DataFrame:
         "ethnicity": ("ethnicity", F.col("ethncty") == UNKNOWN_GROUP),
         "county": ("county", F.col("patcnty") == UNKNOWN_COUNTY),
     }
-    return _counted(_misses(patients, PATIENT, of_patients).union(_site_misses(tables)), tables, PATIENT, ORGANIZATION)
+    return _counted(_misses(patients, PATIENT, of_patients).union(site_misses(tables)), tables, PATIENT, ORGANIZATION)
 
 
 def organization_misses(tables: Extracts) -> DataFrame:
     """The ``facility`` and ``city`` rows of ``lookup_misses``."""
-    return _counted(_site_misses(tables), tables, ORGANIZATION)
+    return _counted(site_misses(tables), tables, ORGANIZATION)
 
 
-def _site_misses(tables: Extracts) -> DataFrame:
+def site_misses(tables: Extracts) -> DataFrame:
+    """The ``lookup`` and ``raw_value`` of each name and city that gets an organization, the ``id``, no code."""
     organizations = facilities(tables).join(locations(tables), ORGANIZATION)
     of_organizations = {
         "facility": ("facility_name", F.col("oshpd_id9") == ""),

@@ -1,4 +1,4 @@
-"""What a hospital or city name that no lookup knows probably means."""
+"""What a hospital or city name that no lookup knows probably means, and abstracts that go by that."""
 
 from __future__ import annotations
 
@@ -6,12 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardbook.operators.edit_distance import texts_within
-from wardbook.plans.facilities import facility_registry
-from wardbook.quality.integrity import NULL_VALUE, organization_misses
+from wardbook.operators.joins import lookup
+from wardbook.plans.facilities import ORGANIZATION, encounter_facility, facility_registry
+from wardbook.quality.integrity import NULL_VALUE, organization_misses, site_misses
 from wardbook.sources.extracts import Extracts, Source, open_extracts
 from wardbook.sources.scratch import materialize, materialize_with
 
+CHARACTERS_PER_EDIT = 4
+
 _MISS = ["lookup", "raw_value"]
+_LOOKED_UP = {"facility": "organization_name", "city": "city"}
 
 
 def listed_names(tables: Extracts) -> DataFrame:
@@ -53,6 +57,45 @@ def lookup_near_matches(spark: SparkSession, source: Source, max_distance: int =
     return near_matches(materialize(misses), listed_names(tables), max_distance)
 
 
+def sure_matches(matches: DataFrame) -> DataFrame:
+    """The first of a miss's ``near_matches``, if it can be taken without asking anyone.
+
+    It must have a code, and ``CHARACTERS_PER_EDIT`` characters for each edit. No match with another code may be
+    as near, or longer, since a longer name would account for more of the raw value.
+    """
+    of_miss, length, best = Window.partitionBy(*_MISS), F.length("listed_name"), F.col("best")
+    facts = F.struct("listed_code", "distance", length.alias("length"))
+    is_as_good = (F.col("distance") == best["distance"]) | (length > best["length"])
+    is_rival = is_as_good & ~F.col("listed_code").eqNullSafe(best["listed_code"])
+    return (
+        matches.withColumn("best", F.min_by(facts, "place").over(of_miss))
+        .withColumn("rivals", F.count_if(is_rival).over(of_miss))
+        .where("place = 1 AND rivals = 0 AND listed_code != ''")
+        .where(CHARACTERS_PER_EDIT * F.col("distance") <= length)
+        .drop("best", "rivals")
+    )
+
+
+def with_mended_sites(tables: Extracts, max_distance: int = 2) -> Extracts:
+    """The same source, in which each organization's unknown name or city is its ``sure_matches`` entry, if any.
+
+    Every job that reads the result gives those sites their facility number and county.
+    """
+    misses = site_misses(tables).where(F.col("raw_value") != NULL_VALUE).select(*_MISS).distinct()
+    sure = materialize(sure_matches(near_matches(materialize(misses), listed_names(tables), max_distance)))
+    sites = tables.organizations
+    for name, column in _LOOKED_UP.items():
+        mends = sure.where(F.col("lookup") == name).select(F.col("raw_value").alias(column), "listed_name")
+        sites = lookup(sites, mends, column, spread_by=ORGANIZATION, key_source=tables.organizations)
+        sites = sites.withColumn(column, F.coalesce("listed_name", column)).select(tables.organizations.columns)
+    return tables.replacing(organizations=materialize(sites))
+
+
+def encounter_facility_mended(spark: SparkSession, source: Source, max_distance: int = 2) -> DataFrame:
+    """``encounter_facility``, with the misspelt hospitals and cities that have one sure match taken to mean it."""
+    return encounter_facility(spark, with_mended_sites(open_extracts(spark, source), max_distance))
+
+
 def _plain(name: str) -> Column:
     return F.regexp_replace(F.trim(F.lower(name)), " +", " ")
 
