@@ -123,7 +123,7 @@ def test_edits_tell_what_became_of_each_row(spark):
 
 def test_a_dominant_conversation_is_searched_by_all_tasks(spark, monkeypatch):
     searched, search = [], conversation_repair._searched
-    monkeypatch.setattr(conversation_repair, "_searched", lambda *given: searched.append(search(*given)) or searched[0])
+    monkeypatch.setattr(conversation_repair, "_searched", lambda *args: searched.append(search(*args)) or searched[-1])
     rows = [(1, None, ("user", "assistant")[at % 2], f"Turn {at % 900}.") for at in range(3_000)]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert repair_conversations(small_frame(spark, rows, SCHEMA), rows_per_part=50).count() == 60

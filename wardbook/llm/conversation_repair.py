@@ -76,9 +76,8 @@ def repair_conversations(
     named = uncut.select("*", _conversation())
     ordinary = lookup(named, giants, "conversation", "left_anti", spread_by="text").select(uncut.columns)
     cut = _in_parts(lookup(named, giants, "conversation", "inner", spread_by="text"), rows_per_part)
-    spilled = materialize(_searched(ordinary.unionByName(cut.select(uncut.columns)), costs))
-    whole, traced = spilled.where("n_parts = 1"), _traced(spilled.where("n_parts > 1"), costs)
-    return _with_edits(whole, costs).union(_with_edits(traced, costs))
+    spilled = materialize(_searched(cut.select(uncut.columns), costs))
+    return _with_edits(_searched(ordinary, costs), costs).union(_with_edits(_traced(spilled, costs), costs))
 
 
 def repaired_turns(parts: DataFrame) -> DataFrame:

@@ -16,17 +16,21 @@ from wardbook.llm.workers import prepare_workers
 from wardbook.sources.scratch import materialize
 
 
-def digest_parts(parts: DataFrame, key: str, texts: Sequence[str], separator: str = "") -> DataFrame:
+def store_parts(parts: DataFrame, texts: Sequence[str]) -> DataFrame:
+    """Store a row for each ``part`` of a key's ``n_parts``. The ``texts`` of an only part are stored as digests."""
+    digests = {name: F.when(F.col("n_parts") == 1, F.sha2(name, 256)).otherwise(F.col(name)) for name in texts}
+    return materialize(parts.withColumns(digests))
+
+
+def digest_parts(stored: DataFrame, key: str, texts: Sequence[str], separator: str = "") -> DataFrame:
     """One row per ``key``: each of the non-null ``texts`` becomes the digest of its parts, and other columns add up.
 
-    ``parts`` has a row for each ``part`` of a key's ``n_parts``, and ``separator`` goes between those that aren't
-    empty. A digest can't be put together from pieces, so the parts of one key stream through one task, which
-    holds only a batch at a time.
+    ``stored`` comes from ``store_parts``, and ``separator`` goes between the parts that aren't empty. A digest
+    can't be put together from pieces, so the parts of one key stream through one task, which holds only a
+    batch at a time.
     """
-    prepare_workers(parts.sparkSession)
+    prepare_workers(stored.sparkSession)
     is_whole = F.col("n_parts") == 1
-    digests = {name: F.when(is_whole, F.sha2(name, 256)).otherwise(F.col(name)) for name in texts}
-    stored = materialize(parts.withColumns(digests))
     whole = stored.where(is_whole).drop("part", "n_parts")
     counts, schema = whole.drop(key, *texts).columns, to_arrow_schema(whole.schema)
 

@@ -13,7 +13,7 @@ from wardbook.llm.chat import format_reply_trees, masked_texts, parse_turns
 from wardbook.llm.conversation_repair import ROWS_PER_PART, repair_conversations, repair_summary, surviving
 from wardbook.llm.corpus import read_table, text_or_empty
 from wardbook.llm.decontamination import with_contamination
-from wardbook.llm.digests import digest_parts
+from wardbook.llm.digests import digest_parts, store_parts
 from wardbook.llm.jaccard_join import with_duplicate_groups
 from wardbook.llm.language_id import learn_dictionaries, with_language
 from wardbook.llm.lexical_search import rank_documents
@@ -26,7 +26,7 @@ from wardbook.llm.reply_trees import TURNS_PER_PART, as_reply_chains
 from wardbook.llm.segments import tokenizer_file
 from wardbook.llm.sharding import read_shards, row_size, write_shards
 from wardbook.llm.token_store import read_token_store, write_token_store
-from wardbook.sources.scratch import materialize, output_folder
+from wardbook.sources.scratch import output_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -169,7 +169,8 @@ def chat_digests(conversations: DataFrame, turns_per_part: int = TURNS_PER_PART)
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
     texts = ["turns", "loss"]
-    return digest_parts(parts, "conv_id", texts).withColumnsRenamed({name: f"{name}_sha256" for name in texts})
+    digests = digest_parts(store_parts(parts, texts), "conv_id", texts)
+    return digests.withColumnsRenamed({name: f"{name}_sha256" for name in texts})
 
 
 def repair_digests(conversations: DataFrame, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
@@ -180,7 +181,7 @@ def repair_digests(conversations: DataFrame, rows_per_part: int = ROWS_PER_PART)
         "repaired_sha256": F.array_join(lines, "\n"),
         "edits": F.transform("edits", lambda edit: edit.dropFields("text")),
     }
-    stored = materialize(parts.withColumns(texts))
+    stored = store_parts(parts.withColumns(texts), ["repaired_sha256"])
     digests = digest_parts(stored.drop("edits"), "conv_id", ["repaired_sha256"], separator="\n")
     digests = digests.withColumnRenamed("conv_id", "digested")
     return repair_summary(stored).join(digests, F.col("conv_id").eqNullSafe(F.col("digested"))).drop("digested")
