@@ -115,12 +115,12 @@ def test_odd_rows_get_a_score_and_other_columns_pass_through(spark, model):
     assert "Exchange" not in plan_of(with_quality_score(unshuffled, model))
 
 
-def test_shards_are_mixed_into_one_model_whatever_the_order_of_rows(spark, examples, monkeypatch):
+def test_shards_are_mixed_into_one_model_whatever_the_order_and_repeats_of_rows(spark, examples, monkeypatch):
     monkeypatch.setattr(quality_classifier, "_ENTRIES_PER_SHARD", 4_000)
     docs, labels = examples
     model = train_quality_model(docs, labels, buckets=1024, mixes=2)
     with settings(spark, {"spark.sql.shuffle.partitions": "5"}):
-        again = train_quality_model(docs.repartition(7), labels.repartition(2), buckets=1024, mixes=2)
+        again = train_quality_model(docs.union(docs).repartition(7), labels.repartition(2), buckets=1024, mixes=2)
     assert np.array_equal(model.parameters, again.parameters)
     unseen = corpus(spark, [(1, prose(777, 60)), (0, spam(778))])
     assert bag(with_quality_score(unseen, model), "doc_id", "predicted") == {(0, 0): 1, (1, 1): 1}

@@ -1,15 +1,15 @@
 """Learning from labelled documents which others are worth training on, with a factorisation machine.
 
 The model is fitted by iterative parameter mixing (McDonald, Hall and Mann, 2010): every task improves the
-same parameters on its own shard of the examples, and Spark averages the results. Scoring is one pass over
-the corpus without a shuffle. The parameters, whose number is fixed beforehand, are all that is broadcast
-or collected.
+same parameters on its own shard of the examples, and Spark averages the results. The shards are stored
+once, so a mix shuffles only parameters. Scoring is one pass over the corpus without a shuffle. The
+parameters, whose number is fixed beforehand, and the bounded sample's ids are all that is broadcast.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -81,18 +81,16 @@ def train_quality_model(
     chosen = F.broadcast(_sample(labels, label, max_examples))
     inputs = docs.select("doc_id", "text", _metadata_hashes(docs, metadata).alias("metadata")).join(chosen, "doc_id")
     pack = _row_function(docs.sparkSession, buckets, _packed, "features array<int>, values array<float>")
-    key = F.xxhash64("doc_id", "text", "metadata").alias("key")
-    examples, totals = materialize_with(
-        inputs.select(key, "label", pack("text", "metadata").alias("row")).select("key", "label", "row.*"),
-        entries=F.sum(F.size("features")),
-    )
+    distinct = inputs.withColumn("key", F.xxhash64("doc_id", "text", "metadata")).dropDuplicates(["key"])
+    rows = distinct.select("key", "label", pack("text", "metadata").alias("row")).select("key", "label", "row.*")
     parameters = initial_parameters(FIRST_HASHED + buckets, rank)
-    if not totals["entries"]:
-        return QualityModel(np.zeros_like(parameters), tuple(metadata))
-    shards = math.ceil(totals["entries"] / _ENTRIES_PER_SHARD)
     with default_settings(docs.sparkSession, FREE_SHUFFLE_FILES):
+        examples, totals = materialize_with(rows, entries=F.sum(F.size("features")))
+        if not totals["entries"]:
+            return QualityModel(np.zeros_like(parameters), tuple(metadata))
+        shards = materialize(_in_shards(examples, math.ceil(totals["entries"] / _ENTRIES_PER_SHARD)))
         for seed in range(mixes):
-            parameters = _mixed(examples, shards, parameters, seed)
+            parameters = _mixed(shards, parameters, seed)
     return QualityModel(parameters, tuple(metadata))
 
 
@@ -187,19 +185,33 @@ def _packed(rows: SparseRows) -> pa.StructArray:
     return pa.StructArray.from_arrays(lists, ["features", "values"])
 
 
-def _mixed(examples: DataFrame, shards: int, parameters: np.ndarray, seed: int) -> np.ndarray:
+def _in_shards(examples: DataFrame, count: int) -> DataFrame:
+    """One row for each ``shard``, with its examples in the order of their keys."""
+
+    def gather(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("key")
+        labels, features, values = (shard[name].combine_chunks() for name in ("label", "features", "values"))
+        arrays = {"labels": labels, "offsets": features.offsets, "features": features.values, "values": values.values}
+        lists = {name: lists_of(array, np.array([0, len(array)])) for name, array in arrays.items()}
+        return pa.table({"shard": shard["shard"][:1], **lists})
+
+    schema = "shard int, labels array<double>, offsets array<int>, features array<int>, values array<float>"
+    dealt = examples.withColumn("shard", F.pmod("key", F.lit(count)).cast("int")).repartitionById(count, "shard")
+    return dealt.groupBy("shard").applyInArrow(gather, schema)
+
+
+def _mixed(shards: DataFrame, parameters: np.ndarray, seed: int) -> np.ndarray:
     """The mean, weighted by examples, of what each shard makes of ``parameters``."""
-    shared = examples.sparkSession.sparkContext.broadcast(parameters)
+    shared = shards.sparkSession.sparkContext.broadcast(parameters)
     cuts = np.append(np.arange(0, parameters.size, _PARAMETERS_PER_ROW), parameters.size)
 
-    def improve(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("key")
-        features, values = (shard[name].combine_chunks() for name in ("features", "values"))
-        rows = SparseRows(features.offsets.to_numpy(), features.values.to_numpy(), values.values.to_numpy())
-        improved = descend(shared.value, rows, shard["label"].to_numpy(), _STEPS_PER_MIX, seed)
-        facts = {"shard": shard["shard"][0].as_py(), "examples": len(shard)}
-        columns = {name: np.full(len(cuts) - 1, value) for name, value in facts.items()}
-        return pa.table({"start": cuts[:-1], "values": lists_of(improved.ravel(), cuts), **columns})
+    def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (shard for batch in batches for shard in batch.to_struct_array()):
+            labels, *rows = (shard[name].values.to_numpy() for name in ("labels", "offsets", "features", "values"))
+            improved = descend(shared.value, SparseRows(*rows), labels, _STEPS_PER_MIX, seed)
+            facts = {"shard": shard["shard"].as_py(), "examples": len(labels)}
+            columns = {name: np.full(len(cuts) - 1, value) for name, value in facts.items()}
+            yield pa.record_batch({"start": cuts[:-1], "values": lists_of(improved.ravel(), cuts), **columns})
 
     def average(versions: pa.Table) -> pa.Table:
         versions = versions.sort_by("shard")
@@ -208,11 +220,7 @@ def _mixed(examples: DataFrame, shards: int, parameters: np.ndarray, seed: int)
         return pa.table({"start": versions["start"][:1], "values": lists_of(mean, np.array([0, len(mean)]))})
 
     averaged = (
-        examples.dropDuplicates(["key"])
-        .withColumn("shard", F.pmod("key", F.lit(shards)).cast("int"))
-        .repartitionById(shards, "shard")
-        .groupBy("shard")
-        .applyInArrow(improve, "start long, values array<float>, shard long, examples long")
+        shards.mapInArrow(improve, "start long, values array<float>, shard long, examples long")
         .groupBy("start")
         .applyInArrow(average, "start long, values array<float>")
         .toArrow()
