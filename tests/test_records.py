@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, plan_of, read_lines_split_at, rows_of
+from tests.support import assert_same_rows, plan_of, read_lines_split_at, rows_of, settings
 from wardbook.sources import delimited, positional
 from wardbook.sources.delimited import read_csv
 from wardbook.sources.positional import read_by_position
@@ -178,3 +178,27 @@ def test_only_the_lines_of_broken_records_are_shuffled(spark, tmp_path):
     steps = plan_of(read_csv(spark, str(tmp_path), PLACES)).split("\n\n")[0]
     assert steps.count(" Exchange") == 1 and "Python" not in steps
     assert steps.index("Scan parquet") < steps.index("ObjectHashAggregate") < steps.index(" Exchange")
+
+
+def test_records_with_line_breaks_are_stored_whole_and_placed_by_a_few_rows(spark, tmp_path):
+    rows = [[str(number), "one\r\ntwo\nthree"] for number in range(2_000)]
+    (tmp_path / "a.csv").write_bytes(as_csv([["FROM", "TO"], *rows], "\r\n"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        records = find_records(read_lines(spark, str(tmp_path)))
+        assert (records.stretches.count(), records.lines.count()) == (1, 1 + len(rows))
+        assert "SortMergeJoin" not in plan_of(records.rows())
+        assert rows_of(records.rows().select("record_no", "first_line"))[-1] == (2_000, 5_999)
+
+
+@pytest.mark.parametrize("batch_lines", [1, 3])
+def test_stretches_too_many_to_broadcast_give_the_same_records(spark, tmp_path, monkeypatch, batch_lines):
+    # Made-up noise, in which quotes stray, double and stay open all the time.
+    text = "".join(random.Random(3).choices(['"', ",", "a", "\n"], [1, 3, 3, 3], k=600))
+    (tmp_path / "a.csv").write_bytes(text.encode())
+    expected = rows_of(find_records(read_lines(spark, str(tmp_path)), max_lines=4).rows())
+    monkeypatch.setattr("wardbook.sources.records.MAX_BROADCAST_STRETCHES", 1)
+    short = {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_lines)}
+    with settings(spark, short):
+        records = find_records(read_lines(spark, str(tmp_path)), max_lines=4)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Broadcast" not in plan_of(records.rows()) and rows_of(records.rows()) == expected
