@@ -202,3 +202,13 @@ def test_stretches_too_many_to_broadcast_give_the_same_records(spark, tmp_path,
         records = find_records(read_lines(spark, str(tmp_path)), max_lines=4)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Broadcast" not in plan_of(records.rows()) and rows_of(records.rows()) == expected
+
+
+def test_recovery_needs_no_row_per_torn_record_and_keeps_every_byte(spark, tmp_path):
+    # Made-up damage: every other record is torn, and the sound ones hold a byte that isn't UTF-8.
+    (tmp_path / "a.csv").write_bytes(b"A,B\n" + b'1,"torn\n2,"two\n\xfflines"\n' * 1_000)
+    found = find_records(read_lines(spark, str(tmp_path)))
+    records = found.recovered(positional.header_widths(found, "diagnosis_map", CODES))
+    texts = records.rows().groupBy(F.col("text").cast("binary"), "is_open").count()
+    assert rows_of(texts) == [(b'1,"torn', True, 1_000), (b'2,"two\n\xfflines"', False, 1_000), (b"A,B", False, 1)]
+    assert records.stretches.count() == 1
