@@ -6,6 +6,7 @@ from itertools import accumulate, combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -136,3 +137,11 @@ def test_one_row_of_each_group_stays(spark):
 def test_an_empty_corpus_gives_no_rows(spark):
     assert not bag(with_duplicate_groups(corpus(spark, [])), "component_id")
     assert not bag(with_link_counts(corpus(spark, [])), "n_links")
+
+
+def test_the_shingles_of_the_screening_do_not_outlast_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wardbook.sources.scratch.shared_folder", lambda _: str(tmp_path))
+    grouped = with_duplicate_groups(corpus(spark, [(1, prose(1, 100)), (2, prose(1, 99)), (3, prose(3, 100))]))
+    assert bag(grouped, "component_id") == {(1,): 2, (3,): 1}
+    stored = {name for path in tmp_path.rglob("part-*.parquet") for name in pq.read_schema(path).names}
+    assert "may_link" in stored and "lowest" not in stored

@@ -29,7 +29,7 @@ from wardbook.operators.joins import KeyFilter
 from wardbook.operators.sizing import shuffle_partitions
 from wardbook.operators.windows import smallest, total, with_group_measures
 from wardbook.session import default_settings
-from wardbook.sources.scratch import materialize
+from wardbook.sources.scratch import briefly_stored, materialize
 
 BLOCK_SHINGLES = 200_000
 
@@ -117,22 +117,24 @@ def _screened(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     share = min(_SCREENING_FACTOR * (100 - percent) / 100, 1)
     sizes = partial(_size_and_lowest, length=shingle_words, limit=math.ceil(share * (2**64 - 2**12)) - 2**63)
     measure = text_function(docs.sparkSession, sizes, "n_shingles long, lowest array<long>")
-    digest = F.unhex(F.sha2(text_or_empty(), 256)).alias("digest")
-    rows = materialize(
-        docs.select(*row_key(), digest, measure("text").alias("set"))
-        .select("doc_id", "text_hash", "digest", "set.*", F.monotonically_increasing_id().alias("row"))
-    )
-    own = (
-        rows.select("row", F.explode("lowest").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("row").alias("row"))
-        .where(F.col("holders") == 1)
-        .groupBy("row")
-        .agg(F.count("*").alias("n_own"))
-    )
+    measured = docs.select(*row_key(), _digest(), measure("text").alias("set"))
+    numbered = measured.select("doc_id", "text_hash", "digest", "set.*", F.monotonically_increasing_id().alias("row"))
     size = F.col("n_shingles")
     may_link = (size > 0) & (100 * (size - F.coalesce("n_own", F.lit(0))) >= percent * size)
-    return materialize(rows.drop("lowest").join(own, "row", "left").withColumn("may_link", may_link))
+    with briefly_stored(numbered) as rows:
+        own = (
+            rows.select("row", F.explode("lowest").alias("shingle"))
+            .groupBy("shingle")
+            .agg(F.count("*").alias("holders"), F.min("row").alias("row"))
+            .where(F.col("holders") == 1)
+            .groupBy("row")
+            .agg(F.count("*").alias("n_own"))
+        )
+        return materialize(rows.drop("lowest").join(own, "row", "left").withColumn("may_link", may_link))
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(text_or_empty(), 256)).alias("digest")
 
 
 def _row_order() -> Column:
@@ -151,23 +153,24 @@ def _node_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFra
     def whole_sets(texts: pa.Array) -> pa.Array:
         return _as_lists(shingle_sets(texts, shingle_words))
 
-    firsts = nodes.select("first.*", "node")
-    likely = KeyFilter(firsts, "doc_id")(docs.select("doc_id", "text"))
-    texts = with_findings(likely, firsts, lambda found: {"node": found["node"]}, "inner")
+    # Dropping copies and finding the node go by the same key, so the texts are shuffled once.
+    likely = KeyFilter(nodes.select("first.doc_id"), "doc_id")(docs.select("doc_id", "text"))
+    texts = likely.select(_digest(), "text").dropDuplicates(["digest"]).join(nodes.select("digest", "node"), "digest")
     shingles = text_function(docs.sparkSession, whole_sets, "array<long>")
-    return materialize(texts.dropDuplicates(["node"]).select("node", shingles("text").alias("shingles")))
+    return materialize(texts.select("node", shingles("text").alias("shingles")))
 
 
 def _components(sets: DataFrame, percent: int, block_shingles: int) -> DataFrame:
     """The ``root`` of each ``node`` that isn't one itself."""
     members = materialize(_cell_members(sets, percent, block_shingles))
-    sets = _with_cell_lists(sets, members)
-    roots = connected_components(_links(_tiles_within_blocks(members), sets, percent), "node", "root")
+    links = _links(_tiles_within_blocks(members), _with_cell_lists(sets, members), percent)
+    roots = connected_components(links, "node", "root")
     split = members.where(F.col("blocks") > 1)
     if split.isEmpty():
         return roots
     grouped = materialize(split.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node")))
-    further = materialize(_links(_tiles_across_blocks(grouped, block_shingles), sets, percent))
+    tiles = materialize(_tiles_across_blocks(grouped, block_shingles))
+    further = materialize(_links(tiles, _with_cell_lists(sets, members, among=tiles), percent))
     return roots if further.isEmpty() else connected_components(roots.unionByName(further), "node", "root")
 
 
@@ -282,10 +285,14 @@ def _partners(sets: DataFrame, nodes: DataFrame, percent: int, block_shingles: i
     return counts.groupBy("node").agg(F.sum("partners").alias("partners"))
 
 
-def _with_cell_lists(sets: DataFrame, members: DataFrame) -> DataFrame:
-    """The sets that are in any cell, with all their ``cells`` and those that they are ``indexed_in``."""
+def _with_cell_lists(sets: DataFrame, members: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """The sets that are in any cell, with all their ``cells`` and those that they are ``indexed_in``.
+
+    Most sets that are in no cell, or not ``among`` the nodes that a search needs, are dropped before the shuffle.
+    """
     lists = F.collect_list("cell").alias("cells"), F.expr("collect_list(cell) FILTER (WHERE indexed) AS indexed_in")
-    return sets.join(members.groupBy("node").agg(*lists), "node")
+    is_needed = KeyFilter(members if among is None else among, "node")
+    return is_needed(sets).join(members.groupBy("node").agg(*lists), "node")
 
 
 def _by_tile(tiles: DataFrame) -> GroupedData:
