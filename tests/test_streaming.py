@@ -1,6 +1,7 @@
 """Streams reach the same tables however rows are batched, and a stop loses and doubles nothing."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -200,3 +201,15 @@ def test_an_older_language_answer_never_replaces_a_newer_one(spark, replay):
     stored = registers.patient_language_table(spark, path).read()
     assert as_text(stored) == [("a", "Korean", "2021-01-01 00:00:00", "3")]
     assert all(spark.conf.get(name, None) is None for name in feeds.STATE_SETTINGS)
+
+
+def files_per_piece(path):
+    return {len(list(piece.glob("part-*"))) for piece in Path(path).glob("*/piece=*")}
+
+
+def test_a_batch_of_deliveries_writes_one_file_to_a_partition(spark, replay):
+    names = [f"e{number}" for number in range(40)]
+    births = [{"encounter_id": name, "code": "66348005"} for name in names]
+    visits = list(map(encounter, names))
+    path = replay(registers.start_delivery_register, encounters=[visits], procedure_lines=[births[:30], births[30:]])
+    assert registers.delivery_table(spark, path).read().count() == 40 and files_per_piece(path) == {1}

@@ -103,9 +103,13 @@ class StoredTable:
             stored = self._rows(path for paths in due.values() for path in paths)
             is_old = F.col(DELETED) & F.col("_metadata.file_path").rlike("-full/[^/]*$")
             rows = latest_per_key(stored.where(~is_old).unionByName(rows), self.keys, "_version")
-        partition = self._partition(new.partitions)
+        partition = self._partition(new.partitions).cast("int")
         kind = F.when(partition.isin(*(live.keys() - due.keys())), "changes").otherwise("full")
-        pieces = rows.withColumn("piece", F.concat_ws("-", partition, kind)).hint("rebalance", "piece")
+        pieces = rows.withColumn("piece", F.concat_ws("-", partition, kind))
+        # A stream with state runs without adaptive execution. It would ignore the hint, and every task
+        # would write a file to every partition.
+        is_adaptive = pieces.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+        pieces = pieces.hint("rebalance", "piece") if is_adaptive else pieces.repartitionById(new.partitions, partition)
         writer = pieces.write.options(**{_SUCCESS_MARKER_SETTING: "true"}, partitionOverwriteMode="static")
         writer.parquet(f"{self.path}/{new.folder}", mode="overwrite", partitionBy="piece")
         return new.number
