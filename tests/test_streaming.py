@@ -1,6 +1,7 @@
 """Streams reach the same tables however rows are batched, and a stop loses and doubles nothing."""
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from tests.support import rows_of, settings, stop_on_purpose, write_csv_file
 from wardbook.operators.sizing import small_frame
 from wardbook.sources.stored_table import StoredTable
 from wardbook.streaming import feeds, intake, registers, utilization
+from wardbook.streaming.runs import run_changes
 
 
 def landed(spark, folder, table):
@@ -213,3 +215,19 @@ def test_a_batch_of_deliveries_writes_one_file_to_a_partition(spark, replay):
     visits = list(map(encounter, names))
     path = replay(registers.start_delivery_register, encounters=[visits], procedure_lines=[births[:30], births[30:]])
     assert registers.delivery_table(spark, path).read().count() == 40 and files_per_piece(path) == {1}
+
+
+def test_patients_who_share_a_state_keep_their_own_runs(spark, replay, monkeypatch):
+    def visits(**days):
+        emergency = partial(encounter, encounter_class="emergency")
+        return [emergency(who + day, f"2020-01-{day}T00:00:00Z", patient_id=who) for who, day in days.items()]
+
+    monkeypatch.setattr(utilization, "run_changes", partial(run_changes, key_groups=1))
+    batches = [visits(a="05", b="05", c="05"), visits(a="01", b="20"), visits(a="03", c="06")]
+    path = replay(utilization.start_emergency_returns, encounters=batches)
+    assert as_text(utilization.emergency_runs_table(spark, path).read()) == [
+        ("a", "2020-01-01 00:00:00", "2020-01-05 00:00:00", "3"),
+        ("b", "2020-01-05 00:00:00", "2020-01-05 00:00:00", "1"),
+        ("b", "2020-01-20 00:00:00", "2020-01-20 00:00:00", "1"),
+        ("c", "2020-01-05 00:00:00", "2020-01-06 00:00:00", "2"),
+    ]

@@ -2,10 +2,12 @@
 
 Spark's session windows need a watermark and can't take back a session that a late event has changed.
 Here each key's runs are its state. They lie at least one gap apart, so the calendar bounds their number.
+A call into Python costs far more than merging a key's runs, so keys are hashed into groups that share one.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -17,20 +19,25 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from wardbook.sources.stored_table import DELETED
 from wardbook.streaming.feeds import combined_in_tasks
 
-_STATE = "firsts array<bigint>, lasts array<bigint>, events array<bigint>"
+KEY_GROUPS = 4_096
+
+_STATE = "keys array<string>, firsts array<bigint>, lasts array<bigint>, events array<bigint>"
 _COMBINED = {"first": "min", "last": "max", "events": "sum"}
 
 
-def run_changes(events: DataFrame, key: str, time: str, gap_seconds: int) -> DataFrame:
+def run_changes(events: DataFrame, key: str, time: str, gap_seconds: int, key_groups: int = KEY_GROUPS) -> DataFrame:
     """The runs that each batch of a stream adds, changes or, with ``is_deleted``, replaces.
 
     An event belongs to the run of the one before it if it comes less than ``gap_seconds`` later. A run has
     its ``key``, the times of its ``first`` and ``last`` event, and its number of ``events``. Times must not be
     null, and count in whole seconds.
+
+    A task holds the runs of one of the ``key_groups`` at a time. Their number changes no result, but must
+    stay the same for as long as a checkpoint is resumed.
     """
 
     def by_period(pieces: pa.Table) -> pa.Table:
-        grouped = pieces.group_by([key, "period"], use_threads=False).aggregate(list(_COMBINED.items()))
+        grouped = pieces.group_by(["key", "period"], use_threads=False).aggregate(list(_COMBINED.items()))
         return grouped.rename_columns({f"{name}_{how}": name for name, how in _COMBINED.items()})
 
     def merged(pieces: Iterable[tuple]) -> list[tuple]:
@@ -42,23 +49,37 @@ def run_changes(events: DataFrame, key: str, time: str, gap_seconds: int) -> Dat
             runs.append((first, last, count))
         return runs
 
-    def fold(keys: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        runs = before = list(zip(*state.get)) if state.exists else []
+    def fold(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before, after, changes = _by_key(state.get if state.exists else ()), {}, []
         for batch in batches:
-            runs = merged([*runs, *zip(*(batch[name].tolist() for name in _COMBINED))])
-        state.update(tuple(map(list, zip(*runs))))
-        firsts = {first for first, _, _ in runs}
-        changed = [(*keys, *run, False) for run in set(runs).difference(before)]
-        replaced = [(*keys, *run, True) for run in before if run[0] not in firsts]
-        yield pd.DataFrame(changed + replaced, columns=[key, *_COMBINED, DELETED])
+            columns = batch["key"].to_numpy(object, na_value=None), *(batch[name].tolist() for name in _COMBINED)
+            for owner, pieces in _by_key(columns).items():
+                after[owner] = merged([*after.get(owner, before[owner]), *pieces])
+        kept = ((owner, *run) for owner, runs in (before | after).items() for run in runs)
+        state.update(tuple(map(list, zip(*kept))))
+        for owner, runs in after.items():
+            firsts = {first for first, _, _ in runs}
+            changes += [(owner, *run, False) for run in set(runs).difference(before[owner])]
+            changes += [(owner, *run, True) for run in before[owner] if run[0] not in firsts]
+        yield pd.DataFrame(changes, columns=["key", *_COMBINED, DELETED])
 
     # Events within one period of the gap's length always share a run, so tasks combine them beforehand.
     second = F.unix_seconds(time)
-    pieces = events.select(key, F.floor(second / gap_seconds), second, second, F.lit(1).cast("long"))
-    changes = f"{events.select(key).schema.toDDL()}, first bigint, last bigint, events bigint, {DELETED} boolean"
+    pieces = events.select(F.col(key).cast("string"), F.floor(second / gap_seconds), second, second, F.expr("1L"))
+    changes = f"key string, first bigint, last bigint, events bigint, {DELETED} boolean"
     return (
-        combined_in_tasks(pieces.toDF(key, "period", *_COMBINED), by_period)
-        .groupBy(key)
+        combined_in_tasks(pieces.toDF("key", "period", *_COMBINED), by_period)
+        .withColumn("key_group", F.pmod(F.xxhash64("key"), F.lit(key_groups)))
+        .groupBy("key_group")
         .applyInPandasWithState(fold, changes, _STATE, "update", GroupStateTimeout.NoTimeout)
         .withColumns({name: F.timestamp_seconds(name) for name in ("first", "last")})
+        .select(F.col("key").cast(events.schema[key].dataType).alias(key), *_COMBINED, DELETED)
     )
+
+
+def _by_key(columns: Iterable[Iterable]) -> defaultdict[str | None, list[tuple]]:
+    """The rows of some columns, listed under their value of the first."""
+    rows = defaultdict(list)
+    for row in zip(*columns):
+        rows[row[0]].append(row[1:])
+    return rows
