@@ -231,3 +231,10 @@ def test_patients_who_share_a_state_keep_their_own_runs(spark, replay, monkeypat
         ("b", "2020-01-20 00:00:00", "2020-01-20 00:00:00", "1"),
         ("c", "2020-01-05 00:00:00", "2020-01-06 00:00:00", "2"),
     ]
+
+
+def test_a_batch_of_languages_writes_one_file_to_a_partition(spark, replay):
+    answer = {"description": "Preferred language", "obs_time": "2020-01-01T00:00:00Z", "obs_value": "Farsi"}
+    answers = [{**answer, "patient_id": f"p{number}"} for number in range(40)]
+    path = replay(registers.start_patient_language, observations=[answers, answers])
+    assert registers.patient_language_table(spark, path).read().count() == 40 and files_per_piece(path) == {1}
