@@ -238,3 +238,10 @@ def test_a_batch_of_languages_writes_one_file_to_a_partition(spark, replay):
     answers = [{**answer, "patient_id": f"p{number}"} for number in range(40)]
     path = replay(registers.start_patient_language, observations=[answers, answers])
     assert registers.patient_language_table(spark, path).read().count() == 40 and files_per_piece(path) == {1}
+
+
+def test_a_batch_of_diagnoses_writes_one_file_to_a_partition(spark, replay):
+    codes = small_frame(spark, [(1, "1", "A1")], "line_no bigint, source_code string, icd_code string")
+    lines = [{"line_no": at, "encounter_id": at % 40, "coverage_id": "c", "diagnosis_code": 1} for at in range(80)]
+    path = replay(registers.start_principal_diagnosis, codes, claim_lines=[lines[40:], lines[:40]])
+    assert registers.principal_diagnosis_table(spark, path).read().count() == 40 and files_per_piece(path) == {1}
