@@ -5,7 +5,7 @@ import random
 from collections import Counter
 from itertools import combinations_with_replacement
 
-from tests.support import read_csv_folder, rows_of, run_sql, write_tables
+from tests.support import plan_of, read_csv_folder, rows_of, run_sql, write_tables
 from wardbook.definitions import definition
 from wardbook.models.network import draw_rows, fit_network
 from wardbook.models.synthesis import synthetic_discharges
@@ -52,3 +52,14 @@ def test_a_network_never_draws_what_its_rows_rule_out_and_repeats_by_seed(spark)
 
 def test_no_discharges_give_no_synthetic_ones(spark, tmp_path):
     assert rows_of(synthetic_discharges(spark, write_tables(tmp_path))) == []
+
+
+def test_fields_are_drawn_in_one_pass_unless_their_tables_are_too_large(spark, at_scale, monkeypatch):
+    table = small_frame(spark, [(str(at % 3), str(at % 6)) for at in range(600)], "a string, b string")
+    model = materialize(fit_network(table, ["a", "b"], details={}))
+    drawn = draw_rows(model, 300)
+    assert " Exchange" not in plan_of(drawn)
+    assert draw_rows(model, 200_000).rdd.getNumPartitions() >= 4
+    monkeypatch.setattr("wardbook.models.network.MAX_BROADCAST_VALUES", 3)
+    joined = draw_rows(model, 300)
+    assert " Exchange" in plan_of(joined) and rows_of(joined) == rows_of(drawn)

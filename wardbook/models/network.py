@@ -19,16 +19,20 @@ from pyspark.sql import functions as F
 from wardbook.functions.draws import TICKET_BITS, ticket
 from wardbook.functions.literals import text_array
 from wardbook.operators.joins import lookup
+from wardbook.sources.scratch import materialize
 
 MAX_PARENTS = 3
 
 # A value is pooled unless it has this share of the rows, so a field has at most a hundred others.
 COMMON_SHARE = 0.01
 
+# The most rows of one field's table that are broadcast. Its slots add at most 65 for each context.
+MAX_BROADCAST_VALUES = 200_000
+
 _ROWS_PER_CONTEXT = 20
 _MAX_CONTEXTS = 4_096
 _SLOTS = 64
-_ROWS_PER_TASK = 1_000_000
+_ROWS_PER_TASK = 50_000
 
 
 def fit_network(rows: DataFrame, fields: Sequence[str], details: Mapping[str, str]) -> DataFrame:
@@ -65,12 +69,13 @@ def draw_rows(model: DataFrame, count: int | None = None, seed: int = 0) -> Data
 
     A row is a function of its number and the ``seed``, so reruns and retried tasks agree.
     """
-    steps = sorted(model.groupBy("step", "field", "parents").agg(F.sum("count")).collect())
+    values = F.count("*").alias("values")
+    steps = sorted(model.groupBy("step", "field", "parents").agg(values, F.sum("count")).collect())
     if not steps:
         raise ValueError("the model was learned from no rows")
     count = steps[0][-1] if count is None else count
     rows = model.sparkSession.range(1, count + 1, numPartitions=count // _ROWS_PER_TASK + 1).toDF("row_no")
-    for step, field, parents, _ in steps:
+    for step, field, parents, size, _ in steps:
         # A value is listed under each slot of the unit interval that it overlaps, which makes the draw an equi-join.
         slot = F.explode(F.sequence(_slot("low"), _slot("high"))).alias("slot")
         named = F.col("value").alias(field), F.col("label").alias(_label(field))
@@ -78,7 +83,11 @@ def draw_rows(model: DataFrame, count: int | None = None, seed: int = 0) -> Data
         point = ticket(["row_no"], f"{field}:{seed}") / (1 << TICKET_BITS)
         place = {"context": F.expr(_context(parents)), "slot": _slot("point")}
         asking = rows.withColumn("point", point).withColumns(place)
-        offered = lookup(asking, options, ["context", "slot"], "inner", spread_by="row_no")
+        if size <= MAX_BROADCAST_VALUES:
+            offered = asking.join(F.broadcast(options), ["context", "slot"])
+        else:
+            # Stored, or the search for hot contexts would draw all earlier fields once more.
+            offered = lookup(materialize(asking), options, ["context", "slot"], "inner", spread_by="row_no")
         rows = offered.where("low <= point AND point < high").drop("context", "slot", "point", "low", "high")
     return rows.select("row_no", *(step.field for step in steps))
 
