@@ -212,3 +212,9 @@ def test_recovery_needs_no_row_per_torn_record_and_keeps_every_byte(spark, tmp_p
     texts = records.rows().groupBy(F.col("text").cast("binary"), "is_open").count()
     assert rows_of(texts) == [(b'1,"torn', True, 1_000), (b'2,"two\n\xfflines"', False, 1_000), (b"A,B", False, 1)]
     assert records.stretches.count() == 1
+
+
+def test_fields_are_counted_without_being_split(spark):
+    texts = ["", "a", ",", 'é,"x,y",5" pipe', '"a\n,b",😀,' + "-," * 90]
+    counts = spark.range(len(texts)).select("id", field_count(F.lit(texts)[F.col("id")]))
+    assert rows_of(counts) == list(enumerate([1, 1, 2, 3, 93])) and "split(" not in plan_of(counts)
