@@ -19,8 +19,8 @@ from wardbook.plans.payers import PAYER
 from wardbook.session import run_concurrently
 from wardbook.sources.delimited import write_csv
 from wardbook.sources.extracts import Extracts, Source, open_extracts
-from wardbook.sources.files import refuse_as_output
-from wardbook.sources.positional import joined_values
+from wardbook.sources.files import exists, is_own_output, refuse_as_output
+from wardbook.sources.positional import NEEDED_LOOKUPS, joined_values
 from wardbook.sources.schemas import EXTRACTS, TABLES_OF_LINES
 from wardbook.sources.scratch import materialize, output_folder
 from wardbook.sources.times import with_text_times
@@ -79,10 +79,14 @@ def cohort_extracts(tables: Extracts, cohort: Cohort) -> dict[str, DataFrame]:
 def export_cohort(spark: SparkSession, source: Source, output: str, cohort: Cohort) -> dict[str, DataFrame]:
     """Write the ``cohort_extracts`` to ``output/NAME.csv``, empty ones too, and return them.
 
-    ``output/subset_report`` has the kept and dropped rows of each table.
+    ``output/subset_report`` has the kept and dropped rows of each table. The lookups that an abstract needs are
+    copied whole if the source has them, unless the user has put their own into ``output``.
     """
     tables = open_extracts(spark, source)
-    for name in EXTRACTS:
+    paths = {name: f"{output}/{name}.csv" for name in NEEDED_LOOKUPS}
+    free = [name for name, path in paths.items() if is_own_output(spark, path) or not exists(spark, path)]
+    lookups = [name for name in free if tables.optional(name) is not None]
+    for name in (*EXTRACTS, *lookups):
         refuse_as_output(tables.table(name), f"{output}/{name}.csv")
     kept = cohort_extracts(tables, cohort)
 
@@ -92,6 +96,7 @@ def export_cohort(spark: SparkSession, source: Source, output: str, cohort: Coho
         return name, count, tables.table(name).count() - count
 
     counts = run_concurrently(spark, write, kept)
+    run_concurrently(spark, lambda name: write_csv(tables.table(name), paths[name]), lookups)
     report = small_frame(spark, counts, "table_name string, kept bigint, dropped bigint")
     write_csv(report.coalesce(1), f"{output}/subset_report")
     log.info("; ".join("%s: kept %d rows, dropped %d" % row for row in counts))
