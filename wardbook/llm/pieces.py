@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.llm.piece_model import PieceModel
-from wardbook.llm.workers import prepare_workers, text_function
+from wardbook.llm.workers import prepare_workers, release_memory, text_function
 
 
 def with_piece_ids(docs: DataFrame, model: Path | str) -> DataFrame:
@@ -35,7 +35,9 @@ def with_decoded_text(docs: DataFrame, model: Path | str) -> DataFrame:
     content = docs.sparkSession.sparkContext.broadcast(Path(model).read_bytes())
 
     def decode(ids: pa.Array) -> pa.Array:
-        return _model(content.value).decode(ids)
+        texts = _model(content.value).decode(ids)
+        release_memory()
+        return texts
 
     return docs.withColumn("decoded", F.arrow_udf(decode, "string")("token_ids"))
 
