@@ -245,3 +245,16 @@ def test_a_batch_of_diagnoses_writes_one_file_to_a_partition(spark, replay):
     lines = [{"line_no": at, "encounter_id": at % 40, "coverage_id": "c", "diagnosis_code": 1} for at in range(80)]
     path = replay(registers.start_principal_diagnosis, codes, claim_lines=[lines[40:], lines[:40]])
     assert registers.principal_diagnosis_table(spark, path).read().count() == 40 and files_per_piece(path) == {1}
+
+
+def test_a_changed_diagnosis_is_looked_up_once_in_the_state(spark, tmp_path):
+    codes = small_frame(spark, [(1, "1", "A1")], "line_no bigint, source_code string, icd_code string")
+    lines = [{"encounter_id": at, "coverage_id": "c", "diagnosis_code": 1} for at in range(40)]
+    write_csv_file(tmp_path / "feed" / "1.csv", "claim_lines", lines)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        feed = landed(spark, tmp_path / "feed", "claim_lines")
+        query = registers.start_principal_diagnosis(feed, codes, str(tmp_path / "stored"))
+        query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.customMetrics["rocksdbGetCount"] == state.numRowsUpdated == 40
+    assert all(spark.conf.get(name, None) is None for name in feeds.UPSERT_SETTINGS)
