@@ -12,6 +12,7 @@ from wardbook.sources.extracts import open_extracts
 from wardbook.sources.growing import AppendedLines
 from wardbook.sources.positional import PLAIN_EXPORT, import_export
 from wardbook.sources.salvage import salvage_export
+from wardbook.sources.scratch import materialize
 from wardbook.streaming.following import catch_up, followed_records
 
 COVERAGES = {"coverages": ("coverages.csv", {"coverage_id": 0, "plan_type": 1})}
@@ -180,3 +181,17 @@ def test_following_refuses_a_narrow_file_and_tables_that_are_not_its_own(spark,
     put(tmp_path / "theirs/payers.parquet/part", b"")
     with pytest.raises(FileExistsError, match="doesn't belong to this stream"):
         catch_up(spark, str(tmp_path), str(tmp_path / "theirs"))
+
+
+def test_recovery_stores_the_lines_of_an_export_once(spark, tmp_path, monkeypatch):
+    stored = []
+
+    def noting(lines, **options):
+        stored.append(materialize(lines, **options))
+        return stored[-1]
+
+    put(tmp_path / "coverages.csv", b"ID,TYPE\n" + b'a,"torn\nb,HMO\n' * 1_000)
+    monkeypatch.setattr("wardbook.sources.records.materialize", noting)
+    salvage = salvage_export(spark, str(tmp_path), str(tmp_path / "out"), COVERAGES, recover=True)
+    assert (salvage.loaded, salvage.quarantined) == (1_000, 1_000)
+    assert sum(lines.count() for lines in stored) < 2_200

@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, plan_of, read_lines_split_at, rows_o
 from wardbook.sources import delimited, positional
 from wardbook.sources.delimited import read_csv
 from wardbook.sources.positional import read_by_position
-from wardbook.sources.records import field_count, find_records, read_lines
+from wardbook.sources.records import field_count, find_first_records, find_records, read_lines, recover_records
 from wardbook.sources.schemas import SCHEMAS
 from wardbook.streaming import feeds
 
@@ -219,3 +219,14 @@ def test_fields_are_counted_without_being_split(spark):
     texts = ["", "a", ",", 'é,"x,y",5" pipe', '"a\n,b",😀,' + "-," * 90]
     counts = spark.range(len(texts)).select("id", field_count(F.lit(texts)[F.col("id")]))
     assert rows_of(counts) == list(enumerate([1, 1, 2, 3, 93])) and "split(" not in plan_of(counts)
+
+
+@pytest.mark.parametrize("header", ["A,B", '"' + "long\n" * 120 + '",B'], ids=["short", "long"])
+def test_recovery_in_one_pass_finds_a_header_of_any_length(spark, tmp_path, header):
+    # Made-up noise with many lines of the header's two fields.
+    text = f"{header}\n" + "".join(random.Random(5).choices(['"', ",", "a", "\n"], [2, 3, 2, 3], k=500)) + "\n"
+    (tmp_path / "a.csv").write_bytes(text.encode())
+    lines = read_lines_split_at(200, spark, str(tmp_path))
+    widths = positional.header_widths(find_first_records(lines), "diagnosis_map", CODES)
+    records = recover_records(lines, widths).rows()
+    assert rows_of(records.select("first_line", "is_open", "text")) == recovered_line_by_line(text, 2)
