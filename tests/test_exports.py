@@ -5,12 +5,12 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import read_csv_folder, read_lines_split_at, rows_of, stop_on_purpose
+from tests.support import plan_of, read_csv_folder, read_lines_split_at, rows_of, settings, stop_on_purpose
 from wardbook.cli import main
 from wardbook.sources import files
 from wardbook.sources.extracts import open_extracts
 from wardbook.sources.growing import AppendedLines
-from wardbook.sources.positional import PLAIN_EXPORT, import_export
+from wardbook.sources.positional import PLAIN_EXPORT, import_export, read_by_position
 from wardbook.sources.salvage import salvage_export
 from wardbook.sources.scratch import materialize
 from wardbook.streaming.following import catch_up, followed_records
@@ -28,6 +28,10 @@ def coverages_in(spark, folder):
     return rows_of(open_extracts(spark, folder).coverages.select("line_no", "coverage_id", "plan_type"))
 
 
+def codecs_in(folder):
+    return {path.suffixes[-2] for path in folder.rglob("part-*")}
+
+
 def test_files_of_different_widths_and_short_records_load_together(spark, tmp_path):
     put(tmp_path / "csv/payers-1.csv", b"A,B,C\n1,Aid,GOVERNMENT\n2,Oak\n")
     put(tmp_path / "csv/payers-2.csv", b"A,B,C,D,E\r\n3,Elm,PRIVATE,Main St,x\r\n")
@@ -195,3 +199,20 @@ def test_recovery_stores_the_lines_of_an_export_once(spark, tmp_path, monkeypatc
     salvage = salvage_export(spark, str(tmp_path), str(tmp_path / "out"), COVERAGES, recover=True)
     assert (salvage.loaded, salvage.quarantined) == (1_000, 1_000)
     assert sum(lines.count() for lines in stored) < 2_200
+
+
+def test_records_meet_their_headers_unshuffled_whatever_the_broadcast_threshold(spark, tmp_path):
+    put(tmp_path / "a.csv", b"ID,TYPE\na,HMO\n")
+    put(tmp_path / "b.csv", b"ID,TYPE,NOTE\nb,PPO,x\n")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        table = read_by_position(spark, str(tmp_path), "coverages", COVERAGES["coverages"][1])
+        assert " Exchange" not in plan_of(table)
+        assert rows_of(table.select("line_no", "coverage_id", "plan_type")) == [(1, "a", "HMO"), (2, "b", "PPO")]
+
+
+@pytest.mark.parametrize("chosen, codec", [({}, ".zstd"), ({"spark.sql.parquet.compression.codec": "gzip"}, ".gz")])
+def test_imported_tables_use_zstd_unless_the_session_names_a_codec(spark, tmp_path, chosen, codec):
+    put(tmp_path / "coverages.csv", b"ID,TYPE\na,HMO\n")
+    with settings(spark, chosen):
+        import_export(spark, str(tmp_path), str(tmp_path / "out"), COVERAGES)
+    assert coverages_in(spark, tmp_path / "out") == [(1, "a", "HMO")] and codecs_in(tmp_path / "out") == {codec}
