@@ -216,3 +216,9 @@ def test_imported_tables_use_zstd_unless_the_session_names_a_codec(spark, tmp_pa
     with settings(spark, chosen):
         import_export(spark, str(tmp_path), str(tmp_path / "out"), COVERAGES)
     assert coverages_in(spark, tmp_path / "out") == [(1, "a", "HMO")] and codecs_in(tmp_path / "out") == {codec}
+
+
+def test_followed_rows_are_stored_with_zstd(spark, tmp_path):
+    put(tmp_path / "coverages.csv", b"ID,TYPE\na,HMO\n")
+    catch_up(spark, str(tmp_path), str(tmp_path / "out"), COVERAGES)
+    assert coverages_in(spark, tmp_path / "out") == [(1, "a", "HMO")] and codecs_in(tmp_path / "out") == {".zstd"}

@@ -21,6 +21,7 @@ from wardbook.operators.sizing import small_frame
 from wardbook.session import run_concurrently
 from wardbook.sources import files
 from wardbook.sources.delimited import with_outcomes
+from wardbook.sources.extracts import extract_codec
 from wardbook.sources.growing import BATCH_BYTES, PIECE_BYTES, read_appended_lines
 from wardbook.sources.positional import PLAIN_EXPORT, Export, as_table, header_width, require_width, stored_records
 from wardbook.sources.records import Records, find_records
@@ -136,9 +137,10 @@ class _Follower:
         outputs = self._routed(finished, grown)
         if any(progress.held_lines for progress in after.values()):
             outputs[f"{self.state}/held"] = records.where(is_held).select("file", "text")
+        codec = extract_codec(self.spark)
 
         def write(path: str) -> None:
-            outputs[path].write.parquet(f"{path}/batch={number}", mode="overwrite")
+            outputs[path].write.parquet(f"{path}/batch={number}", mode="overwrite", compression=codec)
 
         run_concurrently(lines.sparkSession, write, outputs)
         note = json.dumps({name: asdict(progress) for name, progress in after.items()})
